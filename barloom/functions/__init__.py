@@ -1 +1 @@
-"""Column expressions. Everything here is built from Spark's own functions and runs in the JVM."""
+"""Column and window expressions. Everything here is built from Spark's own functions and runs in the JVM."""

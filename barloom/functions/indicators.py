@@ -1,14 +1,24 @@
 """Technical indicators as window expressions over the columns high, low, close and volume.
 
+A formula is a list of steps. Each step maps new column names to Spark SQL and may use the steps before
+it; names that start with an underscore are working values. ``operators.indicators.with_formulas`` applies
+any number of formulas together.
+
 RSI, ATR and ADX use plain averages rather than Wilder's smoothing, and CCI measures each deviation from
-its own row's mean. Exponential averages are recurrences, which no window frame can state; they are in
-``operators.indicators``.
+its own row's mean. Exponential averages are recurrences, which no window frame can state; they have an
+operator of their own.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barloom.functions.sql import double, quoted
 from barloom.functions.timeline import BY_SYMBOL, Timeline
+from barloom.names import MOMENTUM_STEPS
+
+Formula = list[dict[str, str]]
 
 # Lambert's constant, and the mean deviation below which prices count as flat.
 CCI_SCALE = 0.015
@@ -21,91 +31,127 @@ OVERSOLD = 30
 BREACH_MARGIN = 1e-6
 
 
-def change(column: str = "close", rows: int = 1, by: Timeline = BY_SYMBOL) -> Column:
-    """The value minus the one ``rows`` rows earlier: the first difference, or momentum."""
-    return F.col(column) - by.lag(column, rows)
+def sma(rows: int = 50, by: Timeline = BY_SYMBOL) -> Formula:
+    """``sma``: the plain mean of the last closes."""
+    return [{"sma": by.rolling_mean("close", rows)}]
 
 
-def simple_return(column: str = "close", by: Timeline = BY_SYMBOL) -> Column:
-    """Relative change from the previous row. A missing value repeats the last one, so it returns 0."""
-    carried = F.last(column, ignorenulls=True).over(by.so_far)
-    return F.try_divide(carried, by.lag(carried)) - 1
+def bollinger_bands(rows: int = 50, width: float = 2.0, by: Timeline = BY_SYMBOL) -> Formula:
+    """The mean close as ``bb_middle``, and ``bb_upper`` and ``bb_lower`` ``width`` sample deviations away."""
+    margin = f"{double(width)} * stddev(close) {by.last(rows)}"
+    return [
+        {"bb_middle": by.rolling_mean("close", rows), "_margin": margin},
+        {"bb_upper": "bb_middle + _margin", "bb_lower": "bb_middle - _margin"},
+    ]
 
 
-def moving_average(rows: int = 50, column: str = "close", by: Timeline = BY_SYMBOL) -> Column:
-    """Plain mean of the last ``rows`` values."""
-    return by.rolling(F.avg, column, rows)
+def rsi(rows: int = 14, by: Timeline = BY_SYMBOL) -> Formula:
+    """``rsi``: the percentage of recent movement that was upward; null when nothing moved."""
+    change = f"coalesce(close - {by.lag('close')}, 0D)"
+    gains, movement = (by.rolling("sum", value, rows) for value in (f"greatest({change}, 0D)", f"abs({change})"))
+    return [{"rsi": f"100 * try_divide({gains}, {movement})"}]
 
 
-def volatility(rows: int = 50, column: str = "close", by: Timeline = BY_SYMBOL) -> Column:
-    """Sample standard deviation of the last ``rows`` values."""
-    return by.rolling(F.stddev_samp, column, rows)
+def _true_range(by: Timeline) -> str:
+    return f"greatest(high - low, abs(high - {by.lag('close')}), abs(low - {by.lag('close')}))"
 
 
-def relative_strength(rows: int = 14, by: Timeline = BY_SYMBOL) -> Column:
-    """RSI: the percentage of recent movement that was upward; null when nothing moved."""
-    step = F.coalesce(change(by=by), F.lit(0.0))
-    gains = F.sum(F.greatest(step, F.lit(0.0))).over(by.last(rows))
-    movement = F.sum(F.abs(step)).over(by.last(rows))
-    return F.when(by.row_number() >= rows, 100 * F.try_divide(gains, movement))
+def average_true_range(rows: int = 14, by: Timeline = BY_SYMBOL) -> Formula:
+    """``true_range``, the day's range stretched to the previous close, and its mean ``atr``."""
+    return [{"true_range": _true_range(by)}, {"atr": by.rolling_mean("true_range", rows)}]
 
 
-def rsi_zone(rsi: Column | str = "rsi") -> Column:
-    """Label an RSI. Six decimals count, so floating-point noise cannot push 70 over the line."""
-    level = F.round(rsi, 6)
-    return (
-        F.when(level > OVERBOUGHT, "overbought")
-        .when(level < OVERSOLD, "oversold")
-        .when(level.isNotNull(), "neutral")
-    )
+def adx(rows: int = 14, by: Timeline = BY_SYMBOL) -> Formula:
+    """``dx``, how one-sided the recent moves of highs and lows were, from 0 to 100, and its mean ``adx``."""
+    up, down = f"greatest(high - {by.lag('high')}, 0D)", f"greatest({by.lag('low')} - low, 0D)"
+    imbalance = f"try_divide(abs(sum({up} - {down}) {by.last(rows)}), sum({up} + {down}) {by.last(rows)})"
+    return [
+        {"dx": f"if({by.rolling('sum', _true_range(by), rows)} != 0, 100 * {imbalance}, NULL)"},
+        {"adx": by.rolling_mean("dx", rows)},
+    ]
 
 
-def breach_side() -> Column:
-    """'above' or 'below' if the close lies outside ``bb_upper`` and ``bb_lower``, else null."""
-    above = F.col("close") - F.col("bb_upper") > BREACH_MARGIN
-    below = F.col("bb_lower") - F.col("close") > BREACH_MARGIN
-    return F.when(above, "above").when(below, "below")
+def cci(rows: int = 20, by: Timeline = BY_SYMBOL) -> Formula:
+    """``typical_price``, and as ``cci`` its distance from its mean relative to the usual distance."""
+    typical = "(high + low + close) / 3"
+    return [
+        {"typical_price": typical, "_distance": f"{typical} - {by.rolling_mean(typical, rows)}"},
+        {"_usual": by.rolling_mean("abs(_distance)", rows)},
+        {"cci": f"if(_usual >= {double(CCI_FLAT)}, try_divide(_distance, {double(CCI_SCALE)} * _usual), NULL)"},
+    ]
+
 
+def stochastic(rows: int = 14, smoothing: int = 3, by: Timeline = BY_SYMBOL) -> Formula:
+    """``stoch_k``, where the close lies in the recent range, and its mean ``stoch_d``. Neither is clipped."""
+    return [
+        {"_lowest": "-" + by.rolling("max", "-low", rows), "_highest": by.rolling("max", "high", rows)},
+        {"stoch_k": "try_divide(100 * (close - _lowest), _highest - _lowest)"},
+        {"stoch_d": by.rolling_mean("stoch_k", smoothing)},
+    ]
 
-def true_range(by: Timeline = BY_SYMBOL) -> Column:
-    """The day's range, stretched to the previous close. Terms with a missing input are skipped."""
-    high, low, previous = F.col("high"), F.col("low"), by.lag("close")
-    return F.greatest(high - low, F.abs(high - previous), F.abs(low - previous))
 
+def momentum(steps: Sequence[int] = MOMENTUM_STEPS, by: Timeline = BY_SYMBOL) -> Formula:
+    """``momentum_<k>``, the change of the close over k rows, for each step."""
+    return [{f"momentum_{step}": f"close - {by.lag('close', step)}" for step in steps}]
 
-def directional_index(rows: int = 14, by: Timeline = BY_SYMBOL) -> Column:
-    """DX: how one-sided recent moves of the highs and lows were, from 0 to 100."""
-    up = F.greatest(change("high", by=by), F.lit(0.0))
-    down = F.greatest(-change("low", by=by), F.lit(0.0))
-    frame = by.last(rows)
-    imbalance = F.try_divide(F.abs(F.sum(up - down).over(frame)), F.sum(up + down).over(frame))
-    return F.when(by.rolling(F.sum, true_range(by), rows) != 0, 100 * imbalance)
 
+def on_balance_volume(by: Timeline = BY_SYMBOL) -> Formula:
+    """The close's ``direction``, and as ``obv`` the running total of volume signed by it."""
+    return [
+        {"direction": f"coalesce(int(signum(close - {by.lag('close')})), 0)"},
+        {"obv": f"if(volume IS NOT NULL, sum(direction * volume) {by.so_far}, NULL)"},
+    ]
 
-def typical_price() -> Column:
-    """Mean of high, low and close."""
-    return (F.col("high") + F.col("low") + F.col("close")) / 3
 
+def rolling_stats(lengths: Sequence[int] = (7, 30, 50), column: str = "close", by: Timeline = BY_SYMBOL) -> Formula:
+    """``mean_<n>`` and the sample deviation ``std_<n>`` of a column for each window length."""
+    step = {}
+    for rows in lengths:
+        step[f"mean_{rows}"] = by.rolling_mean(quoted(column), rows)
+        step[f"std_{rows}"] = by.rolling("stddev", quoted(column), rows)
+    return [step]
 
-def channel_index(rows: int = 20, by: Timeline = BY_SYMBOL) -> Column:
-    """CCI: the typical price's distance from its mean, relative to the usual distance."""
-    distance = typical_price() - by.rolling(F.avg, typical_price(), rows)
-    usual = by.rolling(F.avg, F.abs(distance), rows)
-    return F.when(usual >= CCI_FLAT, F.try_divide(distance, CCI_SCALE * usual))
 
+def returns(column: str = "close", by: Timeline = BY_SYMBOL) -> Formula:
+    """``daily_return``, the same in percent as ``rate_of_change``, and the plain ``difference``.
 
-def stochastic(rows: int = 14, by: Timeline = BY_SYMBOL) -> Column:
-    """%K: where the close lies in the recent range. Faulty bars can take it outside 0 to 100."""
-    lowest, highest = by.rolling(F.min, "low", rows), by.rolling(F.max, "high", rows)
-    return F.try_divide(100 * (F.col("close") - lowest), highest - lowest)
+    For returns, a missing value repeats the last one, so it returns 0 and the next row catches up.
+    """
+    value = quoted(column)
+    return [
+        {"_carried": f"last({value}, true) {by.so_far}", "difference": f"{value} - {by.lag(value)}"},
+        {"daily_return": f"try_divide(_carried, {by.lag('_carried')}) - 1"},
+        {"rate_of_change": "100 * daily_return"},
+    ]
 
 
-def direction(by: Timeline = BY_SYMBOL) -> Column:
-    """1 on a rising close, -1 on a falling one, else 0."""
-    return F.coalesce(F.signum(change(by=by)).cast("int"), F.lit(0))
+def lags(columns: Sequence[str], count: int = 3, by: Timeline = BY_SYMBOL) -> Formula:
+    """``<c>_lag_1`` and so on, with ``<c>_lag_avg`` and ``<c>_lag_std`` of the lags that exist."""
+    earlier, step = by.over(f"ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING"), {}
+    for column in columns:
+        value = quoted(column)
+        step |= {f"{column}_lag_{rows}": f"double({by.lag(value, rows)})" for rows in range(1, count + 1)}
+        step |= {f"{column}_lag_avg": f"avg({value}) {earlier}", f"{column}_lag_std": f"stddev({value}) {earlier}"}
+    return [step]
 
 
-def on_balance_volume(by: Timeline = BY_SYMBOL) -> Column:
-    """OBV: running total of volume signed by direction; null on rows without a volume."""
-    volume = F.col("volume")
-    return F.when(volume.isNotNull(), F.sum(direction(by) * volume).over(by.so_far))
+def ema_spreads() -> Formula:
+    """The close's difference from and ratio to an existing ``ema``."""
+    return [{"diff_close_ema": "close - ema", "ratio_close_ema": "try_divide(close, ema)"}]
+
+
+def rsi_zone() -> Column:
+    """Label an ``rsi``. Six decimals count, so floating-point noise cannot push 70 over the line."""
+    level = F.round("rsi", 6)
+    return (
+        F.when(level > OVERBOUGHT, "overbought")
+        .when(level < OVERSOLD, "oversold")
+        .when(level.isNotNull(), "neutral")
+    )
+
+
+def breach_side() -> Column:
+    """'above' or 'below' if the close lies outside ``bb_upper`` and ``bb_lower``, else null."""
+    above = F.col("close") - F.col("bb_upper") > BREACH_MARGIN
+    below = F.col("bb_lower") - F.col("close") > BREACH_MARGIN
+    return F.when(above, "above").when(below, "below")

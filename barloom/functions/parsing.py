@@ -1,10 +1,10 @@
 """Strict conversions from text. Spark's casts alone would also accept '12.5d', 'NaN' or '2024-1'."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barloom.functions.numeric import finite
-
 # Sign, whole digits, fraction digits and exponent of a decimal number with at least one digit.
 DECIMAL = r"\A([+-]?)(?=\.?[0-9])([0-9]*+)(?:\.([0-9]*+))?(?:[eE]([+-]?[0-9]++))?\z"
 INTEGER = r"\A[+-]?[0-9]++\z"
@@ -19,7 +19,8 @@ def parse_date(text: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """A finite decimal number as a double, else null."""
-    return F.when(text.rlike(DECIMAL), finite(text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL) & (F.abs(number) < math.inf), number)
 
 
 def parse_whole(text: Column) -> Column:

@@ -1,10 +1,10 @@
-"""Helpers for writing one SQL expression per column.
+"""Helpers for writing one Spark SQL expression per column.
 
-Feature tables have 152 columns. Sending their expressions to Spark as text takes one call per
-projection, where the Column API takes thousands.
+Feature tables have 152 columns. Their expressions reach the JVM as text in one call each, where the Column
+API takes some twenty calls per operator and seconds to build a plan.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def double(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
+def finite(value: str) -> str:
+    """The value, or null for NaN and infinities. Spark orders NaN above infinity."""
+    return f"if(abs({value}) < double('inf'), {value}, double(NULL))"
+
+
 def vector(columns: Iterable[str]) -> Column:
     """The columns as one array of doubles."""
     return F.expr("array(" + ", ".join(f"double({quoted(name)})" for name in columns) + ")")
@@ -30,6 +35,15 @@ def count_cells(columns: Iterable[str], condition: Callable[[str], str]) -> Colu
     return F.expr(" + ".join(f"if({condition(quoted(name))}, 1, 0)" for name in columns))
 
 
+def assign(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Like ``withColumns``, for SQL expressions."""
+    if not expressions:
+        return rows
+    selected = {name: quoted(name) for name in rows.columns}
+    selected |= {name: f"{expression} AS {quoted(name)}" for name, expression in expressions.items()}
+    return rows.selectExpr(*selected.values())
+
+
 def rewrite(rows: DataFrame, columns: Iterable[str], expression: Callable[[str], str]) -> DataFrame:
     """Replace each column by ``expression(identifier)``, all in one projection."""
-    return rows.withColumns({name: F.expr(expression(quoted(name))) for name in columns})
+    return assign(rows, {name: expression(quoted(name)) for name in columns})

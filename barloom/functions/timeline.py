@@ -1,17 +1,9 @@
 """What makes a table a set of time series, and the windows over them."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, Window, WindowSpec
-from pyspark.sql import functions as F
-
 from barloom.functions.sql import quoted
 
-SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-# Written as a range so that Spark evaluates `first` for all columns in one pass, not one pass each.
-WHOLE = "RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
 
 @dataclass(frozen=True)
 class Timeline:
@@ -20,6 +12,9 @@ class Timeline:
     Operators that take a timeline expect one row per key and date. That is what bounds their work: a
     series has at most 366 rows a year however large or skewed the landed data is, so it always fits in
     a task. ``operators.bars.current_bars`` brings raw downloads into this shape.
+
+    The methods give Spark SQL. All their windows share one shuffle and one sort, and they count rows, not
+    calendar days.
     """
 
     keys: tuple[str, ...] = ("symbol",)
@@ -30,41 +25,44 @@ class Timeline:
         """The columns that identify a row."""
         return (*self.keys, self.time)
 
-    @property
-    def ordered(self) -> WindowSpec:
-        """One series in date order. All frames derive from it and so share one shuffle and one sort."""
-        return Window.partitionBy(*self.keys).orderBy(self.time)
+    def over(self, frame: str = "") -> str:
+        """The ``OVER`` clause of one series in date order."""
+        return f"OVER (PARTITION BY {', '.join(map(quoted, self.keys))} ORDER BY {quoted(self.time)} {frame})"
 
     @property
-    def so_far(self) -> WindowSpec:
-        """The series up to and including this row."""
-        return self.ordered.rowsBetween(Window.unboundedPreceding, 0)
+    def so_far(self) -> str:
+        """Over the series up to and including this row."""
+        return self.over("ROWS UNBOUNDED PRECEDING")
 
     @property
-    def whole(self) -> WindowSpec:
-        """All rows of the series."""
-        return self.ordered.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    def whole(self) -> str:
+        """Over the whole series. With a range frame, Spark finds ``first`` for all columns in one pass."""
+        return self.over("RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
 
-    def last(self, rows: int) -> WindowSpec:
-        """The last ``rows`` rows including this one. Windows count rows, not calendar days."""
-        return self.ordered.rowsBetween(1 - rows, 0)
+    def last(self, rows: int) -> str:
+        """Over the last ``rows`` rows including this one."""
+        return self.over(f"ROWS {rows - 1} PRECEDING")
 
-    def over(self, frame: str = "") -> str:
-        """The same window as a SQL ``OVER`` clause."""
-        return f"OVER (PARTITION BY {', '.join(map(quoted, self.keys))} ORDER BY {quoted(self.time)} {frame})"
-
-    def row_number(self) -> Column:
+    @property
+    def row_number(self) -> str:
         """The row's position in its series, from 1."""
-        return F.row_number().over(self.ordered)
+        return f"row_number() {self.over()}"
 
-    def lag(self, value: Column | str, rows: int = 1) -> Column:
+    def lag(self, value: str, rows: int = 1) -> str:
         """The value ``rows`` rows earlier in the same series."""
-        return F.lag(value, rows).over(self.ordered)
+        return f"lag({value}, {rows}) {self.over()}"
+
+    def rolling(self, aggregate: str, value: str, rows: int) -> str:
+        """The 'sum', 'max' or 'stddev' of the last ``rows`` values; null unless there are that many.
+
+        A missing value enters as NaN and spoils the result, which saves counting the frame a second time.
+        """
+        spoilable = f"{aggregate}(coalesce({value}, double('nan'))) {self.last(rows)}"
+        return f"if({self.row_number} >= {rows}, nanvl({spoilable}, double(NULL)), double(NULL))"
 
-    def rolling(self, aggregate: Callable[[Column | str], Column], value: Column | str, rows: int) -> Column:
-        """Aggregate the last ``rows`` values; null until there are that many and none is missing."""
-        frame = self.last(rows)
-        return F.when(F.count(value).over(frame) == rows, aggregate(value).over(frame))
+    def rolling_mean(self, value: str, rows: int) -> str:
+        """The mean of the last ``rows`` values; null unless there are that many."""
+        return f"({self.rolling('sum', value, rows)} / {rows})"
 
 
 BY_SYMBOL = Timeline()

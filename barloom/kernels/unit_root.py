@@ -44,6 +44,8 @@ def engle_granger(target: np.ndarray, partners: np.ndarray) -> np.ndarray:
     """
     shared = ~np.isnan(partners) & ~np.isnan(target)
     n = np.count_nonzero(shared, axis=1)
+    if len(target) < MIN_OBSERVATIONS:
+        return np.vstack([n, np.full((3, len(n)), np.nan)])
     x, y = centre_shared(partners, shared), centre_shared(target, shared)
     sxx, syy = np.vecdot(x, x), np.vecdot(y, y)
     testable = (n >= MIN_OBSERVATIONS) & (sxx > 0) & (syy > 0)

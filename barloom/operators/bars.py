@@ -13,19 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.errors import NoDataError
-from barloom.functions.numeric import finite
+from barloom.functions.sql import assign, finite, quoted, rewrite
 from barloom.functions.timeline import BY_SYMBOL, Timeline
 from barloom.names import BAR_COLUMNS, BAR_KEY, PRICES
 
 
-def latest_versions(versions: DataFrame, keys: Sequence[str], recency: Column | str, *extra: Column) -> DataFrame:
+def latest_versions(versions: DataFrame, keys: Sequence[str], recency: str, *extra: Column) -> DataFrame:
     """Per key, the whole row with the highest ``recency``, nulls included, and any ``extra`` aggregates.
 
     Rows that tie must be copies. One ``max_by`` per column, not one of a struct, keeps the aggregate in
     Spark's fixed-width hash map and lets it skip columns that nobody reads.
     """
-    newest = [F.max_by(name, recency).alias(name) for name in versions.columns if name not in keys]
-    return versions.groupBy(*keys).agg(*newest, *extra)
+    values = [quoted(name) for name in versions.columns if name not in keys]
+    return versions.groupBy(*keys).agg(*(F.expr(f"max_by({name}, {recency}) AS {name}") for name in values), *extra)
 
 
 def latest_downloads(downloads: DataFrame, key: str = "symbol", *, count_versions: bool = False) -> DataFrame:
@@ -37,8 +37,7 @@ def latest_downloads(downloads: DataFrame, key: str = "symbol", *, count_version
 
 def current_bars(downloads: DataFrame, key: str = "symbol", *, count_versions: bool = False) -> DataFrame:
     """The newest download of each bar, with NaN and infinite prices read as null."""
-    latest = latest_downloads(downloads, key, count_versions=count_versions)
-    return latest.withColumns({price: finite(F.col(price)) for price in PRICES})
+    return rewrite(latest_downloads(downloads, key, count_versions=count_versions), PRICES, finite)
 
 
 def newer_bars(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -53,8 +52,7 @@ def replace_rows(stored: DataFrame, changed: DataFrame, keys: Sequence[str] = BA
 
 def file_changes(stored: DataFrame, file_bars: DataFrame) -> DataFrame:
     """The bars from landed files that are new ('insert') or newer than the stored ``as_of`` ('update')."""
-    last_line = F.struct("landed_at", "file_id", "line_no")
-    incoming = latest_versions(file_bars, BAR_KEY, last_line)
+    incoming = latest_versions(file_bars, BAR_KEY, "struct(landed_at, file_id, line_no)")
     compared = incoming.join(stored.select(*BAR_KEY, F.col("as_of").alias("stored_as_of")), list(BAR_KEY), "left")
     action = F.when(F.isnull("stored_as_of"), "insert").when(F.col("landed_at") > F.col("stored_as_of"), "update")
     changes = compared.select(*BAR_KEY, *BAR_COLUMNS, F.col("landed_at").alias("as_of"), action.alias("action"))
@@ -67,17 +65,17 @@ def between_dates(rows: DataFrame, start: date, end: date | None = None) -> Data
     return rows if end is None else rows.where(F.col("trade_date") < F.lit(end))
 
 
-def stack_panel(histories: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack a few single-symbol tables into one panel. For many files, see ``sources.bar_files``."""
-    if not histories:
+def stack(tables: Mapping[str, DataFrame], label: str = "symbol") -> DataFrame:
+    """Stack a few tables, such as single-symbol histories, with each one's name in the column ``label``."""
+    if not tables:
         raise NoDataError("there are no tables to stack")
-    tagged = [rows.select(F.lit(symbol).alias("symbol"), "*") for symbol, rows in histories.items()]
+    tagged = [rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
 
 
 def first_rows(rows: DataFrame, count: int, by: Timeline = BY_SYMBOL) -> DataFrame:
     """The earliest ``count`` rows of each series, numbered in ``row_no``."""
-    return rows.withColumn("row_no", by.row_number()).where(F.col("row_no") <= count)
+    return assign(rows, {"row_no": by.row_number}).where(F.col("row_no") <= count)
 
 
 def download_outcomes(requests: DataFrame, downloads: DataFrame) -> DataFrame:

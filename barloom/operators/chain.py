@@ -22,14 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators.cointegration import scan
+from barloom.operators.cointegration import scan, with_series_prefix
 from barloom.operators.grouped import map_groups
 from barloom.operators.ranking import global_row_number
 from barloom.sources.scratch import materialize, small_frame
 
 log = logging.getLogger(__name__)
 
-SERIES_PREFIX = "exo:"
 STOCK, SERIES, ROOT = range(3)
 WAVE_GROWTH = 4
 
@@ -51,7 +50,7 @@ class Catalog:
     def build(cls, stocks: DataFrame, outside: DataFrame, roots: DataFrame) -> "Catalog":
         """Order packed stocks and outside series; ``roots`` lists the symbols that chains start from."""
         root_names = roots.select(F.col("symbol").alias("name"), F.lit(ROOT).alias("kind"))
-        series = outside.withColumns({"name": F.concat(F.lit(SERIES_PREFIX), "name"), "kind": F.lit(SERIES)})
+        series = with_series_prefix(outside).withColumn("kind", F.lit(SERIES))
         united = stocks.join(root_names, "name", "left").fillna(STOCK, ["kind"]).unionByName(series)
         numbered = global_row_number(united.withColumnRenamed("name", "label"), ["kind", "label"], "name")
         entries = materialize(numbered, "catalog")

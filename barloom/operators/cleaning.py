@@ -1,14 +1,14 @@
 """Repairing values within each series. No operator adds dates or passes values between series."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from barloom.functions.sql import count_cells, double, quoted, rewrite, vector
-from barloom.functions.timeline import BY_SYMBOL, SO_FAR, WHOLE, Timeline
+from barloom.functions.sql import assign, count_cells, double, quoted, rewrite, vector
+from barloom.functions.timeline import BY_SYMBOL, Timeline
 from barloom.operators.grouped import extend_series, to_matrix, to_vectors
 
 # Stands in for zero and negative values, so that logarithms exist.
@@ -24,10 +24,11 @@ def fill_gaps(rows: DataFrame, columns: Sequence[str], by: Timeline = BY_SYMBOL)
 
     Only leading nulls need a later value, and for them it is the series' first, so one sort serves both.
     """
-    if len(columns) > MAX_WINDOW_FILLS:
-        return _repair_as_matrix(rows, columns, by, lambda values: values.ffill().bfill())
-    earlier, whole = by.over(SO_FAR), by.over(WHOLE)
-    return rewrite(rows, columns, lambda x: f"coalesce(last({x}, true) {earlier}, first({x}, true) {whole})")
+    doubles = [name for name, kind in rows.dtypes if kind == "double" and name in columns]
+    if len(doubles) > MAX_WINDOW_FILLS:
+        rows = fill_gaps(rows, [name for name in columns if name not in doubles], by)
+        return _repair_as_matrix(rows, doubles, by, lambda values: values.ffill().bfill())
+    return rewrite(rows, columns, lambda x: f"coalesce(last({x}, true) {by.so_far}, first({x}, true) {by.whole})")
 
 
 def interpolate_gaps(rows: DataFrame, columns: Sequence[str], by: Timeline = BY_SYMBOL) -> DataFrame:
@@ -35,16 +36,14 @@ def interpolate_gaps(rows: DataFrame, columns: Sequence[str], by: Timeline = BY_
     if len(columns) > MAX_WINDOW_INTERPOLATIONS:
         return _repair_as_matrix(rows, columns, by, lambda values: values.interpolate(limit_direction="both"))
 
-    neighbours, filled = [], {}
+    neighbours, filled = {}, {}
     for number, name in enumerate(columns):
         x, a, b = f"double({quoted(name)})", f"_before_{number}", f"_after_{number}"
         known = f"if({x} IS NULL, NULL, named_struct('row', _row, 'value', {x}))"
-        neighbours.append(f"last({known}, true) {by.over(SO_FAR)} AS {a}")
-        neighbours.append(f"lead({known}) IGNORE NULLS {by.over()} AS {b}")
+        neighbours |= {a: f"last({known}, true) {by.so_far}", b: f"lead({known}) IGNORE NULLS {by.over()}"}
         on_line = f"{a}.value + try_divide(({b}.value - {a}.value) * (_row - {a}.row), {b}.row - {a}.row)"
-        filled[name] = F.expr(f"coalesce({x}, {on_line}, {a}.value, {b}.value)")
-    numbered = rows.withColumn("_row", by.row_number())
-    return numbered.selectExpr("*", *neighbours).withColumns(filled).selectExpr(*map(quoted, rows.columns))
+        filled[name] = f"coalesce({x}, {on_line}, {a}.value, {b}.value)"
+    return reduce(assign, [{"_row": by.row_number}, neighbours, filled], rows).drop("_row", *neighbours)
 
 
 def _repair_as_matrix(

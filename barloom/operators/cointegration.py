@@ -10,11 +10,10 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.numeric import polynomial
+from barloom.functions.sql import assign, double
 from barloom.kernels.unit_root import engle_granger, stationarity
 from barloom.operators.grouped import map_groups
 
@@ -31,12 +30,12 @@ CRITICAL_VALUES = {
         "crit_10": (-3.04445, -4.2412, -2.72),
     },
 }
+MEASURES = {"n_obs": "bigint", "lags": "int", "t_stat": "double", "p_value": "double", "n_mismatched": "bigint"}
 TEST_COLUMNS = ("n_obs", "lags", "t_stat", "p_value", "crit_1", "crit_5", "crit_10")
+SERIES_PREFIX = "exo:"
 
 # Series per side of a tile: about 20 MB of closes and a minute of work at most.
 BLOCK_SERIES = 1024
-# Fewer pairs than this are not worth a task of their own.
-MIN_TILE_PAIRS = 250
 # Partners tested together; their arrays then fit the processor's cache.
 BATCH_SERIES = 48
 MAX_TASKS = 100_000
@@ -54,9 +53,18 @@ def pack_closes(rows: DataFrame, key: str = "symbol") -> DataFrame:
     return packed.select(key, "points.day", "points.close").toDF("name", "days", "closes")
 
 
-def _critical_values(n_series: int, sample_size: Column) -> dict[str, Column]:
-    inverse = F.when(F.isnotnull("p_value"), F.try_divide(F.lit(1.0), sample_size))
-    return {name: polynomial(inverse, terms) for name, terms in CRITICAL_VALUES[n_series].items()}
+def with_series_prefix(series: DataFrame) -> DataFrame:
+    """Mark the names of packed outside series, so that none is mistaken for a stock of the same name."""
+    return series.withColumn("name", F.concat(F.lit(SERIES_PREFIX), "name"))
+
+
+def _with_critical_values(tests: DataFrame, n_series: int, sample_size: str) -> DataFrame:
+    size = f"if(p_value IS NOT NULL, {sample_size}, NULL)"
+    values = {
+        name: " + ".join(f"{double(term)} * pow({size}, {-power})" for power, term in enumerate(terms))
+        for name, terms in CRITICAL_VALUES[n_series].items()
+    }
+    return assign(tests, values)
 
 
 def adf_tests(series: DataFrame) -> DataFrame:
@@ -78,7 +86,7 @@ def adf_tests(series: DataFrame) -> DataFrame:
         outcome[1].alias("t_stat"),
         outcome[2].alias("p_value"),
     )
-    return tested.withColumns(_critical_values(1, F.col("n_obs") - 1 - F.col("lags")))
+    return _with_critical_values(tested, 1, "n_obs - 1 - lags")
 
 
 def scan(
@@ -90,7 +98,7 @@ def scan(
     sizes: tuple[int, int] | None = None,
     block_series: int = BLOCK_SERIES,
 ) -> DataFrame:
-    """Engle-Granger tests of each packed target, as the dependent series, against each other partner.
+    """Engle-Granger tests of each packed target, as the dependent series, against each partner of another name.
 
     ``align='date'`` pairs closes of the same day. ``align='tail'`` pairs them by position from the end
     and counts in ``n_mismatched`` how often the days then differ. With ``below``, only pairs with a
@@ -101,71 +109,62 @@ def scan(
     n_targets, n_partners = sizes or (targets.count(), partners.count())
     cores = targets.sparkSession.sparkContext.defaultParallelism
     across = max(math.ceil(n_partners / block_series), 1)
-    worthwhile = min(cores, n_targets, math.ceil(n_targets * n_partners / MIN_TILE_PAIRS))
-    down = max(math.ceil(n_targets / block_series), math.ceil(worthwhile / across), 1)
-
-    target_copies = _copies(targets, down, across).withColumn("tile", F.col("block") * across + F.col("copy"))
-    partner_copies = _copies(partners, across, down).withColumn("tile", F.col("copy") * across + F.col("block"))
+    down = max(math.ceil(n_targets / block_series), 1)
+    # Give every core a tile; halving the longer side of the tiles copies the fewest series.
+    while down * across < cores:
+        down, across = (2 * down, across) if n_targets / down > n_partners / across else (down, 2 * across)
+
+    rows = assign(_copies(targets, down, across), {"tile": f"block * {across} + copy", "is_target": "true"})
+    columns = assign(_copies(partners, across, down), {"tile": f"copy * {across} + block", "is_target": "false"})
+    # The work is in the tests, not the bytes, so tiles are dealt out evenly instead of being sized by Spark.
     tasks = min(down * across, MAX_TASKS)
-    tiles = (
-        target_copies.withColumn("is_target", F.lit(True))
-        .unionByName(partner_copies.withColumn("is_target", F.lit(False)))
-        .withColumn("task", (F.col("tile") % tasks).cast("int"))
-        .repartitionById(tasks, "task")
-    )
+    tiles = assign(rows.unionByName(columns), {"task": f"int(tile % {tasks})"}).repartitionById(tasks, "task")
 
     kind = targets.schema["name"].dataType.simpleString()
-    result = f"target {kind}, partner {kind}, n_obs bigint, lags int, t_stat double, p_value double, n_mismatched bigint"
+    result = f"target {kind}, partner {kind}, " + ", ".join(map(" ".join, MEASURES.items()))
     tested = map_groups(tiles, ["task", "tile"], lambda tile: _test_tile(tile, align, below), result)
-    return tested.drop("task", "tile").withColumns(_critical_values(2, F.col("n_obs") - 1))
+    return _with_critical_values(tested.drop("task", "tile"), 2, "n_obs - 1")
 
 
 def _copies(series: DataFrame, blocks: int, copies: int) -> DataFrame:
     """Assign each series to a ``block`` and repeat it with ``copy`` numbers from 0."""
-    blocked = series.select("name", "days", "closes", F.pmod(F.xxhash64("name"), F.lit(blocks)).alias("block"))
-    runs = blocked.withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(copies - 1), F.lit(MAX_COPIES_PER_TASK))))
+    first = f"explode(sequence(0L, {copies - 1}L, {MAX_COPIES_PER_TASK}L)) AS first"
+    runs = series.selectExpr("name", "days", "closes", f"pmod(xxhash64(name), {blocks}) AS block", first)
     if copies > MAX_COPIES_PER_TASK:
         runs = runs.repartition(min(blocks * math.ceil(copies / MAX_COPIES_PER_TASK), MAX_TASKS), "name", "first")
-    first = F.col("first").cast("bigint")
-    last = F.least(first + MAX_COPIES_PER_TASK, F.lit(copies)) - 1
-    return runs.withColumn("copy", F.explode(F.sequence(first, last))).drop("first")
+    numbers = f"explode(sequence(first, least(first + {MAX_COPIES_PER_TASK}, {copies}) - 1))"
+    return assign(runs, {"copy": numbers}).drop("first")
 
 
 def _test_tile(tile: pa.Table, align: str, below: float | None) -> dict:
-    days, closes = _lay_out(tile, align)
+    days, closes = ([entry.values.to_numpy() for entry in tile[name]] for name in ("days", "closes"))
+    # Closes are paired when their slots are equal: the day, or the position counted from the end.
+    slots = days if align == "date" else [np.arange(-len(own), 0) for own in days]
     is_target = tile["is_target"].to_numpy()
-    target_rows, partner_rows = np.flatnonzero(is_target), np.flatnonzero(~is_target)
+    target_rows = np.flatnonzero(is_target)
+    partner_rows = np.array(sorted(np.flatnonzero(~is_target), key=lambda row: len(days[row])), dtype=int)
 
-    measures = ("n_obs", "lags", "t_stat", "p_value", "n_mismatched")
-    outcomes = np.zeros((len(measures), len(target_rows), len(partner_rows)))
+    outcomes = np.zeros((len(MEASURES), len(target_rows), len(partner_rows)))
     for start in range(0, len(partner_rows), BATCH_SERIES):
         batch = slice(start, start + BATCH_SERIES)
-        partner_days, partner_closes = days[partner_rows[batch]], closes[partner_rows[batch]]
+        calendar = np.unique(np.concatenate([slots[row] for row in partner_rows[batch]]))
+        partner_days, partner_closes = laid_out = np.full((2, len(partner_rows[batch]), len(calendar)), np.nan)
+        for position, row in enumerate(partner_rows[batch]):
+            laid_out[:, position, calendar.searchsorted(slots[row])] = days[row], closes[row]
+
         for position, row in enumerate(target_rows):
-            outcomes[:4, position, batch] = engle_granger(closes[row], partner_closes)
+            _, theirs, own = np.intersect1d(calendar, slots[row], assume_unique=True, return_indices=True)
+            outcomes[:-1, position, batch] = engle_granger(closes[row][own], partner_closes.take(theirs, axis=1))
             if align == "tail":
-                outcomes[4, position, batch] = np.count_nonzero(abs(partner_days - days[row]) > 0, axis=1)
+                outcomes[-1, position, batch] = np.sum(abs(partner_days[:, theirs] - days[row][own]) > 0, axis=1)
 
-    results = dict(zip(measures, outcomes, strict=True))
-    identity = tile["name"].combine_chunks().dictionary_encode().indices.to_numpy()
-    wanted = identity[target_rows, None] != identity[partner_rows]
+    results, names = dict(zip(MEASURES, outcomes, strict=True)), tile["name"].to_numpy()
+    wanted = names[target_rows, None] != names[partner_rows]
     if below is not None:
         wanted &= results["p_value"] < below
     target_no, partner_no = wanted.nonzero()
-    names = {"target": tile["name"].take(target_rows[target_no]), "partner": tile["name"].take(partner_rows[partner_no])}
-    return names | {name: values[wanted] for name, values in results.items()}
-
-
-def _lay_out(tile: pa.Table, align: str) -> np.ndarray:
-    """Days and closes as two matrices with a row per series. What is to be paired shares a column."""
-    lengths = pc.list_value_length(tile["days"]).to_numpy()
-    days, closes = (pc.list_flatten(tile[name]).to_numpy() for name in ("days", "closes"))
-    owner = np.arange(len(tile)).repeat(lengths)
-    slots = days if align == "date" else np.arange(len(days)) - lengths.cumsum()[owner]
-    distinct, column = np.unique(slots, return_inverse=True)
-    matrices = np.full((2, len(tile), max(len(distinct), 1)), np.nan)
-    matrices[:, owner, column] = days, closes
-    return matrices
+    pairs = {"target": names[target_rows[target_no]], "partner": names[partner_rows[partner_no]]}
+    return pairs | {name: values[wanted] for name, values in results.items()}
 
 
 def with_verdict(tests: DataFrame, significance: float = 0.05) -> DataFrame:

@@ -1,6 +1,7 @@
 """Histograms, density curves and box plots as tables."""
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from barloom.functions.timeline import BY_SYMBOL, Timeline
 from barloom.operators.grouped import map_groups
 from barloom.operators.profiling import QUARTILES
+from barloom.operators.ranking import global_running_total
+from barloom.sources.scratch import small_frame
 
 # A density is summed on a grid with at least this many steps per bandwidth. That keeps it within about
 # 0.03% of the curve's peak.
@@ -105,6 +108,29 @@ def _density_curve(values: np.ndarray, points: int) -> np.ndarray:
     return summed / (len(values) * bandwidth * math.sqrt(2 * math.pi))
 
 
+def pooled_density(rows: DataFrame, column: str, points: int = 200) -> DataFrame:
+    """One density of all rows as ``point_no``, ``grid_value`` and ``density``; pass a stored table.
+
+    Values are first summed into narrow bins, and each bin then reaches only the grid points near it.
+    """
+    values, value = _values(rows, column, ()), F.col("value")
+    count, deviation, low, high = values.agg(F.count("*"), F.stddev(value), F.min(value), F.max(value)).first()
+    if low == high:
+        return small_frame(rows.sparkSession, [], "point_no int, grid_value double, density double")
+    bandwidth, spacing = deviation * count**-0.2, (high - low) / (points - 1)
+
+    narrow_bin = F.floor((value - low) * (STEPS_PER_BANDWIDTH / bandwidth))
+    bins = values.groupBy(narrow_bin).agg(F.avg((value - low) / spacing).alias("position"), F.count("*").alias("size"))
+    reach = KERNEL_REACH * bandwidth / spacing
+    near = F.sequence(F.floor(F.col("position") - reach), F.ceil(F.col("position") + reach))
+    distance = (F.col("id") - F.col("position")) * (spacing / bandwidth)
+    height = F.col("size") * F.exp(-distance * distance / 2) / (count * bandwidth * math.sqrt(2 * math.pi))
+    curve = bins.withColumn("id", F.explode(near)).groupBy("id").agg(F.sum(height).alias("density"))
+
+    grid = rows.sparkSession.range(points).join(curve, "id", "left").fillna(0.0)
+    return grid.select(grid.id.cast("int").alias("point_no"), (low + grid.id * spacing).alias("grid_value"), "density")
+
+
 def overlay_density(density: DataFrame, bins: DataFrame, by: Timeline = BY_SYMBOL) -> DataFrame:
     """Add ``scaled_density``: the curve stretched to the height of the histogram's tallest bar."""
     tallest = bins.groupBy(*by.keys).agg(F.max("n_values").alias("tallest"))
@@ -149,6 +175,39 @@ def box_summary(
     )
 
 
+def pooled_quantiles(rows: DataFrame, column: str, shares: Sequence[float]) -> list[float | None]:
+    """Exact, interpolated quantiles of all rows; pass a stored table.
+
+    Spark's own exact percentile gathers every distinct value in one task. Here equal values are counted
+    first and the counts are summed range by range.
+    """
+    values = _values(rows, column, ())
+    last = values.count() - 1
+    if last < 0:
+        return [None] * len(shares)
+    ranked = global_running_total(values.groupBy("value").count(), ["value"], "count", "through")
+    positions = {edge(share * last) for share in shares for edge in (math.floor, math.ceil)}
+    found = ranked.agg(*(F.min(F.when(F.col("through") > position, F.col("value"))) for position in positions)).first()
+    known = sorted(zip(positions, found, strict=True))
+    return [float(np.interp(share * last, *zip(*known, strict=True))) for share in shares]
+
+
+def pooled_box_summary(rows: DataFrame, column: str, reach: float = 1.5) -> DataFrame:
+    """One box plot of all rows, defined like ``box_summary``; no row if there are no values."""
+    quartiles = [F.lit(mark).cast("double") for mark in pooled_quantiles(rows, column, list(QUARTILES.values()))]
+    value, (q1, _, q3) = F.col("value"), quartiles
+    below, above = value < q1 - reach * (q3 - q1), value > q3 + reach * (q3 - q1)
+    box = _values(rows, column, ()).agg(
+        F.count("*").alias("n_values"),
+        *(mark.alias(name) for name, mark in zip(QUARTILES, quartiles, strict=True)),
+        F.least(F.min(F.when(~below, value)), q1).alias("whisker_low"),
+        F.greatest(F.max(F.when(~above, value)), q3).alias("whisker_high"),
+        F.count_if(below).alias("n_below"),
+        F.count_if(above).alias("n_above"),
+    )
+    return box.where(F.col("n_values") > 0)
+
+
 def _value_at(position: Column) -> Column:
     return F.get("sorted", position.cast("int"))
 

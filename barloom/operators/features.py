@@ -1,58 +1,16 @@
-"""Lag, rolling and change features. Nothing here looks ahead or across series."""
+"""Feature tables for stocks and for outside series. Nothing here looks ahead or across series."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barloom.errors import SchemaError
 from barloom.functions import indicators as formulas
-from barloom.functions.sql import quoted, rewrite
+from barloom.functions.sql import rewrite
 from barloom.functions.timeline import BY_SERIES, BY_SYMBOL, Timeline
 from barloom.names import FEATURE_COLUMNS, OUTSIDE_FEATURES, PANEL_COLUMNS, SPREADS, lag_columns
 from barloom.operators.columns import select_features
-
-
-def with_lag_features(rows: DataFrame, columns: Sequence[str], lags: int = 3, by: Timeline = BY_SYMBOL) -> DataFrame:
-    """Add ``<c>_lag_1`` and so on, and the mean and sample deviation of the lags that exist.
-
-    The statistics are arithmetic on the lags rather than a sliding frame, which halves the cost. The
-    deviation comes from pairwise differences, so it is exactly 0 for equal values of any size.
-    """
-    shifted, statistics = [], []
-    for column in columns:
-        earlier = [quoted(f"{column}_lag_{step}") for step in range(1, lags + 1)]
-        for step, name in enumerate(earlier, start=1):
-            shifted.append(f"double(lag({quoted(column)}, {step}) {by.over()}) AS {name}")
-        count = "(" + " + ".join(f"if({name} IS NULL, 0D, 1D)" for name in earlier) + ")"
-        total = " + ".join(f"coalesce({name}, 0D)" for name in earlier)
-        squares = " + ".join(f"coalesce(pow({a} - {b}, 2D), 0D)" for a, b in combinations(earlier, 2)) or "0D"
-        statistics += [
-            f"try_divide({total}, {count}) AS {quoted(column + '_lag_avg')}",
-            f"sqrt(try_divide({squares}, {count} * ({count} - 1D))) AS {quoted(column + '_lag_std')}",
-        ]
-    return rows.selectExpr("*", *shifted).selectExpr("*", *statistics)
-
-
-def with_ema_spreads(rows: DataFrame) -> DataFrame:
-    """Add the close's difference from and ratio to ``ema``."""
-    close, ema = F.col("close"), F.col("ema")
-    return rows.withColumns({"diff_close_ema": close - ema, "ratio_close_ema": F.try_divide(close, ema)})
-
-
-def with_rolling_stats(
-    rows: DataFrame, lengths: Sequence[int] = (7, 30, 50), column: str = "close", by: Timeline = BY_SYMBOL
-) -> DataFrame:
-    """Add ``mean_<n>`` and ``std_<n>`` of a column for each window length."""
-    statistics = (("mean", formulas.moving_average), ("std", formulas.volatility))
-    return rows.withColumns({f"{name}_{n}": formula(n, column, by) for n in lengths for name, formula in statistics})
-
-
-def with_returns(rows: DataFrame, column: str = "close", by: Timeline = BY_SYMBOL) -> DataFrame:
-    """Add ``daily_return``, the same in percent as ``rate_of_change``, and the plain ``difference``."""
-    changes = {"daily_return": formulas.simple_return(column, by), "difference": formulas.change(column, 1, by)}
-    return rows.withColumns(changes).withColumn("rate_of_change", 100 * F.col("daily_return"))
+from barloom.operators.indicators import with_formulas
 
 
 def base_columns(features: Sequence[str]) -> list[str]:
@@ -67,16 +25,16 @@ def base_columns(features: Sequence[str]) -> list[str]:
 
 def feature_table(panel: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, by: Timeline = BY_SYMBOL) -> DataFrame:
     """Widen an indicator panel to the given features, all as doubles."""
-    bases = base_columns(features)
-    table = rewrite(panel, bases, lambda name: f"double({name})")
-    table = with_lag_features(table, [base for base in bases if set(lag_columns(base)) & set(features)], by=by)
-    if not set(features).isdisjoint(SPREADS):
-        table = with_ema_spreads(table)
+    bases, wanted = base_columns(features), set(features)
+    steps = [formulas.lags([base for base in bases if not wanted.isdisjoint(lag_columns(base))], by=by)]
+    if not wanted.isdisjoint(SPREADS):
+        steps.append(formulas.ema_spreads())
+    table = with_formulas(rewrite(panel, bases, lambda name: f"double({name})"), *steps)
     return select_features(table, [*by.columns, *features])
 
 
 def outside_features(closes: DataFrame, by: Timeline = BY_SERIES) -> DataFrame:
     """Three lags, 7- and 30-row statistics and the changes of each outside series' close."""
-    lagged = closes.withColumns({f"lag_{step}": by.lag("close", step) for step in (1, 2, 3)})
-    table = with_returns(with_rolling_stats(lagged, (7, 30), by=by), by=by)
-    return table.select(*by.columns, *OUTSIDE_FEATURES)
+    lags = [{f"lag_{rows}": by.lag("close", rows) for rows in (1, 2, 3)}]
+    table = with_formulas(closes, lags, formulas.rolling_stats((7, 30), by=by), formulas.returns(by=by))
+    return select_features(table, [*by.columns, *OUTSIDE_FEATURES])

@@ -1,6 +1,7 @@
 """Technical indicators for every series of a bar panel. Each operator adds columns and keeps all rows."""
 
 from collections.abc import Sequence
+from itertools import zip_longest
 
 import pandas as pd
 import pyarrow as pa
@@ -8,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions import indicators as formulas
+from barloom.functions.sql import assign
 from barloom.functions.timeline import BY_SYMBOL, Timeline
-from barloom.names import BAR_COLUMNS, BAR_KEY, MACD_COLUMNS, MOMENTUM_STEPS, PANEL_COLUMNS
+from barloom.names import BAR_COLUMNS, BAR_KEY, MACD_COLUMNS, PANEL_COLUMNS
 from barloom.operators.bars import latest_versions
+from barloom.operators.columns import select_features
 from barloom.operators.grouped import extend_series
 
 
@@ -33,38 +36,17 @@ def with_exponential_averages(
         return {"ema": smooth(close, span), "macd": macd, "macd_signal": smooth(macd, signal)}
 
     smoothed = extend_series(bars, by, compute, "ema double, macd double, macd_signal double")
-    return smoothed.withColumn("macd_hist", F.col("macd") - F.col("macd_signal"))
+    return assign(smoothed, {"macd_hist": "macd - macd_signal"})
 
 
-def with_bollinger_bands(bars: DataFrame, rows: int = 50, width: float = 2.0, by: Timeline = BY_SYMBOL) -> DataFrame:
-    """Add the mean close as ``bb_middle`` and bands ``width`` sample deviations above and below it."""
-    middle, margin = F.col("bb_middle"), width * F.col("_deviation")
-    moments = {"bb_middle": formulas.moving_average(rows, by=by), "_deviation": F.stddev("close").over(by.last(rows))}
-    banded = bars.withColumns(moments).withColumns({"bb_upper": middle + margin, "bb_lower": middle - margin})
-    return banded.drop("_deviation")
-
-
-def with_average_true_range(bars: DataFrame, rows: int = 14, by: Timeline = BY_SYMBOL) -> DataFrame:
-    """Add ``true_range`` and its mean ``atr``."""
-    ranged = bars.withColumn("true_range", formulas.true_range(by))
-    return ranged.withColumn("atr", formulas.moving_average(rows, "true_range", by))
-
-
-def with_adx(bars: DataFrame, rows: int = 14, by: Timeline = BY_SYMBOL) -> DataFrame:
-    """Add the directional index ``dx`` and its mean ``adx``."""
-    directed = bars.withColumn("dx", formulas.directional_index(rows, by))
-    return directed.withColumn("adx", formulas.moving_average(rows, "dx", by))
-
-
-def with_stochastic(bars: DataFrame, rows: int = 14, smoothing: int = 3, by: Timeline = BY_SYMBOL) -> DataFrame:
-    """Add ``stoch_k`` and its mean ``stoch_d``."""
-    placed = bars.withColumn("stoch_k", formulas.stochastic(rows, by))
-    return placed.withColumn("stoch_d", formulas.moving_average(smoothing, "stoch_k", by))
-
-
-def with_momentum(bars: DataFrame, steps: Sequence[int] = MOMENTUM_STEPS, by: Timeline = BY_SYMBOL) -> DataFrame:
-    """Add ``momentum_<k>``, the change of the close over k rows, for each step."""
-    return bars.withColumns({f"momentum_{step}": formulas.change("close", step, by) for step in steps})
+def with_formulas(rows: DataFrame, *wanted: formulas.Formula) -> DataFrame:
+    """Add the columns of several formulas. Their first steps share one pass, then their second, and so on."""
+    added: list[str] = []
+    for steps in zip_longest(*wanted, fillvalue={}):
+        merged = {name: expression for step in steps for name, expression in step.items()}
+        rows = assign(rows, merged)
+        added += merged
+    return rows.drop(*(name for name in added if name.startswith("_")))
 
 
 def indicator_panel(
@@ -82,21 +64,21 @@ def indicator_panel(
     pass, so that is skipped here when unneeded, and otherwise runs first, while rows are still narrow.
     """
     carried = [name for name in bars.columns if name in (*by.columns, *BAR_COLUMNS, *columns)]
-    panel = bars.select(carried)
+    panel = select_features(bars, carried)
     if not {"ema", *MACD_COLUMNS}.isdisjoint(columns):
         panel = with_exponential_averages(panel, ema_span, by=by)
-    panel = with_bollinger_bands(panel, sma_rows, by=by)
-    for add in (with_adx, with_average_true_range, with_stochastic):
-        panel = add(panel, by=by)
-    panel = panel.withColumns(
-        {
-            "sma": F.col("bb_middle"),
-            "rsi": formulas.relative_strength(rsi_rows, by),
-            "cci": formulas.channel_index(by=by),
-            "obv": formulas.on_balance_volume(by),
-        }
+    panel = with_formulas(
+        panel,
+        formulas.bollinger_bands(sma_rows, by=by),
+        formulas.rsi(rsi_rows, by),
+        formulas.adx(by=by),
+        formulas.cci(by=by),
+        formulas.average_true_range(by=by),
+        formulas.stochastic(by=by),
+        formulas.momentum(by=by),
+        formulas.on_balance_volume(by),
     )
-    return with_momentum(panel, by=by).select(*by.columns, *columns)
+    return select_features(assign(panel, {"sma": "bb_middle"}), [*by.columns, *columns])
 
 
 def band_breaches(banded: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.sources.scratch import materialize, small_frame
@@ -12,19 +12,34 @@ def global_row_number(rows: DataFrame, order: Sequence[Column | str], name: str)
     """Number all rows from 1 in an order without ties.
 
     Each range of the order is sorted and numbered by its own task; one count per range then shifts the
-    numbers into place. The ranges are stored first, so a lost executor cannot redraw their borders.
-    Spark reads ``rows`` twice to find those borders: materialise costly input beforehand.
+    numbers into place. Spark reads ``rows`` twice to find the ranges: materialise costly input beforehand.
     """
+    stored = _stored_ranges(rows, order)
+    shifted = _with_shift(stored, size=F.count("*"), start=F.min("_id") - 1)
+    return shifted.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
+
+
+def global_running_total(rows: DataFrame, order: Sequence[Column | str], count: str, name: str) -> DataFrame:
+    """Sum a column of counts from the first row through each row, range by range in the same way."""
+    shifted = _with_shift(_stored_ranges(rows, order), size=F.sum(count), start=F.lit(0))
+    within_range = F.sum(count).over(Window.partitionBy("_range").orderBy("_id"))
+    return shifted.select(*rows.columns, (within_range + F.col("_shift")).alias(name))
+
+
+def _stored_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Borders between ranges come from a sample; once stored, a lost executor cannot redraw them."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     labels = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    stored = materialize(ranged.withColumns(labels), "ranked")
+    return materialize(ranged.withColumns(labels), "ranked")
 
-    shifts, next_number = [], 1
-    for range_no, first_id, size in sorted(stored.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()):
-        shifts.append((range_no, next_number - first_id))
-        next_number += size
-    shifted = stored.join(small_frame(rows.sparkSession, shifts, "_range int, _shift bigint"), "_range")
-    return shifted.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
+
+def _with_shift(stored: DataFrame, size: Column, start: Column) -> DataFrame:
+    """Add ``_shift``: the total size of all earlier ranges, less the number that this range counts from."""
+    shifts, before = [], 0
+    for range_no, own_size, own_start in sorted(stored.groupBy("_range").agg(size, start).collect()):
+        shifts.append((range_no, before - own_start))
+        before += own_size
+    return stored.join(small_frame(stored.sparkSession, shifts, "_range int, _shift bigint"), "_range")
 
 
 def top_ranked(rows: DataFrame, score: str, label: str, count: int, name: str) -> DataFrame:

@@ -34,7 +34,8 @@ def design_rows(
 
     Series with too few training rows to give every fold one are left out.
     """
-    complete = drop_missing(table, [target, *features])
+    # Testing the keys too gives fitting and scoring the same scan, so Spark shuffles it only once.
+    complete = drop_missing(table, [*by.keys, target, *features])
     packed = complete.select(*by.columns, vector(features).alias("features"), F.col(target).alias("actual"))
     split = with_split(packed, train_percent, by).where(F.col("n_train") > FOLDS)
     return split.select(*packed.columns, "split", expanding_fold(FOLDS).alias("fold"))

@@ -7,10 +7,10 @@ as literals, so scaling and outlier tests are plain projections and filters.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.sql import double, quoted, rewrite
+from barloom.functions.sql import assign, double, quoted, rewrite
 from barloom.functions.timeline import Timeline
 from barloom.operators.columns import cells, column_name
 from barloom.sources.scratch import small_frame
@@ -49,22 +49,25 @@ def log_transform(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rewrite(rows, columns, lambda x: f"if({x} > {double(LOG_DOMAIN_EDGE)}, log1p({x}), double(NULL))")
 
 
-def _spread(mean: Column, deviation: Column) -> Column:
-    return F.when(deviation <= NOISE * F.abs(mean), 0.0).otherwise(deviation)
-
-
 def fit_scaler(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, population deviation and extremes of each column's non-null values, over all rows."""
-    fitted = cells(rows, columns).groupBy("column_no").agg(
+    per_column = cells(rows, columns).groupBy("column_no")
+    fitted = per_column.agg(
+        column_name(columns),
         F.count("value").alias("n_values"),
         F.avg("value").alias("mean_value"),
-        _spread(F.avg("value"), F.stddev_pop("value")).alias("std_value"),
+        F.stddev_pop("value").alias("std_value"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
     # A long sum of equal values drifts, and a constant column must scale to exactly 0.
-    mean = F.when(F.col("std_value") == 0, F.col("min_value")).otherwise(F.col("mean_value"))
-    return fitted.withColumns({"column_name": column_name(columns), "mean_value": mean}).select(*Statistics._fields)
+    constant = _is_constant("mean_value", "std_value")
+    exact = {"mean_value": f"if({constant}, min_value, mean_value)", "std_value": f"if({constant}, 0D, std_value)"}
+    return assign(fitted.drop("column_no"), exact)
+
+
+def _is_constant(mean: str, deviation: str) -> str:
+    return f"{deviation} <= {double(NOISE)} * abs({mean})"
 
 
 def collect_statistics(scaler: DataFrame, columns: Sequence[str]) -> list[Statistics]:
@@ -75,7 +78,7 @@ def collect_statistics(scaler: DataFrame, columns: Sequence[str]) -> list[Statis
 
 def apply_scaler(rows: DataFrame, columns: Sequence[str], scaler: DataFrame) -> DataFrame:
     """Replace x by (x - mean) / deviation. A column that was constant when fitted is only centred."""
-    return rows.withColumns({each.column_name: F.expr(each.score()) for each in collect_statistics(scaler, columns)})
+    return assign(rows, {each.column_name: each.score() for each in collect_statistics(scaler, columns)})
 
 
 def standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -86,12 +89,11 @@ def standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def standardize_each(rows: DataFrame, columns: Sequence[str], by: Timeline) -> DataFrame:
     """Standardise within each series; a column that is constant there becomes 0."""
     moments, scores = {}, {}
-    for name in columns:
-        value, mean, deviation = F.col(name), F.col(f"_{name}_mean"), F.col(f"_{name}_deviation")
-        moments[f"_{name}_mean"] = F.avg(name).over(by.whole)
-        moments[f"_{name}_deviation"] = F.stddev_pop(name).over(by.whole)
-        scores[name] = F.when(_spread(mean, deviation) > 0, (value - mean) / deviation).when(value.isNotNull(), 0.0)
-    return rows.withColumns(moments).withColumns(scores).drop(*moments)
+    for number, name in enumerate(columns):
+        x, mean, deviation = quoted(name), f"_mean_{number}", f"_deviation_{number}"
+        moments |= {mean: f"avg({x}) {by.whole}", deviation: f"stddev_pop({x}) {by.whole}"}
+        scores[name] = f"if({_is_constant(mean, deviation)}, {x} - {x}, try_divide({x} - {mean}, {deviation}))"
+    return assign(assign(rows, moments), scores).drop(*moments)
 
 
 def remove_outliers(rows: DataFrame, columns: Sequence[str], deviations: float = 3.0) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import date_ordinal, student_t_two_sided
+from barloom.functions.sql import assign, quoted
 from barloom.functions.timeline import BY_SYMBOL, Timeline
 
 # A line through fewer points leaves nothing to judge it by.
@@ -12,17 +13,15 @@ MIN_POINTS = 3
 
 def with_trend_line(rows: DataFrame, column: str = "close", by: Timeline = BY_SYMBOL) -> DataFrame:
     """Add the series' ``slope`` per calendar day, its ``intercept`` at day 0, and the line as ``trend``."""
-    value, day = F.col(column), date_ordinal(by.time).cast("double")
-    fitted = rows.withColumns(
-        {
-            "slope": F.when(F.count(value).over(by.whole) >= MIN_POINTS, F.regr_slope(value, day).over(by.whole)),
-            "_mean_day": F.avg(F.when(value.isNotNull(), day)).over(by.whole),
-            "_mean_value": F.avg(value).over(by.whole),
-        }
-    )
-    slope, mean_day, mean_value = F.col("slope"), F.col("_mean_day"), F.col("_mean_value")
-    line = {"intercept": mean_value - slope * mean_day, "trend": mean_value + slope * (day - mean_day)}
-    return fitted.withColumns(line).drop("_mean_day", "_mean_value")
+    value = quoted(column)
+    fit = {
+        "slope": f"if(count({value}) {by.whole} >= {MIN_POINTS}, regr_slope({value}, _day) {by.whole}, NULL)",
+        "_mean_day": f"avg(if({value} IS NOT NULL, _day, NULL)) {by.whole}",
+        "_mean_value": f"avg({value}) {by.whole}",
+    }
+    line = {"intercept": "_mean_value - slope * _mean_day", "trend": "_mean_value + slope * (_day - _mean_day)"}
+    numbered = rows.withColumn("_day", date_ordinal(by.time))
+    return assign(assign(numbered, fit), line).drop("_day", "_mean_day", "_mean_value")
 
 
 def trend_statistics(lined: DataFrame, column: str = "close", by: Timeline = BY_SYMBOL) -> DataFrame:

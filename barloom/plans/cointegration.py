@@ -53,10 +53,12 @@ def cointegration_scan_tail(spark: SparkSession, data_dir: str, settings: Settin
 def cointegration_exogenous(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Test each target for a lasting price relation with each outside series."""
     bars = universe.keep_symbols(inputs.stock_bars(spark, data_dir), inputs.targets(spark, data_dir, settings))
-    targets, series = materialize(pack_closes(bars), "targets"), _packed_outside(spark, data_dir, settings)
-    tests = cointegration.scan(targets, series, sizes=(targets.count(), read_table(spark, data_dir, "exo_series").count()))
-    judged = cointegration.with_verdict(tests, settings.significance)
-    return judged.select("target", F.col("partner").alias("series_name"), *TEST_COLUMNS, "cointegrated")
+    targets = materialize(pack_closes(bars), "targets")
+    series = cointegration.with_series_prefix(_packed_outside(spark, data_dir, settings))
+    sizes = targets.count(), read_table(spark, data_dir, "exo_series").count()
+    tests = cointegration.with_verdict(cointegration.scan(targets, series, sizes=sizes), settings.significance)
+    series_name = F.substr("partner", F.lit(len(cointegration.SERIES_PREFIX) + 1))
+    return tests.select("target", series_name.alias("series_name"), *TEST_COLUMNS, "cointegrated")
 
 
 @job

@@ -9,7 +9,7 @@ from barloom.functions import indicators as formulas
 from barloom.names import BANDS, BAR_COLUMNS, BAR_KEY, PANEL_COLUMNS
 from barloom.operators import distributions, indicators, resampling, trend
 from barloom.operators.correlation import series_correlations
-from barloom.operators.features import with_returns
+from barloom.operators.indicators import with_formulas
 from barloom.plans.inputs import stock_bars
 from barloom.plans.registry import job
 from barloom.settings import DEFAULTS, Settings
@@ -33,7 +33,7 @@ def monthly_volume(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 @job
 def month_end_rsi_zones(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each symbol ended each month overbought, oversold or neither."""
-    months = _every_month(stock_bars(spark, data_dir).withColumn("rsi", formulas.relative_strength()), "rsi")
+    months = _every_month(with_formulas(stock_bars(spark, data_dir), formulas.rsi()), "rsi")
     return months.select("symbol", "month_end", "close", "rsi", formulas.rsi_zone().alias("zone"))
 
 
@@ -47,7 +47,7 @@ def monthly_candles(spark: SparkSession, data_dir: str, settings: Settings = DEF
 @job
 def band_breaches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The days on which a stock closed outside its Bollinger bands."""
-    breaches = indicators.band_breaches(indicators.with_bollinger_bands(stock_bars(spark, data_dir)))
+    breaches = indicators.band_breaches(with_formulas(stock_bars(spark, data_dir), formulas.bollinger_bands()))
     return breaches.select(*BAR_KEY, "side", "close", "bb_lower", "bb_upper")
 
 
@@ -57,11 +57,16 @@ def indicator_correlations(spark: SparkSession, data_dir: str, settings: Setting
     return series_correlations(indicators.indicator_panel(stock_bars(spark, data_dir)), PANEL_COLUMNS)
 
 
+@job
+def trend_line(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each close beside its symbol's least-squares line, and that line's slope and intercept."""
+    return trend.with_trend_line(stock_bars(spark, data_dir).select(*BAR_KEY, "close"))
+
+
 @job
 def linear_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each symbol's price trend per calendar day and its significance; the line itself is stored."""
-    lined = trend.with_trend_line(stock_bars(spark, data_dir).select(*BAR_KEY, "close"))
-    return trend.trend_statistics(Outputs(spark, settings.output_dir).save("trend_lines", lined))
+    return trend.trend_statistics(Outputs(spark, settings.output_dir).save("trend_lines", trend_line(spark, data_dir)))
 
 
 def _return_histogram(returns: DataFrame) -> DataFrame:
@@ -78,23 +83,23 @@ def _return_density(returns: DataFrame) -> DataFrame:
 @job
 def return_histogram(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each symbol's daily returns counted in 50 equal bins."""
-    return _return_histogram(with_returns(stock_bars(spark, data_dir)))
+    return _return_histogram(with_formulas(stock_bars(spark, data_dir), formulas.returns()))
 
 
 @job
 def return_density(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A smooth curve of each symbol's daily returns, as a density and at the height of its histogram."""
-    return _return_density(with_returns(stock_bars(spark, data_dir)))
+    return _return_density(with_formulas(stock_bars(spark, data_dir), formulas.returns()))
 
 
 @job
 def eda_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the data of all exploratory charts for every symbol, and sum each symbol up in one row."""
     outputs = Outputs(spark, settings.output_dir)
-    panel = indicators.indicator_panel(stock_bars(spark, data_dir)).withColumns(
-        {"volatility": formulas.volatility(), "daily_return": formulas.simple_return()}
-    )
-    daily = materialize(trend.with_trend_line(panel), "daily")
+    panel = indicators.indicator_panel(stock_bars(spark, data_dir))
+    panel = trend.with_trend_line(with_formulas(panel, formulas.rolling_stats([50]), formulas.returns()))
+    added = ["trend", "slope", "daily_return", "std_50 AS volatility"]
+    daily = materialize(panel.selectExpr(*BAR_KEY, *PANEL_COLUMNS, *added), "daily")
 
     outputs.save("eda_daily", daily.select(*BAR_KEY, "close", "trend", "sma", "ema", "volatility", *BANDS, "obv"))
     monthly = outputs.save("eda_monthly", _every_month(daily, "sma", "ema", "rsi").withColumn("zone", formulas.rsi_zone()))

@@ -60,6 +60,14 @@ INDICATOR_CORRELATIONS = f"""
     GROUP BY 1, 2, 3
 """
 
+TREND_LINE = f"""
+    SELECT symbol, trade_date, close,
+           CASE WHEN count(close) OVER w >= 3 THEN regr_slope(close, day) OVER w END AS slope,
+           CASE WHEN count(close) OVER w >= 3 THEN regr_intercept(close, day) OVER w END AS intercept,
+           intercept + slope * day AS trend
+    FROM (SELECT *, trade_date - DATE '0001-01-01' + 1 AS day FROM ({STOCK_BARS})) WINDOW w AS (PARTITION BY symbol)
+"""
+
 RETURN_HISTOGRAM = f"""
     SELECT symbol, bin_no, bin_start, bin_end, n_values AS n_returns, density
     FROM ({histogram(f"SELECT symbol, daily_return AS value FROM ({DAILY_RETURNS})", "symbol", 50)})

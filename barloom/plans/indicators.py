@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions import indicators as formulas
-from barloom.names import BANDS, BAR_KEY, MACD_COLUMNS, MOMENTUMS, PANEL_COLUMNS, SPREADS
+from barloom.names import BAR_COLUMNS, BAR_KEY, MACD_COLUMNS, PANEL_COLUMNS
 from barloom.operators import indicators
 from barloom.operators.bars import current_bars, replace_rows
-from barloom.operators.features import with_ema_spreads
 from barloom.plans.inputs import stock_bars
 from barloom.plans.registry import job
 from barloom.settings import DEFAULTS, Settings
@@ -16,23 +15,28 @@ from barloom.sources.scratch import materialize
 from barloom.sources.store import Outputs, PartitionedTable, by_quarter
 
 
+def _computed(bars: DataFrame, formula: formulas.Formula) -> DataFrame:
+    """The keys and the formula's own columns."""
+    return indicators.with_formulas(bars, formula).drop(*BAR_COLUMNS)
+
+
 @job
 def moving_averages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 50-row simple and exponential averages of the close, and its distance from the latter."""
-    closes = stock_bars(spark, data_dir).select(*BAR_KEY, "close", formulas.moving_average().alias("sma"))
-    return with_ema_spreads(indicators.with_exponential_averages(closes)).select(*BAR_KEY, "sma", "ema", *SPREADS)
+    simple = indicators.with_formulas(stock_bars(spark, data_dir).select(*BAR_KEY, "close"), formulas.sma())
+    return _computed(indicators.with_exponential_averages(simple), formulas.ema_spreads()).drop(*MACD_COLUMNS)
 
 
 @job
 def rsi(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 14-row relative strength index: how much of the recent movement was upward."""
-    return stock_bars(spark, data_dir).select(*BAR_KEY, formulas.relative_strength().alias("rsi"))
+    return _computed(stock_bars(spark, data_dir), formulas.rsi())
 
 
 @job
 def bollinger_bands(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 50-row mean close with a band two deviations above and below it."""
-    return indicators.with_bollinger_bands(stock_bars(spark, data_dir)).select(*BAR_KEY, *BANDS)
+    return _computed(stock_bars(spark, data_dir), formulas.bollinger_bands())
 
 
 @job
@@ -45,41 +49,37 @@ def macd(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> D
 @job
 def average_true_range(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Volatility in price units: the daily true range and its 14-row mean."""
-    return indicators.with_average_true_range(stock_bars(spark, data_dir)).select(*BAR_KEY, "true_range", "atr")
+    return _computed(stock_bars(spark, data_dir), formulas.average_true_range())
 
 
 @job
 def adx(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trend strength, whatever its direction: the directional index and its 14-row mean."""
-    return indicators.with_adx(stock_bars(spark, data_dir)).select(*BAR_KEY, "dx", "adx")
+    return _computed(stock_bars(spark, data_dir), formulas.adx())
 
 
 @job
 def cci(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 20-row commodity channel index: how unusual the day's typical price is."""
-    return stock_bars(spark, data_dir).select(
-        *BAR_KEY, formulas.typical_price().alias("typical_price"), formulas.channel_index().alias("cci")
-    )
+    return _computed(stock_bars(spark, data_dir), formulas.cci())
 
 
 @job
 def stochastic_oscillator(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The close's position in its 14-row range, raw and smoothed over three rows."""
-    return indicators.with_stochastic(stock_bars(spark, data_dir)).select(*BAR_KEY, "stoch_k", "stoch_d")
+    return _computed(stock_bars(spark, data_dir), formulas.stochastic())
 
 
 @job
 def momentum(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far the close has moved over 1, 3, 7, 30 and 50 rows."""
-    return indicators.with_momentum(stock_bars(spark, data_dir)).select(*BAR_KEY, *MOMENTUMS)
+    return _computed(stock_bars(spark, data_dir), formulas.momentum())
 
 
 @job
 def on_balance_volume(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Buying pressure: volume summed over time with the sign of each day's move."""
-    return stock_bars(spark, data_dir).select(
-        *BAR_KEY, formulas.direction().alias("direction"), formulas.on_balance_volume().alias("obv")
-    )
+    return _computed(stock_bars(spark, data_dir), formulas.on_balance_volume())
 
 
 @job

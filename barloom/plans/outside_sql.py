@@ -24,6 +24,13 @@ UNFILLED_CLOSES = f"""
 
 EXOGENOUS_INGEST = filled(UNFILLED_CLOSES, ["close"], "series_name")
 
+EXOGENOUS_SUMMARY = f"""
+    SELECT series_name, count(close) AS n_values, avg(close) AS mean_value, stddev_samp(close) AS std_value,
+           min(close) AS min_value, quantile_cont(close, 0.25) AS q1, quantile_cont(close, 0.5) AS median,
+           quantile_cont(close, 0.75) AS q3, max(close) AS max_value
+    FROM ({UNFILLED_CLOSES}) GROUP BY series_name
+"""
+
 _CHANGES = f"""
     {each("lag(close, $) OVER w AS lag_$", (1, 2, 3))}, {rolling_statistics(7, 30)},
     100 * (close / nullif(lag_1, 0) - 1) AS rate_of_change, close - lag_1 AS difference

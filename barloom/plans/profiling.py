@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barloom.names import BAR_COLUMNS, BAR_KEY, FEATURE_COLUMNS, PANEL_COLUMNS
 from barloom.operators import distributions, profiling, scaling, universe
-from barloom.operators.bars import first_rows
+from barloom.operators.bars import first_rows, stack
 from barloom.operators.features import feature_table
 from barloom.operators.indicators import indicator_panel
 from barloom.plans.inputs import stock_bars, study_panel, unrepaired_bars
@@ -16,6 +16,9 @@ from barloom.sources.scratch import materialize
 
 PREVIEW_ROWS = 5
 VOLUME_BINS = {"raw": 100, "log": 500}
+# The columns whose shape is checked after the log transform, and in how many bins.
+CHECKED = ("close", "volume")
+CHECK_BINS = 30
 
 
 @job
@@ -42,6 +45,12 @@ def missing_cells(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return profiling.missing_cells(unrepaired_bars(spark, data_dir), BAR_COLUMNS)
 
 
+@job
+def large_bar_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every finite bar value that is large enough to deserve a second look."""
+    return profiling.large_cells(stock_bars(spark, data_dir), BAR_COLUMNS, settings.report_above)
+
+
 @job
 def feature_range_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The range of each of the 152 features and of all together, with counts of oversized values."""
@@ -68,19 +77,45 @@ def approx_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DE
     return profiling.approximate_quantiles(stock_bars(spark, data_dir), BAR_COLUMNS)
 
 
+def _volume_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    traded = stock_bars(spark, data_dir).where(F.col("volume") >= 0)
+    return materialize(traded.select(F.col("volume").alias("raw"), F.log1p("volume").alias("log")), "volumes")
+
+
+def _logged_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(scaling.log_transform(stock_bars(spark, data_dir).select(*CHECKED), CHECKED), "logged")
+
+
+def _bar_counts(rows: DataFrame, column: str, bins: int) -> DataFrame:
+    return distributions.pooled_histogram(rows, column, bins).drop("density").withColumnRenamed("n_values", "n_bars")
+
+
 @job
 def volume_histogram(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The market-wide distribution of volume, raw and logged, to show what the logarithm does to its skew."""
-    volume = F.col("volume")
-    traded = stock_bars(spark, data_dir).where(volume >= 0)
-    variants = materialize(traded.select(volume.alias("raw"), F.log1p(volume).alias("log")), "volumes")
-    raw, logged = (
-        distributions.pooled_histogram(variants, variant, bins).select(
-            F.lit(variant).alias("variant"), "bin_no", "bin_start", "bin_end", F.col("n_values").alias("n_bars"), "pct"
-        )
-        for variant, bins in VOLUME_BINS.items()
-    )
-    return raw.unionByName(logged)
+    volumes = _volume_variants(spark, data_dir)
+    return stack({variant: _bar_counts(volumes, variant, bins) for variant, bins in VOLUME_BINS.items()}, "variant")
+
+
+@job
+def market_volume_box(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The market-wide box plot of volume, raw and logged, to show how many outliers the logarithm removes."""
+    volumes = _volume_variants(spark, data_dir)
+    return stack({variant: distributions.pooled_box_summary(volumes, variant) for variant in VOLUME_BINS}, "variant")
+
+
+@job
+def log_bar_histogram(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Market-wide histograms of the logged close and volume, to check their shape before standardising."""
+    logged = _logged_bars(spark, data_dir)
+    return stack({name: _bar_counts(logged, name, CHECK_BINS) for name in CHECKED}, "column_name")
+
+
+@job
+def log_bar_density(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Smooth market-wide densities of the logged close and volume, to lay over their histograms."""
+    logged = _logged_bars(spark, data_dir)
+    return stack({name: distributions.pooled_density(logged, name) for name in CHECKED}, "column_name")
 
 
 @job

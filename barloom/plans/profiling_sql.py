@@ -3,7 +3,7 @@
 from barloom.names import FEATURE_COLUMNS, PANEL_COLUMNS
 from barloom.plans.features_sql import ALL_FEATURES
 from barloom.plans.indicators_sql import INDICATOR_PANEL
-from barloom.plans.inputs_sql import STOCK_BARS, UNREPAIRED_BARS, cells
+from barloom.plans.inputs_sql import STOCK_BARS, UNREPAIRED_BARS, cells, logged
 
 
 def histogram(values: str, key: str, bins: int) -> str:
@@ -105,3 +105,14 @@ def box_summary(values: str, key: str) -> str:
 
 
 VOLUME_BOX_SUMMARY = box_summary(f"SELECT symbol, volume::DOUBLE AS value FROM ({STOCK_BARS})", "symbol")
+
+MARKET_VOLUME_BOX = box_summary(f"{RAW_VOLUMES} UNION ALL {LOG_VOLUMES}", "variant")
+
+LOGGED_CELLS = cells(logged(STOCK_BARS, ["close", "volume"]), ["close", "volume"])
+
+LOG_BAR_HISTOGRAM = f"""
+    SELECT column_name, bin_no, bin_start, bin_end, n_values AS n_bars, pct
+    FROM ({histogram(LOGGED_CELLS, "column_name", 30)})
+"""
+
+LARGE_BAR_VALUES = f"SELECT * FROM ({cells(STOCK_BARS)}) WHERE value > 1e9"

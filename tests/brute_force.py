@@ -127,14 +127,18 @@ def distances_from(start: str, edges: Sequence[tuple[str, str]]) -> dict[str, in
 
 
 def mutual_information(x: np.ndarray, y: np.ndarray) -> float:
-    """The three-neighbour estimate from full distance matrices."""
+    """The three-neighbour estimate from the distances between all rows."""
     if np.ptp(x) == 0 or np.ptp(y) == 0:
         return 0.0
     noise = np.random.default_rng(0).normal(scale=1e-10, size=(2, len(x)))
-    dx, dy = (abs(axis[:, None] - axis) for axis in (x / x.std() + noise[0], y / y.std() + noise[1]))
-    radius = np.partition(np.maximum(dx, dy), 3, axis=1)[:, 3:4]
+    points = np.stack([x / x.std(), y / y.std()]) + noise
     psi = np.concatenate([[math.nan, 0], np.cumsum(1 / np.arange(1, len(x)))]) - np.euler_gamma
-    return max(0.0, psi[len(x)] + psi[3] - sum(psi[(axis < radius).sum(axis=1)].mean() for axis in (dx, dy)))
+    total = 0.0
+    for point in points.T:
+        gaps = abs(points - point[:, None])
+        radius = np.partition(gaps.max(axis=0), 3)[3]
+        total += psi[np.sum(gaps < radius, axis=1)].sum()
+    return max(0.0, psi[len(x)] + psi[3] - total / len(x))
 
 
 def tree(x: np.ndarray, y: np.ndarray, depth: int, min_split: int, min_leaf: int) -> Callable[[np.ndarray], float]:

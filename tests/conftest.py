@@ -1,7 +1,7 @@
 """A Spark session, a small market with odd rows, and each job's result on it."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pandas as pd
@@ -33,6 +33,21 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def sql_settings(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
+    """Change settings of the session for one test."""
+    before = {}
+
+    def change(settings: dict) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 class Market:
     """Runs each job at most once, so that tests of its result and of what it saved share the run."""
 

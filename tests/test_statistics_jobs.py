@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from barloom.plans import exploration_sql, features_sql, inputs_sql
+from barloom.plans import exploration_sql, features_sql, inputs_sql, profiling_sql
 from tests import brute_force
 
 
@@ -42,6 +42,16 @@ def test_return_density(market):
         assert curve["scaled_density"].max() == pytest.approx(tallest[symbol])
 
 
+def test_market_density(market):
+    values = market.sql(profiling_sql.LOGGED_CELLS).dropna().groupby("column_name")["value"]
+    curves = market.frame("log_bar_density").sort_values("point_no").groupby("column_name")
+    for name, column in values:
+        grid, curve = np.linspace(column.min(), column.max(), 200), curves.get_group(name)
+        exact = brute_force.density(column.to_numpy(), grid)
+        assert_allclose(curve["grid_value"], grid, atol=1e-10)
+        assert_allclose(curve["density"], exact, atol=0.001 * exact.max())
+
+
 def test_approximate_quantiles(market):
     bars, result = market.sql(inputs_sql.STOCK_BARS), market.frame("approx_quantiles")
     assert len(result) == 25
