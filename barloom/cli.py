@@ -6,10 +6,9 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from barloom.errors import BarloomError, SettingsError
 from barloom.plans import JOBS
+from barloom.session import session_builder
 from barloom.settings import DEFAULTS, Settings
 from barloom.sources.store import Outputs
 
@@ -46,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("barloom").setLevel(logging.INFO)
     try:
         settings = _settings(arguments)
-        spark = SparkSession.builder.appName(f"barloom {arguments.job}").getOrCreate()
+        spark = session_builder(f"barloom {arguments.job}").getOrCreate()
         result = JOBS[arguments.job](spark, settings.data_dir, settings)
         if settings.output_dir:
             result = Outputs(spark, settings.output_dir).save(f"results/{arguments.job}", result)

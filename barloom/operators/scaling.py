@@ -46,13 +46,20 @@ class Statistics(NamedTuple):
 
 def log_transform(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace x by ln(1 + x); values at or below -1, give or take noise, become null."""
-    return rewrite(rows, columns, lambda x: f"if({x} > {double(LOG_DOMAIN_EDGE)}, log1p({x}), double(NULL))")
+    return rewrite(rows, columns, _log)
+
+
+def _log(x: str) -> str:
+    return f"log1p(if({x} > {double(LOG_DOMAIN_EDGE)}, double({x}), double(NULL)))"
 
 
 def fit_scaler(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, population deviation and extremes of each column's non-null values, over all rows."""
-    per_column = cells(rows, columns).groupBy("column_no")
-    fitted = per_column.agg(
+    return _fit_cells(cells(rows, columns), columns)
+
+
+def _fit_cells(values: DataFrame, columns: Sequence[str]) -> DataFrame:
+    fitted = values.groupBy("column_no").agg(
         column_name(columns),
         F.count("value").alias("n_values"),
         F.avg("value").alias("mean_value"),
@@ -86,6 +93,12 @@ def standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return apply_scaler(rows, columns, fit_scaler(rows, columns))
 
 
+def log_standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Standard scores of the logarithms of a stored table, without storing the logarithms."""
+    scaler = _fit_cells(log_transform(cells(rows, columns), ["value"]), columns)
+    return apply_scaler(log_transform(rows, columns), columns, scaler)
+
+
 def standardize_each(rows: DataFrame, columns: Sequence[str], by: Timeline) -> DataFrame:
     """Standardise within each series; a column that is constant there becomes 0."""
     moments, scores = {}, {}

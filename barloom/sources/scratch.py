@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barloom.errors import SettingsError
+from barloom.session import compilable_code
 from barloom.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -48,7 +49,8 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of a scratch table."""
     path = f"{scratch_folder(rows.sparkSession, label).path}/rows"
-    parquet_writer(rows).save(path)
+    with compilable_code(rows.sparkSession):
+        parquet_writer(rows).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.errors import NoDataError
+from barloom.session import compilable_code
 from barloom.sources.csv_panel import csv_reader, csv_writer
 from barloom.sources.folders import Folder
 from barloom.sources.landing import check_schema
@@ -72,7 +73,8 @@ class Table:
 
     def _write(self, writer: DataFrameWriter) -> Folder:
         version = (self.folder / f"v{max(self._versions(), default=0) + 1:06}").create()
-        writer.mode("append").save(version.path)
+        with compilable_code(self.spark):
+            writer.mode("append").save(version.path)
         return version
 
     def _commit(self, version: Folder, schema: StructType, parts: dict[str, str], **details) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from barloom.plans import JOBS
+from barloom.session import session_builder
 from barloom.settings import Settings
 from barloom.sources.store import Outputs
 from tests.compare import run_sql
@@ -19,7 +20,8 @@ from tests.market import build_market
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = (
-        SparkSession.builder.master("local[4]")
+        session_builder()
+        .master("local[4]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "3g")
