@@ -24,7 +24,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("job", choices=sorted(JOBS), metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("--settings", metavar="FILE", help="a TOML or JSON settings file")
     parser.add_argument("--data", dest="data_dir", metavar="DIR", help="the folder of landed tables")
-    parser.add_argument("--output", dest="output_dir", metavar="DIR", help="where to keep tables, reports and the result")
+    parser.add_argument("--output", dest="output_dir", metavar="DIR", help="where to keep tables and reports")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="how many result rows to print")
     return parser
 

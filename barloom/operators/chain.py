@@ -112,8 +112,8 @@ def grow_chains(catalog: Catalog, root_tests: DataFrame, rules: Rules) -> DataFr
         picks = _link_layer(frontier, links, search, math.ceil(widest / rules.block_stocks))
         links = links.unionByName(picks.withColumn("layer", F.lit(layer)))
 
-    result = links.select("root", "src", "dst", "layer", "p_value", (F.col("dst") > catalog.n_stocks).alias("to_series"))
-    return catalog.labelled(result, "root", "src", "dst")
+    to_series = (F.col("dst") > catalog.n_stocks).alias("to_series")
+    return catalog.labelled(links.select("root", "src", "dst", "layer", "p_value", to_series), "root", "src", "dst")
 
 
 def _first_reached_in(links: DataFrame, layer: int, catalog: Catalog) -> DataFrame:

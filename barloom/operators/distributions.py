@@ -85,8 +85,10 @@ def kernel_density(rows: DataFrame, column: str, points: int = 1000, by: Timelin
         low, high = values.min(), values.max()
         return {"low": [low], "high": [high], "curve": [_density_curve(values, points) if high > low else None]}
 
-    curves = map_groups(_values(rows, column, by.keys), by.keys, compute, "low double, high double, curve array<double>")
-    listed = curves.withColumn("peak", F.array_max("curve")).select("*", F.posexplode("curve").alias("point_no", "density"))
+    result = "low double, high double, curve array<double>"
+    curves = map_groups(_values(rows, column, by.keys), by.keys, compute, result)
+    peaked = curves.withColumn("peak", F.array_max("curve"))
+    listed = peaked.select("*", F.posexplode("curve").alias("point_no", "density"))
     grid_value = F.col("low") + F.col("point_no") * (F.col("high") - F.col("low")) / (points - 1)
     return listed.select(*by.keys, "point_no", grid_value.alias("grid_value"), "density", "peak")
 

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from itertools import zip_longest
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,29 +10,26 @@ from pyspark.sql import functions as F
 from barloom.functions import indicators as formulas
 from barloom.functions.sql import assign
 from barloom.functions.timeline import BY_SYMBOL, Timeline
-from barloom.names import BAR_COLUMNS, BAR_KEY, MACD_COLUMNS, PANEL_COLUMNS
-from barloom.operators.bars import latest_versions
+from barloom.kernels.smoothing import exponential_average
+from barloom.names import BAR_COLUMNS, MACD_COLUMNS, PANEL_COLUMNS
 from barloom.operators.columns import select_features
 from barloom.operators.grouped import extend_series
 
+EMA_SPAN = 50
+# The spans of MACD's fast average, its slow average and its signal line.
+MACD_SPANS = (12, 26, 9)
+
 
 def with_exponential_averages(
-    bars: DataFrame, span: int = 50, macd_spans: tuple[int, int, int] = (12, 26, 9), by: Timeline = BY_SYMBOL
+    bars: DataFrame, span: int = EMA_SPAN, macd_spans: tuple[int, int, int] = MACD_SPANS, by: Timeline = BY_SYMBOL
 ) -> DataFrame:
-    """Add ``ema`` and the three MACD columns, from the fast, slow and signal spans.
-
-    All four averages come from one Arrow pass per series. An average starts at the first value and
-    repeats itself on rows without one; the longer such a gap, the more the next value weighs.
-    """
+    """Add ``ema`` and the three MACD columns. All four averages come from one Arrow pass per series."""
     fast, slow, signal = macd_spans
 
-    def smooth(values: pd.Series, rows: int) -> pd.Series:
-        return values.ewm(span=rows, adjust=False).mean()
-
     def compute(series: pa.Table) -> dict:
-        close = pd.Series(series["close"].to_numpy())
-        macd = smooth(close, fast) - smooth(close, slow)
-        return {"ema": smooth(close, span), "macd": macd, "macd_signal": smooth(macd, signal)}
+        close = series["close"].to_numpy()
+        macd = exponential_average(close, fast) - exponential_average(close, slow)
+        return {"ema": exponential_average(close, span), "macd": macd, "macd_signal": exponential_average(macd, signal)}
 
     smoothed = extend_series(bars, by, compute, "ema double, macd double, macd_signal double")
     return assign(smoothed, {"macd_hist": "macd - macd_signal"})
@@ -54,7 +50,7 @@ def indicator_panel(
     columns: Sequence[str] = PANEL_COLUMNS,
     *,
     sma_rows: int = 50,
-    ema_span: int = 50,
+    ema_span: int = EMA_SPAN,
     rsi_rows: int = 14,
     by: Timeline = BY_SYMBOL,
 ) -> DataFrame:
@@ -65,7 +61,7 @@ def indicator_panel(
     """
     carried = [name for name in bars.columns if name in (*by.columns, *BAR_COLUMNS, *columns)]
     panel = select_features(bars, carried)
-    if not {"ema", *MACD_COLUMNS}.isdisjoint(columns):
+    if any(name in columns and name not in carried for name in ("ema", *MACD_COLUMNS)):
         panel = with_exponential_averages(panel, ema_span, by=by)
     panel = with_formulas(
         panel,
@@ -84,21 +80,3 @@ def indicator_panel(
 def band_breaches(banded: DataFrame) -> DataFrame:
     """The rows whose close lies outside their Bollinger bands, with the ``side``."""
     return banded.withColumn("side", formulas.breach_side()).where(F.isnotnull("side"))
-
-
-def panel_changes(saved_panel: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The panel rows that newly arrived current bars add ('insert') or invalidate ('update').
-
-    ``saved_panel`` carries each bar's ``fetched_at``, so it doubles as the stored bar table and a stale
-    arrival cannot displace a newer bar. A changed bar alters every later exponential average and OBV of
-    its symbol, and nothing before it; symbols without arrivals are not recomputed at all.
-    """
-    since = arrived.groupBy("symbol").agg(F.min("trade_date").alias("since"))
-    bar = [*BAR_KEY, *BAR_COLUMNS, "fetched_at"]
-    stored = saved_panel.join(since, "symbol", "left_semi").select(*bar, F.lit(True).alias("is_saved"))
-    versions = stored.unionByName(arrived.select(*bar, F.lit(False).alias("is_saved")))
-    action = F.when(F.bool_or("is_saved"), "update").otherwise("insert").alias("action")
-    panel = indicator_panel(
-        latest_versions(versions, BAR_KEY, "fetched_at", action), ("action", *PANEL_COLUMNS, "fetched_at")
-    )
-    return panel.join(since, "symbol").where(F.col("trade_date") >= F.col("since")).drop("since")

@@ -44,8 +44,8 @@ def floor_nonpositive(spark: SparkSession, data_dir: str, settings: Settings = D
 @job
 def replace_large_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report implausibly large bar values, and interpolate over the infinite and absurd ones."""
-    bars = unrepaired_bars(spark, data_dir)
-    Outputs(spark, settings.output_dir).report("large_bar_values", large_cells(bars, BAR_COLUMNS, settings.report_above))
+    outputs, bars = Outputs(spark, settings.output_dir), unrepaired_bars(spark, data_dir)
+    outputs.report("large_bar_values", large_cells(bars, BAR_COLUMNS, settings.report_above))
     blanked = cleaning.blank_large_values(bars, BAR_COLUMNS, settings.replace_above, count_as="n_replaced")
     return cleaning.interpolate_gaps(blanked, BAR_COLUMNS)
 

@@ -95,7 +95,8 @@ def stock_chain(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     outputs.report("root_stationarity", cointegration.adf_tests(catalog.roots.withColumn("name", F.col("label"))))
 
     root_bars = universe.keep_symbols(inputs.stock_bars(spark, data_dir), roots)
-    gaps = outside.calendar_difference(root_bars, inputs.unfilled_outside_closes(spark, data_dir, settings), listed_span=False)
+    calendar = inputs.unfilled_outside_closes(spark, data_dir, settings)
+    gaps = outside.calendar_difference(root_bars, calendar, listed_span=False)
     outputs.report("outside_dates_without_root", gaps.where(F.col("side") == "exogenous_only").drop("side"))
 
     tests = materialize(chain.first_layer_tests(catalog).select("target", "partner", *TEST_COLUMNS), "root-tests")

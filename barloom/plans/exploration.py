@@ -102,7 +102,8 @@ def eda_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     daily = materialize(panel.selectExpr(*BAR_KEY, *PANEL_COLUMNS, *added), "daily")
 
     outputs.save("eda_daily", daily.select(*BAR_KEY, "close", "trend", "sma", "ema", "volatility", *BANDS, "obv"))
-    monthly = outputs.save("eda_monthly", _every_month(daily, "sma", "ema", "rsi").withColumn("zone", formulas.rsi_zone()))
+    months = _every_month(daily, "sma", "ema", "rsi").withColumn("zone", formulas.rsi_zone())
+    monthly = outputs.save("eda_monthly", months)
     correlations = outputs.save("eda_correlations", series_correlations(daily, PANEL_COLUMNS))
     outputs.save("eda_return_histogram", _return_histogram(daily))
     outputs.save("eda_return_density", _return_density(daily))
@@ -129,6 +130,5 @@ def _summarise(daily: DataFrame, monthly: DataFrame, correlations: DataFrame) ->
     ]
     of_pairs = correlations.where(F.col("column_a") == "close").groupBy("symbol").agg(*with_close)
     summary = reduce(lambda left, right: left.join(right, "symbol"), [of_days, of_months, of_pairs])
-    return summary.select(
-        *of_days.columns[:-1], "overbought_months", "oversold_months", "breach_days", "busiest_month", *of_pairs.columns[1:]
-    )
+    signals = ["overbought_months", "oversold_months", "breach_days", "busiest_month"]
+    return summary.select(*of_days.drop("breach_days").columns, *signals, "close_sma_corr", "close_obv_corr")

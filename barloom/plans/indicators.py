@@ -7,6 +7,7 @@ from barloom.functions import indicators as formulas
 from barloom.names import BAR_COLUMNS, BAR_KEY, MACD_COLUMNS, PANEL_COLUMNS
 from barloom.operators import indicators
 from barloom.operators.bars import current_bars, replace_rows
+from barloom.operators.incremental import panel_changes
 from barloom.plans.inputs import stock_bars
 from barloom.plans.registry import job
 from barloom.settings import DEFAULTS, Settings
@@ -90,14 +91,15 @@ def indicator_panel(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def load_panel(table: PartitionedTable, downloads: DataFrame) -> DataFrame:
     """Start a stored indicator panel from a first set of downloads."""
-    return table.load(indicators.indicator_panel(current_bars(downloads), (*PANEL_COLUMNS, "fetched_at")))
+    return table.load(panel_changes(None, current_bars(downloads)).drop("action"))
 
 
 def update_panel(table: PartitionedTable, downloads: DataFrame) -> DataFrame:
     """Merge further downloads into a stored panel and return the rows they touch. Safe to repeat."""
-    changes = materialize(indicators.panel_changes(table.read(), current_bars(downloads)), "panel-changes")
+    arrived = materialize(current_bars(downloads), "arrived")
+    changes = materialize(panel_changes(table.read(), arrived), "panel-changes")
     table.merge(changes.drop("action"), replace_rows)
-    return changes.drop("fetched_at")
+    return changes.select(*BAR_KEY, "action", *PANEL_COLUMNS)
 
 
 @job

@@ -72,12 +72,14 @@ BAR_FILE_AUDIT = f"""
 UPSERT_BAR_FILES = f"""
     WITH incoming AS (
         SELECT * FROM ({FILE_LINES}) WHERE is_bar
-        QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY landed_at DESC, file_id DESC, line_no DESC) = 1
+        QUALIFY row_number()
+            OVER (PARTITION BY symbol, trade_date ORDER BY landed_at DESC, file_id DESC, line_no DESC) = 1
     )
     SELECT symbol, trade_date,
            {each("CASE WHEN landed_at > fetched_at OR fetched_at IS NULL THEN f.$ ELSE s.$ END AS $", BAR_COLUMNS)},
            greatest(landed_at, fetched_at) AS as_of,
-           CASE WHEN fetched_at IS NULL THEN 'insert' WHEN landed_at > fetched_at THEN 'update' ELSE 'keep' END AS action
+           CASE WHEN fetched_at IS NULL THEN 'insert' WHEN landed_at > fetched_at THEN 'update'
+                ELSE 'keep' END AS action
     FROM ({current("daily_bars")}) s FULL JOIN incoming f USING (symbol, trade_date)
 """
 

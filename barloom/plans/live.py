@@ -9,30 +9,32 @@ from barloom.plans.registry import job
 from barloom.settings import DEFAULTS, Settings
 from barloom.sources.landing import table_path
 from barloom.sources.store import Outputs, by_bucket, by_quarter
-from barloom.streaming.bars import Follower, board_follower, candle_follower, read_downloads, start_upserts
+from barloom.streaming import bars as streaming
 
 BOARD_BUCKETS = 16
 
 
-def _catch_up(outputs: Outputs, name: str, data_dir: str, settings: Settings, *followers: Follower) -> DataFrame:
-    bars = outputs.partitioned(f"{name}/bars", by_quarter())
-    downloads = read_downloads(outputs.spark, table_path(data_dir, "daily_bars"), settings.files_per_batch)
-    start_upserts(downloads, bars, f"{outputs.path}/{name}/checkpoint", *followers).awaitTermination()
-    return bars.read()
+def _catch_up(outputs: Outputs, name: str, data_dir: str, settings: Settings, sink: streaming.Sink) -> None:
+    downloads = streaming.read_downloads(outputs.spark, table_path(data_dir, "daily_bars"), settings.files_per_batch)
+    streaming.start(downloads, f"{outputs.path}/{name}/checkpoint", sink).awaitTermination()
 
 
 @job
 def stream_bar_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep a table of current bars as downloads arrive, in whatever order and however late."""
-    return _catch_up(Outputs(spark, settings.output_dir), "live_bars", data_dir, settings)
+    outputs = Outputs(spark, settings.output_dir)
+    bars = outputs.partitioned("live_bars/bars", by_quarter())
+    _catch_up(outputs, "live_bars", data_dir, settings, streaming.bar_sink(bars))
+    return bars.read()
 
 
 @job
 def stream_monthly_candles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep monthly candles as downloads arrive, correcting a month when one of its days is restated."""
     outputs = Outputs(spark, settings.output_dir)
+    bars = outputs.partitioned("live_candles/bars", by_quarter())
     candles = outputs.partitioned("live_candles/candles", by_quarter("month_end"))
-    _catch_up(outputs, "live_candles", data_dir, settings, candle_follower(candles))
+    _catch_up(outputs, "live_candles", data_dir, settings, streaming.candle_sink(bars, candles))
     return candles.read()
 
 
@@ -40,6 +42,7 @@ def stream_monthly_candles(spark: SparkSession, data_dir: str, settings: Setting
 def stream_latest_signals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep a board of each symbol's newest indicators and RSI zone as downloads arrive."""
     outputs = Outputs(spark, settings.output_dir)
+    panel = outputs.partitioned("live_signals/panel", by_quarter())
     board = outputs.partitioned("live_signals/board", by_bucket("symbol", BOARD_BUCKETS))
-    _catch_up(outputs, "live_signals", data_dir, settings, board_follower(board))
+    _catch_up(outputs, "live_signals", data_dir, settings, streaming.board_sink(panel, board))
     return board.read()

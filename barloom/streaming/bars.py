@@ -1,9 +1,9 @@
 """Keep current bars, monthly candles and a signal board up to date from a stream of downloads.
 
 A bar may be restated years later, so there is no watermark, and state that can never expire belongs in a
-table rather than in the executors' state store. Each batch is merged into the stored bars, and whatever
-it touched is derived again from them. Both steps give the same tables when repeated, so replaying the
-batch that a stop interrupted neither loses nor doubles anything.
+table rather than in the executors' state store. Each sink merges a batch into stored bars, the newer
+version winning, and derives again whatever the batch touched. Doing that twice gives the same tables, so
+replaying the batch that a stop interrupted neither loses nor doubles anything.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,18 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barloom.functions.indicators import rsi_zone
-from barloom.names import BAR_COLUMNS, BAR_KEY
+from barloom.names import BAR_KEY
 from barloom.operators.bars import current_bars, latest_versions, newer_bars, replace_rows
-from barloom.operators.indicators import indicator_panel
+from barloom.operators.incremental import BAR, panel_changes
 from barloom.operators.resampling import monthly_candles
-from barloom.operators.universe import distinct_symbols, keep_symbols
 from barloom.sources.landing import SCHEMAS
 from barloom.sources.store import PartitionedTable
 
 SIGNALS = ("close", "sma", "ema", "rsi", "macd", "macd_signal", "obv")
 
-# Told the stored bars and the bars of the batch that was just merged into them.
-Follower = Callable[[PartitionedTable, DataFrame], None]
+# Takes the current bars of one batch.
+Sink = Callable[[DataFrame], object]
 
 
 def read_downloads(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
@@ -37,52 +36,52 @@ def read_downloads(spark: SparkSession, path: str, files_per_batch: int) -> Data
     return spark.readStream.schema(SCHEMAS["daily_bars"]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
-def start_upserts(
-    downloads: DataFrame, bars: PartitionedTable, checkpoint: str, *followers: Follower, every: str | None = None
-) -> StreamingQuery:
-    """Merge each batch into ``bars`` and then tell the followers.
+def start(downloads: DataFrame, checkpoint: str, *sinks: Sink, every: str | None = None) -> StreamingQuery:
+    """Hand each batch to the sinks. Starting again with the same ``checkpoint`` resumes where it stopped.
 
-    The query stops when what has landed is used up, or runs on at an interval such as ``every='1 minute'``.
-    Starting it again with the same ``checkpoint`` resumes where it stopped.
+    The query ends when what has landed is used up, or runs on at an interval such as ``every='1 minute'``.
     """
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        with _cached(current_bars(batch).select(*BAR_KEY, *BAR_COLUMNS, "fetched_at")) as arrived:
-            bars.merge(arrived, newer_bars)
-            for follow in followers:
-                follow(bars, arrived)
+    def deliver(batch: DataFrame, _: int) -> None:
+        with _cached(current_bars(batch).select(*BAR)) as arrived:
+            for sink in sinks:
+                sink(arrived)
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return downloads.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    writer = downloads.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def candle_follower(candles: PartitionedTable) -> Follower:
-    """Rebuild the candles of the months a batch touched, so that a replaced high or low leaves no trace."""
+def bar_sink(bars: PartitionedTable) -> Sink:
+    """Upsert into a table of current bars."""
+    return partial(bars.merge, combine=newer_bars)
 
-    def follow(bars: PartitionedTable, arrived: DataFrame) -> None:
+
+def candle_sink(bars: PartitionedTable, candles: PartitionedTable) -> Sink:
+    """Upsert the bars and rebuild the months they touch, so that a replaced high or low leaves no trace."""
+
+    def update(arrived: DataFrame) -> None:
+        bars.merge(arrived, newer_bars)
         key, month_end = ["symbol", "month_end"], F.last_day("trade_date")
         months = arrived.withColumn("month_end", month_end).select(key).distinct()
         stored = bars.read_partitions(bars.partitions_of(arrived)).withColumn("month_end", month_end)
         with _cached(monthly_candles(stored.join(months, key, "left_semi"))) as changed:
             candles.merge(changed, partial(replace_rows, keys=key))
 
-    return follow
-
-
-def board_follower(board: PartitionedTable) -> Follower:
-    """Recompute the board rows of the symbols a batch touched; an old bar still moves EMA and OBV."""
+    return update
 
-    def follow(bars: PartitionedTable, arrived: DataFrame) -> None:
-        with _cached(latest_signals(keep_symbols(bars.read(), distinct_symbols(arrived)))) as changed:
-            board.merge(changed, partial(replace_rows, keys=["symbol"]))
 
-    return follow
+def board_sink(panel: PartitionedTable, board: PartitionedTable) -> Sink:
+    """Continue a stored panel of the signals, and put each touched symbol's newest row on the board."""
 
+    def update(arrived: DataFrame) -> None:
+        saved = panel.read() if panel.exists() else None
+        with _cached(panel_changes(saved, arrived, SIGNALS).drop("action")) as changed:
+            panel.merge(changed, replace_rows)
+            newest = latest_versions(changed, ["symbol"], "trade_date")
+            signals = newest.select(*BAR_KEY, "n_bars", *SIGNALS, rsi_zone().alias("zone"))
+            board.merge(signals, partial(replace_rows, keys=["symbol"]))
 
-def latest_signals(bars: DataFrame) -> DataFrame:
-    """Each symbol's indicators and RSI zone on its newest bar, with its number of bars."""
-    newest = latest_versions(indicator_panel(bars, SIGNALS), ["symbol"], "trade_date", F.count("*").alias("n_bars"))
-    return newest.select(*BAR_KEY, "n_bars", *SIGNALS, rsi_zone().alias("zone"))
+    return update
 
 
 @contextmanager

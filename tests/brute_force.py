@@ -161,7 +161,8 @@ def tree(x: np.ndarray, y: np.ndarray, depth: int, min_split: int, min_leaf: int
 
 def density(values: np.ndarray, grid: np.ndarray) -> np.ndarray:
     bandwidth = values.std(ddof=1) * len(values) ** -0.2
-    return np.exp(-0.5 * ((grid[:, None] - values) / bandwidth) ** 2).mean(axis=1) / (bandwidth * math.sqrt(2 * math.pi))
+    bells = np.exp(-0.5 * ((grid[:, None] - values) / bandwidth) ** 2)
+    return bells.mean(axis=1) / (bandwidth * math.sqrt(2 * math.pi))
 
 
 def student_t_two_sided(t: float, degrees: int) -> float:

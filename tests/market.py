@@ -67,7 +67,8 @@ def odd_downloads() -> pa.Table:
     gappy = [None if number < 3 or 40 <= number < 47 or number > 135 else x for number, x in enumerate(walk(1, 140))]
     faulty = walk(2, 120)
     faulty[[5, 20, 21, 60, 61, 90]] = math.nan, math.inf, -math.inf, 0.0, -3.0, 9000.0
-    heavy = [(*row[:-1], (None, 0, 3 * 10**10, 500)[number % 4]) for number, row in enumerate(bar_rows("HEAVY", walk(3, 70)))]
+    volumes = (None, 0, 3 * 10**10, 500)
+    heavy = [(*row[:-1], volumes[number % 4]) for number, row in enumerate(bar_rows("HEAVY", walk(3, 70)))]
     first_load = [
         *bar_rows("GAPPY", gappy),
         *bar_rows("FAULTY", faulty),
@@ -87,9 +88,14 @@ def odd_downloads() -> pa.Table:
     return pa.concat_tables([downloads(first_load, early, -1), downloads(restated * 2, FETCHED, -2)])
 
 
+# Made-up files, damaged on purpose.
 ODD_FILES = {
-    "x/y.z/FLAT.csv": "﻿ close_CORE , DATE,Close,volume\r\n7.5, 2023-11-02 ,1,3e2\r\n\r\n+.5,2023-11-03,1,12.5\r\n",
-    "NEW.csv.csv": "Date,Close,Open\n2024-02-29,1e999,12.5d\n2023-02-29,1,1\n2024-1-5,1,1\nDate,Close,Open\n2024-03-01,4\n ",
+    "x/y.z/FLAT.csv": (
+        "\N{BYTE ORDER MARK} close_CORE , DATE,Close,volume\r\n7.5, 2023-11-02 ,1,3e2\r\n\r\n+.5,2023-11-03,1,12.5\r\n"
+    ),
+    "NEW.csv.csv": (
+        "Date,Close,Open\n2024-02-29,1e999,12.5d\n2023-02-29,1,1\n2024-1-5,1,1\nDate,Close,Open\n2024-03-01,4\n "
+    ),
     "x/FLAT.csv": "Date,Close\n2023-11-02,8\n2023-11-02,9\n",
     "x/PAGE.csv": "<html>\n<b>Too many requests</b>\n",
     "x/HEAD.csv": "Date,Close\n",
@@ -121,5 +127,6 @@ def build_market(sample_dir: Path, data_dir: Path) -> None:
     """The sample tables, with odd rows added to each."""
     for name in SCHEMAS:
         sample = pq.read_table(table_path(sample_dir, name))
+        odd = odd_downloads() if name == "daily_bars" else pa.Table.from_pylist(ODD_ROWS[name], sample.schema)
         land(data_dir, name, sample)
-        land(data_dir, name, pa.Table.from_pylist(ODD_ROWS[name], sample.schema) if name in ODD_ROWS else odd_downloads())
+        land(data_dir, name, odd)

@@ -15,7 +15,8 @@ from barloom.sources.store import Outputs
 def test_settings_files(tmp_path):
     (tmp_path / "study.toml").write_text('targets = ["A", "B", "A"]\nstart_date = 2018-06-01\nvif_limit = 15')
     (tmp_path / "study.json").write_text('{"second_load_from": "2023-05-01", "targets": null}')
-    assert Settings.load(tmp_path / "study.toml") == Settings(targets=("A", "B"), start_date=date(2018, 6, 1), vif_limit=15)
+    expected = Settings(targets=("A", "B"), start_date=date(2018, 6, 1), vif_limit=15)
+    assert Settings.load(tmp_path / "study.toml") == expected
     assert Settings.load(tmp_path / "study.json") == Settings(second_load_from=datetime(2023, 5, 1, tzinfo=UTC))
 
 
@@ -25,7 +26,14 @@ def test_the_example_file_shows_the_defaults():
 
 @pytest.mark.parametrize(
     "values",
-    [{"colour": 1}, {"targets": "A"}, {"screen_size": 0}, {"screen_size": "9"}, {"end_date": "2019-01-02"}, {"start_date": "soon"}],
+    [
+        {"colour": 1},
+        {"targets": "A"},
+        {"screen_size": 0},
+        {"screen_size": "9"},
+        {"end_date": "2019-01-02"},
+        {"start_date": "soon"},
+    ],
 )
 def test_bad_settings_are_refused(values):
     with pytest.raises(SettingsError):

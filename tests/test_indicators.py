@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from barloom.errors import SchemaError
 from barloom.functions import indicators as formulas
 from barloom.functions.timeline import Timeline
+from barloom.operators.bars import replace_rows
 from barloom.operators.features import base_columns
+from barloom.operators.incremental import panel_changes
 from barloom.operators.indicators import indicator_panel, with_exponential_averages, with_formulas
-from barloom.sources.scratch import small_frame
+from barloom.sources.scratch import materialize, small_frame
 from tests.compare import assert_same_rows, column
-from tests.market import bars, day, walk
+from tests.market import FETCHED, bars, day, walk
 
 
 def test_six_bars_by_hand(spark):
@@ -63,6 +65,21 @@ def test_later_bars_other_symbols_and_partitioning_change_nothing(spark, panel):
     assert_same_rows(alone, panel.filter(keep), tolerance=0)
 
 
+def test_a_panel_continued_from_any_row_equals_one_built_at_once(spark):
+    """Each symbol has the same history, with a gap longer than any window, and is cut at its own rows."""
+    closes = [None, None, *walk(0, 70), *[None] * 65, *walk(1, 60)]
+    rows = bars(spark, **{str(cut): closes for cut in range(0, 200, 2)}).withColumns(
+        {"volume": F.when(F.col("volume") % 300 > 0, F.col("volume")), "fetched_at": F.lit(FETCHED)}
+    )
+    past_cut = F.datediff("trade_date", F.lit(day(0))) - F.col("symbol").cast("int")
+    saved = None
+    for load in (past_cut < 0, past_cut.between(0, 4), past_cut > 4):
+        changes = panel_changes(saved, rows.where(load)).drop("action")
+        saved = materialize(changes if saved is None else replace_rows(saved, changes), "test")
+    rebuilt = indicator_panel(rows)
+    assert_same_rows(saved.select(rebuilt.columns), rebuilt, tolerance=0)
+
+
 def test_series_may_have_any_keys_and_time_column(spark):
     rows = [("x", 1, 2, 5.0), ("x", 1, 1, 2.0), ("x", 2, 3, 9.0)]
     table = small_frame(spark, rows, "venue string, `lot no` int, step int, close double")

@@ -38,7 +38,8 @@ def test_engle_granger_matches_explicit_regressions(seed, length):
 @examples
 @given(seeds, st.integers(25, 400))
 def test_adf_matches_explicit_regressions(seed, length):
-    assert_allclose(unit_root.stationarity(walk(seed, length)), as_floats(brute_force.adf(walk(seed, length))), rtol=1e-8)
+    values = walk(seed, length)
+    assert_allclose(unit_root.stationarity(values), as_floats(brute_force.adf(values)), rtol=1e-8)
 
 
 @pytest.mark.parametrize(

@@ -6,7 +6,16 @@ import pytest
 
 from barloom.plans import JOBS
 
-WINDOW_JOBS = ["rsi", "adx", "cci", "bollinger_bands", "lag_features", "fill_gaps", "interpolate_gaps", "return_histogram"]
+WINDOW_JOBS = [
+    "rsi",
+    "adx",
+    "cci",
+    "bollinger_bands",
+    "lag_features",
+    "fill_gaps",
+    "interpolate_gaps",
+    "return_histogram",
+]
 
 
 @pytest.fixture

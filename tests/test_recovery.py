@@ -15,31 +15,33 @@ from tests.compare import assert_same_rows, run_sql
 from tests.market import FETCHED, bar_rows, downloads, land, walk
 
 
-def test_a_stream_survives_a_stop_late_versions_and_copies(spark, tmp_path):
+def test_a_stream_survives_a_stop_late_versions_and_copies(spark, tmp_path, monkeypatch):
     outputs, data_dir = Outputs(spark, str(tmp_path / "out")), tmp_path / "in"
     bars = outputs.partitioned("bars", by_quarter())
-    candles, board = outputs.partitioned("candles", by_quarter("month_end")), outputs.partitioned("board", by_bucket("symbol", 2))
-    followers = [streaming.candle_follower(candles), streaming.board_follower(board)]
+    candles = outputs.partitioned("candles", by_quarter("month_end"))
+    panel, board = outputs.partitioned("panel", by_quarter()), outputs.partitioned("board", by_bucket("symbol", 2))
 
-    def run(*told) -> None:
+    def run() -> None:
         stream = streaming.read_downloads(spark, table_path(data_dir, "daily_bars"), files_per_batch=1)
-        streaming.start_upserts(stream, bars, str(tmp_path / "checkpoint"), *told).awaitTermination()
+        sinks = streaming.candle_sink(bars, candles), streaming.board_sink(panel, board)
+        streaming.start(stream, str(tmp_path / "checkpoint"), *sinks).awaitTermination()
 
     def power_cut(*_) -> None:
         raise OSError("power cut")
 
     history = [*bar_rows("A", [*walk(0, 10), 900.0, *walk(1, 60)]), *bar_rows("B", walk(2, 20))]
     land(data_dir, "daily_bars", downloads(history))
-    run(*followers)
+    run()
 
     restated = bar_rows("A", [100.0, None], first=10) * 2
     land(data_dir, "daily_bars", downloads(restated, FETCHED + timedelta(1)))
-    with pytest.raises(StreamingQueryException, match="power cut"):
-        run(followers[0], power_cut)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(board, "merge", power_cut)
+        run()
 
     outdated_and_new = [*bar_rows("A", [1.0], first=10), *bar_rows("C", [5.0], first=200)]
     land(data_dir, "daily_bars", downloads(outdated_and_new, FETCHED - timedelta(300)))
-    run(*followers)
+    run()
 
     assert_same_rows(bars.read(), run_sql(live_sql.STREAM_BAR_UPSERT, data_dir))
     assert_same_rows(candles.read(), run_sql(live_sql.STREAM_MONTHLY_CANDLES, data_dir))
@@ -58,7 +60,8 @@ def test_an_updated_panel_equals_a_rebuilt_one_even_after_old_downloads_come_aga
     table = market.outputs("incremental_indicators").partitioned("incremental_panel", by_quarter())
     rebuilt = run_sql(indicators_sql.INDICATOR_PANEL, market.data_dir)
     assert_same_rows(table.read().select(rebuilt.column_names), rebuilt)
-    indicators.update_panel(table, read_table(market.spark, market.data_dir, "daily_bars").where("download_id % 2 != 0"))
+    old_and_new = read_table(market.spark, market.data_dir, "daily_bars").where("download_id % 2 != 0")
+    indicators.update_panel(table, old_and_new)
     assert_same_rows(table.read().select(rebuilt.column_names), rebuilt)
 
 

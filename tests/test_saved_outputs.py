@@ -34,8 +34,8 @@ def test_core_panel(market):
     assert len(market.saved(job, "core_panel")) == market.result(job).num_rows
     absent = market.sql("FROM core_symbols EXCEPT SELECT symbol FROM daily_bars")
     assert market.saved(job, "reports/targets_without_bars").equals(absent)
-    before, after = (market.saved(job, f"reports/core_nulls_{when}_filling")["n_missing"] for when in ("before", "after"))
-    assert before.sum() > after.sum() == market.frame(job).isna().sum().sum()
+    before, after = (market.saved(job, f"reports/core_nulls_{when}_filling") for when in ("before", "after"))
+    assert before["n_missing"].sum() > after["n_missing"].sum() == market.frame(job).isna().sum().sum()
 
 
 def test_outside_tables_have_a_column_per_series(market):
@@ -47,7 +47,8 @@ def test_outside_tables_have_a_column_per_series(market):
 
     empty = set(closes["series_name"][closes["close"].isna()])
     assert set(market.saved("exogenous_ingest", "reports/series_without_bars")["series_name"]) == empty
-    assert market.saved("exogenous_ingest", "reports/outside_nulls")["n_missing_before"].sum() == closes["was_missing"].sum()
+    nulls = market.saved("exogenous_ingest", "reports/outside_nulls")
+    assert nulls["n_missing_before"].sum() == closes["was_missing"].sum()
     for name in ("outside_unscaled", "outside_scaled"):
         assert market.saved("exogenous_preprocess", name).shape == (len(wide), 1 + 10 * (wide.shape[1] - 1))
 
@@ -55,7 +56,8 @@ def test_outside_tables_have_a_column_per_series(market):
 @pytest.mark.parametrize("role", ["target", "secondary"])
 def test_all_features_are_saved_scaled_and_reported(market, role):
     job, key = f"{role}_features", ["symbol", "trade_date"]
-    unscaled, scaled = (market.saved(job, f"{role}_{name}").set_index(key).sort_index() for name in ("unscaled", "scaled"))
+    unscaled = market.saved(job, f"{role}_unscaled").set_index(key).sort_index()
+    scaled = market.saved(job, f"{role}_scaled").set_index(key).sort_index()
     assert tuple(unscaled.columns) == tuple(scaled.columns) == FEATURE_COLUMNS
     logged = np.log1p(unscaled.where(unscaled > -0.999999))
     assert_allclose(scaled, (logged - logged.mean()) / logged.std(ddof=0), atol=1e-9)
@@ -76,7 +78,8 @@ def test_rejected_lines_and_skipped_files_are_listed(market):
     audit = market.frame("bar_file_audit").set_index("file_id")
     quarantined = market.saved("bar_file_audit", "quarantined_lines").groupby("file_id").size()
     assert quarantined.to_dict() == audit.query("n_rejected > 0")["n_rejected"].to_dict()
-    assert set(market.saved("read_bar_files", "reports/skipped_bar_files")["file_id"]) == set(audit.query("n_rows == 0").index)
+    skipped = market.saved("read_bar_files", "reports/skipped_bar_files")
+    assert set(skipped["file_id"]) == set(audit.query("n_rows == 0").index)
 
 
 @pytest.mark.parametrize(
@@ -100,7 +103,8 @@ def test_chain_reports(market):
     assert set(market.saved(job, "reports/roots_without_partners")["symbol"]) == listed - set(market.frame(job)["root"])
     n_tests = market.result("cointegration_scan").num_rows + market.result("cointegration_exogenous").num_rows
     assert len(market.saved(job, "reports/first_layer_tests")) == n_tests
-    assert set(market.saved(job, "reports/root_stationarity")["name"]) == listed & set(market.frame("adf_test")["symbol"])
+    stationarity = market.saved(job, "reports/root_stationarity")
+    assert set(stationarity["name"]) == listed & set(market.frame("adf_test")["symbol"])
     missed = market.saved(job, "reports/outside_dates_without_root").query("symbol == 'FAULTY'")["trade_date"]
     traded = market.sql("SELECT trade_date FROM daily_bars WHERE symbol = 'FAULTY'")["trade_date"]
     assert set(missed) == set(market.frame("exogenous_ingest")["trade_date"]) - set(traded)
@@ -117,14 +121,14 @@ def test_model_reports(market):
 def test_ingest_fails_clearly_without_any_bars(market, tmp_path):
     with pytest.raises(NoDataError, match="no target has a bar"):
         ingest.core_panel_ingest(market.spark, market.data_dir, Settings(targets=("UNLISTED",)))
-    land(tmp_path, "bar_files", pa.Table.from_pylist([{"file_id": 1, "file_path": "A.csv", "landed_at": FETCHED, "file_text": "?"}]))
+    junk = {"file_id": 1, "file_path": "A.csv", "landed_at": FETCHED, "file_text": "?"}
+    land(tmp_path, "bar_files", pa.Table.from_pylist([junk]))
     with pytest.raises(NoDataError, match="readable bar"):
         ingest.read_bar_files(market.spark, str(tmp_path))
 
 
 def test_a_screen_without_candidates_writes_nothing(market, tmp_path, caplog):
-    settings = Settings.from_mapping(
-        {"output_dir": str(tmp_path), "start_date": "1990-01-01", "analysis_start": "1990-03-01", "end_date": "1991-01-01"}
-    )
+    period = {"start_date": "1990-01-01", "analysis_start": "1990-03-01", "end_date": "1991-01-01"}
+    settings = Settings.from_mapping({"output_dir": str(tmp_path), **period})
     assert screening.screen(market.spark, market.data_dir, settings).isEmpty()
     assert "nothing was written" in caplog.text and not list(tmp_path.iterdir())

@@ -82,8 +82,9 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     with pytest.raises(NoDataError):
         table.read()
     table.replace(spark.range(3), tag="first")
+    failing = spark.range(0, 9, 1, 3).selectExpr("if(id < 8, id, raise_error('disk full')) AS id")
     with pytest.raises(Exception, match="disk full"):
-        table.replace(spark.range(0, 9, 1, 3).selectExpr("if(id < 8, id, raise_error('disk full')) AS id"), tag="second")
+        table.replace(failing, tag="second")
     assert (table.tag(), table.read().count()) == ("first", 3)
 
     table.replace(table.read().where("id > 0"))

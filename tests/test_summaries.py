@@ -30,7 +30,8 @@ def test_quartiles_interpolate(spark):
 
 
 def test_whiskers_stop_at_the_fences_and_never_enter_the_box(spark):
-    boxes = records(distributions.box_summary(bars(spark, A=[-50, 1, 2, 3, 4, 5, 9], B=[0, 0, 0, 100]), "close"), "symbol")
+    rows = bars(spark, A=[-50, 1, 2, 3, 4, 5, 9], B=[0, 0, 0, 100])
+    boxes = records(distributions.box_summary(rows, "close"), "symbol")
     assert [boxes["A"][name] for name in ("whisker_low", "whisker_high", "n_below", "n_above")] == [1, 9, 1, 0]
     assert (boxes["B"].q3, boxes["B"].whisker_high, boxes["B"].n_above) == (25, 25, 1)
 
@@ -46,7 +47,8 @@ def test_histograms_close_the_last_bin_and_widen_a_single_value(spark):
 def test_reports_on_an_empty_table_still_list_every_column(spark):
     assert profiling.null_profile(bars(spark), ["close"]).collect() == [("close", 0, 0, 0, 0)]
     assert profiling.approximate_quantiles(bars(spark), ["close"], [50]).collect() == [("close", 50, 0, None)]
-    assert records(profiling.range_report(bars(spark), ["close"], 1), "column_name")["all"] == ("all", 0, None, None, 0, 0)
+    ranges = records(profiling.range_report(bars(spark), ["close"], 1), "column_name")
+    assert ranges["all"] == ("all", 0, None, None, 0, 0)
 
 
 @pytest.mark.parametrize("matrix", [correlation.series_correlations, correlation.pooled_correlations])
