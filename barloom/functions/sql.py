@@ -25,6 +25,13 @@ def finite(value: str) -> str:
     return f"if(abs({value}) < double('inf'), {value}, double(NULL))"
 
 
+def quantile(ordered: str, share: float) -> str:
+    """The linearly interpolated quantile of a sorted array; null if the array is empty."""
+    position = f"({double(share)} * (size({ordered}) - 1))"
+    lower, upper = (f"get({ordered}, int({edge}{position}))" for edge in ("floor", "ceil"))
+    return f"{lower} + ({upper} - {lower}) * ({position} - floor{position})"
+
+
 def vector(columns: Iterable[str]) -> Column:
     """The columns as one array of doubles."""
     return F.expr("array(" + ", ".join(f"double({quoted(name)})" for name in columns) + ")")

@@ -79,7 +79,7 @@ class Rules:
     max_layers: int | None = 4
     root_significance: float = 0.05
     significance: float = 0.01
-    first_wave: int = 1024
+    first_wave: int = 128
     block_stocks: int = 4096
 
 
@@ -122,14 +122,21 @@ def _first_reached_in(links: DataFrame, layer: int, catalog: Catalog) -> DataFra
     return arrivals.where(F.col("first.layer") == layer).select("root", F.col("dst").alias("src"), "first.path")
 
 
+def _wave_ends(n_candidates: int, first_wave: int) -> list[int]:
+    """0, then the last position of each wave. A remainder too small for a wave joins the one before it."""
+    ends, end = [0], first_wave
+    while end * WAVE_GROWTH < n_candidates:
+        ends.append(end)
+        end *= WAVE_GROWTH
+    return [*ends, n_candidates]
+
+
 class _PartnerSearch:
     """The significant pairs found so far, and how many waves of candidates each stock has been through."""
 
     def __init__(self, catalog: Catalog, rules: Rules):
         self.catalog, self.rules = catalog, rules
-        self.wave_ends = [0]
-        while self.wave_ends[-1] < catalog.n_candidates:
-            self.wave_ends.append(min(self.wave_ends[-1] * WAVE_GROWTH or rules.first_wave, catalog.n_candidates))
+        self.wave_ends = _wave_ends(catalog.n_candidates, rules.first_wave)
         self.n_waves = len(self.wave_ends) - 1
         spark = catalog.entries.sparkSession
         self.matches = small_frame(spark, [], "src bigint, dst bigint, p_value double")

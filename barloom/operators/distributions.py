@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barloom.functions.sql import assign, quantile
 from barloom.functions.timeline import BY_SYMBOL, Timeline
 from barloom.operators.grouped import map_groups
 from barloom.operators.profiling import QUARTILES
@@ -155,7 +156,7 @@ def box_summary(
         F.avg("value").alias("mean_value"),
     )
     last = F.col("n_values") - 1
-    boxed = ordered.withColumns({name: _interpolate(share * last) for name, share in QUARTILES.items()})
+    boxed = assign(ordered, {name: quantile("sorted", share) for name, share in QUARTILES.items()})
 
     q1, q3 = F.col("q1"), F.col("q3")
     if tail_percent is None:
@@ -212,8 +213,3 @@ def pooled_box_summary(rows: DataFrame, column: str, reach: float = 1.5) -> Data
 
 def _value_at(position: Column) -> Column:
     return F.get("sorted", position.cast("int"))
-
-
-def _interpolate(position: Column) -> Column:
-    lower, upper = _value_at(F.floor(position)), _value_at(F.ceil(position))
-    return lower + (upper - lower) * (position - F.floor(position))

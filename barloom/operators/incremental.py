@@ -58,10 +58,19 @@ def panel_changes(saved: DataFrame | None, arrived: DataFrame, columns: Sequence
     return assign(panel, {"obv": "if(volume IS NOT NULL, obv_total, NULL)"}).where(F.isnotnull("action"))
 
 
+def apply_changes(saved: DataFrame, changes: DataFrame) -> DataFrame:
+    """Put the result of ``panel_changes`` in place. It holds whole tails, so one date per symbol finds them."""
+    dated = saved.join(_first_dates(changes), "symbol", "left")
+    return dated.where("(trade_date >= since) IS NOT TRUE").drop("since").unionByName(changes)
+
+
+def _first_dates(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("symbol").agg(F.min("trade_date").alias("since"))
+
+
 def _rows_to_recompute(saved: DataFrame, arrived: DataFrame) -> DataFrame:
     """Each touched symbol's bars from its first arrival on, after the stored rows that lead up to them."""
-    since = arrived.groupBy("symbol").agg(F.min("trade_date").alias("since"))
-    history = saved.select(*BAR, *AVERAGES, *TOTALS).join(since, "symbol")
+    history = saved.select(*BAR, *AVERAGES, *TOTALS).join(_first_dates(arrived), "symbol")
     is_affected = F.col("trade_date") >= F.col("since")
 
     # Spark applies this limit in every scan task, so the rest of the history is never shuffled.

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.sql import quoted
+from barloom.functions.sql import assign, quantile, quoted
 from barloom.functions.timeline import BY_SYMBOL, Timeline
 from barloom.operators.columns import cells, column_name
 from barloom.sources.scratch import small_frame
@@ -76,16 +76,16 @@ def range_report(rows: DataFrame, columns: Sequence[str], large_above: float) ->
 
 def describe(rows: DataFrame, columns: Sequence[str], by: Timeline = BY_SYMBOL) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact, interpolated quartiles per series and column."""
-    # Exact percentiles do not shrink before a shuffle, so it is cheaper to move whole rows first.
-    values = cells(rows.repartition(*by.keys), columns, by.keys)
-    summary = values.groupBy(*by.keys, "column_no").agg(
-        F.count("value").alias("n_values"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_value"),
-        F.percentile("value", [0.0, *QUARTILES.values(), 1.0]).alias("marks"),
-    )
-    marks = [F.col("marks")[index].alias(name) for index, name in enumerate(["min_value", *QUARTILES, "max_value"])]
-    return summary.select(*by.keys, column_name(columns), "n_values", "mean_value", "std_value", *marks)
+    summaries = [
+        f"struct(count({x}) AS n_values, avg({x}) AS mean_value, stddev({x}) AS std_value, collect_list({x}) AS known)"
+        for x in (f"double({quoted(name)})" for name in columns)
+    ]
+    # Lists of values do not shrink before a shuffle, so it is cheaper to move the rows first.
+    series = rows.repartition(*by.keys).groupBy(*by.keys).agg(F.expr(f"array({', '.join(summaries)}) AS summaries"))
+    listed = series.select(*by.keys, F.posexplode("summaries").alias("column_no", "summary"))
+    ordered = listed.select(*by.keys, column_name(columns), "summary.*").withColumn("known", F.sort_array("known"))
+    marks = {"min_value": 0.0, **QUARTILES, "max_value": 1.0}
+    return assign(ordered, {name: quantile("known", share) for name, share in marks.items()}).drop("known")
 
 
 def approximate_quantiles(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barloom.functions import indicators as formulas
 from barloom.names import BANDS, BAR_COLUMNS, BAR_KEY, PANEL_COLUMNS
 from barloom.operators import distributions, indicators, resampling, trend
+from barloom.operators.columns import drop_missing
 from barloom.operators.correlation import series_correlations
 from barloom.operators.indicators import with_formulas
 from barloom.plans.inputs import stock_bars
@@ -75,6 +76,8 @@ def _return_histogram(returns: DataFrame) -> DataFrame:
 
 
 def _return_density(returns: DataFrame) -> DataFrame:
+    # Testing the key too gives the curves and the bins the same scan, so Spark shuffles it only once.
+    returns = drop_missing(returns, ["symbol", "daily_return"])
     curves = distributions.kernel_density(returns, "daily_return", DENSITY_POINTS)
     bins = distributions.histogram(returns, "daily_return", RETURN_BINS)
     return distributions.overlay_density(curves, bins).withColumnRenamed("grid_value", "grid_return")

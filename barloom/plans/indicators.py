@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from barloom.functions import indicators as formulas
 from barloom.names import BAR_COLUMNS, BAR_KEY, MACD_COLUMNS, PANEL_COLUMNS
 from barloom.operators import indicators
-from barloom.operators.bars import current_bars, replace_rows
-from barloom.operators.incremental import panel_changes
+from barloom.operators.bars import current_bars
+from barloom.operators.incremental import apply_changes, panel_changes
 from barloom.plans.inputs import stock_bars
 from barloom.plans.registry import job
 from barloom.settings import DEFAULTS, Settings
@@ -98,7 +98,7 @@ def update_panel(table: PartitionedTable, downloads: DataFrame) -> DataFrame:
     """Merge further downloads into a stored panel and return the rows they touch. Safe to repeat."""
     arrived = materialize(current_bars(downloads), "arrived")
     changes = materialize(panel_changes(table.read(), arrived), "panel-changes")
-    table.merge(changes.drop("action"), replace_rows)
+    table.merge(changes.drop("action"), apply_changes)
     return changes.select(*BAR_KEY, "action", *PANEL_COLUMNS)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barloom.functions.indicators import rsi_zone
 from barloom.names import BAR_KEY
 from barloom.operators.bars import current_bars, latest_versions, newer_bars, replace_rows
-from barloom.operators.incremental import BAR, panel_changes
+from barloom.operators.incremental import BAR, apply_changes, panel_changes
 from barloom.operators.resampling import monthly_candles
 from barloom.sources.landing import SCHEMAS
 from barloom.sources.store import PartitionedTable
@@ -76,7 +76,7 @@ def board_sink(panel: PartitionedTable, board: PartitionedTable) -> Sink:
     def update(arrived: DataFrame) -> None:
         saved = panel.read() if panel.exists() else None
         with _cached(panel_changes(saved, arrived, SIGNALS).drop("action")) as changed:
-            panel.merge(changed, replace_rows)
+            panel.merge(changed, apply_changes)
             newest = latest_versions(changed, ["symbol"], "trade_date")
             signals = newest.select(*BAR_KEY, "n_bars", *SIGNALS, rsi_zone().alias("zone"))
             board.merge(signals, partial(replace_rows, keys=["symbol"]))

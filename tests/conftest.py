@@ -1,5 +1,6 @@
 """A Spark session, a small market with odd rows, and each job's result on it."""
 
+import contextlib
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -18,8 +19,8 @@ from tests.market import build_market
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = (
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    builder = (
         session_builder()
         .master("local[4]")
         .config("spark.ui.enabled", "false")
@@ -28,8 +29,10 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "3")
         # Results must not depend on the session's time zone, so the tests use an awkward one.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
-        .getOrCreate()
     )
+    # Started elsewhere, the workers cannot import the library, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("spark")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -33,7 +33,8 @@ def test_scan_is_the_same_for_any_tiling(spark, monkeypatch):
     assert cointegration.scan(packed, packed.limit(0)).isEmpty()
 
 
-def test_waves_and_blocks_give_the_sequential_chain(spark):
+def test_waves_and_blocks_give_the_sequential_chain(spark, monkeypatch):
+    monkeypatch.setattr(chain, "WAVE_GROWTH", 2)
     closes = STOCKS | ROOTS | {f"exo:{name}": values for name, values in OUTSIDE.items()}
     p_value = cache(lambda src, dst: brute_force.engle_granger(closes[src], closes[dst])[2])
     series = [f"exo:{name}" for name in OUTSIDE]
@@ -47,7 +48,7 @@ def test_waves_and_blocks_give_the_sequential_chain(spark):
     roots = small_frame(spark, [(name,) for name in [*ROOTS, "NO_BARS"]], "symbol string")
     stocks, outside = (cointegration.pack_closes(bars(spark, **named)) for named in (STOCKS | ROOTS, OUTSIDE))
     catalog = chain.Catalog.build(stocks, outside, roots)
-    rules = chain.Rules(partners=2, max_layers=None, first_wave=3, block_stocks=4)
+    rules = chain.Rules(partners=2, max_layers=None, first_wave=2, block_stocks=4)
     links = records(chain.grow_chains(catalog, chain.first_layer_tests(catalog), rules), "root", "src", "dst")
     assert {key: row.layer for key, row in links.items()} == expected
 

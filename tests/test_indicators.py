@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from barloom.errors import SchemaError
 from barloom.functions import indicators as formulas
 from barloom.functions.timeline import Timeline
-from barloom.operators.bars import replace_rows
 from barloom.operators.features import base_columns
-from barloom.operators.incremental import panel_changes
+from barloom.operators.incremental import apply_changes, panel_changes
 from barloom.operators.indicators import indicator_panel, with_exponential_averages, with_formulas
 from barloom.sources.scratch import materialize, small_frame
 from tests.compare import assert_same_rows, column
@@ -75,7 +74,7 @@ def test_a_panel_continued_from_any_row_equals_one_built_at_once(spark):
     saved = None
     for load in (past_cut < 0, past_cut.between(0, 4), past_cut > 4):
         changes = panel_changes(saved, rows.where(load)).drop("action")
-        saved = materialize(changes if saved is None else replace_rows(saved, changes), "test")
+        saved = materialize(changes if saved is None else apply_changes(saved, changes), "test")
     rebuilt = indicator_panel(rows)
     assert_same_rows(saved.select(rebuilt.columns), rebuilt, tolerance=0)
 
