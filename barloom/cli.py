@@ -49,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         result = JOBS[arguments.job](spark, settings.data_dir, settings)
         if settings.output_dir:
             result = Outputs(spark, settings.output_dir).save(f"results/{arguments.job}", result)
-        result.show(arguments.show)
+        result.show(arguments.show, truncate=32)
     except BarloomError as error:
         print(f"barloom: {error}", file=sys.stderr)
         return 1

@@ -14,7 +14,6 @@ The rule is sequential, but three facts make it parallel:
 """
 
 import logging
-import math
 from dataclasses import dataclass
 from itertools import count
 
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators.cointegration import scan, with_series_prefix
+from barloom.operators.graph import same_edges
 from barloom.operators.grouped import map_groups
 from barloom.operators.ranking import global_row_number
 from barloom.sources.scratch import materialize, small_frame
@@ -80,7 +80,7 @@ class Rules:
     root_significance: float = 0.05
     significance: float = 0.01
     first_wave: int = 128
-    block_stocks: int = 4096
+    block_rows: int = 250_000
 
 
 def first_layer_tests(catalog: Catalog) -> DataFrame:
@@ -105,12 +105,10 @@ def grow_chains(catalog: Catalog, root_tests: DataFrame, rules: Rules) -> DataFr
 
     for layer in count(2) if rules.max_layers is None else range(2, rules.max_layers + 1):
         frontier = materialize(_first_reached_in(links, layer - 1, catalog), "frontier")
-        widest = frontier.groupBy("root").count().agg(F.max("count")).first()[0]
-        if not widest:
+        if frontier.isEmpty():
             log.info("layer %d reached no new stock; the chains are complete", layer - 1)
             break
-        picks = _link_layer(frontier, links, search, math.ceil(widest / rules.block_stocks))
-        links = links.unionByName(picks.withColumn("layer", F.lit(layer)))
+        links = links.unionByName(_link_layer(frontier, links, search).withColumn("layer", F.lit(layer)))
 
     to_series = (F.col("dst") > catalog.n_stocks).alias("to_series")
     return catalog.labelled(links.select("root", "src", "dst", "layer", "p_value", to_series), "root", "src", "dst")
@@ -140,6 +138,7 @@ class _PartnerSearch:
         self.n_waves = len(self.wave_ends) - 1
         spark = catalog.entries.sparkSession
         self.matches = small_frame(spark, [], "src bigint, dst bigint, p_value double")
+        self.n_matches = 0
         self._tested = small_frame(spark, [], "src bigint, wave bigint")
 
     def advance(self, stocks: DataFrame, max_waves: int) -> bool:
@@ -157,20 +156,22 @@ class _PartnerSearch:
                 below=self.rules.significance,
                 sizes=(n_sources, last - after),
             )
-            self.matches = self.matches.union(materialize(found.select("target", "partner", "p_value"), "matches"))
+            stored = materialize(found.select("target", "partner", "p_value"), "matches")
+            self.matches, self.n_matches = self.matches.union(stored), self.n_matches + stored.count()
         if waves:
             self._tested = self._tested.unionByName(due)
         return bool(waves)
 
 
-def _link_layer(frontier: DataFrame, links: DataFrame, search: _PartnerSearch, blocks: int) -> DataFrame:
+def _link_layer(frontier: DataFrame, links: DataFrame, search: _PartnerSearch) -> DataFrame:
     """The layer's links, once every stock is full or has been tested against every candidate."""
     quota = search.rules.partners
     taken_earlier = links.select("root", F.col("dst").alias("src"), F.col("src").alias("dst"))
     search.advance(frontier, max_waves=1)
     while True:
         options = frontier.join(search.matches, "src").join(taken_earlier, ["root", "src", "dst"], "left_anti")
-        picks = _choose(options, quota, blocks)
+        # No root can have more options than there are matches, so this bounds the size of a block.
+        picks = _choose(options, quota, blocks=search.n_matches // search.rules.block_rows + 1)
         full = picks.groupBy("root", "src").count().where(F.col("count") == quota)
         short = frontier.join(full, ["root", "src"], "left_anti")
         if search.n_waves == 1 or not search.advance(short, search.n_waves):
@@ -185,7 +186,7 @@ def _choose(options: DataFrame, quota: int, blocks: int) -> DataFrame:
         contested = options.join(claims, ["root", "src", "dst"], "left")
         free = contested.where(F.isnull("claimed_by") | (F.col("claimed_by") > F.col("path"))).drop("claimed_by")
         before, picks = picks, _sweep(free, quota, blocks)
-        if before.unionByName(picks).groupBy("root", "src", "dst").count().where(F.col("count") == 1).isEmpty():
+        if same_edges(before, picks):
             break
     return picks
 

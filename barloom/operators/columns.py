@@ -76,17 +76,19 @@ def drop_missing(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true")
 
 
-def cells(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def cells(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), *, sliced: bool = True) -> DataFrame:
     """One row per cell: the keys, ``column_no`` and ``value`` as a double.
 
     Aggregating cells by column is many times faster than hundreds of aggregates side by side, whose
-    generated code grows too large to be compiled. A wide table is read in slices of columns.
+    generated code grows too large to be compiled. A wide stored table is read fastest in slices of columns;
+    turn ``sliced`` off for rows that would be computed again for every slice.
     """
+    width = COLUMNS_PER_SCAN if sliced else len(columns)
     slices = [
-        rows.select(*keys, vector(columns[start : start + COLUMNS_PER_SCAN]).alias("values"))
+        rows.select(*keys, vector(columns[start : start + width]).alias("values"))
         .select(*keys, F.posexplode("values").alias("column_no", "value"))
         .withColumn("column_no", F.col("column_no") + start)
-        for start in range(0, len(columns), COLUMNS_PER_SCAN)
+        for start in range(0, len(columns), width)
     ]
     return reduce(lambda left, right: left.unionByName(right), slices)
 

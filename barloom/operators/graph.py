@@ -24,6 +24,11 @@ def both_directions(edges: DataFrame, *carried: str) -> DataFrame:
     return edges.select("root", F.inline(F.array(*ends)), *carried)
 
 
+def same_edges(left: DataFrame, right: DataFrame) -> bool:
+    """Whether two tables without repeated edges hold the same ones."""
+    return left.unionByName(right).groupBy("root", "src", "dst").count().where(F.col("count") == 1).isEmpty()
+
+
 def hops_from_root(neighbours: DataFrame) -> DataFrame:
     """The fewest ``hops`` from the root to each reachable node, by breadth-first search."""
     frontier = neighbours.where(F.col("node") == F.col("root")).select(NODE).distinct()
@@ -62,7 +67,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, block_edges: int =
     stars = materialize(stars.distinct(), "stars")
     while blocks > 1:
         before, stars = stars, materialize(_small_star(_large_star(stars)), "stars")
-        if before.unionByName(stars).groupBy("root", "src", "dst").count().where(F.col("count") == 1).isEmpty():
+        if same_edges(before, stars):
             break
 
     centres = stars.select("root", F.col("src").alias("node"), "dst")

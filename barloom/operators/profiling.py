@@ -60,7 +60,7 @@ def range_report(rows: DataFrame, columns: Sequence[str], large_above: float) ->
     """Extremes and oversized values of each column, and of all cells together under the name 'all'."""
     # Only oversized cells keep their symbol, so ordinary ones collapse to one row per column at once.
     large_symbol = F.when(F.col("value") > large_above, F.col("symbol")).alias("large_symbol")
-    partial = cells(rows, columns, ["symbol"]).groupBy("column_no", large_symbol).agg(
+    partial = cells(rows, columns, ["symbol"], sliced=False).groupBy("column_no", large_symbol).agg(
         F.count("value").alias("count"), F.min("value").alias("lowest"), F.max("value").alias("highest")
     )
     twice = partial.withColumn("column_name", F.explode(F.array(column_name(columns), F.lit("all"))))

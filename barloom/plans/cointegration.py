@@ -92,17 +92,19 @@ def stock_chain(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     """Grow a few layers of partners of partners around each target, with reports on the first layer."""
     outputs, roots = Outputs(spark, settings.output_dir), inputs.targets(spark, data_dir, settings)
     catalog = _catalog(spark, data_dir, settings)
-    outputs.report("root_stationarity", cointegration.adf_tests(catalog.roots.withColumn("name", F.col("label"))))
+    tests = materialize(chain.first_layer_tests(catalog).select("target", "partner", *TEST_COLUMNS), "root-tests")
+    judged = cointegration.with_verdict(catalog.labelled(tests, "target", "partner"), settings.significance)
+    linked = judged.where("cointegrated").select(F.col("target").alias("symbol")).distinct()
 
     root_bars = universe.keep_symbols(inputs.stock_bars(spark, data_dir), roots)
     calendar = inputs.unfilled_outside_closes(spark, data_dir, settings)
     gaps = outside.calendar_difference(root_bars, calendar, listed_span=False)
-    outputs.report("outside_dates_without_root", gaps.where(F.col("side") == "exogenous_only").drop("side"))
-
-    tests = materialize(chain.first_layer_tests(catalog).select("target", "partner", *TEST_COLUMNS), "root-tests")
-    judged = cointegration.with_verdict(catalog.labelled(tests, "target", "partner"), settings.significance)
-    linked = outputs.report("first_layer_tests", judged).where("cointegrated").select(F.col("target").alias("symbol"))
-    outputs.report("roots_without_partners", universe.exclude_symbols(roots, linked.distinct()))
+    outputs.report_all(
+        root_stationarity=cointegration.adf_tests(catalog.roots.withColumn("name", F.col("label"))),
+        outside_dates_without_root=gaps.where(F.col("side") == "exogenous_only").drop("side"),
+        first_layer_tests=judged,
+        roots_without_partners=universe.exclude_symbols(roots, linked),
+    )
     return chain.grow_chains(catalog, tests, _rules(settings)).drop("to_series")
 
 

@@ -104,13 +104,14 @@ def eda_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     added = ["trend", "slope", "daily_return", "std_50 AS volatility"]
     daily = materialize(panel.selectExpr(*BAR_KEY, *PANEL_COLUMNS, *added), "daily")
 
-    outputs.save("eda_daily", daily.select(*BAR_KEY, "close", "trend", "sma", "ema", "volatility", *BANDS, "obv"))
-    months = _every_month(daily, "sma", "ema", "rsi").withColumn("zone", formulas.rsi_zone())
-    monthly = outputs.save("eda_monthly", months)
-    correlations = outputs.save("eda_correlations", series_correlations(daily, PANEL_COLUMNS))
-    outputs.save("eda_return_histogram", _return_histogram(daily))
-    outputs.save("eda_return_density", _return_density(daily))
-    return _summarise(daily, monthly, correlations)
+    saved = outputs.save_all(
+        eda_daily=daily.select(*BAR_KEY, "close", "trend", "sma", "ema", "volatility", *BANDS, "obv"),
+        eda_monthly=_every_month(daily, "sma", "ema", "rsi").withColumn("zone", formulas.rsi_zone()),
+        eda_correlations=series_correlations(daily, PANEL_COLUMNS),
+        eda_return_histogram=_return_histogram(daily),
+        eda_return_density=_return_density(daily),
+    )
+    return _summarise(daily, saved["eda_monthly"], saved["eda_correlations"])
 
 
 def _summarise(daily: DataFrame, monthly: DataFrame, correlations: DataFrame) -> DataFrame:

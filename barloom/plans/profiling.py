@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from barloom.names import BAR_COLUMNS, BAR_KEY, FEATURE_COLUMNS, PANEL_COLUMNS
 from barloom.operators import distributions, profiling, scaling, universe
 from barloom.operators.bars import first_rows, stack
-from barloom.operators.features import feature_table
 from barloom.operators.indicators import indicator_panel
-from barloom.plans.inputs import stock_bars, study_panel, unrepaired_bars
+from barloom.plans.inputs import stock_bars, study_features, unrepaired_bars
 from barloom.plans.registry import job
 from barloom.settings import DEFAULTS, Settings
 from barloom.sources.landing import read_table
@@ -54,8 +53,8 @@ def large_bar_values(spark: SparkSession, data_dir: str, settings: Settings = DE
 @job
 def feature_range_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The range of each of the 152 features and of all together, with counts of oversized values."""
-    panel = materialize(study_panel(stock_bars(spark, data_dir), settings), "panel")
-    return profiling.range_report(feature_table(panel), FEATURE_COLUMNS, settings.report_above)
+    table = study_features(stock_bars(spark, data_dir), settings)
+    return profiling.range_report(table, FEATURE_COLUMNS, settings.report_above)
 
 
 @job

@@ -1,8 +1,10 @@
-"""Spark settings that suit wide tables and stacked windows. None of them changes a result."""
+"""Getting the most out of a Spark session. Nothing here changes a result."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
@@ -34,3 +36,10 @@ def compilable_code(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.unset(METHOD_LIMIT)
+
+
+def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run a few independent actions at once, so that the small ones do not leave the cluster idle."""
+    with compilable_code(spark), ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in running]

@@ -1,7 +1,8 @@
 """Hand-dropped CSV files of bars: one symbol per file, each file with a header of its own.
 
 Spark's CSV source needs one layout for all files, so the text is split with string functions instead.
-Parsing needs no shuffle and no Python.
+Parsing costs far more than moving text, so files are cut into pieces and spread over tasks first; one huge
+file then holds nobody up.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from barloom.names import BAR_COLUMNS, PRICES
 LINE_END = r"\r?\n"
 BYTE_ORDER_MARK = r"\A\x{FEFF}"
 ROLE_ENDING = r"_(core|sec)\z"
+PIECE_LINES = 50_000
 
 
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,23 +34,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
     The verdict is 'ok' for a bar, 'header' for line 1, 'blank' for a line without characters, and
     otherwise says why the line is rejected. A file without text has one empty header line.
     """
-    text = F.coalesce("file_text", F.lit(""))
-    split = files.select(
-        "file_id",
-        "file_path",
-        "landed_at",
-        F.regexp_replace(F.substring_index("file_path", "/", -1), r"\.csv\z", "").alias("symbol"),
-        (text == "").alias("file_is_empty"),
-        F.split(text, LINE_END).alias("lines"),
-    )
-    headed = split.withColumn("header", _column_names(F.col("lines")[0]))
-    laid_out = headed.withColumns(
-        {f"{name}_at": F.array_position("header", name).cast("int") - 1 for name in ("date", *BAR_COLUMNS)}
-        | {"width": F.size("header")}
-    )
-    lines = laid_out.select("*", F.posexplode("lines").alias("offset", "line")).withColumns(
-        {"fields": F.split("line", ","), "header_is_usable": (F.col("date_at") >= 0) & (F.col("close_at") >= 0)}
-    )
+    lines = _lines(_with_layout(files)).withColumn("fields", F.split("line", ","))
     typed = lines.withColumns(
         {"trade_date": parse_date(_field("date")), "volume": parse_whole(_field("volume"))}
         | {name: parse_decimal(_field(name)) for name in PRICES}
@@ -60,7 +46,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
         "landed_at",
         "file_is_empty",
         "header_is_usable",
-        (F.col("offset") + 1).alias("line_no"),
+        "line_no",
         "line",
         _verdict().alias("verdict"),
         sum(unreadable).alias("n_bad_cells"),
@@ -70,6 +56,31 @@ def parse_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def _with_layout(files: DataFrame) -> DataFrame:
+    """Split each file into ``lines``, and note its ``width`` and the position of each known column."""
+    text = F.coalesce("file_text", F.lit(""))
+    split = files.select(
+        "file_id",
+        "file_path",
+        "landed_at",
+        F.regexp_replace(F.substring_index("file_path", "/", -1), r"\.csv\z", "").alias("symbol"),
+        (text == "").alias("file_is_empty"),
+        F.split(text, LINE_END).alias("lines"),
+    )
+    layout = {f"{name}_at": F.array_position("header", name).cast("int") - 1 for name in ("date", *BAR_COLUMNS)}
+    layout["width"] = F.size("header")
+    layout["header_is_usable"] = F.array_contains("header", "date") & F.array_contains("header", "close")
+    return split.withColumn("header", _column_names(F.col("lines")[0])).withColumns(layout).drop("header")
+
+
+def _lines(files: DataFrame) -> DataFrame:
+    starts = F.sequence(F.lit(1), F.size("lines"), F.lit(PIECE_LINES))
+    slices = F.transform(starts, lambda start: F.slice("lines", start, PIECE_LINES))
+    pieces = files.select("*", F.posexplode(slices).alias("piece_no", "piece")).drop("lines")
+    lines = pieces.repartition("file_id", "piece_no").select("*", F.posexplode("piece").alias("offset", "line"))
+    return lines.withColumn("line_no", F.col("piece_no") * PIECE_LINES + F.col("offset") + 1)
+
+
 def _column_names(first_line: Column) -> Column:
     headings = F.split(F.regexp_replace(first_line, BYTE_ORDER_MARK, ""), ",")
     return F.transform(headings, lambda heading: F.regexp_replace(F.lower(F.trim(heading)), ROLE_ENDING, ""))
@@ -81,7 +92,7 @@ def _field(name: str) -> Column:
 
 def _verdict() -> Column:
     return (
-        F.when(F.col("offset") == 0, "header")
+        F.when(F.col("line_no") == 1, "header")
         .when(F.col("line") == "", "blank")
         .when(~F.col("header_is_usable"), "bad_header")
         .when(F.size("fields") != F.col("width"), "wrong_field_count")

@@ -1,10 +1,11 @@
 """The landed input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barloom.errors import SchemaError
+from barloom.errors import NoDataError, SchemaError
 
 _BAR = (
     "trade_date date, open_price double, high_price double, low_price double, close_price double, "
@@ -22,6 +23,9 @@ SCHEMAS = {
     "bar_files": "file_id bigint, file_path string, landed_at timestamp, file_text string",
 }
 
+# Stored types that can be read as another without loss. A timestamp without a zone is taken as UTC.
+WIDENINGS = {"int": "bigint", "float": "double", "timestamp_ntz": "timestamp"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a landed table lies."""
@@ -36,7 +40,7 @@ def check_schema(found: StructType, declared: StructType | str, table: str) -> S
     problems = [
         f"{field.name} should be {field.dataType.simpleString()} but is {types.get(field.name, 'absent')}"
         for field in declared
-        if types.get(field.name) != field.dataType.simpleString()
+        if field.dataType.simpleString() not in (kind := types.get(field.name), WIDENINGS.get(kind))
     ]
     if problems:
         raise SchemaError(f"{table}: " + "; ".join(problems))
@@ -45,8 +49,12 @@ def check_schema(found: StructType, declared: StructType | str, table: str) -> S
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a landed table after checking its columns and types. Extra columns are ignored."""
-    rows = spark.read.parquet(table_path(data_dir, name))
-    return rows.select(check_schema(rows.schema, SCHEMAS[name], name).names)
+    path = table_path(data_dir, name)
+    try:
+        found = spark.read.parquet(path).schema
+    except AnalysisException as error:
+        raise NoDataError(f"cannot read {name}: {error.getMessage()}") from error
+    return spark.read.schema(check_schema(found, SCHEMAS[name], name)).parquet(path)
 
 
 def table_signature(spark: SparkSession, data_dir: str, *names: str) -> str:

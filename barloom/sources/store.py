@@ -9,13 +9,14 @@ import json
 import logging
 import re
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.errors import NoDataError
-from barloom.session import compilable_code
+from barloom.session import compilable_code, run_together
 from barloom.sources.csv_panel import csv_reader, csv_writer
 from barloom.sources.folders import Folder
 from barloom.sources.landing import check_schema
@@ -53,7 +54,7 @@ class Table:
         return rows if schema is None else rows.to(check_schema(rows.schema, schema, self.folder.path))
 
     def replace(self, rows: DataFrame, *, csv: bool = False, tag: str | None = None) -> DataFrame:
-        """Save ``rows`` in place of the earlier content and return them as saved."""
+        """Overwrite the table with ``rows`` and return them as saved."""
         version = self._write(csv_writer(rows) if csv else parquet_writer(rows))
         return self._commit(version, rows.schema, {"all": _name(version)}, csv=csv, tag=tag)
 
@@ -176,6 +177,10 @@ class Outputs:
         """Overwrite a Parquet table and return its rows as saved."""
         return self.table(name).replace(rows)
 
+    def save_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Overwrite several Parquet tables side by side."""
+        return self._each(self.save, tables)
+
     def save_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite a CSV table with a header and return its rows as saved."""
         return self.table(name).replace(rows, csv=True)
@@ -187,3 +192,11 @@ class Outputs:
             preview = saved.limit(PREVIEW_ROWS).toPandas()
             log.info("%s\n%s", name, "(none)" if preview.empty else preview.to_string(index=False))
         return saved
+
+    def report_all(self, **reports: DataFrame) -> dict[str, DataFrame]:
+        """Save several reports side by side."""
+        return self._each(self.report, reports)
+
+    def _each(self, write: Callable[[str, DataFrame], DataFrame], tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        saved = run_together(self.spark, [partial(write, name, rows) for name, rows in tables.items()])
+        return dict(zip(tables, saved, strict=True))

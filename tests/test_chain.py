@@ -48,7 +48,7 @@ def test_waves_and_blocks_give_the_sequential_chain(spark, monkeypatch):
     roots = small_frame(spark, [(name,) for name in [*ROOTS, "NO_BARS"]], "symbol string")
     stocks, outside = (cointegration.pack_closes(bars(spark, **named)) for named in (STOCKS | ROOTS, OUTSIDE))
     catalog = chain.Catalog.build(stocks, outside, roots)
-    rules = chain.Rules(partners=2, max_layers=None, first_wave=2, block_stocks=4)
+    rules = chain.Rules(partners=2, max_layers=None, first_wave=2, block_rows=20)
     links = records(chain.grow_chains(catalog, chain.first_layer_tests(catalog), rules), "root", "src", "dst")
     assert {key: row.layer for key, row in links.items()} == expected
 

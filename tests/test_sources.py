@@ -1,6 +1,6 @@
 """Landed tables, hand-dropped files, scratch space and saved tables."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -37,7 +37,9 @@ def test_strict_parsing(spark, parse, cases):
     assert dict(texts.select("text", parse(F.col("text"))).collect()) == cases
 
 
-def test_a_drop_folder_is_read_file_by_file(spark, tmp_path):
+@pytest.mark.parametrize("piece_lines", [2, 1000])
+def test_a_drop_folder_is_read_file_by_file(spark, tmp_path, monkeypatch, piece_lines):
+    monkeypatch.setattr(bar_files, "PIECE_LINES", piece_lines)
     # Both files are made up, and damaged on purpose.
     (tmp_path / "day one").mkdir()
     (tmp_path / "day one" / "A B.csv").write_bytes(b"close,date\n1.5,2024-01-02\n\xff,2024-01-03\n2,2024-13-01\n3")
@@ -48,12 +50,21 @@ def test_a_drop_folder_is_read_file_by_file(spark, tmp_path):
     assert reasons == {4: "bad_date", 5: "wrong_field_count"}
 
 
-def test_a_table_with_wrong_columns_is_refused(spark, tmp_path):
+def test_an_absent_table_or_one_with_wrong_columns_is_refused(spark, tmp_path):
+    with pytest.raises(NoDataError, match="cannot read exo_series"):
+        landing.read_table(spark, str(tmp_path), "exo_series")
     land(tmp_path, "exo_series", pa.table({"series_name": [1]}))
     with pytest.raises(SchemaError, match="series_name should be string but is bigint; instrument .* absent"):
         landing.read_table(spark, str(tmp_path), "exo_series")
 
 
+def test_narrower_types_are_widened(spark, tmp_path):
+    request = {"download_id": pa.array([7], pa.int32()), "symbol": ["A"], "fetched_at": [datetime(1970, 1, 2)]}
+    land(tmp_path, "download_log", pa.table(request | {"error_text": [""], "extra": [True]}))
+    rows = landing.read_table(spark, str(tmp_path), "download_log")
+    assert rows.selectExpr("typeof(download_id)", "unix_seconds(fetched_at)").first() == ("bigint", 86400)
+
+
 def session_stub(master: str, settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master=master, folder=None)
     context.getCheckpointDir = lambda: context.folder
