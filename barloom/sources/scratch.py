@@ -7,7 +7,9 @@ the optimiser its true size, so Spark broadcasts it only when it really is small
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -20,6 +22,8 @@ from barloom.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[Folder]] = ContextVar("scratch_scope")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without the setting."""
@@ -33,12 +37,26 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A new shared folder that is removed when the application ends."""
+    """A new shared folder that is removed when the application ends, or the ``scratch_scope`` before that."""
     folder = Folder(spark, f"{shared_root(spark)}/barloom-{label}-{uuid.uuid4().hex}").create()
     folder.discard(at_exit=True)
+    _scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """For long-lived sessions: remove the scratch tables made within the block. Use up its results inside it."""
+    made: list[Folder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.discard()
+
+
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A Parquet writer that keeps dictionaries for keys only: on measurements they triple the write time."""
     keys = [name for name, kind in rows.dtypes if kind in ("string", "date", "timestamp")]

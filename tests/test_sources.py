@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from barloom.errors import NoDataError, SchemaError, SettingsError
 from barloom.functions.parsing import parse_date, parse_decimal, parse_whole
 from barloom.operators.bars import replace_rows
+from barloom.session import run_together
 from barloom.sources import bar_files, landing, scratch
 from barloom.sources.folders import Folder
 from barloom.sources.store import PartitionedTable, Table, by_quarter
@@ -80,6 +82,17 @@ def test_a_cluster_must_name_its_shared_folder(monkeypatch, tmp_path):
         scratch.shared_root(session_stub("yarn", {}))
 
 
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    def stored_file() -> Path:
+        return Path(urlparse(scratch.materialize(spark.range(1), "test").inputFiles()[0]).path)
+
+    outside = stored_file()
+    with scratch.scratch_scope():
+        inside = [stored_file(), *run_together(spark, [stored_file])]
+        assert all(file.exists() for file in inside)
+    assert outside.exists() and not any(file.exists() for file in inside)
+
+
 def test_only_folders_made_in_this_run_can_be_discarded(spark, tmp_path):
     with pytest.raises(FileExistsError):
         Folder(spark, str(tmp_path)).create()
