@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators.cointegration import scan, with_series_prefix
+from barloom.operators.cointegration import Alignment, scan, with_series_prefix
 from barloom.operators.graph import same_edges
 from barloom.operators.grouped import map_groups
 from barloom.operators.ranking import global_row_number
@@ -48,11 +48,16 @@ class Catalog:
 
     @classmethod
     def build(cls, stocks: DataFrame, outside: DataFrame, roots: DataFrame) -> "Catalog":
-        """Order packed stocks and outside series; ``roots`` lists the symbols that chains start from."""
+        """Order packed stocks and outside series; ``roots`` lists the symbols that chains start from.
+
+        Each kind is offered by name, or by its column ``ordinal`` if it has one.
+        """
         root_names = roots.select(F.col("symbol").alias("name"), F.lit(ROOT).alias("kind"))
         series = with_series_prefix(outside).withColumn("kind", F.lit(SERIES))
-        united = stocks.join(root_names, "name", "left").fillna(STOCK, ["kind"]).unionByName(series)
-        numbered = global_row_number(united.withColumnRenamed("name", "label"), ["kind", "label"], "name")
+        kinds = stocks.join(root_names, "name", "left").fillna(STOCK, ["kind"])
+        united = kinds.unionByName(series, allowMissingColumns=True).withColumnRenamed("name", "label")
+        order = [column for column in ("kind", "ordinal", "label") if column in united.columns]
+        numbered = global_row_number(united, order, "name")
         entries = materialize(numbered, "catalog")
         sizes = dict.fromkeys((STOCK, SERIES, ROOT), 0) | dict(entries.groupBy("kind").count().collect())
         return cls(entries, sizes[STOCK], sizes[STOCK] + sizes[SERIES], sizes[ROOT])
@@ -79,14 +84,15 @@ class Rules:
     max_layers: int | None = 4
     root_significance: float = 0.05
     significance: float = 0.01
+    align: Alignment = "date"
     first_wave: int = 128
     block_rows: int = 250_000
 
 
-def first_layer_tests(catalog: Catalog) -> DataFrame:
+def first_layer_tests(catalog: Catalog, rules: Rules) -> DataFrame:
     """Every root's test against every candidate, by position."""
     candidates = catalog.entries.where(F.col("kind") != ROOT)
-    return scan(catalog.roots, candidates, sizes=(catalog.n_roots, catalog.n_candidates))
+    return scan(catalog.roots, candidates, align=rules.align, sizes=(catalog.n_roots, catalog.n_candidates))
 
 
 def grow_chains(catalog: Catalog, root_tests: DataFrame, rules: Rules) -> DataFrame:
@@ -153,6 +159,7 @@ class _PartnerSearch:
             found = scan(
                 self.catalog.entries.join(names, "name", "left_semi"),
                 self.catalog.entries.where(F.col("name").between(after + 1, last)),
+                align=self.rules.align,
                 below=self.rules.significance,
                 sizes=(n_sources, last - after),
             )

@@ -17,6 +17,8 @@ from barloom.functions.sql import assign, double
 from barloom.kernels.unit_root import engle_granger, stationarity
 from barloom.operators.grouped import map_groups
 
+Alignment = Literal["date", "tail"]
+
 # MacKinnon (2010), by number of series: critical values as polynomials in 1 / T.
 CRITICAL_VALUES = {
     1: {
@@ -93,7 +95,7 @@ def scan(
     targets: DataFrame,
     partners: DataFrame,
     *,
-    align: Literal["date", "tail"] = "date",
+    align: Alignment = "date",
     below: float | None = None,
     sizes: tuple[int, int] | None = None,
     block_series: int = BLOCK_SERIES,
@@ -136,7 +138,7 @@ def _copies(series: DataFrame, blocks: int, copies: int) -> DataFrame:
     return assign(runs, {"copy": numbers}).drop("first")
 
 
-def _test_tile(tile: pa.Table, align: str, below: float | None) -> dict:
+def _test_tile(tile: pa.Table, align: Alignment, below: float | None) -> dict:
     days, closes = ([entry.values.to_numpy() for entry in tile[name]] for name in ("days", "closes"))
     # Closes are paired when their slots are equal: the day, or the position counted from the end.
     slots = days if align == "date" else [np.arange(-len(own), 0) for own in days]

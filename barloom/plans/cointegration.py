@@ -79,20 +79,20 @@ def _catalog(spark: SparkSession, data_dir: str, settings: Settings) -> chain.Ca
 
 def _rules(settings: Settings, *, exhaustive: bool = False) -> chain.Rules:
     reach = (settings.exhaustive_partners, None) if exhaustive else (settings.chain_partners, settings.chain_layers)
-    return chain.Rules(*reach, settings.significance, settings.strong_significance)
+    return chain.Rules(*reach, settings.significance, settings.strong_significance, settings.chain_alignment)
 
 
 def _links(spark: SparkSession, data_dir: str, settings: Settings, *, exhaustive: bool = False) -> DataFrame:
-    catalog = _catalog(spark, data_dir, settings)
-    return chain.grow_chains(catalog, chain.first_layer_tests(catalog), _rules(settings, exhaustive=exhaustive))
+    catalog, rules = _catalog(spark, data_dir, settings), _rules(settings, exhaustive=exhaustive)
+    return chain.grow_chains(catalog, chain.first_layer_tests(catalog, rules), rules)
 
 
 @job
 def stock_chain(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Grow a few layers of partners of partners around each target, with reports on the first layer."""
     outputs, roots = Outputs(spark, settings.output_dir), inputs.targets(spark, data_dir, settings)
-    catalog = _catalog(spark, data_dir, settings)
-    tests = materialize(chain.first_layer_tests(catalog).select("target", "partner", *TEST_COLUMNS), "root-tests")
+    catalog, rules = _catalog(spark, data_dir, settings), _rules(settings)
+    tests = materialize(chain.first_layer_tests(catalog, rules).drop("n_mismatched"), "root-tests")
     judged = cointegration.with_verdict(catalog.labelled(tests, "target", "partner"), settings.significance)
     linked = judged.where("cointegrated").select(F.col("target").alias("symbol")).distinct()
 
@@ -105,7 +105,7 @@ def stock_chain(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
         first_layer_tests=judged,
         roots_without_partners=universe.exclude_symbols(roots, linked),
     )
-    return chain.grow_chains(catalog, tests, _rules(settings)).drop("to_series")
+    return chain.grow_chains(catalog, tests, rules).drop("to_series")
 
 
 @job

@@ -62,6 +62,8 @@ class Settings:
     chain_layers: int = 4
     chain_partners: int = 3
     exhaustive_partners: int = 5
+    # Whether chains pair closes by "date", or by position from the "tail" of each series.
+    chain_alignment: str = "date"
 
     # Streams: how many landed files make one batch.
     files_per_batch: int = 1000
@@ -71,6 +73,8 @@ class Settings:
             raise SettingsError("dates must satisfy start_date <= analysis_start < end_date")
         if self.screen_source not in ("raw", "stored"):
             raise SettingsError(f"screen_source must be 'raw' or 'stored', not {self.screen_source!r}")
+        if self.chain_alignment not in ("date", "tail"):
+            raise SettingsError(f"chain_alignment must be 'date' or 'tail', not {self.chain_alignment!r}")
         if not 0 < self.train_percent < 100:
             raise SettingsError("train_percent must lie between 0 and 100")
         for field in fields(self):

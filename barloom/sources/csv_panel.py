@@ -1,16 +1,35 @@
 """The CSV dialect of exported panels, and the role-suffixed column names they carry."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from barloom.errors import SchemaError
 
 # Heading of the symbol column for each role: targets are "core", candidates "sec".
 SYMBOL_HEADINGS = {"core": "Ticker", "sec": "ticker"}
 DATE_HEADING = "Date"
 
-_DIALECT = {"header": True, "escape": '"', "dateFormat": "yyyy-MM-dd", "lineSep": "\n"}
+# Headings that are not simply the column's name in title case.
+STEMS = {
+    "sma": "SMA",
+    "ema": "EMA",
+    "rsi": "RSI",
+    "bb_middle": "BBM",
+    "bb_upper": "BBU",
+    "bb_lower": "BBL",
+    "macd": "MACD",
+    "macd_signal": "MACD_Signal",
+    "macd_hist": "MACD_Hist",
+    "macd_hist_lag_avg": "MACD_Hist_Avg_1_3",
+    "adx": "ADX_14",
+    "cci": "CCI_20",
+    "atr": "ATR_14",
+    "obv": "OBV",
+    "diff_close_ema": "Diff_Close_EMA",
+    "ratio_close_ema": "Ratio_Close_EMA",
+}
+
+_DIALECT = {"header": True, "escape": '"', "dateFormat": "yyyy-MM-dd"}
 # A file whose quoted fields may hold line breaks cannot be split among tasks, so files stay small.
 ROWS_PER_FILE = 500_000
 
@@ -27,23 +46,35 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.format("csv").options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
-def headings(columns: Sequence[str], role: str) -> list[str]:
-    """Exported names of panel columns: Date, Ticker, Close_core and so on."""
-    keys = {"trade_date": DATE_HEADING, "symbol": SYMBOL_HEADINGS[role]}
-    return [keys.get(name, f"{name.capitalize()}_{role}") for name in columns]
+def heading(column: str, role: str) -> str:
+    """A column's exported name, such as Date, Close_core, OBV_sec_Lag_3 or Open_Lag_Std_1_3_sec."""
+    if key := {"trade_date": DATE_HEADING, "symbol": SYMBOL_HEADINGS[role]}.get(column):
+        return key
+    base, _, lag = column.partition("_lag_")
+    if not lag or column in STEMS:
+        return f"{STEMS.get(column, column.title())}_{role}"
+    stem = STEMS.get(base, base.title())
+    return f"{stem}_{role}_Lag_{lag}" if lag.isdigit() else f"{stem}_Lag_{lag.title()}_1_3_{role}"
 
 
 def with_role_suffix(panel: DataFrame, role: str) -> DataFrame:
     """Put the date and symbol first and give all columns their exported names."""
     columns = list(dict.fromkeys(["trade_date", "symbol", *panel.columns]))
-    return panel.select(columns).toDF(*headings(columns, role))
+    return panel.select(columns).toDF(*(heading(name, role) for name in columns))
 
 
 def read_panel(spark: SparkSession, paths: str | list[str], role: str, values: str) -> DataFrame:
-    """Read an exported panel back under plain names. ``values`` declares its value columns, as DDL."""
-    plain = StructType.fromDDL(f"trade_date date, symbol string, {values}")
-    exported = zip(headings(plain.names, role), plain, strict=True)
-    schema = StructType([StructField(heading, field.dataType) for heading, field in exported])
-    panel = csv_reader(spark).schema(schema).load(paths).toDF(*plain.names)
+    """Read a panel with exported names, whoever wrote it, under plain names.
+
+    ``values`` declares the wanted value columns as DDL. The files may hold them in any order, among others.
+    """
+    declared = StructType.fromDDL(f"symbol string, trade_date date, {values}")
+    types = {heading(field.name, role): field.dataType for field in declared}
+    header = csv_reader(spark).load(paths).columns
+    if absent := [name for name in types if name not in header]:
+        raise SchemaError(f"{paths} lacks the columns {', '.join(absent)}")
+
+    schema = StructType([StructField(name, types.get(name, StringType())) for name in header])
+    panel = csv_reader(spark).schema(schema).load(paths).select(*types).toDF(*declared.names)
     # The reader cannot tell empty text from null, and a symbol is never null.
-    return panel.select(F.coalesce("symbol", F.lit("")).alias("symbol"), "trade_date", *plain.names[2:])
+    return panel.fillna("", ["symbol"])

@@ -25,7 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .master("local[4]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "3g")
+        .config("spark.driver.memory", "2g")
         .config("spark.sql.shuffle.partitions", "3")
         # Results must not depend on the session's time zone, so the tests use an awkward one.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")

@@ -4,6 +4,7 @@ from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.operators import chain, cointegration, graph
 from barloom.sources.scratch import materialize, small_frame
@@ -49,10 +50,20 @@ def test_waves_and_blocks_give_the_sequential_chain(spark, monkeypatch):
     stocks, outside = (cointegration.pack_closes(bars(spark, **named)) for named in (STOCKS | ROOTS, OUTSIDE))
     catalog = chain.Catalog.build(stocks, outside, roots)
     rules = chain.Rules(partners=2, max_layers=None, first_wave=2, block_rows=20)
-    links = records(chain.grow_chains(catalog, chain.first_layer_tests(catalog), rules), "root", "src", "dst")
+    links = records(chain.grow_chains(catalog, chain.first_layer_tests(catalog, rules), rules), "root", "src", "dst")
     assert {key: row.layer for key, row in links.items()} == expected
 
 
+def test_a_chain_can_follow_a_given_order_and_pair_by_position(spark):
+    closes = {name: STOCKS[name] for name in "ACD"} | {"R": ROOTS["WIDE"]}
+    years_apart = bars(spark, **closes).withColumn("trade_date", F.expr("trade_date + 400 * ascii(symbol)"))
+    stocks = cointegration.pack_closes(years_apart).withColumn("ordinal", -F.ascii("name"))
+    catalog = chain.Catalog.build(stocks, stocks.limit(0), small_frame(spark, [("R",)], "symbol string"))
+    rules = chain.Rules(partners=1, max_layers=2, align="tail")
+    links = chain.grow_chains(catalog, chain.first_layer_tests(catalog, rules), rules).where("layer = 2")
+    assert set(records(links, "src", "dst")) == {("D", "C"), ("C", "A"), ("A", "D")}
+
+
 @pytest.mark.parametrize("block_edges", [1000, 4])
 def test_components_of_a_long_path_a_star_and_a_lone_node(spark, block_edges):
     path = [f"p{number:02}" for number in np.random.default_rng(0).permutation(24)]

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from barloom.errors import NoDataError, SchemaError, SettingsError
 from barloom.functions.parsing import parse_date, parse_decimal, parse_whole
+from barloom.names import FEATURE_COLUMNS
 from barloom.operators.bars import replace_rows
 from barloom.session import run_together
-from barloom.sources import bar_files, landing, scratch
+from barloom.sources import bar_files, csv_panel, landing, scratch
 from barloom.sources.folders import Folder
 from barloom.sources.store import PartitionedTable, Table, by_quarter
-from tests.compare import column, records
+from tests.compare import assert_same_rows, column, records
 from tests.market import BAR_SCHEMA, bar_rows, bars, land
 
 WHOLE = {
@@ -52,6 +53,24 @@ def test_a_drop_folder_is_read_file_by_file(spark, tmp_path, monkeypatch, piece_
     assert reasons == {4: "bad_date", 5: "wrong_field_count"}
 
 
+def test_a_panel_from_another_tool_is_read_by_its_headings(spark, tmp_path):
+    file = tmp_path / "panel.csv"
+    file.write_bytes(b"Date,ATR_14_sec_Lag_3,Note,Stoch_K_Lag_Std_1_3_sec,BBU_sec,ticker\r\n2024-01-02,1.5,x,,3,A\r\n")
+    panel = csv_panel.read_panel(spark, str(file), "sec", "bb_upper double, atr_lag_3 double, stoch_k_lag_std double")
+    assert panel.collect() == [("A", date(2024, 1, 2), 3.0, 1.5, None)]
+    with pytest.raises(SchemaError, match="Close_sec"):
+        csv_panel.read_panel(spark, str(file), "sec", "close double")
+    assert len({csv_panel.heading(name, "core").lower() for name in FEATURE_COLUMNS}) == 152
+
+
+def test_awkward_symbols_survive_an_export(spark, tmp_path):
+    symbols = ["a\rb", "a\r\nb", "\n", '"', '""', "#", " ", "\\", "NULL", "x,\ty "]
+    rows = bars(spark, **dict.fromkeys(symbols, [0.1])).select("symbol", "trade_date", "close")
+    table = Table(spark, str(tmp_path))
+    table.replace(csv_panel.with_role_suffix(rows, "core"), csv=True)
+    assert_same_rows(csv_panel.read_panel(spark, table.locations(), "core", "close double"), rows, tolerance=0)
+
+
 def test_an_absent_table_or_one_with_wrong_columns_is_refused(spark, tmp_path):
     with pytest.raises(NoDataError, match="cannot read exo_series"):
         landing.read_table(spark, str(tmp_path), "exo_series")
