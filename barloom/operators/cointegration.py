@@ -6,7 +6,7 @@ the size of either side, so nothing has to be broadcast.
 """
 
 import math
-from typing import Literal
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +32,12 @@ CRITICAL_VALUES = {
         "crit_10": (-3.04445, -4.2412, -2.72),
     },
 }
+# What a task reports about each pair, with the types.
 MEASURES = {"n_obs": "bigint", "lags": "int", "t_stat": "double", "p_value": "double", "n_mismatched": "bigint"}
 TEST_COLUMNS = ("n_obs", "lags", "t_stat", "p_value", "crit_1", "crit_5", "crit_10")
 SERIES_PREFIX = "exo:"
 
-# Series per side of a tile: about 20 MB of closes and a minute of work at most.
+# Average series per side of a full tile: with six years of closes, some 40 MB and two minutes of work.
 BLOCK_SERIES = 1024
 # Partners tested together; their arrays then fit the processor's cache.
 BATCH_SERIES = 48
@@ -138,27 +139,48 @@ def _copies(series: DataFrame, blocks: int, copies: int) -> DataFrame:
     return assign(runs, {"copy": numbers}).drop("first")
 
 
+class _Series(NamedTuple):
+    """Closes are paired when their ``slots`` are equal: the day, or the position counted from the end."""
+
+    slots: np.ndarray
+    days: np.ndarray
+    closes: np.ndarray
+
+    @classmethod
+    def of(cls, days: pa.ListScalar, closes: pa.ListScalar, align: Alignment) -> "_Series":
+        numbers = days.values.to_numpy()
+        return cls(numbers if align == "date" else np.arange(-len(numbers), 0), numbers, closes.values.to_numpy())
+
+
+def _test_batch(targets: list[_Series], partners: list[_Series], align: Alignment) -> np.ndarray:
+    """The ``MEASURES`` by target by partner."""
+    slots = np.unique(np.concatenate([partner.slots for partner in partners]))
+    days, closes = np.full((2, len(partners), len(slots)), np.nan)
+    for row, partner in enumerate(partners):
+        places = slots.searchsorted(partner.slots)
+        days[row, places], closes[row, places] = partner.days, partner.closes
+
+    outcomes = np.zeros((len(MEASURES), len(targets), len(partners)))
+    for row, target in enumerate(targets):
+        _, theirs, own = np.intersect1d(slots, target.slots, assume_unique=True, return_indices=True)
+        outcomes[:-1, row] = engle_granger(target.closes[own], closes.take(theirs, axis=1))
+        if align == "tail":
+            outcomes[-1, row] = np.sum(abs(days[:, theirs] - target.days[own]) > 0, axis=1)
+    return outcomes
+
+
 def _test_tile(tile: pa.Table, align: Alignment, below: float | None) -> dict:
-    days, closes = ([entry.values.to_numpy() for entry in tile[name]] for name in ("days", "closes"))
-    # Closes are paired when their slots are equal: the day, or the position counted from the end.
-    slots = days if align == "date" else [np.arange(-len(own), 0) for own in days]
+    series = [_Series.of(days, closes, align) for days, closes in zip(tile["days"], tile["closes"], strict=True)]
     is_target = tile["is_target"].to_numpy()
     target_rows = np.flatnonzero(is_target)
-    partner_rows = np.array(sorted(np.flatnonzero(~is_target), key=lambda row: len(days[row])), dtype=int)
+    # Partners of similar length share a batch, so short ones are not padded to the longest.
+    partner_rows = np.array(sorted(np.flatnonzero(~is_target), key=lambda row: len(series[row].days)), dtype=int)
 
-    outcomes = np.zeros((len(MEASURES), len(target_rows), len(partner_rows)))
-    for start in range(0, len(partner_rows), BATCH_SERIES):
+    targets, partners = [series[row] for row in target_rows], [series[row] for row in partner_rows]
+    outcomes = np.zeros((len(MEASURES), len(targets), len(partners)))
+    for start in range(0, len(partners), BATCH_SERIES):
         batch = slice(start, start + BATCH_SERIES)
-        calendar = np.unique(np.concatenate([slots[row] for row in partner_rows[batch]]))
-        partner_days, partner_closes = laid_out = np.full((2, len(partner_rows[batch]), len(calendar)), np.nan)
-        for position, row in enumerate(partner_rows[batch]):
-            laid_out[:, position, calendar.searchsorted(slots[row])] = days[row], closes[row]
-
-        for position, row in enumerate(target_rows):
-            _, theirs, own = np.intersect1d(calendar, slots[row], assume_unique=True, return_indices=True)
-            outcomes[:-1, position, batch] = engle_granger(closes[row][own], partner_closes.take(theirs, axis=1))
-            if align == "tail":
-                outcomes[-1, position, batch] = np.sum(abs(partner_days[:, theirs] - days[row][own]) > 0, axis=1)
+        outcomes[:, :, batch] = _test_batch(targets, partners[batch], align)
 
     results, names = dict(zip(MEASURES, outcomes, strict=True)), tile["name"].to_numpy()
     wanted = names[target_rows, None] != names[partner_rows]
