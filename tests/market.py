@@ -57,10 +57,11 @@ def downloads(rows: Iterable[tuple], fetched_at: datetime = FETCHED, download_id
 
 
 def land(data_dir: Path, name: str, rows: pa.Table) -> None:
-    """Add one more file to a landed table."""
+    """Add one more file to a landed table. It appears whole, because a stream may be watching."""
     folder = Path(table_path(data_dir, name))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir())):03}.parquet")
+    pq.write_table(rows, folder / ".landing")
+    (folder / ".landing").rename(folder / f"part-{len(list(folder.iterdir())):03}.parquet")
 
 
 def odd_downloads() -> pa.Table:

@@ -6,6 +6,8 @@ import pytest
 
 from barloom.names import BAR_COLUMNS
 from barloom.operators import cleaning, scaling
+from barloom.plans.features import clean_as_target
+from barloom.settings import Settings
 from tests.compare import assert_same_rows, column, records
 from tests.market import bars
 
@@ -35,6 +37,12 @@ def test_floor_and_logarithm(spark):
     assert column(scaling.log_transform(rows, ["close"]), "close") == pytest.approx([None, None, 0, math.log(2), None])
 
 
+@pytest.mark.parametrize(("floor", "lowest"), [(True, 1e-10), (False, -0.5)])
+def test_the_floor_of_target_features_can_be_turned_off(spark, floor, lowest):
+    cleaned = clean_as_target(bars(spark, A=[-0.5, 2e10, 3]), ["close"], Settings(floor_features=floor))
+    assert column(cleaned, "close") == [lowest, lowest, 3]
+
+
 def test_large_values_are_blanked_and_counted(spark):
     rows = bars(spark, A=[10, 11, -1e30, math.inf, -math.inf, math.nan, None])
     blanked = cleaning.blank_large_values(rows, ["close"], 10, count_as="n")

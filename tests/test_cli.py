@@ -46,6 +46,11 @@ def test_help_lists_every_job(capsys):
     assert set(JOBS) < set(capsys.readouterr().out.split())
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [job for job in JOBS if f"`{job}`" not in readme] == []
+
+
 def test_mistakes_are_reported_without_a_stack_trace(capsys, tmp_path):
     assert cli.main(["rsi"]) == cli.main(["rsi", "--settings", str(tmp_path / "absent.toml")]) == 1
     assert [line.split()[1] for line in capsys.readouterr().err.splitlines()] == ["give", "cannot"]

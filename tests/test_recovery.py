@@ -11,7 +11,7 @@ from barloom.sources import bar_files
 from barloom.sources.landing import read_table, table_path, table_signature
 from barloom.sources.store import Outputs, by_bucket, by_quarter
 from barloom.streaming import bars as streaming
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, column, run_sql
 from tests.market import FETCHED, bar_rows, downloads, land, walk
 
 
@@ -48,6 +48,20 @@ def test_a_stream_survives_a_stop_late_versions_and_copies(spark, tmp_path, monk
     assert_same_rows(board.read(), run_sql(live_sql.STREAM_LATEST_SIGNALS, data_dir))
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
+    bars = Outputs(spark, str(tmp_path / "out")).partitioned("bars", by_quarter())
+    land(tmp_path, "daily_bars", downloads(bar_rows("A", [1.0, 2.0])))
+    stream = streaming.read_downloads(spark, table_path(tmp_path, "daily_bars"), files_per_batch=1)
+    query = streaming.start(stream, str(tmp_path / "checkpoint"), streaming.bar_sink(bars), every="1 second")
+    try:
+        query.processAllAvailable()
+        land(tmp_path, "daily_bars", downloads(bar_rows("A", [3.0]), FETCHED + timedelta(1)))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert column(bars.read(), "close") == [3.0, 2.0]
+
+
 def test_merging_the_same_files_again_changes_nothing(market):
     table = market.outputs("upsert_bar_files").partitioned("corrected_bars", by_quarter())
     lines = bar_files.parse_lines(read_table(market.spark, market.data_dir, "bar_files"))

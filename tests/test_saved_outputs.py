@@ -1,5 +1,6 @@
 """The tables and reports that jobs leave behind, and how jobs fail when there is nothing to work on."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
-from barloom.errors import NoDataError
+from barloom.errors import NoDataError, SchemaError
 from barloom.names import FEATURE_COLUMNS
 from barloom.plans import ingest, ingest_sql, screening
 from barloom.settings import Settings
@@ -74,6 +75,17 @@ def test_the_short_cut_to_large_values_misses_none(market):
     assert reported.to_dict() == counted.to_dict() != {}
 
 
+def test_a_stored_table_can_be_screened_again_with_other_settings(market):
+    means = market.saved("secondary_features", "secondary_unscaled").groupby("symbol")["close"].mean()
+    settings = replace(market.settings("secondary_features"), screen_source="stored", screen_size=2)
+    screening.screen(market.spark, market.data_dir, replace(settings, screen_features=("close",)))
+    exported = market.saved("secondary_features", "screened_features")
+    assert set(exported["symbol"]) == set(means.nlargest(2).index)
+    assert tuple(exported.columns[2:]) == FEATURE_COLUMNS
+    with pytest.raises(SchemaError, match="sentiment"):
+        screening.screen(market.spark, market.data_dir, replace(settings, screen_features=("sentiment",)))
+
+
 def test_rejected_lines_and_skipped_files_are_listed(market):
     audit = market.frame("bar_file_audit").set_index("file_id")
     quarantined = market.saved("bar_file_audit", "quarantined_lines").groupby("file_id").size()
