@@ -1,6 +1,6 @@
 """Handing texts to numpy in batches of bounded size."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 1 << 20
+# What a row counts for besides its text, so that a batch of tiny texts is bounded too.
+ROW_BYTES = 512
 
 
 def whole_text() -> Column:
@@ -28,26 +30,31 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def text_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of ``text``. A text is never cut."""
     for batch in batches:
-        for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), limit):
+        for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES, limit):
             yield batch[rows]
 
 
 def map_texts(
-    docs: DataFrame, start: Callable[[], Callable[[pa.Array], Mapping]], schema: str, limit: int = BATCH_BYTES
+    docs: DataFrame,
+    start: Callable[[], Callable[[pa.Array], Mapping]],
+    schema: str,
+    limit: int = BATCH_BYTES,
+    keys: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id`` and the columns of ``schema``, without a shuffle.
+    """One row per row of ``docs``: its ``keys`` and the columns of ``schema``, without a shuffle.
 
     Each task calls ``start`` once to get the function that turns a batch of texts into those columns.
     """
-    result = StructType([docs.schema["doc_id"], *StructType.fromDDL(schema)])
+    result = StructType([*docs.select(*keys).schema, *StructType.fromDDL(schema)])
     arrow_schema = to_arrow_schema(result)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in text_batches(batches, limit):
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], **compute(batch["text"])}, arrow_schema)
+            columns = {key: batch[key] for key in keys} | compute(batch["text"])
+            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
-    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(run, result)
+    return docs.select(*keys, whole_text().alias("text")).mapInArrow(run, result)
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

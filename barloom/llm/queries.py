@@ -3,12 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.llm import byte_bpe, mixing, sharding, token_counts, url_filter, vector_search
+from barloom.llm import (
+    byte_bpe,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    quality,
+    sharding,
+    token_counts,
+    token_files,
+    url_filter,
+    vector_search,
+)
 from barloom.llm.batches import whole_text
 from barloom.llm.inputs import read_corpus_table, tokenizer_file
+from barloom.sources.scratch import scratch_folder
 
 COUNTING_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+STORAGE_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
 CONTEXT_TOKENS = 4096
 SHARDS = 40
 RECORD_HEADER_BYTES = 16
@@ -17,6 +31,11 @@ NEIGHBOURS = 20
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts and perplexity, and whether the quality rules keep it."""
+    return quality.assess_quality(read_corpus_table(spark, data_dir, "documents"))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every document in bytes and tokens, and whether it overflows the context."""
     counts = token_counts.count_tokens(read_corpus_table(spark, data_dir, "documents"), tokenizer_file(COUNTING_MODEL))
@@ -57,6 +76,16 @@ def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_sources(read_corpus_table(spark, data_dir, "documents").select("doc_id", "source"))
 
 
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies."""
+    return near_duplicates.near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the later copies of repeated lines, and which lines went."""
+    return line_dedup.dedupe_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 embeddings with the largest inner product, for every twentieth embedding."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
@@ -69,3 +98,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     classifier = url_filter.UrlClassifier.fit(url_filter.apply_rules(pages, URL_RULES))
     return url_filter.judge_urls(pages, URL_RULES, classifier).drop("url")
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files, read them back, and give each document's place and checksum."""
+    path = scratch_folder(spark, "tokens").path
+    docs = read_corpus_table(spark, data_dir, "documents")
+    token_files.write_token_files(docs, path, tokenizer_file(STORAGE_TOKENIZER), END_OF_DOCUMENT)
+    stored = token_files.read_token_files(spark, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("packed_ids").alias("ids_crc32"))

@@ -33,14 +33,19 @@ def array_literal(numbers: Sequence[int | None]) -> Column:
     return F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>")
 
 
+def id_order() -> Column:
+    """``doc_id`` as a join key that is never null: a missing id comes after all others."""
+    return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1))
+
+
 def unpack_with(rows: DataFrame, packed: str, **added: Column) -> DataFrame:
-    """The fields of the struct ``packed``, then the ``added`` columns, which replace fields of the same name.
+    """The fields of the struct ``packed`` and the ``added`` columns, which take the place of fields of their name.
 
     Operators carry a caller's columns in such a struct, where they cannot clash with working columns.
     """
-    kept = [name for name in rows.schema[packed].dataType.names if name.lower() not in added]
-    own = (F.col(packed)[name].alias(name) for name in kept)
-    return rows.select(*own, *(column.alias(name) for name, column in added.items()))
+    names = rows.schema[packed].dataType.names
+    columns = {name.lower() if name.lower() in added else name: F.col(packed)[name] for name in names} | added
+    return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def in_sorted_ranges(rows: DataFrame, order: Sequence[Column | str], label: str) -> DataFrame:
