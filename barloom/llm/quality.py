@@ -20,9 +20,11 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-# A band reaches this factor to either side of the language's median, and so many deviations of chance beyond.
-BAND_FACTOR = 2.0
-BAND_DEVIATIONS = 3.0
+# How many deviations the bands lie below and above a language's median. The lower one is further out, because a
+# model also finds sound text predictable if the corpus holds many copies of it.
+BAND_DEVIATIONS = (5.5, 3.5)
+# The least deviation of log perplexity, for corpora in which most documents are the same.
+MIN_DEVIATION = 0.2
 # The standard deviation of a normal variable, in median absolute deviations.
 DEVIATION_PER_MAD = 1.4826
 
@@ -85,17 +87,19 @@ def _measure(docs: DataFrame, model: NgramModel) -> DataFrame:
 
 
 def _bands(sound: DataFrame) -> DataFrame:
-    """Per language slot, the median log perplexity and the robust deviation of a single word's.
+    """Per language slot: the median log perplexity, its robust deviation, and that deviation scaled to one word.
 
-    The medians are exact. Rounding first bounds the number of different values that they have to count.
+    Copies count once. The medians are exact; rounding first bounds the number of different values they have to count.
     """
-    centres = sound.groupBy("slot").agg(F.median(F.round("log_perplexity", 3)).alias("centre"))
-    distance = F.abs(F.col("log_perplexity") - F.col("centre")) * F.sqrt("n_words")
-    by_slot = sound.join(F.broadcast(centres), "slot").groupBy("slot", "centre")
-    return by_slot.agg((DEVIATION_PER_MAD * F.median(F.round(distance, 2))).alias("deviation"))
+    texts = sound.select("slot", "content", "n_words", "log_perplexity").distinct()
+    centres = texts.groupBy("slot").agg(F.median(F.round("log_perplexity", 3)).alias("centre"))
+    distance = DEVIATION_PER_MAD * F.abs(F.col("log_perplexity") - F.col("centre"))
+    by_slot = texts.join(F.broadcast(centres), "slot").groupBy("slot", "centre")
+    per_word = F.median(F.round(distance * F.sqrt("n_words"), 2)).alias("word_deviation")
+    return by_slot.agg(F.median(F.round(distance, 3)).alias("deviation"), per_word)
 
 
-def _verdicts(docs: DataFrame, model: NgramModel | None, factor: float, deviations: float) -> DataFrame:
+def _verdicts(docs: DataFrame, model: NgramModel | None, deviations: tuple[float, float]) -> DataFrame:
     words = F.col("n_words")
     measured = _measure(docs, model or fit_ngram_model(docs)).withColumns(
         {
@@ -104,22 +108,22 @@ def _verdicts(docs: DataFrame, model: NgramModel | None, factor: float, deviatio
         }
     )
     banded = measured.join(F.broadcast(_bands(measured.where("NOT base_failed"))), "slot", "left")
-    reach = F.log(F.lit(factor)) + deviations * F.try_divide("deviation", F.sqrt(words))
-    within = F.abs(F.col("log_perplexity") - F.col("centre")) <= reach
+    deviation = F.greatest("deviation", F.try_divide("word_deviation", F.sqrt(words)), F.lit(MIN_DEVIATION))
+    lower, upper = F.col("centre") - deviations[0] * deviation, F.col("centre") + deviations[1] * deviation
     return banded.select(
         "doc_id",
         "content",
         *COUNTS,
         "base_failed",
-        (~F.col("base_failed") & within).alias("kept"),
+        (~F.col("base_failed") & F.col("log_perplexity").between(lower, upper)).alias("kept"),
         F.exp("log_perplexity").alias("perplexity"),
-        F.exp(F.col("centre") - reach).alias("lower_band"),
-        F.exp(F.col("centre") + reach).alias("upper_band"),
+        F.exp(lower).alias("lower_band"),
+        F.exp(upper).alias("upper_band"),
     )
 
 
 def assess_quality(
-    docs: DataFrame, model: NgramModel | None = None, factor: float = BAND_FACTOR, deviations: float = BAND_DEVIATIONS
+    docs: DataFrame, model: NgramModel | None = None, deviations: tuple[float, float] = BAND_DEVIATIONS
 ) -> DataFrame:
     """Measure and judge every whole text. Without a ``model``, one is fitted on ``docs`` themselves.
 
@@ -132,13 +136,13 @@ def assess_quality(
     A null or empty text counts 0, fails, and has no perplexity. A null ``lang`` is a language of its own. Each row
     gives one row, whether its id is null or repeated; other columns are ignored. Texts are never shuffled.
     """
-    return _verdicts(docs, model, factor, deviations).drop("content")
+    return _verdicts(docs, model, deviations).drop("content")
 
 
 def keep_quality(
-    docs: DataFrame, model: NgramModel | None = None, factor: float = BAND_FACTOR, deviations: float = BAND_DEVIATIONS
+    docs: DataFrame, model: NgramModel | None = None, deviations: tuple[float, float] = BAND_DEVIATIONS
 ) -> DataFrame:
     """The rows of ``docs`` that ``assess_quality`` keeps, with all their columns."""
-    rejected = _verdicts(docs, model, factor, deviations).where("NOT kept")
+    rejected = _verdicts(docs, model, deviations).where("NOT kept")
     packed = docs.select(F.struct("*").alias("row"), F.struct("doc_id", _content_key()).alias("key"))
     return packed.join(rejected.select(F.struct("doc_id", "content").alias("key")), "key", "left_anti").select("row.*")
