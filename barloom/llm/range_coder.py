@@ -3,7 +3,7 @@
 Three predictions are mixed for each id. Order 2 and order 1 expect the id that last followed the same two ids, or
 the same one; order 0 expects ids as often as the block has held them. The weights move towards whichever order
 explained the last ids. The mixture decides between the two expected ids and "another"; any other id is then coded by
-its order-0 frequency rank, or spelled out if it is new.
+its order-0 frequency class, or spelled out if it is new.
 
 Model and coder start afresh in every block, so a block can be decoded alone. Blocks do not affect each other, which
 lets numpy advance thousands of them in step: every array below has one lane per block.
@@ -15,25 +15,36 @@ the ids as such words) and then the coder's 32-bit digits.
 import struct
 import zlib
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 
 from barloom.errors import BarloomError
 from barloom.llm.batches import offsets_of
 
-BLOCK_IDS = 4096
-MAX_ID_BITS = 24
+BLOCK_IDS = 2048
+MAX_ID_BITS = 20
 HEADER = "<3I"
 
-ID_SLOTS, ORDER_1_SLOTS, ORDER_2_SLOTS = 4096, 1024, 2048
-LEARNING_RATE = np.float32(1 / 32)
-MIN_WEIGHT = np.float32(1 / 256)
+ID_SLOT_BITS, PAIR_SLOTS = 11, 512
+COUNT_BITS, CODE_BITS = 6, 12
+MAX_COUNT, ID_MASK, TAG_SHIFT = (1 << COUNT_BITS) - 1, (1 << MAX_ID_BITS) - 1, MAX_ID_BITS + COUNT_BITS
+# Order 0 holds back this many counts for ids that are still to come.
+UNSEEN_COUNTS = 256
+LEARNING_RATE, MIN_WEIGHT = np.float32(1 / 64), np.float32(1 / 256)
 CHOICE_BITS = 12
-# A code is a frequency rank, or BLOCK_IDS plus a new id. Codes fall into buckets whose use is counted, and are
-# equally likely within one. The last bucket is as wide as the vocabulary needs.
-BUCKET_BITS = (0, *range(12), 10, 13)
+
+# Order 0 gives an id the next free code of a higher class when its count reaches 1, 4 and 16. Each class is a row of
+# buckets of these sizes, as powers of two. The use of buckets is counted; within one, codes are equally likely.
+CLASS_BUCKETS = {16: (1, 1, 2, 3, 3, 8), 4: (5, 5, 5, 6, 10), 1: (7, 7, 7, 7, 11)}
+# An id that is new is its own code, after all classes. One more bucket is as wide as the vocabulary needs.
+NEW_ID_BUCKETS = (10, 10, 11, 12, 13)
+BUCKET_BITS = (*chain.from_iterable(CLASS_BUCKETS.values()), *NEW_ID_BUCKETS)
 BUCKET_STARTS = offsets_of(1 << np.array(BUCKET_BITS)).astype(np.int32)
 BUCKET_OF = (np.searchsorted(BUCKET_STARTS, np.arange(BUCKET_STARTS[-1] + 1), "right") - 1).astype(np.int32)
+*CLASS_STARTS, NEW_IDS = BUCKET_STARTS[offsets_of([len(buckets) for buckets in CLASS_BUCKETS.values()])]
+BUCKET_PERIOD = 16
+
 # The coder's span stays between 2**30 and 2**62.
 SPAN_BITS, DIGIT_BITS = 30, 32
 
@@ -43,97 +54,96 @@ class CorruptBlockError(BarloomError):
 
 
 class _Model:
-    """What encoder and decoder both know. For each id call ``predict``, ``locate`` and ``learn``."""
+    """What encoder and decoder both know. For each id call ``predict``, ``locate`` and ``learn``.
+
+    Scattered reads dominate the cost, so one 64-bit entry per id holds all that orders 0 and 1 know of it: above, a
+    tag, its code and its count; below, the count and id of its last follower. Order 2 keeps a tag and a follower.
+    """
 
     def __init__(self, lanes: int, id_bits: int):
         self.lanes, self.lane, self.seen = lanes, np.arange(lanes, dtype=np.int32), 0
-        self.last = self.before_last = np.zeros(lanes, np.int32)
-        self.after_one, self.after_two = self._table(ORDER_1_SLOTS), self._table(ORDER_2_SLOTS)
-        # Ids are kept sorted by count. An entry holds an id's count above its rank.
-        self.entry, self.id_at, self.first_with_count = map(self._table, (ID_SLOTS, BLOCK_IDS, BLOCK_IDS))
-        self.bucket_bits = np.array([*BUCKET_BITS, id_bits], np.int32)
-        self.bucket_numbers = np.arange(len(BUCKET_STARTS) + 1, dtype=np.int16)[:, None]
-        self.uses_below = np.repeat(self.bucket_numbers, lanes, axis=1)
+        self.by_id, self.by_pair = np.full(lanes << ID_SLOT_BITS, 0), np.full(lanes * PAIR_SLOTS, 0, np.int32)
+        self.last = self.before_last = self.after_one = self.last_state = np.zeros(lanes, np.int32)
+        self.last_slot = self.at(self.last)
+        self.class_at_count = np.full(MAX_COUNT + 1, -1, np.int32)
+        self.class_at_count[list(CLASS_BUCKETS)] = range(len(CLASS_BUCKETS))
+        self.free_code = np.repeat(CLASS_STARTS, lanes)
+        self.bucket_bits = np.array([*BUCKET_BITS, id_bits])
+        self.bucket_numbers = np.arange(len(BUCKET_STARTS) + 1, dtype=np.uint8)[:, None]
+        self.uses_below = np.repeat(self.bucket_numbers, lanes, axis=1).astype(np.int16)
+        self.recent_uses, self.bucket_total = np.zeros_like(self.uses_below, np.uint8), len(BUCKET_STARTS)
         # The weights of orders 1 and 2, where order 2 has no guess, the same guess, or another one.
-        self.weights = np.repeat(np.float32([[0.03, 0.15, 0.05], [0.03, 0.15, 0.15]]), lanes, axis=1)
+        self.weights = list(np.repeat(np.float32([[0.02, 0.15, 0.03], [0.02, 0.15, 0.08]]), lanes, axis=1))
 
-    def _table(self, rows: int) -> np.ndarray:
-        return np.zeros(rows * self.lanes, np.int32)
-
-    def _at(self, row: np.ndarray) -> np.ndarray:
+    def at(self, row: np.ndarray) -> np.ndarray:
+        """Where each lane finds its own ``row`` in a flat table with a column per lane."""
         return (row * self.lanes + self.lane).astype(np.intp)
 
     def predict(self) -> tuple[np.ndarray, np.ndarray]:
         """Set ``guess_2`` and ``guess_1``, and return their shares of ``2**CHOICE_BITS``."""
         pair = (self.last * 0x2545F491 ^ self.before_last) * 0x61C88647
-        self.one, self.two = self._at(self.last & ORDER_1_SLOTS - 1), self._at(pair >> 12 & ORDER_2_SLOTS - 1)
-        self.pair_tag = pair & -(1 << MAX_ID_BITS)
-        self.guess_1, tagged = self.after_one[self.one], self.after_two[self.two] ^ self.pair_tag
-        has_guess = (tagged >> MAX_ID_BITS == 0).astype(np.int32)
-        self.guess_2 = self.guess_1 + (tagged - self.guess_1) * has_guess
+        self.pair_slot, self.pair_tag = self.at(pair >> 14 & PAIR_SLOTS - 1), pair & -(1 << TAG_SHIFT)
+        tagged = self.by_pair[self.pair_slot] ^ self.pair_tag
+        has_guess = (tagged.view(np.uint32) < 1 << TAG_SHIFT).astype(np.int32)
+        after_two = self.after_one + (tagged - self.after_one) * has_guess
+        self.guess_1, self.guess_2 = self.after_one & ID_MASK, after_two & ID_MASK
         differ = (self.guess_2 != self.guess_1).astype(np.int32)
 
-        self.situation = self._at(has_guess + differ)
+        self.situation = self.at(has_guess + differ)
         self.weight_1, self.weight_2 = self.weights[0][self.situation], self.weights[1][self.situation]
-        self.per_count = (1 - self.weight_1 - self.weight_2) * np.float32(1 / (self.seen + 256))
-        second = self.weight_1 * differ.astype(np.float32)
-        chance_2 = self.weight_2 + self.weight_1 - second + self._order_0(self.guess_2)
-        chance_1 = second + self._order_0(self.guess_1)
-        scale = np.float32((1 << CHOICE_BITS) - 4)
-        return (chance_2 * scale).astype(np.int32) + 1, ((chance_1 * scale).astype(np.int32) + 1) * differ
-
-    def _order_0(self, ids: np.ndarray) -> np.ndarray:
-        """Ids that share a slot share its count, so each is given half: together they can then never exceed it."""
-        return self.per_count * (self.entry[self._at(ids & ID_SLOTS - 1)] >> 17).astype(np.float32)
-
-    def bucket_total(self) -> int:
-        return self.seen + len(BUCKET_STARTS)
+        both, apart = self.weight_1 + self.weight_2, self.weight_1 * differ.astype(np.float32)
+        self.per_count = (1 - both) * np.float32(1 / (self.seen + UNSEEN_COUNTS))
+        chance_2 = both - apart + self.per_count * (after_two >> MAX_ID_BITS).astype(np.float32)
+        chance_1 = apart + self.per_count * (self.after_one >> MAX_ID_BITS).astype(np.float32)
+        scale = np.float32((1 << CHOICE_BITS) - 2)
+        return (chance_2 * scale).astype(np.int32), (chance_1 * scale).astype(np.int32) * differ
 
     def bucket_slice(self, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where a bucket starts within ``bucket_total``, and its size."""
-        uses, at = self.uses_below.reshape(-1), self._at(bucket)
+        uses, at = self.uses_below.reshape(-1), self.at(bucket)
         return (start := uses[at]), uses[self.lanes :][at] - start
 
     def bucket_holding(self, target: np.ndarray) -> np.ndarray:
         reached = self.uses_below[1:-1] <= target.astype(np.int16)
         return reached.view(np.uint8).sum(axis=0, dtype=np.uint8).astype(np.int32)
 
-    def id_of(self, code: np.ndarray) -> np.ndarray:
-        return np.where(code < BLOCK_IDS, self.id_at[self._at(code * (code < BLOCK_IDS))], code - BLOCK_IDS)
-
-    def locate(self, ids: np.ndarray) -> np.ndarray:
-        """The order-0 code of each id; also sets its ``bucket``."""
-        self.slot = self._at(ids & ID_SLOTS - 1)
-        entry = self.entry[self.slot]
-        rank = entry & 0xFFFF
-        self.count = (entry >> 16) * (self.id_at[self._at(rank)] == ids)
-        new = (self.count == 0).astype(np.int32)
-        self.rank = rank + (self.first_with_count[: self.lanes] - rank) * new
-        code = rank + (ids + BLOCK_IDS - rank) * new
-        self.bucket = BUCKET_OF.take(code, mode="clip")
-        return code
-
-    def learn(self, ids: np.ndarray) -> None:
-        """Update the weights, the contexts and the counts."""
+    def locate(self, ids: np.ndarray) -> None:
+        """Set the order-0 ``code`` of each id and its ``bucket``. An id that was pushed out of its slot is new again."""
+        self.slot = self.at(ids & (1 << ID_SLOT_BITS) - 1)
+        entry = self.by_id[self.slot]
+        state, self.after_one = (entry >> 32).astype(np.int32), entry.astype(np.int32)
+        self.tag = (ids >> ID_SLOT_BITS) + 1
+        known = (state >> CODE_BITS + COUNT_BITS == self.tag).astype(np.int32)
+        spelled = ids + NEW_IDS
+        self.code = spelled + ((state >> COUNT_BITS & (1 << CODE_BITS) - 1) - spelled) * known
+        self.count = np.minimum((state & MAX_COUNT) * known + 1, MAX_COUNT)
+        self.bucket = BUCKET_OF.take(self.code, mode="clip")
+
+    def learn(self, ids: np.ndarray) -> np.ndarray:
+        """Update the weights, the counts and the contexts. Returns the lanes whose id now has another ``code``."""
         credit_1, credit_2 = self.weight_1 * (ids == self.guess_1), self.weight_2 * (ids == self.guess_2)
-        chance = credit_1 + credit_2 + self.per_count * (self.count + 1).astype(np.float32)
+        chance = credit_1 + credit_2 + self.per_count * self.count.astype(np.float32)
         step = LEARNING_RATE * (1 - 3 * MIN_WEIGHT) / chance
         for weights, weight, credit in zip(self.weights, (self.weight_1, self.weight_2), (credit_1, credit_2)):
             weights[self.situation] = weight * (1 - LEARNING_RATE) + credit * step + LEARNING_RATE * MIN_WEIGHT
 
-        self.after_one[self.one], self.after_two[self.two] = ids, ids | self.pair_tag
+        new_class = self.class_at_count.take(self.count, mode="clip")
+        (rising,) = (new_class >= 0).nonzero()
+        at = new_class[rising] * self.lanes + rising
+        self.code[rising] = taken = self.free_code[at]
+        self.free_code[at] = taken + 1
+
+        follower = ids | self.count << MAX_ID_BITS
+        self.by_id[self.last_slot] = self.last_state.astype(np.int64) << 32 | follower
+        self.by_pair[self.pair_slot] = follower | self.pair_tag
+        self.last_slot, self.last_state = self.slot, (self.tag << CODE_BITS | self.code) << COUNT_BITS | self.count
         self.before_last, self.last, self.seen = self.last, ids, self.seen + 1
-        self.uses_below -= self.bucket.astype(np.int16) - self.bucket_numbers >> 15
 
-        # The id changes places with the first of equal count, which keeps the ranks sorted when its count grows.
-        tier, old_place = self._at(self.count), self._at(self.rank)
-        first = self.first_with_count[tier]
-        new_place, counted = self._at(first), self.count << 16
-        self.id_at[old_place] = ids
-        displaced = self.id_at[new_place]
-        self.id_at[old_place], self.id_at[new_place] = displaced, ids
-        self.entry[self._at(displaced & ID_SLOTS - 1)] = counted + self.rank
-        self.entry[self.slot], self.first_with_count[tier] = counted + first + (1 << 16), first + 1
+        self.recent_uses += (self.bucket_numbers > self.bucket.astype(np.uint8)).view(np.uint8)
+        if self.seen % BUCKET_PERIOD == 0:
+            self.uses_below += self.recent_uses
+            self.recent_uses[:], self.bucket_total = 0, self.bucket_total + BUCKET_PERIOD
+        return rising
 
 
 class _Encoder:
@@ -147,7 +157,7 @@ class _Encoder:
 
     def refill(self) -> None:
         """Emit a digit where the span has become small. Digits keep their carry until ``finish``."""
-        short = np.flatnonzero(self.span < 1 << SPAN_BITS)
+        (short,) = (self.span < 1 << SPAN_BITS).nonzero()
         low, at = self.low[short], self.next_digit[short]
         self.digits[at], self.next_digit[short] = low >> SPAN_BITS, at + len(self.low)
         self.low[short] = (low & (1 << SPAN_BITS) - 1) << DIGIT_BITS
@@ -182,7 +192,7 @@ class _Decoder:
         return (nearest + (self.value - nearest * unit >> 63)).astype(np.int32)
 
     def refill(self) -> None:
-        short = np.flatnonzero(self.span < 1 << SPAN_BITS)
+        (short,) = (self.span < 1 << SPAN_BITS).nonzero()
         at = self.next_word[short]
         self.value[short], self.next_word[short] = self.value[short] << DIGIT_BITS | self.words[at], at + 1
         self.span[short] <<= DIGIT_BITS
@@ -198,28 +208,29 @@ def _narrow_to_choice(coder: _Encoder | _Decoder, shares: tuple, past_2: np.ndar
 
 def _narrow_to_bucket(coder: _Encoder | _Decoder, model: _Model, unit: np.ndarray, bucket: np.ndarray, missed: np.ndarray):
     """Code the bucket in the lanes that ``missed``, and return the unit for the offset within it."""
-    total, (start, size) = model.bucket_total(), model.bucket_slice(bucket)
+    total, (start, size) = model.bucket_total, model.bucket_slice(bucket)
     coder.narrow(unit, start * missed, total + (size - total) * missed)
     coder.refill()
-    return coder.span >> model.bucket_bits.take(bucket * missed)
+    return coder.span >> model.bucket_bits.take(bucket * missed, mode="clip")
 
 
 def encode_blocks(blocks: Sequence[np.ndarray], id_bits: int) -> list[bytes]:
-    """Code blocks of up to ``BLOCK_IDS`` ids below ``2**id_bits``. Memory is about 70 kB per block."""
+    """Code blocks of up to ``BLOCK_IDS`` ids below ``2**id_bits``. Memory is about 40 kB per block."""
     steps = np.zeros((len(blocks), BLOCK_IDS), np.int32)
     for lane, block in zip(steps, blocks, strict=True):
         lane[: len(block)] = block
     if id_bits > MAX_ID_BITS or steps.min() < 0 or steps.max() >> id_bits:
         raise ValueError(f"ids must fit in {min(id_bits, MAX_ID_BITS)} bits")
-    steps = np.ascontiguousarray(steps.T)
+    steps = _transposed(steps)
     model, coder = _Model(len(blocks), id_bits), _Encoder(len(blocks))
     for ids in steps:
-        shares, code = model.predict(), model.locate(ids)
+        shares = model.predict()
+        model.locate(ids)
         past_2 = (ids != model.guess_2).astype(np.int32)
         missed = past_2 * (ids != model.guess_1)
         _narrow_to_choice(coder, shares, past_2, missed)
-        unit = _narrow_to_bucket(coder, model, coder.span // model.bucket_total(), model.bucket, missed)
-        coder.narrow(unit, (code - BUCKET_STARTS.take(model.bucket)) * missed, 1)
+        unit = _narrow_to_bucket(coder, model, coder.span // model.bucket_total, model.bucket, missed)
+        coder.narrow(unit, (model.code - BUCKET_STARTS.take(model.bucket, mode="clip")) * missed, 1)
         coder.refill()
         model.learn(ids)
     bodies = (struct.pack("<2I", len(block), _checksum(block)) + own for block, own in zip(blocks, coder.finish()))
@@ -233,25 +244,36 @@ def decode_blocks(blocks: Sequence[bytes], id_bits: int) -> list[np.ndarray]:
     _, sizes, checksums = zip(*(struct.unpack_from(HEADER, block) for block in blocks), strict=True)
     model, coder = _Model(len(blocks), id_bits), _Decoder([block[struct.calcsize(HEADER) :] for block in blocks])
     steps = np.empty((max(sizes), len(blocks)), np.int32)
+    id_with_code = np.zeros((NEW_IDS + 1) * len(blocks), np.int32)
     for ids in steps:
         shares, choice = model.predict(), coder.target(coder.span >> CHOICE_BITS)
         past_2, missed = (choice >= shares[0]).astype(np.int32), (choice >= shares[0] + shares[1]).astype(np.int32)
         _narrow_to_choice(coder, shares, past_2, missed)
-        unit = coder.span // model.bucket_total()
+        unit = coder.span // model.bucket_total
         bucket = model.bucket_holding(coder.target(unit))
         unit = _narrow_to_bucket(coder, model, unit, bucket, missed)
         offset = coder.target(unit)
         coder.narrow(unit, offset, 1)
         coder.refill()
-        other = model.id_of((BUCKET_STARTS.take(bucket) + offset) * missed)
+        code = (BUCKET_STARTS.take(bucket, mode="clip") + offset) * missed
+        other = np.maximum(id_with_code[model.at(np.minimum(code, NEW_IDS))], code - NEW_IDS)
         ids[:] = model.guess_2 + (model.guess_1 - model.guess_2) * past_2 + (other - model.guess_1) * missed
         model.locate(ids)
-        model.learn(ids)
-    decoded = [lane[:size] for lane, size in zip(np.ascontiguousarray(steps.T), sizes, strict=True)]
+        rising = model.learn(ids)
+        id_with_code[model.code[rising] * len(blocks) + rising] = ids[rising]
+    decoded = [lane[:size] for lane, size in zip(_transposed(steps), sizes, strict=True)]
     if tuple(map(_checksum, decoded)) != checksums:
         raise CorruptBlockError("a block's ids do not match their checksum")
     return decoded
 
 
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """Done in narrow strips, which is several times faster than all at once."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for first in range(0, len(matrix), 64):
+        result[:, first : first + 64] = matrix[first : first + 64].T
+    return result
+
+
 def _checksum(ids: np.ndarray) -> int:
     return zlib.crc32(np.asarray(ids).astype("<u4"))

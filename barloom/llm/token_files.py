@@ -13,17 +13,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from barloom.errors import NoDataError
-from barloom.llm.batches import binary_array, bounded_slices, flat_values, list_array, offsets_of, text_batches, whole_text
+from barloom.llm.batches import binary_array, bounded_slices, offsets_of, text_batches, whole_text
 from barloom.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
+from barloom.llm.text_encoder import TextEncoder
 from barloom.sources.folders import Folder
 
 MANIFEST = "manifest.json"
@@ -39,47 +38,7 @@ CONTAINER_OPTIONS = {
 }
 SEGMENT_IDS = 64 * BLOCK_IDS
 BLOCKS_IN_STEP = 2048
-TEXT_BYTES = 8 << 20
-WORDS_PER_CALL = 2048
-REMEMBERED_BYTES = 48 << 20
-# A tokenizer that gives this text the ids of its words, one after the other, is taken to ignore white space.
-PROBE = "It's  one\tof 20,\nor\r\n two.\x0b\x0cÉtÉ 1 2 ! ! "
-
-
-class TextEncoder:
-    """A ``tokenizers`` file. If it ignores white space, each distinct word is encoded once and remembered."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-        self._by_words = self._encode_each([PROBE]).flatten() == self._encode_each(PROBE.split()).flatten()
-
-    def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
-
-    def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        place = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(place < 0)
-        place[place < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[first : first + WORDS_PER_CALL].to_pylist() for first in range(0, len(new), WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._encode_each, calls)])
-        if self._words.nbytes + self._ids.nbytes < REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(place)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets that part them."""
-        if not self._by_words:
-            parts = bounded_slices(pc.binary_length(texts).to_numpy(), TEXT_BYTES // 32)
-            return flat_values(pa.concat_arrays([self._encode_each(texts[part].to_pylist()) for part in parts]))
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.flatten().dictionary_encode()
-        ids, word_offsets = flat_values(self._ids_of(words.dictionary).take(words.indices))
-        return ids, word_offsets[split.offsets.to_numpy()]
+TEXT_BYTES = 4 << 20
 
 
 def _plain_segments(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int) -> Iterator[dict]:
