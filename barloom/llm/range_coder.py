@@ -36,7 +36,8 @@ CHOICE_BITS = 12
 
 # Order 0 gives an id the next free code of a higher class when its count reaches 1, 4 and 16. Each class is a row of
 # buckets of these sizes, as powers of two. The use of buckets is counted; within one, codes are equally likely.
-CLASS_BUCKETS = {16: (1, 1, 2, 3, 3, 8), 4: (5, 5, 5, 6, 10), 1: (7, 7, 7, 7, 11)}
+# The very first bucket holds a single code, which lets lanes that guessed right pass through it for free.
+CLASS_BUCKETS = {16: (0, 0, 1, 2, 3, 3, 7), 4: (5, 5, 5, 6, 9), 1: (7, 7, 7, 7, 11)}
 # An id that is new is its own code, after all classes. One more bucket is as wide as the vocabulary needs.
 NEW_ID_BUCKETS = (10, 10, 11, 12, 13)
 BUCKET_BITS = (*chain.from_iterable(CLASS_BUCKETS.values()), *NEW_ID_BUCKETS)
@@ -112,6 +113,8 @@ class _Model:
         self.slot = self.at(ids & (1 << ID_SLOT_BITS) - 1)
         entry = self.by_id[self.slot]
         state, self.after_one = (entry >> 32).astype(np.int32), entry.astype(np.int32)
+        # The last id's entry is written only once its follower is known.
+        np.copyto(state, self.last_state, where=self.slot == self.last_slot)
         self.tag = (ids >> ID_SLOT_BITS) + 1
         known = (state >> CODE_BITS + COUNT_BITS == self.tag).astype(np.int32)
         spelled = ids + NEW_IDS
