@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from barloom.errors import SettingsError
 from barloom.llm.batches import text_batches, whole_text
 from barloom.llm.hashing import Words, mix, split_words
-from barloom.llm.staging import array_literal, stage
+from barloom.llm.staging import array_literal, id_order, stage
 from barloom.sources.scratch import scratch_scope
 
 ORDER = 3
 VOCABULARY_WORDS = 1 << 13
-STORED_NGRAMS = 1 << 20
+STORED_NGRAMS = 1 << 18
+MIN_COUNT = 20
+COPIED_TEXTS = 1 << 16
 KEYS_PER_TALLY = 1 << 22
 # For counts of 1, 2 and more, where too few n-grams were seen to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -174,20 +176,31 @@ def _estimate(counts: DataFrame, stored_ngrams: int, min_count: int) -> tuple[So
     return _sorted_table(mix(grams), discounted), _sorted_table(mix(contexts), left_over)
 
 
+def _each_copied_text_once(texts: DataFrame) -> DataFrame:
+    """Every distinct text stays. The later copies of the ``COPIED_TEXTS`` most copied ones go, without a shuffle."""
+    keyed = texts.withColumn("content", F.xxhash64("slot", "text"))
+    groups = keyed.groupBy("content").agg(F.count("*").alias("copies"), F.min("id").alias("first")).where("copies > 1")
+    copied = stage(groups.orderBy(F.desc("copies"), "content").limit(COPIED_TEXTS), "copied-texts")
+    return keyed.join(F.broadcast(copied), "content", "left").where("first IS NULL OR first = id").select("slot", "text")
+
+
 def fit_ngram_model(
-    docs: DataFrame, vocabulary_words: int = VOCABULARY_WORDS, stored_ngrams: int = STORED_NGRAMS, min_count: int = 5
+    docs: DataFrame,
+    vocabulary_words: int = VOCABULARY_WORDS,
+    stored_ngrams: int = STORED_NGRAMS,
+    min_count: int = MIN_COUNT,
 ) -> NgramModel:
     """Count all words of all documents, by ``lang``. Null texts add nothing, and no documents give an empty model.
 
     A word is known if it is at least one in ``vocabulary_words`` of its language. An n-gram is stored if it has at
-    least one in ``stored_ngrams`` of the counts of its order. Both also need ``min_count``, which keeps the model
-    from learning by heart the very documents it is to judge.
+    least one in ``stored_ngrams`` of the counts of its order. Both also need ``min_count``, and the most
+    copied texts are counted once each. That keeps the model from learning by heart the very documents it is to judge.
     """
     if not 0 < vocabulary_words <= (1 << ID_BITS) - FIRST_WORD:
         raise SettingsError(f"vocabulary_words must lie between 1 and {(1 << ID_BITS) - FIRST_WORD}")
     by_size = docs.groupBy(F.col("lang").cast("string").alias("lang")).count().dropna().orderBy(F.desc("count"), "lang")
     languages = [row.lang for row in by_size.take(SLOTS - 1)]
-    texts = docs.select(language_slot(languages), whole_text().alias("text"))
+    texts = _each_copied_text_once(docs.select(id_order().alias("id"), language_slot(languages), whole_text().alias("text")))
 
     with scratch_scope():
         word_counts = _count_keys(texts, _word_keys)
