@@ -72,8 +72,8 @@ def dedupe_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = M
     last, a repeated id is ordered by a hash of the text, and rows equal in both count as one document. Other
     columns pass through unless named like a new one.
     """
-    if min_lines < 1:
-        raise SettingsError("min_lines must be at least 1")
+    if min_lines < 2:
+        raise SettingsError("min_lines must be at least 2; min_chars=1 cuts every single repeated line")
     findings = _findings(suffix_array(_repeated_lines(docs, min_lines, min_chars)), min_lines)
     joined = docs.select(F.struct("*").alias("row"), *_document_key()).join(findings, DOCUMENT, "left")
     lines, count = F.col("lines"), F.array_size("lines")
