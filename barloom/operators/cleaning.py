@@ -1,41 +1,32 @@
 """Repairing values within each series. No operator adds dates or passes values between series."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from barloom.functions.sql import assign, count_cells, double, quoted, rewrite, vector
+from barloom.functions.sql import assign, count_cells, double, finite, quoted, rewrite
 from barloom.functions.timeline import BY_SYMBOL, Timeline
-from barloom.operators.grouped import extend_series, to_matrix, to_vectors
 
 # Stands in for zero and negative values, so that logarithms exist.
 POSITIVE_FLOOR = 1e-10
 
-# Beyond these widths, hundreds of window expressions cost more than one Arrow pass over each series.
-MAX_WINDOW_FILLS = 64
-MAX_WINDOW_INTERPOLATIONS = 12
+
+def _gaps_as_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rewrite(rows, [name for name, kind in rows.dtypes if kind in ("float", "double") and name in columns], finite)
 
 
 def fill_gaps(rows: DataFrame, columns: Sequence[str], by: Timeline = BY_SYMBOL) -> DataFrame:
-    """Give each null the nearest earlier value, or the nearest later one if there is none.
+    """Give each gap (null, NaN or infinite) the nearest earlier value, or the nearest later one if there is none.
 
-    Only leading nulls need a later value, and for them it is the series' first, so one sort serves both.
+    Only leading gaps need a later value, and for them it is the series' first, so one sort serves both.
     """
-    doubles = [name for name, kind in rows.dtypes if kind == "double" and name in columns]
-    if len(doubles) > MAX_WINDOW_FILLS:
-        rows = fill_gaps(rows, [name for name in columns if name not in doubles], by)
-        return _repair_as_matrix(rows, doubles, by, lambda values: values.ffill().bfill())
-    return rewrite(rows, columns, lambda x: f"coalesce(last({x}, true) {by.so_far}, first({x}, true) {by.whole})")
+    blanked = _gaps_as_nulls(rows, columns)
+    return rewrite(blanked, columns, lambda x: f"coalesce(last({x}, true) {by.so_far}, first({x}, true) {by.whole})")
 
 
 def interpolate_gaps(rows: DataFrame, columns: Sequence[str], by: Timeline = BY_SYMBOL) -> DataFrame:
-    """Fill nulls along straight lines by row position; the ends take the nearest value. Gives doubles."""
-    if len(columns) > MAX_WINDOW_INTERPOLATIONS:
-        return _repair_as_matrix(rows, columns, by, lambda values: values.interpolate(limit_direction="both"))
-
+    """Fill gaps (null, NaN or infinite) along straight lines by row position, as doubles; ends take the nearest value."""
     neighbours, filled = {}, {}
     for number, name in enumerate(columns):
         x, a, b = f"double({quoted(name)})", f"_before_{number}", f"_after_{number}"
@@ -43,21 +34,8 @@ def interpolate_gaps(rows: DataFrame, columns: Sequence[str], by: Timeline = BY_
         neighbours |= {a: f"last({known}, true) {by.so_far}", b: f"lead({known}) IGNORE NULLS {by.over()}"}
         on_line = f"{a}.value + try_divide(({b}.value - {a}.value) * (_row - {a}.row), {b}.row - {a}.row)"
         filled[name] = f"coalesce({x}, {on_line}, {a}.value, {b}.value)"
-    return reduce(assign, [{"_row": by.row_number}, neighbours, filled], rows).drop("_row", *neighbours)
-
-
-def _repair_as_matrix(
-    rows: DataFrame, columns: Sequence[str], by: Timeline, repair: Callable[[pd.DataFrame], pd.DataFrame]
-) -> DataFrame:
-    """The columns travel as one array per row: Arrow's cost in the JVM grows with the number of fields."""
-
-    def compute(series: pa.Table) -> dict:
-        return {"_values": to_vectors(repair(pd.DataFrame(to_matrix(series["_values"]))).to_numpy())}
-
-    packed = rows.withColumn("_values", vector(columns)).drop(*columns)
-    unpack = {name: f"_values[{position}] AS {quoted(name)}" for position, name in enumerate(columns)}
-    repaired = extend_series(packed, by, compute, "_values array<double>")
-    return repaired.selectExpr(*(unpack.get(name, quoted(name)) for name in rows.columns))
+    steps = [{"_row": by.row_number}, neighbours, filled]
+    return reduce(assign, steps, _gaps_as_nulls(rows, columns)).drop("_row", *neighbours)
 
 
 def floor_nonpositive(rows: DataFrame, columns: Sequence[str], count_as: str | None = None) -> DataFrame:

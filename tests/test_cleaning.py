@@ -4,11 +4,10 @@ import math
 
 import pytest
 
-from barloom.names import BAR_COLUMNS
 from barloom.operators import cleaning, scaling
 from barloom.plans.features import clean_as_target
 from barloom.settings import Settings
-from tests.compare import assert_same_rows, column, records
+from tests.compare import column, records
 from tests.market import bars
 
 GAPS = {"A": [None, 1, None, None, 4, None], "B": [None, None], "C": [7]}
@@ -23,12 +22,15 @@ def test_interpolation_counts_rows_and_holds_the_ends(spark):
     assert column(filled, "close") == [1, 1, 2, 3, 4, 4, None, None, 7]
 
 
-@pytest.mark.parametrize("repair", [cleaning.fill_gaps, cleaning.interpolate_gaps])
-def test_wide_tables_are_repaired_like_narrow_ones(spark, monkeypatch, repair):
-    by_windows = repair(bars(spark, **GAPS), BAR_COLUMNS)
-    monkeypatch.setattr(cleaning, "MAX_WINDOW_FILLS", 0)
-    monkeypatch.setattr(cleaning, "MAX_WINDOW_INTERPOLATIONS", 0)
-    assert_same_rows(repair(bars(spark, **GAPS), BAR_COLUMNS), by_windows)
+@pytest.mark.parametrize("width", [1, 152])
+@pytest.mark.parametrize(
+    ("repair", "expected"), [(cleaning.fill_gaps, [1, 1, 1, 1, 1, 5, 5]), (cleaning.interpolate_gaps, [1, 1, 2, 3, 4, 5, 5])]
+)
+def test_nan_and_infinities_are_gaps_at_any_width(spark, width, repair, expected):
+    names = [f"x{number}" for number in range(width)]
+    rows = bars(spark, A=[math.inf, 1, math.nan, None, -math.inf, 5, math.nan])
+    repaired = repair(rows.selectExpr("*", *(f"close AS {name}" for name in names)), names)
+    assert repaired.toArrow().sort_by("trade_date").select(names).to_pydict() == dict.fromkeys(names, expected)
 
 
 def test_floor_and_logarithm(spark):
