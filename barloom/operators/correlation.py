@@ -7,10 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.numeric import varies
 from barloom.functions.sql import vector
 from barloom.functions.timeline import BY_SYMBOL, Timeline
 from barloom.kernels.regression import centre_shared
-from barloom.operators.columns import column_name
 from barloom.operators.grouped import map_groups, to_matrix
 
 # A column whose deviation is below this does not vary, and has no correlation.
@@ -50,22 +50,18 @@ def _correlate(column: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.n
     return count, np.clip(np.vecdot(a, b) / np.sqrt(np.where(varies, saa * sbb, np.nan)), -1, 1)
 
 
-def pooled_correlations(rows: DataFrame, columns: Sequence[str], labels: Sequence[str] | None = None) -> DataFrame:
-    """One matrix over all rows, however many, from aggregates that combine before the shuffle.
+def pooled_correlations(cells: DataFrame, key: str, name: str, value: str) -> DataFrame:
+    """One matrix over any number of rows and columns, given as one ``value`` per row ``key`` and column ``name``.
 
-    ``column_a`` comes before ``column_b`` in the given order, and both show ``labels`` if there are any.
-    A constant column has no correlation.
+    ``column_a`` sorts before ``column_b``. The aggregates combine before the shuffle. A column that is constant
+    over the shared rows has no correlation.
     """
-    pairs = (
-        rows.select(vector(columns).alias("values"))
-        .select("values", F.posexplode("values").alias("second", "b"))
-        .select("second", "b", F.posexplode(F.slice("values", 1, F.col("second"))).alias("first", "a"))
-    )
+    left, right = (cells.select(key, name, value).toDF(f"key_{side}", f"column_{side}", side) for side in "ab")
+    pairs = left.join(right, F.expr("key_a <=> key_b AND column_a < column_b"))
+    shared = F.isnotnull("a") & F.isnotnull("b")
+    both_vary = varies(F.when(shared, F.col("a"))) & varies(F.when(shared, F.col("b")))
     covariation = F.try_divide(F.regr_sxy("a", "b"), F.sqrt(F.regr_sxx("a", "b") * F.regr_syy("a", "b")))
-    matrix = pairs.groupBy("first", "second").agg(F.regr_count("a", "b").alias("n_obs"), covariation.alias("r"))
-    return matrix.select(
-        column_name(labels or columns, "first").alias("column_a"),
-        column_name(labels or columns, "second").alias("column_b"),
-        "n_obs",
-        F.when(F.abs("r") > 1, F.signum("r")).otherwise(F.col("r")).alias("correlation"),
+    matrix = pairs.groupBy("column_a", "column_b").agg(
+        F.count_if(shared).alias("n_obs"), F.when(both_vary, covariation).alias("r")
     )
+    return matrix.withColumn("correlation", F.when(F.abs("r") > 1, F.signum("r")).otherwise(F.col("r"))).drop("r")

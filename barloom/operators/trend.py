@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.numeric import date_ordinal, student_t_two_sided
+from barloom.functions.numeric import date_ordinal, student_t_two_sided, varies
 from barloom.functions.sql import assign, quoted
 from barloom.functions.timeline import BY_SYMBOL, Timeline
 
@@ -14,8 +14,9 @@ MIN_POINTS = 3
 def with_trend_line(rows: DataFrame, column: str = "close", by: Timeline = BY_SYMBOL) -> DataFrame:
     """Add the series' ``slope`` per calendar day, its ``intercept`` at day 0, and the line as ``trend``."""
     value = quoted(column)
+    slope = f"if(max({value}) {by.whole} > min({value}) {by.whole}, regr_slope({value}, _day) {by.whole}, 0D)"
     fit = {
-        "slope": f"if(count({value}) {by.whole} >= {MIN_POINTS}, regr_slope({value}, _day) {by.whole}, NULL)",
+        "slope": f"if(count({value}) {by.whole} >= {MIN_POINTS}, {slope}, NULL)",
         "_mean_day": f"avg(if({value} IS NOT NULL, _day, NULL)) {by.whole}",
         "_mean_value": f"avg({value}) {by.whole}",
     }
@@ -37,16 +38,17 @@ def trend_statistics(lined: DataFrame, column: str = "close", by: Timeline = BY_
         F.regr_sxx(value, day).alias("sxx"),
         F.regr_syy(value, day).alias("syy"),
         F.sum((value - F.col("trend")) ** 2).alias("sse"),
+        varies(value).alias("varies"),
     )
-    slope, degrees, varies = F.col("slope"), F.col("n_obs") - 2, F.isnotnull("slope") & (F.col("syy") > 0)
+    slope, degrees, moves = F.col("slope"), F.col("n_obs") - 2, F.isnotnull("slope") & F.col("varies")
     error = F.sqrt(F.try_divide("sse", degrees * F.col("sxx")))
     correlation = slope * F.sqrt(F.try_divide("sxx", "syy"))
     judged = sums.withColumns(
         {
-            "r": F.when(varies, F.greatest(F.least(correlation, F.lit(1.0)), F.lit(-1.0))),
-            "std_err": F.when(varies, error).when(slope.isNotNull(), 0.0),
-            "t": F.when(varies, F.try_divide(slope, error)),
+            "r": F.when(moves, F.greatest(F.least(correlation, F.lit(1.0)), F.lit(-1.0))),
+            "std_err": F.when(moves, error).when(slope.isNotNull(), 0.0),
+            "t": F.when(moves, F.try_divide(slope, error)),
         }
     )
-    p_value = F.when(varies, F.coalesce(student_t_two_sided(F.col("t"), degrees), F.lit(0.0)))
+    p_value = F.when(moves, F.coalesce(student_t_two_sided(F.col("t"), degrees), F.lit(0.0)))
     return judged.select(*by.keys, "n_obs", "slope", "intercept", "r", "std_err", p_value.alias("p_value"))

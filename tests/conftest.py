@@ -83,7 +83,15 @@ class Market:
 
 
 @pytest.fixture(scope="session")
-def market(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Market:
+def samples() -> Path:
+    """The smallest set of sample tables."""
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
+    return Path(folder) / "sf0.001"
+
+
+@pytest.fixture(scope="session")
+def market(spark: SparkSession, samples: Path, tmp_path_factory: pytest.TempPathFactory) -> Market:
     data_dir = tmp_path_factory.mktemp("market")
-    build_market(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", data_dir)
+    build_market(samples, data_dir)
     return Market(spark, data_dir, tmp_path_factory.mktemp("outputs"))

@@ -51,7 +51,12 @@ def test_reports_on_an_empty_table_still_list_every_column(spark):
     assert ranges["all"] == ("all", 0, None, None, 0, 0)
 
 
-@pytest.mark.parametrize("matrix", [correlation.series_correlations, correlation.pooled_correlations])
+def pooled_matrix(rows, columns):
+    cells = rows.withColumn("key", F.col("b")).unpivot("key", columns, "name", "value")
+    return correlation.pooled_correlations(cells, "key", "name", "value")
+
+
+@pytest.mark.parametrize("matrix", [correlation.series_correlations, pooled_matrix])
 def test_correlations_use_each_pairs_own_rows(spark, matrix):
     huge = 1e12 + 0.1
     rows = [("A", 1.0, 2.0, huge), ("A", 2.0, 1.0, huge), ("A", 4.0, 5.0, huge), ("A", None, 3.0, 0.0)]
