@@ -8,13 +8,14 @@ from collections.abc import Sequence
 
 from barloom.errors import BarloomError, SettingsError
 from barloom.plans import JOBS
+from barloom.plans.registry import SAVING_JOBS
 from barloom.session import session_builder
 from barloom.settings import DEFAULTS, Settings
 from barloom.sources.store import Outputs
 
 
 def _parser() -> argparse.ArgumentParser:
-    summaries = [f"  {name:<26}{function.__doc__.splitlines()[0]}" for name, function in sorted(JOBS.items())]
+    summaries = [f"  {name:<29}{function.__doc__.splitlines()[0]}" for name, function in sorted(JOBS.items())]
     parser = argparse.ArgumentParser(
         prog="barloom",
         description="Market time-series analytics on Apache Spark.",
@@ -35,6 +36,8 @@ def _settings(arguments: argparse.Namespace) -> Settings:
     settings = dataclasses.replace(loaded, **overrides)
     if not settings.data_dir:
         raise SettingsError("give --data, or data_dir in the settings file")
+    if arguments.job in SAVING_JOBS and not settings.output_dir:
+        raise SettingsError(f"give --output, or output_dir in the settings file: {arguments.job} keeps its tables there")
     return settings
 
 

@@ -84,6 +84,7 @@ CANDIDATE_FEATURES = (
     *derived("lag_std", "open", "high", "low", "volume", "ema", "bb_upper", "bb_lower", *MACD_COLUMNS),
     *derived("lag_std", "adx", "atr", "stoch_k", "stoch_d", *MOMENTUMS),
 )
+NON_CANDIDATES = tuple(name for name in FEATURE_COLUMNS if name not in CANDIDATE_FEATURES)
 
 # A partner's columns from which a regression tree predicts the target's close.
 TREE_FEATURES = ("volume", "momentum_30", *derived("lag_std", *MACD_COLUMNS, *MOMENTUMS))

@@ -40,23 +40,16 @@ def current_bars(downloads: DataFrame, key: str = "symbol", *, count_versions: b
     return rewrite(latest_downloads(downloads, key, count_versions=count_versions), PRICES, finite)
 
 
-def newer_bars(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Combine two sets of current bars. Order and repetition do not matter, so replays are harmless."""
-    return latest_versions(stored.unionByName(arrived), BAR_KEY, "fetched_at")
+def newer_than_stored(arrived: DataFrame, stored: DataFrame, recency: str) -> DataFrame:
+    """The arrived bars of which no equally recent version is stored, so that repeating a load changes nothing."""
+    held = stored.select(*BAR_KEY, recency).toDF("_symbol", "_trade_date", "_recency")
+    return arrived.join(held, F.expr(f"symbol = _symbol AND trade_date = _trade_date AND {recency} <= _recency"), "left_anti")
 
 
-def replace_rows(stored: DataFrame, changed: DataFrame, keys: Sequence[str] = BAR_KEY) -> DataFrame:
-    """The stored rows, with ``changed`` added or put in place of those with the same key."""
-    return stored.join(changed, list(keys), "left_anti").unionByName(changed)
-
-
-def file_changes(stored: DataFrame, file_bars: DataFrame) -> DataFrame:
-    """The bars from landed files that are new ('insert') or newer than the stored ``as_of`` ('update')."""
+def newest_file_bars(file_bars: DataFrame) -> DataFrame:
+    """Per symbol and day, the bar from the file and line that landed last, with that instant as ``as_of``."""
     incoming = latest_versions(file_bars, BAR_KEY, "struct(landed_at, file_id, line_no)")
-    compared = incoming.join(stored.select(*BAR_KEY, F.col("as_of").alias("stored_as_of")), list(BAR_KEY), "left")
-    action = F.when(F.isnull("stored_as_of"), "insert").when(F.col("landed_at") > F.col("stored_as_of"), "update")
-    changes = compared.select(*BAR_KEY, *BAR_COLUMNS, F.col("landed_at").alias("as_of"), action.alias("action"))
-    return changes.where(F.isnotnull("action"))
+    return incoming.select(*BAR_KEY, *BAR_COLUMNS, F.col("landed_at").alias("as_of"))
 
 
 def between_dates(rows: DataFrame, start: date, end: date | None = None) -> DataFrame:

@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 
 STOCK, SERIES, ROOT = range(3)
 WAVE_GROWTH = 4
+# Links and test results pile up as unions of stored tables. After so many layers they are stored again as one.
+LAYERS_PER_UNION = 4
 
 
 @dataclass(frozen=True)
@@ -110,6 +112,9 @@ def grow_chains(catalog: Catalog, root_tests: DataFrame, rules: Rules) -> DataFr
     search = _PartnerSearch(catalog, rules)
 
     for layer in count(2) if rules.max_layers is None else range(2, rules.max_layers + 1):
+        if layer % LAYERS_PER_UNION == 1:
+            links = materialize(links, "links")
+            search.compact()
         frontier = materialize(_first_reached_in(links, layer - 1, catalog), "frontier")
         if frontier.isEmpty():
             log.info("layer %d reached no new stock; the chains are complete", layer - 1)
@@ -147,6 +152,9 @@ class _PartnerSearch:
         self.n_matches = 0
         self._tested = small_frame(spark, [], "src bigint, wave bigint")
 
+    def compact(self) -> None:
+        self.matches, self._tested = materialize(self.matches, "matches"), materialize(self._tested, "tested")
+
     def advance(self, stocks: DataFrame, max_waves: int) -> bool:
         """Test each ``src`` against its next wave unless it has had ``max_waves``; say if any was tested."""
         history = stocks.select("src").unionByName(self._tested, allowMissingColumns=True)

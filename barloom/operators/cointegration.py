@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.sql import assign, double
+from barloom.functions.timeline import Timeline
 from barloom.kernels.unit_root import engle_granger, stationarity
 from barloom.operators.grouped import map_groups
 
@@ -36,6 +37,8 @@ CRITICAL_VALUES = {
 MEASURES = {"n_obs": "bigint", "lags": "int", "t_stat": "double", "p_value": "double", "n_mismatched": "bigint"}
 TEST_COLUMNS = ("n_obs", "lags", "t_stat", "p_value", "crit_1", "crit_5", "crit_10")
 SERIES_PREFIX = "exo:"
+# A fit that leaves no more than this share of the variance is perfect, and its spread is rounding noise.
+PERFECT_FIT = 1.49e-6
 
 # Average series per side of a full tile: with six years of closes, some 40 MB and two minutes of work.
 BLOCK_SERIES = 1024
@@ -200,3 +203,23 @@ def with_mutual(pairs: DataFrame) -> DataFrame:
     """Add ``mutual``: whether the reversed pair is in the table too. The test is not symmetric."""
     either_way = Window.partitionBy(F.least("target", "partner"), F.greatest("target", "partner"))
     return pairs.withColumn("mutual", F.count("*").over(either_way) == 2)
+
+
+def pair_spreads(pairs: DataFrame) -> DataFrame:
+    """Per pair and shared day: both closes, the least-squares line of ``src`` on ``dst``, and the distance from it.
+
+    ``pairs`` holds ``src`` and ``dst`` with the ``_days`` and ``_closes`` of each as packed arrays.
+    """
+    sides = (F.map_from_arrays(f"{side}_days", f"{side}_closes") for side in ("src", "dst"))
+    by_day = F.map_zip_with(*sides, lambda _, src, dst: F.struct(src.alias("src_close"), dst.alias("dst_close")))
+    days = pairs.select("src", "dst", F.explode(by_day).alias("day", "closes"))
+    shared = days.select("src", "dst", F.date_from_unix_date("day").alias("trade_date"), "closes.*").dropna()
+
+    whole = Timeline(("src", "dst")).whole
+    fit = {
+        "hedge_ratio": f"regr_slope(src_close, dst_close) {whole}",
+        "intercept": f"regr_intercept(src_close, dst_close) {whole}",
+    }
+    spreads = assign(assign(shared, fit), {"spread": "src_close - intercept - hedge_ratio * dst_close"})
+    imperfect = f"var_pop(spread) {whole} > {double(PERFECT_FIT)} * var_pop(src_close) {whole}"
+    return assign(spreads, {"z_score": f"if({imperfect}, try_divide(spread, stddev_pop(spread) {whole}), NULL)"})

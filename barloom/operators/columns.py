@@ -1,4 +1,4 @@
-"""Choosing, converting and reshaping columns."""
+"""Choosing and reshaping columns."""
 
 import json
 from collections.abc import Iterable, Sequence
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from barloom.errors import SchemaError
-from barloom.functions.sql import assign, finite, quoted, rewrite, vector
+from barloom.functions.sql import quoted, vector
 
 # Spark gives up vectorised reading and whole-stage code generation at 100 fields.
 COLUMNS_PER_SCAN = 80
@@ -45,28 +45,6 @@ def select_numeric(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return select_features(rows, list(dict.fromkeys([*keep, *numeric_columns(rows)])))
 
 
-def coerce_numeric(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Convert columns to doubles; whatever is not a finite number becomes null."""
-    return rewrite(rows, columns, lambda name: finite(f"try_cast({name} AS double)"))
-
-
-def dedupe_columns(rows: DataFrame) -> DataFrame:
-    """Of columns with the same name, keep the first. Like Spark, this ignores case."""
-    first: dict[str, int] = {}
-    for position, name in enumerate(rows.columns):
-        first.setdefault(name.lower(), position)
-    numbered = rows.toDF(*(f"c{position}" for position in range(len(rows.columns))))
-    return numbered.select(*(F.col(f"c{position}").alias(rows.columns[position]) for position in first.values()))
-
-
-def attach_columns(rows: DataFrame, extra: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the columns of ``extra``, one row per key. Where both have a column, its non-null values win."""
-    shared = {name: f"_new_{name}" for name in extra.columns if name in rows.columns and name not in keys}
-    joined = rows.join(extra.withColumnsRenamed(shared), list(keys), "left")
-    updates = {name: f"coalesce({quoted(new)}, {quoted(name)})" for name, new in shared.items()}
-    return assign(joined, updates).drop(*shared.values())
-
-
 def drop_missing(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Keep the rows that have a value in every listed column.
 

@@ -6,6 +6,7 @@ keeps each bar's ``fetched_at`` and its running state beside the indicators.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,7 @@ from barloom.kernels.smoothing import exponential_average
 from barloom.names import BAR_COLUMNS, BAR_KEY, PANEL_COLUMNS
 from barloom.operators.bars import latest_versions
 from barloom.operators.grouped import extend_series
-from barloom.operators.indicators import EMA_SPAN, MACD_SPANS, indicator_panel, with_formulas
-
-# The furthest that any window of the default panel looks back: the 50-row momentum.
-LOOKBACK_ROWS = 50
+from barloom.operators.indicators import MACD_SPANS, Windows, indicator_panel, with_formulas
 
 BAR = (*BAR_KEY, *BAR_COLUMNS, "fetched_at")
 AVERAGES = ("ema", "ema_fast", "ema_slow", "macd_signal")
@@ -30,19 +28,22 @@ AVERAGES = ("ema", "ema_fast", "ema_slow", "macd_signal")
 TOTALS = ("n_bars", "last_close_no", "obv_total")
 
 
-def panel_changes(saved: DataFrame | None, arrived: DataFrame, columns: Sequence[str] = PANEL_COLUMNS) -> DataFrame:
+def panel_changes(
+    saved: DataFrame | None, arrived: DataFrame, columns: Sequence[str] = PANEL_COLUMNS, windows: Windows = Windows()
+) -> DataFrame:
     """The panel rows that newly arrived current bars add or invalidate; ``action`` is 'insert' or 'update'.
 
-    ``saved`` holds earlier results of this function, or is None at first. An arrival that is older than
-    the stored bar does not displace it, so loads may be repeated and come in any order.
+    ``saved`` holds the earlier results of this function, numbered in ``part_no``, or is None at first. An arrival
+    that is older than the stored bar does not displace it, so loads may be repeated and come in any order.
     """
     if saved is None:
         unknown = dict.fromkeys(AVERAGES, "double(NULL)") | dict.fromkeys(TOTALS, "bigint(NULL)")
         rows = assign(arrived.select(*BAR), {"action": "'insert'"} | unknown)
     else:
-        rows = _rows_to_recompute(saved, arrived)
+        rows = _rows_to_recompute(saved, arrived, windows.lookback)
 
-    smoothed = extend_series(rows, BY_SYMBOL, _resume_averages, ", ".join(f"{name} double" for name in AVERAGES))
+    resume = partial(_resume_averages, ema_span=windows.ema_span)
+    smoothed = extend_series(rows, BY_SYMBOL, resume, ", ".join(f"{name} double" for name in AVERAGES))
     so_far = BY_SYMBOL.so_far
     new_volume = f"sum(if(action IS NOT NULL, coalesce(direction * volume, 0), 0)) {so_far}"
     resumed = [
@@ -54,43 +55,39 @@ def panel_changes(saved: DataFrame | None, arrived: DataFrame, columns: Sequence
         },
     ]
     stored = list(dict.fromkeys(["action", *BAR_COLUMNS, *columns, "fetched_at", *AVERAGES, *TOTALS]))
-    panel = indicator_panel(with_formulas(smoothed, formulas.on_balance_volume(), resumed), stored)
+    panel = indicator_panel(with_formulas(smoothed, formulas.on_balance_volume(), resumed), stored, windows)
     return assign(panel, {"obv": "if(volume IS NOT NULL, obv_total, NULL)"}).where(F.isnotnull("action"))
 
 
-def apply_changes(saved: DataFrame, changes: DataFrame) -> DataFrame:
-    """Put the result of ``panel_changes`` in place. It holds whole tails, so one date per symbol finds them."""
-    dated = saved.join(_first_dates(changes), "symbol", "left")
-    return dated.where("(trade_date >= since) IS NOT TRUE").drop("since").unionByName(changes)
-
-
-def _first_dates(rows: DataFrame) -> DataFrame:
+def first_dates(rows: DataFrame) -> DataFrame:
+    """Each symbol's earliest date, as ``since``."""
     return rows.groupBy("symbol").agg(F.min("trade_date").alias("since"))
 
 
-def _rows_to_recompute(saved: DataFrame, arrived: DataFrame) -> DataFrame:
+def _rows_to_recompute(saved: DataFrame, arrived: DataFrame, lookback: int) -> DataFrame:
     """Each touched symbol's bars from its first arrival on, after the stored rows that lead up to them."""
-    history = saved.select(*BAR, *AVERAGES, *TOTALS).join(_first_dates(arrived), "symbol")
+    history = saved.select(*BAR, *AVERAGES, *TOTALS, "part_no").join(first_dates(arrived), "symbol")
     is_affected = F.col("trade_date") >= F.col("since")
 
     # Spark applies this limit in every scan task, so the rest of the history is never shuffled.
-    age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("trade_date")))
-    lead_up = history.where(~is_affected).withColumn("age", age).where(F.col("age") <= LOOKBACK_ROWS)
+    age = F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.desc("trade_date")))
+    recent = history.where(~is_affected).withColumn("age", age).where(F.col("age") <= lookback)
+    lead_up = latest_versions(recent, BAR_KEY, "part_no")
 
     versions = history.where(is_affected).select(*BAR, F.lit(True).alias("is_saved"))
     versions = versions.unionByName(arrived.select(*BAR, F.lit(False).alias("is_saved")))
     action = F.when(F.bool_or("is_saved"), "update").otherwise("insert").alias("action")
     affected = latest_versions(versions, BAR_KEY, "fetched_at", action).drop("is_saved")
-    return lead_up.drop("since", "age").unionByName(affected, allowMissingColumns=True)
+    return lead_up.drop("since", "age", "part_no").unionByName(affected, allowMissingColumns=True)
 
 
-def _resume_averages(series: pa.Table) -> dict:
+def _resume_averages(series: pa.Table, ema_span: int) -> dict:
     n_stored = series["action"].null_count
     state = {name: series[name][n_stored - 1].as_py() if n_stored else None for name in (*AVERAGES, *TOTALS)}
     idle = state["n_bars"] - state["last_close_no"] if n_stored else 0
     closes, (fast, slow, signal) = series["close"].to_numpy()[n_stored:], MACD_SPANS
 
-    spans = {"ema": EMA_SPAN, "ema_fast": fast, "ema_slow": slow}
+    spans = {"ema": ema_span, "ema_fast": fast, "ema_slow": slow}
     new = {name: exponential_average(closes, span, state[name], idle) for name, span in spans.items()}
     new["macd_signal"] = exponential_average(new["ema_fast"] - new["ema_slow"], signal, state["macd_signal"])
     return {name: np.concatenate([series[name].to_numpy()[:n_stored], values]) for name, values in new.items()}

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from itertools import zip_longest
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from barloom.functions import indicators as formulas
 from barloom.functions.sql import assign
 from barloom.functions.timeline import BY_SYMBOL, Timeline
 from barloom.kernels.smoothing import exponential_average
-from barloom.names import BAR_COLUMNS, MACD_COLUMNS, PANEL_COLUMNS
+from barloom.names import BAR_COLUMNS, MACD_COLUMNS, MOMENTUM_STEPS, PANEL_COLUMNS
 from barloom.operators.columns import select_features
 from barloom.operators.grouped import extend_series
 
@@ -20,6 +21,19 @@ EMA_SPAN = 50
 MACD_SPANS = (12, 26, 9)
 
 
+class Windows(NamedTuple):
+    """The lengths that a study may choose. The simple average's also serves the Bollinger bands."""
+
+    sma_rows: int = 50
+    ema_span: int = EMA_SPAN
+    rsi_rows: int = 14
+
+    @property
+    def lookback(self) -> int:
+        """The furthest that any window of the panel looks back."""
+        return max(self.sma_rows, self.rsi_rows, *MOMENTUM_STEPS)
+
+
 def with_exponential_averages(
     bars: DataFrame, span: int = EMA_SPAN, macd_spans: tuple[int, int, int] = MACD_SPANS, by: Timeline = BY_SYMBOL
 ) -> DataFrame:
@@ -46,13 +60,7 @@ def with_formulas(rows: DataFrame, *wanted: formulas.Formula) -> DataFrame:
 
 
 def indicator_panel(
-    bars: DataFrame,
-    columns: Sequence[str] = PANEL_COLUMNS,
-    *,
-    sma_rows: int = 50,
-    ema_span: int = EMA_SPAN,
-    rsi_rows: int = 14,
-    by: Timeline = BY_SYMBOL,
+    bars: DataFrame, columns: Sequence[str] = PANEL_COLUMNS, windows: Windows = Windows(), by: Timeline = BY_SYMBOL
 ) -> DataFrame:
     """The keys and the wanted columns: any of the 20 indicators, and any column of ``bars``.
 
@@ -62,11 +70,11 @@ def indicator_panel(
     carried = [name for name in bars.columns if name in (*by.columns, *BAR_COLUMNS, *columns)]
     panel = select_features(bars, carried)
     if any(name in columns and name not in carried for name in ("ema", *MACD_COLUMNS)):
-        panel = with_exponential_averages(panel, ema_span, by=by)
+        panel = with_exponential_averages(panel, windows.ema_span, by=by)
     panel = with_formulas(
         panel,
-        formulas.bollinger_bands(sma_rows, by=by),
-        formulas.rsi(rsi_rows, by),
+        formulas.bollinger_bands(windows.sma_rows, by=by),
+        formulas.rsi(windows.rsi_rows, by),
         formulas.adx(by=by),
         formulas.cci(by=by),
         formulas.average_true_range(by=by),

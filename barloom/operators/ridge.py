@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.sql import double, quoted, vector
@@ -77,15 +77,16 @@ def search_alphas(design: DataFrame, alphas: Sequence[float] = ALPHAS, by: Timel
 
 
 def fit_models(design: DataFrame, alphas: Sequence[float] = ALPHAS, by: Timeline = BY_SYMBOL) -> DataFrame:
-    """One model per series, from its training rows alone. Of several penalties, the best is used."""
+    """One model per series, from its training rows alone. The penalty with the least ``cv_mse`` is used."""
     grid = _checked(alphas)
 
     def compute(series: pa.Table) -> dict:
-        alpha = grid if len(grid) == 1 else grid[[_validate(series, grid)[1]]]
-        intercept, coefficients = ridge_path(to_matrix(series["features"]), series["actual"].to_numpy(), alpha)
-        return {"alpha": alpha, "n_train": [len(series)], "intercept": intercept, "coefficients": [coefficients[:, 0]]}
+        errors, best = _validate(series, grid)
+        intercept, slopes = ridge_path(to_matrix(series["features"]), series["actual"].to_numpy(), grid[[best]])
+        choice = {"alpha": grid[[best]], "cv_mse": errors[[best]], "n_train": [len(series)]}
+        return choice | {"intercept": intercept, "coefficients": [slopes[:, 0]]}
 
-    result = "alpha double, n_train bigint, intercept double, coefficients array<double>"
+    result = "alpha double, cv_mse double, n_train bigint, intercept double, coefficients array<double>"
     return map_groups(_training(design), by.keys, compute, result, order=by.time)
 
 
@@ -96,10 +97,14 @@ def coefficient_table(models: DataFrame, features: Sequence[str], by: Timeline =
     return listed.select(*by.keys, column_name([*features, INTERCEPT]).alias("term"), "coefficient", "n_train")
 
 
+def prediction(n_features: int) -> Column:
+    """What the ``intercept`` and ``coefficients`` of a joined model make of a row's ``features``."""
+    return F.expr(" + ".join(["intercept", *(f"features[{no}] * coefficients[{no}]" for no in range(n_features))]))
+
+
 def predict(design: DataFrame, models: DataFrame, n_features: int, by: Timeline = BY_SYMBOL) -> DataFrame:
     """Score each row with its series' model: ``actual``, ``predicted`` and ``residual``."""
-    products = " + ".join(f"features[{index}] * coefficients[{index}]" for index in range(n_features))
-    scored = design.join(models, list(by.keys)).withColumn("predicted", F.expr(f"intercept + {products}"))
+    scored = design.join(models, list(by.keys)).withColumn("predicted", prediction(n_features))
     residual = F.col("actual") - F.col("predicted")
     return scored.select(*by.columns, "split", "alpha", "actual", "predicted", residual.alias("residual"))
 

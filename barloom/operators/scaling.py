@@ -4,16 +4,16 @@ Pooled statistics have one row per column, whatever the size of the data. They a
 as literals, so scaling and outlier tests are plain projections and filters.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barloom.functions.sql import assign, double, quoted, rewrite
 from barloom.functions.timeline import Timeline
 from barloom.operators.columns import cells, column_name
-from barloom.sources.scratch import small_frame
+from barloom.sources.scratch import materialize, small_frame
 
 # ln(1 + x) plunges near -1, where floating-point noise would decide the result.
 LOG_DOMAIN_EDGE = -0.999999
@@ -43,6 +43,10 @@ class Statistics(NamedTuple):
         """SQL for that many deviations; null for a constant or empty column, which has no outliers."""
         return double(deviations * self.std_value if self.std_value else None)
 
+    def is_outlier(self, deviations: float) -> str:
+        """SQL that is true for a value further than that from the mean."""
+        return f"abs({quoted(self.column_name)} - {double(self.mean_value)}) > {self.margin(deviations)}"
+
 
 def log_transform(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace x by ln(1 + x); values at or below -1, give or take noise, become null."""
@@ -55,22 +59,31 @@ def _log(x: str) -> str:
 
 def fit_scaler(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, population deviation and extremes of each column's non-null values, over all rows."""
-    return _fit_cells(cells(rows, columns), columns)
+    fitted = cells(rows, columns).groupBy("column_no").agg(column_name(columns), _statistics("value").alias("fit"))
+    return fitted.select("column_name", "fit.*")
 
 
-def _fit_cells(values: DataFrame, columns: Sequence[str]) -> DataFrame:
-    fitted = values.groupBy("column_no").agg(
-        column_name(columns),
-        F.count("value").alias("n_values"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_pop("value").alias("std_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
+def fit_log_scaler(rows: DataFrame, columns: Sequence[str], logged: Collection[str]) -> DataFrame:
+    """A scaler for the logarithms of the ``logged`` columns and for the others as they are.
+
+    The same pass gives each column's statistics before any logarithm, in the struct ``raw``.
+    """
+    is_logged = F.col("column_no").isin([number for number, name in enumerate(columns) if name in logged])
+    values = cells(rows, columns).withColumn("shaped", F.when(is_logged, F.expr(_log("value"))).otherwise(F.col("value")))
+    fitted = values.groupBy("column_no").agg(_statistics("shaped").alias("fit"), _statistics("value").alias("raw"))
+    return fitted.select(column_name(columns), "fit.*", is_logged.alias("is_logged"), "raw")
+
+
+def _statistics(value: str) -> Column:
     # A long sum of equal values drifts, and a constant column must scale to exactly 0.
-    constant = _is_constant("mean_value", "std_value")
-    exact = {"mean_value": f"if({constant}, min_value, mean_value)", "std_value": f"if({constant}, 0D, std_value)"}
-    return assign(fitted.drop("column_no"), exact)
+    constant = f"min({value}) = max({value}) OR {_is_constant(f'avg({value})', f'stddev_pop({value})')}"
+    return F.struct(
+        F.count(value).alias("n_values"),
+        F.expr(f"if({constant}, min({value}), avg({value}))").alias("mean_value"),
+        F.expr(f"if({constant}, 0D, stddev_pop({value}))").alias("std_value"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+    )
 
 
 def _is_constant(mean: str, deviation: str) -> str:
@@ -93,10 +106,10 @@ def standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return apply_scaler(rows, columns, fit_scaler(rows, columns))
 
 
-def log_standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Standard scores of the logarithms of a stored table, without storing the logarithms."""
-    scaler = _fit_cells(log_transform(cells(rows, columns), ["value"]), columns)
-    return apply_scaler(log_transform(rows, columns), columns, scaler)
+def apply_log_scaler(rows: DataFrame, columns: Sequence[str], scaler: DataFrame) -> DataFrame:
+    """Take the logarithms and standard scores that a result of ``fit_log_scaler`` prescribes."""
+    logged = [row.column_name for row in scaler.where("is_logged").collect() if row.column_name in columns]
+    return apply_scaler(log_transform(rows, logged), columns, scaler)
 
 
 def standardize_each(rows: DataFrame, columns: Sequence[str], by: Timeline) -> DataFrame:
@@ -111,11 +124,40 @@ def standardize_each(rows: DataFrame, columns: Sequence[str], by: Timeline) -> D
 
 def remove_outliers(rows: DataFrame, columns: Sequence[str], deviations: float = 3.0) -> DataFrame:
     """Drop the rows with a value more than ``deviations`` from its column's mean, without refitting."""
-    tests = [
-        f"(abs({quoted(each.column_name)} - {double(each.mean_value)}) > {each.margin(deviations)}) IS NOT TRUE"
-        for each in collect_statistics(fit_scaler(rows, columns), columns)
-    ]
-    return rows.where(" AND ".join(tests))
+    fitted = collect_statistics(fit_scaler(rows, columns), columns)
+    return rows.where(" AND ".join(f"({each.is_outlier(deviations)}) IS NOT TRUE" for each in fitted))
+
+
+def cells_without_outliers(rows: DataFrame, numbers: str, deviations: float = 3.0) -> DataFrame:
+    """``remove_outliers`` for stored rows whose columns are not known beforehand but lie in the map ``numbers``.
+
+    Each surviving row gives a ``column_name`` and ``value`` for every column that any row has a number in.
+    """
+    values = rows.select(F.explode(numbers).alias("column_name", "value"))
+    fitted = materialize(values.groupBy("column_name").agg(_statistics("value").alias("fit")), "statistics")
+    # One entry per column, which is no more than each row of the result is about to be multiplied by.
+    by_name = fitted.agg(F.map_from_entries(F.collect_list(F.struct("column_name", "fit")))).scalar()
+
+    def is_outlier(entry: Column) -> Column:
+        fit = F.col("_fits")[entry["key"]]
+        return (fit["std_value"] > 0) & (F.abs(entry["value"] - fit["mean_value"]) > deviations * fit["std_value"])
+
+    kept = rows.withColumn("_fits", by_name).where(~F.exists(F.map_entries(numbers), is_outlier))
+    listed = kept.withColumn("column_name", F.explode(F.map_keys("_fits")))
+    return listed.withColumn("value", F.try_element_at(numbers, "column_name")).drop(numbers, "_fits")
+
+
+def watch_outliers(rows: DataFrame, scaler: DataFrame, deviations: float) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """Count outliers in passing: the rows to write, and a function that afterwards adds ``n_outliers`` to the scaler."""
+    fitted, seen = [Statistics(*row) for row in scaler.select(*Statistics._fields).collect()], Observation()
+    counts = (F.expr(f"count_if({each.is_outlier(deviations)})").alias(each.column_name) for each in fitted)
+
+    def report() -> DataFrame:
+        totals = seen.get
+        listed = [(*each, totals[each.column_name]) for each in fitted]
+        return small_frame(rows.sparkSession, listed, f"{SCALER_SCHEMA}, n_outliers bigint")
+
+    return rows.observe(seen, F.count("*"), *counts), report
 
 
 def outlier_counts(rows: DataFrame, columns: Sequence[str], deviations: float = 3.0) -> DataFrame:

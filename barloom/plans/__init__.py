@@ -8,6 +8,7 @@ neighbour in plain DuckDB SQL, which the tests compare the jobs with.
 from barloom.plans import (
     cleaning,
     cointegration,
+    experiments,
     exploration,
     features,
     indicators,
@@ -27,6 +28,7 @@ __all__ = [
     "JOBS",
     "cleaning",
     "cointegration",
+    "experiments",
     "exploration",
     "features",
     "indicators",

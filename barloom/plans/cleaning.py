@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from barloom.functions.sql import count_cells
 from barloom.names import BAR_COLUMNS, BAR_KEY, PANEL_COLUMNS
 from barloom.operators import cleaning, scaling
-from barloom.operators.indicators import indicator_panel
 from barloom.operators.profiling import large_cells
 from barloom.operators.splits import with_split
-from barloom.plans.inputs import stock_bars, unrepaired_bars
+from barloom.plans.inputs import stock_bars, stock_indicators, unrepaired_bars
 from barloom.plans.registry import job
 from barloom.settings import DEFAULTS, Settings
+from barloom.sources.bar_files import parse_any_columns, read_drop_folder
+from barloom.sources.landing import read_table
 from barloom.sources.scratch import materialize
 from barloom.sources.store import Outputs
 
@@ -71,5 +72,17 @@ def scale_on_training_rows(spark: SparkSession, data_dir: str, settings: Setting
 def remove_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The indicator panel without the rows that hold an extreme value in any column."""
     table = Outputs(spark, settings.output_dir).table("indicator_panel")
-    table.replace(indicator_panel(stock_bars(spark, data_dir)))
+    table.replace(stock_indicators(spark, data_dir, settings))
     return scaling.remove_outliers(table.read(PANEL_SCHEMA), PANEL_COLUMNS, settings.outlier_deviations)
+
+
+@job
+def clean_csv_panel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Stack CSV files with any columns, keep the numeric ones that are not denied, and remove outlier lines.
+
+    The files are those below ``csv_folder``, or else the landed ones. The result has a row per line and column.
+    """
+    folder = settings.csv_folder
+    files = read_drop_folder(spark, folder) if folder else read_table(spark, data_dir, "bar_files")
+    lines = materialize(parse_any_columns(files, settings.csv_denied), "csv-lines")
+    return scaling.cells_without_outliers(lines, "numbers", settings.outlier_deviations)

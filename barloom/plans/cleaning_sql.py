@@ -2,6 +2,7 @@
 
 from barloom.names import BAR_COLUMNS, PANEL_COLUMNS
 from barloom.plans.indicators_sql import INDICATOR_PANEL
+from barloom.plans.ingest_sql import DECIMAL_FIELD, FILE_LINES
 from barloom.plans.inputs_sql import (
     STOCK_BARS,
     UNREPAIRED_BARS,
@@ -54,3 +55,24 @@ _IS_OUTLIER = "min($) OVER () < max($) OVER () AND abs($ - avg($) OVER ()) > 3 *
 REMOVE_OUTLIERS = f"""
     SELECT * FROM ({INDICATOR_PANEL}) QUALIFY ({each(_IS_OUTLIER, PANEL_COLUMNS, " OR ")}) IS NOT TRUE
 """
+
+CLEAN_CSV_PANEL = f"""
+    WITH bars AS MATERIALIZED (
+        SELECT file_id, line_no, symbol, trade_date, names, fields FROM ({FILE_LINES}) WHERE is_bar
+    ), texts AS (
+        SELECT file_id, line_no, column_name, trim(fields[list_position(names, column_name)], ' ') AS value_text
+        FROM (SELECT *, unnest(list_distinct(names)) AS column_name FROM bars)
+        WHERE column_name NOT IN ('', 'date', 'open', 'high', 'low')
+    ), numbers AS MATERIALIZED (
+        SELECT file_id, line_no, column_name, {each(DECIMAL_FIELD, ["value"])} FROM texts
+    ), fits AS (
+        SELECT column_name, avg(value) AS mean, stddev_pop(value) AS deviation, min(value) < max(value) AS varies
+        FROM numbers GROUP BY ALL HAVING count(value) > 0
+    ), outliers AS (
+        SELECT file_id, line_no FROM numbers JOIN fits USING (column_name) WHERE varies AND abs(value - mean) > 3 * deviation
+    ), kept AS (
+        SELECT file_id, line_no, symbol, trade_date, unnest((SELECT list(column_name) FROM fits)) AS column_name
+        FROM bars ANTI JOIN outliers USING (file_id, line_no)
+    )
+    SELECT kept.*, value FROM kept LEFT JOIN numbers USING (file_id, line_no, column_name)
+"""

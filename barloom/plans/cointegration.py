@@ -127,3 +127,15 @@ def chain_components(spark: SparkSession, data_dir: str, settings: Settings = DE
     links = materialize(_links(spark, data_dir, settings), "chain")
     nodes = links.select("root", F.col("dst").alias("node")).distinct()
     return graph.connected_components(nodes, links.where(F.col("layer") > 1))
+
+
+@job
+def chain_pair_spreads(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """For every link of the chains, its hedge ratio and how far the pair stands from it on each day both traded."""
+    catalog, rules = _catalog(spark, data_dir, settings), _rules(settings)
+    links = chain.grow_chains(catalog, chain.first_layer_tests(catalog, rules), rules)
+    series = catalog.entries.select("label", (F.col("kind") == chain.SERIES).alias("to_series"), "days", "closes")
+    sources = series.where("NOT to_series").drop("to_series").toDF("src", "src_days", "src_closes")
+    partners = series.toDF("dst", "to_series", "dst_days", "dst_closes")
+    pairs = links.select("src", "dst", "to_series").distinct().join(partners, ["dst", "to_series"]).join(sources, "src")
+    return cointegration.pair_spreads(pairs)

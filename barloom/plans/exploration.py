@@ -11,7 +11,7 @@ from barloom.operators import distributions, indicators, resampling, trend
 from barloom.operators.columns import drop_missing
 from barloom.operators.correlation import series_correlations
 from barloom.operators.indicators import with_formulas
-from barloom.plans.inputs import stock_bars
+from barloom.plans.inputs import stock_bars, stock_indicators
 from barloom.plans.registry import job
 from barloom.settings import DEFAULTS, Settings
 from barloom.sources.scratch import materialize
@@ -34,28 +34,28 @@ def monthly_volume(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 @job
 def month_end_rsi_zones(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each symbol ended each month overbought, oversold or neither."""
-    months = _every_month(with_formulas(stock_bars(spark, data_dir), formulas.rsi()), "rsi")
+    months = _every_month(with_formulas(stock_bars(spark, data_dir), formulas.rsi(settings.rsi_rows)), "rsi")
     return months.select("symbol", "month_end", "close", "rsi", formulas.rsi_zone().alias("zone"))
 
 
 @job
 def monthly_candles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A candlestick per symbol and month, with the moving averages at the month's end."""
-    daily = indicators.indicator_panel(stock_bars(spark, data_dir), (*BAR_COLUMNS, "sma", "ema"))
+    daily = stock_indicators(spark, data_dir, settings, (*BAR_COLUMNS, "sma", "ema"))
     return _every_month(daily, "sma", "ema").drop("n_bars")
 
 
 @job
 def band_breaches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The days on which a stock closed outside its Bollinger bands."""
-    breaches = indicators.band_breaches(with_formulas(stock_bars(spark, data_dir), formulas.bollinger_bands()))
-    return breaches.select(*BAR_KEY, "side", "close", "bb_lower", "bb_upper")
+    banded = with_formulas(stock_bars(spark, data_dir), formulas.bollinger_bands(settings.sma_rows))
+    return indicators.band_breaches(banded).select(*BAR_KEY, "side", "close", "bb_lower", "bb_upper")
 
 
 @job
 def indicator_correlations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each symbol, how its bar columns and indicators correlate, to reveal the redundant ones."""
-    return series_correlations(indicators.indicator_panel(stock_bars(spark, data_dir)), PANEL_COLUMNS)
+    return series_correlations(stock_indicators(spark, data_dir, settings), PANEL_COLUMNS)
 
 
 @job
@@ -99,7 +99,7 @@ def return_density(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def eda_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the data of all exploratory charts for every symbol, and sum each symbol up in one row."""
     outputs = Outputs(spark, settings.output_dir)
-    panel = indicators.indicator_panel(stock_bars(spark, data_dir))
+    panel = stock_indicators(spark, data_dir, settings)
     panel = trend.with_trend_line(with_formulas(panel, formulas.rolling_stats([50]), formulas.returns()))
     added = ["trend", "slope", "daily_return", "std_50 AS volatility"]
     daily = materialize(panel.selectExpr(*BAR_KEY, *PANEL_COLUMNS, *added), "daily")

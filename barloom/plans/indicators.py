@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from barloom.functions import indicators as formulas
 from barloom.names import BAR_COLUMNS, BAR_KEY, MACD_COLUMNS, PANEL_COLUMNS
 from barloom.operators import indicators
-from barloom.operators.bars import current_bars
-from barloom.operators.incremental import apply_changes, panel_changes
-from barloom.plans.inputs import stock_bars
-from barloom.plans.registry import job
+from barloom.operators.bars import current_bars, newer_than_stored
+from barloom.operators.incremental import first_dates, panel_changes
+from barloom.plans.inputs import stock_bars, stock_indicators
+from barloom.plans.registry import job, saving_job
 from barloom.settings import DEFAULTS, Settings
 from barloom.sources.landing import read_table
 from barloom.sources.scratch import materialize
-from barloom.sources.store import Outputs, PartitionedTable, by_quarter
+from barloom.sources.store import MergedTable, Outputs
 
 
 def _computed(bars: DataFrame, formula: formulas.Formula) -> DataFrame:
@@ -24,20 +24,22 @@ def _computed(bars: DataFrame, formula: formulas.Formula) -> DataFrame:
 @job
 def moving_averages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 50-row simple and exponential averages of the close, and its distance from the latter."""
-    simple = indicators.with_formulas(stock_bars(spark, data_dir).select(*BAR_KEY, "close"), formulas.sma())
-    return _computed(indicators.with_exponential_averages(simple), formulas.ema_spreads()).drop(*MACD_COLUMNS)
+    closes = stock_bars(spark, data_dir).select(*BAR_KEY, "close")
+    simple = indicators.with_formulas(closes, formulas.sma(settings.sma_rows))
+    both = indicators.with_exponential_averages(simple, settings.ema_span)
+    return _computed(both, formulas.ema_spreads()).drop(*MACD_COLUMNS)
 
 
 @job
 def rsi(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 14-row relative strength index: how much of the recent movement was upward."""
-    return _computed(stock_bars(spark, data_dir), formulas.rsi())
+    return _computed(stock_bars(spark, data_dir), formulas.rsi(settings.rsi_rows))
 
 
 @job
 def bollinger_bands(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 50-row mean close with a band two deviations above and below it."""
-    return _computed(stock_bars(spark, data_dir), formulas.bollinger_bands())
+    return _computed(stock_bars(spark, data_dir), formulas.bollinger_bands(settings.sma_rows))
 
 
 @job
@@ -86,27 +88,33 @@ def on_balance_volume(spark: SparkSession, data_dir: str, settings: Settings = D
 @job
 def indicator_panel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every bar with all 20 indicators; warm-up rows keep their nulls."""
-    return indicators.indicator_panel(stock_bars(spark, data_dir))
-
+    return stock_indicators(spark, data_dir, settings)
 
-def load_panel(table: PartitionedTable, downloads: DataFrame) -> DataFrame:
-    """Start a stored indicator panel from a first set of downloads."""
-    return table.load(panel_changes(None, current_bars(downloads)).drop("action"))
 
+def update_panel(table: MergedTable, downloads: DataFrame, windows: indicators.Windows) -> None:
+    """Merge downloads into a stored panel. Only the rows that a new or newer bar changes are computed and written."""
+    current = materialize(current_bars(downloads), "arrived")
+    unseen = materialize(newer_than_stored(current, table.versions_for(current), "fetched_at"), "unseen")
+    if not unseen.isEmpty():
+        table.merge(panel_changes(table.versions_for(unseen), unseen, windows=windows).drop("action"))
+        table.compact()
 
-def update_panel(table: PartitionedTable, downloads: DataFrame) -> DataFrame:
-    """Merge further downloads into a stored panel and return the rows they touch. Safe to repeat."""
-    arrived = materialize(current_bars(downloads), "arrived")
-    changes = materialize(panel_changes(table.read(), arrived), "panel-changes")
-    table.merge(changes.drop("action"), apply_changes)
-    return changes.select(*BAR_KEY, "action", *PANEL_COLUMNS)
 
-
-@job
+@saving_job
 def incremental_indicators(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the panel of the earlier downloads, then bring it up to date with the later ones."""
-    table = Outputs(spark, settings.output_dir).partitioned("incremental_panel", by_quarter())
-    downloads = read_table(spark, data_dir, "daily_bars")
-    is_later = F.col("fetched_at") >= F.lit(settings.second_load_from)
-    load_panel(table, downloads.where(~is_later))
-    return update_panel(table, downloads.where(is_later))
+    """Keep a stored panel up to date, and return the rows that the downloads from ``second_load_from`` on touch.
+
+    The earlier downloads are the first load. It is skipped if a panel with these windows is already stored.
+    """
+    table, windows = Outputs(spark, settings.output_dir).merged("incremental_panel", BAR_KEY), settings.windows
+    downloads, is_later = read_table(spark, data_dir, "daily_bars"), F.col("fetched_at") >= settings.second_load_from
+    earlier, later = downloads.where(~is_later), downloads.where(is_later)
+    if table.tag() == repr(windows):
+        update_panel(table, downloads, windows)
+    else:
+        table.replace(panel_changes(None, current_bars(earlier), windows=windows).drop("action"), tag=repr(windows))
+        update_panel(table, later, windows)
+
+    touched = table.read().join(first_dates(later), "symbol").where("trade_date >= since")
+    known = earlier.select(*BAR_KEY).distinct().withColumn("action", F.lit("update"))
+    return touched.join(known, list(BAR_KEY), "left").fillna("insert", ["action"]).select(*BAR_KEY, "action", *PANEL_COLUMNS)

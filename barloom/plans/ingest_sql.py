@@ -26,7 +26,7 @@ DOWNLOAD_OUTCOMES = f"""
 """
 
 _IS_NUMBER = "regexp_full_match($_text, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"
-_PRICE = f"CASE WHEN {_IS_NUMBER} AND isfinite(try_cast($_text AS DOUBLE)) THEN try_cast($_text AS DOUBLE) END AS $"
+DECIMAL_FIELD = f"CASE WHEN {_IS_NUMBER} AND isfinite(try_cast($_text AS DOUBLE)) THEN try_cast($_text AS DOUBLE) END AS $"
 _VOLUME = f"CASE WHEN {_IS_NUMBER} AND try_cast($_text AS DOUBLE) % 1 = 0 THEN try_cast($_text AS BIGINT) END AS $"
 
 FILE_LINES = rf"""
@@ -44,7 +44,7 @@ FILE_LINES = rf"""
                {each("trim(fields[list_position(names, '$')], ' ') AS $_text", ("date", *BAR_COLUMNS))}
         FROM lines
     )
-    SELECT *, {each(_PRICE, PRICES)}, {each(_VOLUME, ["volume"])},
+    SELECT *, {each(DECIMAL_FIELD, PRICES)}, {each(_VOLUME, ["volume"])},
            CASE WHEN regexp_full_match(date_text, '\d\d\d\d-\d\d-\d\d') AND date_text >= '0001'
                 THEN try_cast(date_text AS DATE) END AS trade_date,
            line_no > 1 AND has_header AND len(fields) = len(names) AND trade_date IS NOT NULL AS is_bar

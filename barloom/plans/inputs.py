@@ -20,6 +20,13 @@ def stock_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_bars(read_table(spark, data_dir, "daily_bars")).select(*BAR_KEY, *BAR_COLUMNS)
 
 
+def stock_indicators(
+    spark: SparkSession, data_dir: str, settings: Settings, columns: Sequence[str] = PANEL_COLUMNS
+) -> DataFrame:
+    """Bars and indicators over every stock's whole history."""
+    return indicator_panel(stock_bars(spark, data_dir), columns, settings.windows)
+
+
 def unrepaired_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same bars with NaN and infinite prices left in, for jobs that report on them."""
     return latest_downloads(read_table(spark, data_dir, "daily_bars")).select(*BAR_KEY, *BAR_COLUMNS)
@@ -40,7 +47,7 @@ def candidates(spark: SparkSession, data_dir: str, settings: Settings) -> DataFr
 
 def study_indicators(bars: DataFrame, settings: Settings, columns: Sequence[str] = PANEL_COLUMNS) -> DataFrame:
     """Indicators of the study period's bars, with the warm-up dropped afterwards."""
-    panel = indicator_panel(between_dates(bars, settings.start_date, settings.end_date), columns)
+    panel = indicator_panel(between_dates(bars, settings.start_date, settings.end_date), columns, settings.windows)
     return between_dates(panel, settings.analysis_start)
 
 

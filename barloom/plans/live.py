@@ -5,44 +5,44 @@ With a fixed ``output_dir``, the next run resumes from the checkpoint and reads
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.plans.registry import job
+from barloom.names import BAR_KEY
+from barloom.plans.registry import saving_job
 from barloom.settings import DEFAULTS, Settings
 from barloom.sources.landing import table_path
-from barloom.sources.store import Outputs, by_bucket, by_quarter
+from barloom.sources.store import Outputs
 from barloom.streaming import bars as streaming
 
-BOARD_BUCKETS = 16
-
 
 def _catch_up(outputs: Outputs, name: str, data_dir: str, settings: Settings, sink: streaming.Sink) -> None:
     downloads = streaming.read_downloads(outputs.spark, table_path(data_dir, "daily_bars"), settings.files_per_batch)
     streaming.start(downloads, f"{outputs.path}/{name}/checkpoint", sink).awaitTermination()
 
 
-@job
+@saving_job
 def stream_bar_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep a table of current bars as downloads arrive, in whatever order and however late."""
     outputs = Outputs(spark, settings.output_dir)
-    bars = outputs.partitioned("live_bars/bars", by_quarter())
+    bars = outputs.merged("live_bars/bars", BAR_KEY, "fetched_at")
     _catch_up(outputs, "live_bars", data_dir, settings, streaming.bar_sink(bars))
     return bars.read()
 
 
-@job
+@saving_job
 def stream_monthly_candles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep monthly candles as downloads arrive, correcting a month when one of its days is restated."""
     outputs = Outputs(spark, settings.output_dir)
-    bars = outputs.partitioned("live_candles/bars", by_quarter())
-    candles = outputs.partitioned("live_candles/candles", by_quarter("month_end"))
+    bars = outputs.merged("live_candles/bars", BAR_KEY, "fetched_at")
+    candles = outputs.merged("live_candles/candles", ["symbol", "month_end"])
     _catch_up(outputs, "live_candles", data_dir, settings, streaming.candle_sink(bars, candles))
     return candles.read()
 
 
-@job
+@saving_job
 def stream_latest_signals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep a board of each symbol's newest indicators and RSI zone as downloads arrive."""
     outputs = Outputs(spark, settings.output_dir)
-    panel = outputs.partitioned("live_signals/panel", by_quarter())
-    board = outputs.partitioned("live_signals/board", by_bucket("symbol", BOARD_BUCKETS))
-    _catch_up(outputs, "live_signals", data_dir, settings, streaming.board_sink(panel, board))
+    # Other windows make another board, built from the first landed file on.
+    name = "live_signals/" + "-".join(map(str, settings.windows))
+    panel, board = outputs.merged(f"{name}/panel", BAR_KEY), outputs.merged(f"{name}/board", ["symbol"])
+    _catch_up(outputs, name, data_dir, settings, streaming.board_sink(panel, board, settings.windows))
     return board.read()

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from barloom.names import BAR_COLUMNS, BAR_KEY, FEATURE_COLUMNS, PANEL_COLUMNS
 from barloom.operators import distributions, profiling, scaling, universe
 from barloom.operators.bars import first_rows, stack
-from barloom.operators.indicators import indicator_panel
-from barloom.plans.inputs import stock_bars, study_features, unrepaired_bars
+from barloom.plans.inputs import stock_bars, stock_indicators, study_features, unrepaired_bars
 from barloom.plans.registry import job
 from barloom.settings import DEFAULTS, Settings
 from barloom.sources.landing import read_table
@@ -35,7 +34,7 @@ def panel_preview(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 @job
 def null_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many values each panel column lacks, and for how many symbols no filling could help."""
-    return profiling.null_profile(indicator_panel(stock_bars(spark, data_dir)), PANEL_COLUMNS)
+    return profiling.null_profile(stock_indicators(spark, data_dir, settings), PANEL_COLUMNS)
 
 
 @job

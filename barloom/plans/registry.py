@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 JOBS: dict[str, Job] = {}
+# The jobs that are pointless without a folder to keep their tables in.
+SAVING_JOBS: set[str] = set()
 
 
 def job(function: Job) -> Job:
     """Offer a function on the command line under its own name."""
     JOBS[function.__name__] = function
     return function
+
+
+def saving_job(function: Job) -> Job:
+    """A job whose purpose is what it saves, so that the command line insists on an output folder."""
+    SAVING_JOBS.add(function.__name__)
+    return job(function)

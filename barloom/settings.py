@@ -2,14 +2,17 @@
 
 import json
 import tomllib
-from collections.abc import Mapping
-from dataclasses import dataclass, fields
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, fields, replace
 from datetime import UTC, date, datetime
+from fnmatch import fnmatchcase
 from pathlib import Path
-from typing import Any
+from typing import Any, get_args, get_origin
 
 from barloom import names
 from barloom.errors import SettingsError
+from barloom.operators.indicators import Windows
+from barloom.operators.ridge import ALPHAS
 
 
 @dataclass(frozen=True)
@@ -29,6 +32,11 @@ class Settings:
     analysis_start: date = date(2019, 3, 14)
     end_date: date = date(2024, 8, 15)
 
+    # The rows of the simple average and the Bollinger bands, the exponential average's span, and the rows of RSI.
+    sma_rows: int = 50
+    ema_span: int = 50
+    rsi_rows: int = 14
+
     # Bars fetched from this instant on form the second load of the incremental indicator job.
     second_load_from: datetime = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -38,6 +46,12 @@ class Settings:
     outside_replace_above: float = 1e9
     floor_features: bool = True
     outlier_deviations: float = 3.0
+    # The features whose logarithm is standardised, as patterns of names. A leading "!" takes matches out again.
+    logged_features: tuple[str, ...] = ("*",)
+
+    # Cleaning CSV files: a folder to read instead of the bar_files table, and the columns to leave out.
+    csv_folder: str | None = None
+    csv_denied: tuple[str, ...] = ("open", "high", "low")
 
     # Screening, from "raw" bars or from the "stored" feature table.
     screen_source: str = "raw"
@@ -52,10 +66,25 @@ class Settings:
     variance_goal: float = 0.95
     vif_limit: float = 10.0
     model_features: tuple[str, ...] = names.MODEL_FEATURES
+    # What ridge models get besides, so that an experiment need not repeat the whole list.
+    extra_model_features: tuple[str, ...] = ()
     tree_features: tuple[str, ...] = names.TREE_FEATURES
     train_percent: int = 80
     ridge_alpha: float = 1.0
 
+    # Selection among the candidate stocks' features: which of them are logged, and which are ruled out.
+    selection_logged: tuple[str, ...] = ("close", "*_lag_std")
+    selection_denied: tuple[str, ...] = names.NON_CANDIDATES
+
+    # What tuning tries: ridge penalties, and the trees' depths, rows needed to split and rows needed in a leaf.
+    ridge_alphas: tuple[float, ...] = ALPHAS
+    tree_depths: tuple[int, ...] = (2, 3, 5)
+    tree_min_splits: tuple[int, ...] = (10, 20)
+    tree_min_leaves: tuple[int, ...] = (5, 10)
+
+    # A settings file with a section of changed settings per experiment; None takes the library's experiments.toml.
+    experiments_file: str | None = None
+
     # Cointegration: the p-value limits for a target's own partners and for links between other stocks.
     significance: float = 0.05
     strong_significance: float = 0.01
@@ -80,25 +109,60 @@ class Settings:
         for field in fields(self):
             if field.type is int and getattr(self, field.name) < 1:
                 raise SettingsError(f"{field.name} must be at least 1")
-
-    @classmethod
-    def from_mapping(cls, values: Mapping[str, Any]) -> "Settings":
-        """Build settings from plain values; dates may be ISO text."""
-        kinds = {field.name: field.type for field in fields(cls)}
+            if field.type in (tuple[int, ...], tuple[float, ...]) and min(getattr(self, field.name), default=0) <= 0:
+                raise SettingsError(f"{field.name} needs at least one value, and all must be positive")
+
+    @property
+    def windows(self) -> Windows:
+        """The indicator lengths."""
+        return Windows(self.sma_rows, self.ema_span, self.rsi_rows)
+
+    @property
+    def ridge_features(self) -> tuple[str, ...]:
+        """The inputs of the ridge models."""
+        return tuple(dict.fromkeys((*self.model_features, *self.extra_model_features)))
+
+    def logged(self, columns: Iterable[str]) -> list[str]:
+        """Those of the columns that ``logged_features`` picks. The last pattern that matches decides."""
+
+        def is_logged(name: str) -> bool:
+            matching = [pattern for pattern in self.logged_features if fnmatchcase(name, pattern.removeprefix("!"))]
+            return bool(matching) and not matching[-1].startswith("!")
+
+        return list(filter(is_logged, columns))
+
+    def experiments(self) -> dict[str, "Settings"]:
+        """These settings with each experiment's changes, by the experiment's name."""
+        sections = _read(self.experiments_file or Path(__file__).with_name("experiments.toml"))
+        if not sections or not all(isinstance(changes, dict) for changes in sections.values()):
+            raise SettingsError("an experiments file needs one section per experiment, and nothing else")
+        return {name: self.changed(changes) for name, changes in sections.items()}
+
+    def changed(self, values: Mapping[str, Any]) -> "Settings":
+        """A copy with some settings replaced by plain values; dates may be ISO text."""
+        kinds = {field.name: field.type for field in fields(self)}
         if unknown := sorted(set(values) - set(kinds)):
             raise SettingsError(f"unknown settings: {', '.join(unknown)}")
         given = {name: value for name, value in values.items() if value is not None}
-        return cls(**{name: _convert(name, value, kinds[name]) for name, value in given.items()})
+        return replace(self, **{name: _convert(name, value, kinds[name]) for name, value in given.items()})
+
+    @classmethod
+    def from_mapping(cls, values: Mapping[str, Any]) -> "Settings":
+        """Build settings from plain values."""
+        return cls().changed(values)
 
     @classmethod
     def load(cls, path: str | Path) -> "Settings":
         """Read a TOML or JSON file; whatever it leaves out keeps its default."""
-        parse = json.loads if Path(path).suffix == ".json" else tomllib.loads
-        try:
-            values = parse(Path(path).read_text(encoding="utf-8"))
-        except (OSError, ValueError) as error:
-            raise SettingsError(f"cannot read settings from {path}: {error}") from error
-        return cls.from_mapping(values)
+        return cls.from_mapping(_read(path))
+
+
+def _read(path: str | Path) -> dict[str, Any]:
+    parse = json.loads if Path(path).suffix == ".json" else tomllib.loads
+    try:
+        return parse(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise SettingsError(f"cannot read settings from {path}: {error}") from error
 
 
 def _convert(name: str, value: Any, kind: Any) -> Any:
@@ -108,9 +172,10 @@ def _convert(name: str, value: Any, kind: Any) -> Any:
         except ValueError as error:
             raise SettingsError(f"{name}: {error}") from error
         return moment.date() if kind is date else moment.replace(tzinfo=moment.tzinfo or UTC)
-    if kind in (tuple[str, ...], tuple[str, ...] | None):
-        if isinstance(value, list | tuple) and all(isinstance(item, str) for item in value):
-            return tuple(dict.fromkeys(value))
+    if kind == tuple[str, ...] | None or get_origin(kind) is tuple:
+        if isinstance(value, list | tuple):
+            item_kind = get_args(kind)[0] if get_origin(kind) is tuple else str
+            return tuple(dict.fromkeys(_convert(name, item, item_kind) for item in value))
     elif kind is float and type(value) is int:
         return float(value)
     elif isinstance(value, kind):

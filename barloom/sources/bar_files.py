@@ -5,6 +5,8 @@ Parsing costs far more than moving text, so files are cut into pieces and spread
 file then holds nobody up.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,17 +30,19 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _split_lines(files: DataFrame) -> DataFrame:
+    lines = _lines(_with_layout(files)).withColumn("fields", F.split("line", ","))
+    return lines.withColumn("trade_date", parse_date(_field("date")))
+
+
 def parse_lines(files: DataFrame) -> DataFrame:
     """One row per line of every file, with its typed values and a ``verdict``.
 
     The verdict is 'ok' for a bar, 'header' for line 1, 'blank' for a line without characters, and
     otherwise says why the line is rejected. A file without text has one empty header line.
     """
-    lines = _lines(_with_layout(files)).withColumn("fields", F.split("line", ","))
-    typed = lines.withColumns(
-        {"trade_date": parse_date(_field("date")), "volume": parse_whole(_field("volume"))}
-        | {name: parse_decimal(_field(name)) for name in PRICES}
-    )
+    numbers = {name: parse_decimal(_field(name)) for name in PRICES} | {"volume": parse_whole(_field("volume"))}
+    typed = _split_lines(files).withColumns(numbers)
     unreadable = [F.when((_field(name) != "") & F.isnull(name), 1).otherwise(0) for name in BAR_COLUMNS]
     return typed.select(
         "file_id",
@@ -56,6 +60,20 @@ def parse_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def parse_any_columns(files: DataFrame, denied: Sequence[str] = ()) -> DataFrame:
+    """The lines that are bars, with every number they hold in the map ``numbers``, whatever the files' columns.
+
+    Of equally named columns the first counts. The date, ``denied`` and unnamed columns are left out.
+    """
+    left_out = ["", "date", *(name.lower() for name in denied)]
+    names = F.array_except("header", F.lit(left_out))
+    lines = _split_lines(files).where(_verdict() == "ok").withColumn("names", names)
+    fields = F.transform("names", lambda name: F.trim(F.col("fields")[F.array_position("header", name) - 1]))
+    parsed = F.map_from_arrays("names", F.transform(fields, parse_decimal))
+    numbers = F.map_filter(parsed, lambda _, number: number.isNotNull())
+    return lines.select("file_id", "line_no", "symbol", "trade_date", numbers.alias("numbers"))
+
+
 def _with_layout(files: DataFrame) -> DataFrame:
     """Split each file into ``lines``, and note its ``width`` and the position of each known column."""
     text = F.coalesce("file_text", F.lit(""))
@@ -70,7 +88,7 @@ def _with_layout(files: DataFrame) -> DataFrame:
     layout = {f"{name}_at": F.array_position("header", name).cast("int") - 1 for name in ("date", *BAR_COLUMNS)}
     layout["width"] = F.size("header")
     layout["header_is_usable"] = F.array_contains("header", "date") & F.array_contains("header", "close")
-    return split.withColumn("header", _column_names(F.col("lines")[0])).withColumns(layout).drop("header")
+    return split.withColumn("header", _column_names(F.col("lines")[0])).withColumns(layout)
 
 
 def _lines(files: DataFrame) -> DataFrame:
@@ -111,6 +129,11 @@ def loaded_bars(lines: DataFrame) -> DataFrame:
     return bars.select("file_id", "line_no", "symbol", "trade_date", *BAR_COLUMNS, "landed_at")
 
 
+def verdicts_only(lines: DataFrame) -> DataFrame:
+    """All that ``rejected_lines`` and ``audit_files`` need of parsed lines, which is little enough to store."""
+    return lines.withColumn("line", F.when(_is_rejected(), F.col("line"))).drop("trade_date", "landed_at", *BAR_COLUMNS)
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The parsed lines that cannot be loaded, whole and with the reason."""
     rejected = lines.where(_is_rejected())

@@ -40,6 +40,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._here)]
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._system.getContentSummary(self._here).getLength()
+
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or None if there is no such file."""
         file = self._hadoop_path(self._here, name)

@@ -63,3 +63,9 @@ def table_signature(spark: SparkSession, data_dir: str, *names: str) -> str:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"{count}:{digest}"
+
+
+def rows_signature(rows: DataFrame) -> str:
+    """A text that changes with the rows themselves, whatever files they lie in. Takes one scan and no shuffle of rows."""
+    count, digest = rows.agg(F.count("*"), F.sum(F.xxhash64(F.struct("*")).cast("decimal(20)"))).first()
+    return f"{count}:{digest}"

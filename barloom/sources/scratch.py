@@ -4,7 +4,9 @@ A written table cuts lineage, survives the loss of any executor, can be read col
 the optimiser its true size, so Spark broadcasts it only when it really is small.
 """
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -32,7 +34,9 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise SettingsError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="barloom-"))
+    own = tempfile.mkdtemp(prefix="barloom-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 

@@ -3,29 +3,40 @@
 Every write goes to a new numbered folder, ``<table>/v000001`` and so on, and counts only once its
 ``_COMMIT`` file exists. Readers take the newest committed version. A job that stops half-way therefore
 leaves the earlier table readable, and a job can rewrite the table it is reading. One writer per table.
+
+A run removes the versions that it wrote itself once neither the current table nor the one before uses them. It
+never removes those of another run: ``superseded`` lists them.
 """
 
 import json
 import logging
 import re
-from collections.abc import Callable, Iterable
-from functools import partial
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.errors import NoDataError
+from barloom.operators.bars import latest_versions
 from barloom.session import compilable_code, run_together
 from barloom.sources.csv_panel import csv_reader, csv_writer
 from barloom.sources.folders import Folder
 from barloom.sources.landing import check_schema
-from barloom.sources.scratch import parquet_writer, scratch_folder, small_frame
+from barloom.sources.scratch import parquet_writer, scratch_folder
 
 log = logging.getLogger(__name__)
 
 COMMIT_FILE = "_COMMIT"
 PREVIEW_ROWS = 50
+# A merged table with more parts than this is due for compaction.
+MAX_PARTS = 8
+# Up to this many symbols, a look-up names them in a filter, which lets Parquet skip the other symbols' pages.
+MAX_NAMED_SYMBOLS = 1000
+
+_written_by_this_run: dict[str, list[Folder]] = defaultdict(list)
 
 
 class Table:
@@ -45,25 +56,31 @@ class Table:
 
     def locations(self) -> list[str]:
         """The folders that hold the current rows, for reading with other tools."""
-        return [f"{self.folder.path}/{part}" for part in self._current()["parts"].values()]
+        return [f"{self.folder.path}/{part}" for part in self._current()["parts"]]
+
+    def superseded(self) -> list[str]:
+        """The version folders that are no longer read, and that a retention policy may remove."""
+        parts = self._current()["parts"]
+        return [f"{self.folder.path}/{name}" for name in map(_version_name, self._versions()) if name < parts[-1] and name not in parts]
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The current rows; with a declared schema, just those columns, after checking them."""
-        commit = self._current()
-        rows = self._scan(commit, commit["parts"].values())
+        rows = self._rows(self._current())
         return rows if schema is None else rows.to(check_schema(rows.schema, schema, self.folder.path))
 
-    def replace(self, rows: DataFrame, *, csv: bool = False, tag: str | None = None) -> DataFrame:
-        """Overwrite the table with ``rows`` and return them as saved."""
-        version = self._write(csv_writer(rows) if csv else parquet_writer(rows))
-        return self._commit(version, rows.schema, {"all": _name(version)}, csv=csv, tag=tag)
+    def replace(self, rows: DataFrame, *, csv: bool = False, tag: str | None = None, if_empty: str | None = None) -> DataFrame:
+        """Overwrite the table with ``rows`` and return them as saved. ``if_empty`` makes no rows an error."""
+        commit = {"schema": rows.schema.jsonValue(), "parts": [self._write(rows, csv)], "csv": csv, "tag": tag}
+        if if_empty and self._rows(commit).isEmpty():
+            raise NoDataError(if_empty)
+        return self._commit(commit)
 
     def _versions(self) -> list[int]:
         return sorted(int(name[1:]) for name in self.folder.names() if re.fullmatch(r"v[0-9]{6,}", name))
 
     def _last_commit(self) -> dict | None:
         for number in reversed(self._versions()):
-            if text := self.folder.read_text(f"v{number:06}/{COMMIT_FILE}"):
+            if text := self.folder.read_text(f"{_version_name(number)}/{COMMIT_FILE}"):
                 return json.loads(text)
         return None
 
@@ -72,90 +89,89 @@ class Table:
             return commit
         raise NoDataError(f"no finished table in {self.folder.path}")
 
-    def _write(self, writer: DataFrameWriter) -> Folder:
-        version = (self.folder / f"v{max(self._versions(), default=0) + 1:06}").create()
+    def _writer(self, rows: DataFrame, csv: bool) -> DataFrameWriter:
+        return csv_writer(rows) if csv else parquet_writer(rows)
+
+    def _write(self, rows: DataFrame, csv: bool = False) -> str:
+        name = _version_name(max(self._versions(), default=0) + 1)
+        version = (self.folder / name).create()
+        _written_by_this_run[self.folder.path].append(version)
         with compilable_code(self.spark):
-            writer.mode("append").save(version.path)
-        return version
-
-    def _commit(self, version: Folder, schema: StructType, parts: dict[str, str], **details) -> DataFrame:
-        commit = {"schema": schema.jsonValue(), "parts": parts, **details}
-        version.write_text(COMMIT_FILE, json.dumps(commit))
-        log.info("saved %s", version.path)
-        return self._scan(commit, parts.values())
-
-    def _scan(self, commit: dict, parts: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(commit["schema"])
-        paths = [f"{self.folder.path}/{part}" for part in parts]
-        if not paths:
-            return small_frame(self.spark, [], schema)
-        reader = csv_reader(self.spark) if commit.get("csv") else self.spark.read.format("parquet")
-        return reader.schema(schema).load(paths)
-
-
-class PartitionedTable(Table):
-    """A Parquet table in which a merge rewrites only the partitions it touches.
-
-    ``partition`` must derive from the table's key and take few values; see ``by_quarter`` and
-    ``by_bucket``. So that a long stream does not fill the disk, versions that this very object wrote are
-    removed once neither the current table nor the one before it uses them.
-    """
+            self._writer(rows, csv).mode("append").save(version.path)
+        return name
+
+    def _commit(self, commit: dict) -> DataFrame:
+        in_use = {f"{self.folder.path}/{part}" for each in (self._last_commit() or commit, commit) for part in each["parts"]}
+        (self.folder / commit["parts"][-1]).write_text(COMMIT_FILE, json.dumps(commit))
+        log.info("saved %s/%s", self.folder.path, commit["parts"][-1])
+        own = _written_by_this_run[self.folder.path]
+        for stale in [version for version in own if version.path not in in_use]:
+            stale.discard()
+            own.remove(stale)
+        return self._rows(commit)
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column):
-        super().__init__(spark, path)
-        self._partition = partition
-        self._written: list[Folder] = []
+    def _rows(self, commit: dict) -> DataFrame:
+        return self._scan(commit, commit["parts"][0])
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall in."""
-        return [f"part={row[0]}" for row in rows.select(self._partition).distinct().collect()]
+    def _scan(self, commit: dict, part: str) -> DataFrame:
+        reader = csv_reader(self.spark) if commit["csv"] else self.spark.read.format("parquet")
+        return reader.schema(StructType.fromJson(commit["schema"])).load(f"{self.folder.path}/{part}")
 
-    def read_partitions(self, partitions: Iterable[str]) -> DataFrame:
-        """The current rows of some partitions."""
-        commit = self._current()
-        return self._scan(commit, [commit["parts"][name] for name in partitions if name in commit["parts"]])
-
-    def load(self, rows: DataFrame) -> DataFrame:
-        """Start the table afresh from ``rows``."""
-        return self._publish(rows, kept={})
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        """Replace the partitions that ``rows`` touch by ``combine(stored, rows)``; return the new table."""
-        if not self.exists():
-            return self.load(rows)
-        touched = self.partitions_of(rows)
-        if not touched:
-            return self.read()
-        kept = {name: part for name, part in self._current()["parts"].items() if name not in touched}
-        return self._publish(combine(self.read_partitions(touched), rows), kept)
-
-    def _publish(self, rows: DataFrame, kept: dict[str, str]) -> DataFrame:
-        before = (self._last_commit() or {}).get("parts", {})
-        spread = rows.withColumn("part", self._partition).hint("rebalance", "part")
-        version = self._write(parquet_writer(spread).partitionBy("part"))
-        parts = kept | {name: f"{_name(version)}/{name}" for name in version.names() if name.startswith("part=")}
-        saved = self._commit(version, rows.schema, parts)
-
-        in_use = {part.split("/")[0] for part in (*before.values(), *parts.values())}
-        for stale in [folder for folder in self._written if _name(folder) not in in_use]:
-            stale.discard()
-            self._written.remove(stale)
-        self._written.append(version)
-        return saved
 
+class MergedTable(Table):
+    """A Parquet table with one row per ``key``, in which a merge writes only the rows that it brings.
 
-def _name(version: Folder) -> str:
-    return version.path.rsplit("/", 1)[-1]
+    Each merge adds a part. On reading, the row with the highest ``recency`` wins, or without such a column the one
+    merged last. Parts are sorted by the key, whose first column is the symbol. Compaction folds parts together.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], recency: str = "part_no"):
+        super().__init__(spark, path)
+        self._key, self._recency = list(key), recency
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Add rows with distinct keys, and return the new table."""
+        if not (commit := self._last_commit()):
+            return self.replace(rows)
+        return self._commit(commit | {"parts": [*commit["parts"], self._write(rows)]})
+
+    def versions_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows of all parts with their ``part_no``: at least those of the symbols in ``wanted``, for joining."""
+        versions, symbol = self._all_versions(self._current()), self._key[0]
+        named = [row[0] for row in wanted.select(symbol).distinct().take(MAX_NAMED_SYMBOLS + 1)]
+        return versions.where(F.col(symbol).isin(named)) if len(named) <= MAX_NAMED_SYMBOLS else versions
+
+    def resolve(self, versions: DataFrame) -> DataFrame:
+        """The winning row of each key."""
+        return latest_versions(versions, self._key, self._recency).select(versions.drop("part_no").columns)
+
+    def compact(self, max_parts: int = MAX_PARTS) -> None:
+        """If there are too many parts, fold the newest into one.
+
+        An older part joins them only if they have grown to its size, so a row is rewritten only a logarithmic
+        number of times.
+        """
+        commit = self._current()
+        if len(parts := commit["parts"]) <= max_parts:
+            return
+        sizes, kept = [(self.folder / part).size() for part in parts], max_parts - 1
+        while kept and sizes[kept - 1] <= sum(sizes[kept:]):
+            kept -= 1
+        self._commit(commit | {"parts": [*parts[:kept], self._write(self._rows(commit | {"parts": parts[kept:]}))]})
+
+    def _writer(self, rows: DataFrame, csv: bool) -> DataFrameWriter:
+        return super()._writer(rows.hint("rebalance", self._key[0]).sortWithinPartitions(self._key), csv)
 
+    def _all_versions(self, commit: dict) -> DataFrame:
+        parts = (self._scan(commit, part).withColumn("part_no", F.lit(no)) for no, part in enumerate(commit["parts"]))
+        return reduce(DataFrame.unionByName, parts)
 
-def by_quarter(day: str = "trade_date") -> Column:
-    """Partition by calendar quarter, so that a day's new bars leave older history alone."""
-    return F.year(day) * 10 + F.quarter(day)
+    def _rows(self, commit: dict) -> DataFrame:
+        return super()._rows(commit) if len(commit["parts"]) == 1 else self.resolve(self._all_versions(commit))
 
 
-def by_bucket(key: str, buckets: int) -> Column:
-    """Partition by a hash of the key."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
+def _version_name(number: int) -> str:
+    return f"v{number:06}"
 
 
 class Outputs:
@@ -169,9 +185,21 @@ class Outputs:
         """The table of that name, whether or not it has been saved."""
         return Table(self.spark, f"{self.path}/{name}")
 
-    def partitioned(self, name: str, partition: Column) -> PartitionedTable:
+    def merged(self, name: str, key: Sequence[str], recency: str = "part_no") -> MergedTable:
         """The mergeable table of that name."""
-        return PartitionedTable(self.spark, f"{self.path}/{name}", partition)
+        return MergedTable(self.spark, f"{self.path}/{name}", key, recency)
+
+    def stage(self, name: str, tag: str, build: Callable[[], DataFrame], schema: str | None = None) -> DataFrame:
+        """The saved table if it carries this tag; otherwise it is built and saved first."""
+        table = self._stage_table(name, tag)
+        if table.tag() == tag:
+            log.info("%s is up to date", name)
+        else:
+            table.replace(build(), tag=tag)
+        return table.read(schema)
+
+    def _stage_table(self, name: str, tag: str) -> Table:
+        return self.table(name)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite a Parquet table and return its rows as saved."""
@@ -185,9 +213,9 @@ class Outputs:
         """Overwrite a CSV table with a header and return its rows as saved."""
         return self.table(name).replace(rows, csv=True)
 
-    def report(self, name: str, rows: DataFrame) -> DataFrame:
+    def report(self, name: str, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Save a whole report under ``reports/`` and show its first rows in the log."""
-        saved = self.save(f"reports/{name}", rows)
+        saved = self.table(f"reports/{name}").replace(rows, tag=tag)
         if log.isEnabledFor(logging.INFO):
             preview = saved.limit(PREVIEW_ROWS).toPandas()
             log.info("%s\n%s", name, "(none)" if preview.empty else preview.to_string(index=False))
@@ -200,3 +228,10 @@ class Outputs:
     def _each(self, write: Callable[[str, DataFrame], DataFrame], tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         saved = run_together(self.spark, [partial(write, name, rows) for name, rows in tables.items()])
         return dict(zip(tables, saved, strict=True))
+
+
+class StageCache(Outputs):
+    """Outputs that keep a stage once per tag, so that runs with different settings share what they have in common."""
+
+    def _stage_table(self, name: str, tag: str) -> Table:
+        return self.table(f"{name}/{tag}")

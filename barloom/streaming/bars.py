@@ -8,7 +8,6 @@ replaying the batch that a stop interrupted neither loses nor doubles anything.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barloom.functions.indicators import rsi_zone
 from barloom.names import BAR_KEY
-from barloom.operators.bars import current_bars, latest_versions, newer_bars, replace_rows
-from barloom.operators.incremental import BAR, apply_changes, panel_changes
+from barloom.operators.bars import current_bars, latest_versions
+from barloom.operators.incremental import BAR, panel_changes
+from barloom.operators.indicators import Windows
 from barloom.operators.resampling import monthly_candles
 from barloom.sources.landing import SCHEMAS
-from barloom.sources.store import PartitionedTable
+from barloom.sources.store import MergedTable
 
 SIGNALS = ("close", "sma", "ema", "rsi", "macd", "macd_signal", "obv")
 
@@ -51,35 +51,38 @@ def start(downloads: DataFrame, checkpoint: str, *sinks: Sink, every: str | None
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def bar_sink(bars: PartitionedTable) -> Sink:
-    """Upsert into a table of current bars."""
-    return partial(bars.merge, combine=newer_bars)
+def _upsert(table: MergedTable, rows: DataFrame) -> None:
+    table.merge(rows)
+    table.compact()
 
 
-def candle_sink(bars: PartitionedTable, candles: PartitionedTable) -> Sink:
+def bar_sink(bars: MergedTable) -> Sink:
+    """Upsert into a table of current bars whose recency is ``fetched_at``. Nothing stored is read."""
+    return lambda arrived: _upsert(bars, arrived)
+
+
+def candle_sink(bars: MergedTable, candles: MergedTable) -> Sink:
     """Upsert the bars and rebuild the months they touch, so that a replaced high or low leaves no trace."""
 
     def update(arrived: DataFrame) -> None:
-        bars.merge(arrived, newer_bars)
+        _upsert(bars, arrived)
         key, month_end = ["symbol", "month_end"], F.last_day("trade_date")
         months = arrived.withColumn("month_end", month_end).select(key).distinct()
-        stored = bars.read_partitions(bars.partitions_of(arrived)).withColumn("month_end", month_end)
-        with _cached(monthly_candles(stored.join(months, key, "left_semi"))) as changed:
-            candles.merge(changed, partial(replace_rows, keys=key))
+        versions = bars.versions_for(arrived).withColumn("month_end", month_end).join(months, key, "left_semi")
+        _upsert(candles, monthly_candles(bars.resolve(versions)))
 
     return update
 
 
-def board_sink(panel: PartitionedTable, board: PartitionedTable) -> Sink:
+def board_sink(panel: MergedTable, board: MergedTable, windows: Windows = Windows()) -> Sink:
     """Continue a stored panel of the signals, and put each touched symbol's newest row on the board."""
 
     def update(arrived: DataFrame) -> None:
-        saved = panel.read() if panel.exists() else None
-        with _cached(panel_changes(saved, arrived, SIGNALS).drop("action")) as changed:
-            panel.merge(changed, apply_changes)
+        saved = panel.versions_for(arrived) if panel.exists() else None
+        with _cached(panel_changes(saved, arrived, SIGNALS, windows).drop("action")) as changed:
+            _upsert(panel, changed)
             newest = latest_versions(changed, ["symbol"], "trade_date")
-            signals = newest.select(*BAR_KEY, "n_bars", *SIGNALS, rsi_zone().alias("zone"))
-            board.merge(signals, partial(replace_rows, keys=["symbol"]))
+            _upsert(board, newest.select(*BAR_KEY, "n_bars", *SIGNALS, rsi_zone().alias("zone")))
 
     return update
 

@@ -5,7 +5,8 @@ import math
 import pytest
 
 from barloom.operators import cleaning, scaling
-from barloom.plans.features import clean_as_target
+from barloom.plans.cleaning import clean_csv_panel
+from barloom.plans.feature_tables import clean_as_target
 from barloom.settings import Settings
 from tests.compare import column, records
 from tests.market import bars
@@ -70,3 +71,18 @@ def test_outliers_are_judged_once_and_nulls_are_kept(spark):
     assert column(scaling.remove_outliers(rows, ["close"]), "close") == [0] * 20 + [10, None]
     counts = records(scaling.outlier_counts(rows, ["close"]), "column_name")["close"]
     assert (counts.n_values, counts.n_outliers, counts.n_symbols) == (22, 1, 1)
+
+
+def test_a_folder_of_csv_files_with_any_columns_is_cleaned(spark, tmp_path):
+    # Made-up files with doubled, denied, unnamed and wordy columns.
+    (tmp_path / "A.csv").write_text(
+        "Date, Close_core ,CLOSE,Adj Close,Note,Secret,,Lot\n"
+        "2024-01-02,1,99,n/a,fine,5,5,0.1\n2024-01-03,1,99,2.5,fine,5,5,0.1\n2024-01-04,9,99,,odd,5,5,0.1\ncut,off"
+    )
+    (tmp_path / "B.csv").write_text("close,date\n1,2024-01-02\n1.5d,2024-01-03\n")
+    settings = Settings(csv_folder=str(tmp_path), csv_denied=("Secret",), outlier_deviations=1.5)
+    cleaned = records(clean_csv_panel(spark, "no tables", settings), "symbol", "line_no", "column_name")
+    lines = {("A", 2): (1, None, 0.1), ("A", 3): (1, 2.5, 0.1), ("B", 2): (1, None, None), ("B", 3): (None,) * 3}
+    assert {key: row.value for key, row in cleaned.items()} == {
+        (*line, name): value for line, values in lines.items() for name, value in zip(("close", "adj close", "lot"), values)
+    }

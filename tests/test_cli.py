@@ -33,6 +33,9 @@ def test_the_example_file_shows_the_defaults():
         {"screen_size": "9"},
         {"end_date": "2019-01-02"},
         {"start_date": "soon"},
+        {"ridge_alphas": []},
+        {"ridge_alphas": [1, 0]},
+        {"tree_depths": [1.5]},
     ],
 )
 def test_bad_settings_are_refused(values):
@@ -56,6 +59,16 @@ def test_mistakes_are_reported_without_a_stack_trace(capsys, tmp_path):
     assert [line.split()[1] for line in capsys.readouterr().err.splitlines()] == ["give", "cannot"]
 
 
+def test_a_job_that_exists_to_save_needs_an_output_folder(capsys):
+    assert cli.main(["staged_refresh", "--data", "landed"]) == 1
+    assert "give --output" in capsys.readouterr().err
+
+
+def test_the_last_matching_pattern_decides_what_is_logged():
+    settings = Settings(logged_features=("*_lag_*", "!obv*", "obv_lag_std"))
+    assert settings.logged(["close", "close_lag_1", "obv_lag_1", "obv_lag_std"]) == ["close_lag_1", "obv_lag_std"]
+
+
 def test_screening_from_the_command_line(market, tmp_path, caplog):
     caplog.set_level("INFO", "barloom")
     (tmp_path / "study.toml").write_text('screen_size = 2\nscreen_features = ["volume"]\ntargets = ["GAPPY"]')

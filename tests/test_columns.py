@@ -1,11 +1,10 @@
-"""Choosing and converting columns, and assembling panels."""
+"""Choosing columns, and assembling panels."""
 
 import pytest
 
 from barloom.errors import NoDataError, SchemaError
 from barloom.operators import columns, universe
 from barloom.operators.bars import between_dates, stack
-from barloom.sources.scratch import small_frame
 from tests.compare import column
 from tests.market import bars, day
 
@@ -19,21 +18,8 @@ def test_selecting_features(spark):
     assert kept.columns == ["symbol", "low", "close", "volume"]
 
 
-def test_unreadable_numbers_become_null(spark):
-    texts = small_frame(spark, enumerate(["1.5", "n/a", "NaN", "inf", None]), "number int, x string")
-    numbers = columns.coerce_numeric(texts, ["x"])
-    assert column(numbers, "x", ["number"]) == [1.5, None, None, None, None]
-    assert columns.drop_missing(numbers, ["x"]).count() == 1
-
-
-def test_the_first_of_equally_named_columns_stays(spark):
-    assert columns.dedupe_columns(spark.sql("SELECT 1 AS a, 2 AS b, 3 AS A")).first().asDict() == {"a": 1, "b": 2}
-
-
-def test_attached_values_win_unless_they_are_missing(spark):
-    rows = small_frame(spark, [(1, 1.0), (2, 2.0), (3, 3.0)], "key int, x double")
-    extra = small_frame(spark, [(1, None, "a"), (2, 9.0, "b"), (4, 0.0, "c")], "key int, x double, y string")
-    assert sorted(columns.attach_columns(rows, extra, ["key"]).collect()) == [(1, 1, "a"), (2, 9, "b"), (3, 3, None)]
+def test_rows_with_a_missing_value_are_dropped(spark):
+    assert column(columns.drop_missing(bars(spark, A=[1, None, 3]), ["close", "volume"]), "close") == [1, 3]
 
 
 def test_stacking_tags_each_table_with_its_symbol(spark):

@@ -1,17 +1,21 @@
 """Indicators and features on small series whose values can be checked by hand."""
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from barloom.errors import SchemaError
 from barloom.functions import indicators as formulas
 from barloom.functions.timeline import Timeline
+from barloom.names import BAR_KEY
+from barloom.operators.bars import latest_versions
 from barloom.operators.features import base_columns
-from barloom.operators.incremental import apply_changes, panel_changes
+from barloom.operators.incremental import panel_changes
 from barloom.operators.indicators import indicator_panel, with_exponential_averages, with_formulas
 from barloom.sources.scratch import materialize, small_frame
 from tests.compare import assert_same_rows, column
-from tests.market import FETCHED, bars, day, walk
+from tests.market import BAR_SCHEMA, FETCHED, bars, day, walk
 
 
 def test_six_bars_by_hand(spark):
@@ -34,6 +38,54 @@ def test_six_bars_by_hand(spark):
     assert not [name for name in found if name.startswith("_")]
 
 
+def test_trend_strength_channel_index_and_bands_by_hand_around_a_gap(spark):
+    """Over two rows. Highs move 2, 0, 3 up and lows 0, 2, 0 down before the gap, and 0, 4 and 1, 1 after it."""
+    prices = [(11, 9, 10), (13, 11, 12), (12, 9, 9), (15, 12, 15), (None,) * 3, (10, 8, 9), (9, 7, 8), (13, 6, 14)]
+    rows = small_frame(spark, [("A", day(number), 1, *each, 1) for number, each in enumerate(prices)], BAR_SCHEMA)
+    table = with_formulas(rows, formulas.adx(2), formulas.cci(2), formulas.bollinger_bands(2))
+    found = table.toArrow().sort_by("trade_date").to_pydict()
+    expected = {
+        "dx": [None, 100, 0, 20, None, None, 100, 100 * 2 / 6],
+        "adx": [None, None, 50, 10, None, None, None, 200 / 3],
+        # Typical prices are 10, 12, 10, 14 and 9, 8, 11, which lie 1, -1, 2 and -0.5, 1.5 from their means.
+        "cci": [None, None, -1 / 0.015, 2 / (0.015 * 1.5), None, None, None, 1.5 / 0.015],
+        "bb_upper": [None, 11 + 8**0.5, 10.5 + 18**0.5, 12 + 72**0.5, None, None, 8.5 + 2**0.5, 11 + 72**0.5],
+        "bb_lower": [None, 11 - 8**0.5, 10.5 - 18**0.5, 12 - 72**0.5, None, None, 8.5 - 2**0.5, 11 - 72**0.5],
+    }
+    for name, values in expected.items():
+        assert found[name] == pytest.approx(values), name
+
+
+def test_macd_by_hand_around_a_gap(spark):
+    """Spans 1 and 4 weigh a new close by 1 and 0.4; after the gap the old average weighs 0.6 * 0.6."""
+    smoothed = with_exponential_averages(bars(spark, A=[10, 20, None, 33]), macd_spans=(1, 4, 3))
+    assert column(smoothed, "macd") == pytest.approx([0, 20 - 14, 6, 33 - (0.36 * 14 + 0.4 * 33) / 0.76])
+    assert column(smoothed, "macd_signal") == pytest.approx([0, 3, 4.5, 6.75])
+    assert column(smoothed, "macd_hist") == pytest.approx([0, 3, 1.5, 2.25])
+
+
+def test_default_lengths_match_pandas_on_a_series_with_gaps(spark):
+    rng, close = np.random.default_rng(5), pd.Series(walk(5, 260))
+    high, low = close + rng.random(260), close - rng.random(260)
+    close[[70, 71, 150]], high[[71, 110]], low[[71, 190]] = np.nan, np.nan, np.nan
+    up, down = high.diff().clip(lower=0).fillna(0), (-low.diff()).clip(lower=0).fillna(0)
+    ranges = pd.concat([high - low, abs(high - close.shift()), abs(low - close.shift())], axis=1).max(axis=1)
+    plus, minus = (100 * moves.rolling(14).sum() / ranges.rolling(14).sum() for moves in (up, down))
+    distance = (typical := (high + low + close) / 3) - typical.rolling(20).mean()
+    macd = close.ewm(span=12, adjust=False).mean() - close.ewm(span=26, adjust=False).mean()
+    expected = {
+        "adx": (100 * abs(plus - minus) / (plus + minus)).rolling(14).mean(),
+        "cci": distance / (0.015 * abs(distance).rolling(20).mean()),
+        "macd_hist": macd - macd.ewm(span=9, adjust=False).mean(),
+        "bb_lower": close.rolling(50).mean() - 2 * close.rolling(50).std(),
+    }
+    prices = pd.concat([high, low, close], axis=1).replace(np.nan, None).to_numpy()
+    rows = small_frame(spark, [("A", day(number), 1, *each, 1) for number, each in enumerate(prices)], BAR_SCHEMA)
+    found = indicator_panel(rows).toArrow().sort_by("trade_date").to_pandas()
+    for name, values in expected.items():
+        np.testing.assert_allclose(found[name], values, atol=1e-8, err_msg=name)
+
+
 def test_a_gap_gives_the_next_value_more_weight(spark):
     smoothed = with_exponential_averages(bars(spark, A=[None, 1, None, 3]), span=9)
     assert column(smoothed, "ema") == pytest.approx([None, 1, 1, (0.64 * 1 + 0.2 * 3) / 0.84])
@@ -72,11 +124,11 @@ def test_a_panel_continued_from_any_row_equals_one_built_at_once(spark):
     )
     past_cut = F.datediff("trade_date", F.lit(day(0))) - F.col("symbol").cast("int")
     saved = None
-    for load in (past_cut < 0, past_cut.between(0, 4), past_cut > 4):
-        changes = panel_changes(saved, rows.where(load)).drop("action")
-        saved = materialize(changes if saved is None else apply_changes(saved, changes), "test")
+    for number, load in enumerate((past_cut < 0, past_cut.between(0, 4), past_cut > 2)):
+        changes = panel_changes(saved, rows.where(load)).withColumn("part_no", F.lit(number))
+        saved = materialize(changes if saved is None else saved.union(changes), "test")
     rebuilt = indicator_panel(rows)
-    assert_same_rows(saved.select(rebuilt.columns), rebuilt, tolerance=0)
+    assert_same_rows(latest_versions(saved, BAR_KEY, "part_no").select(rebuilt.columns), rebuilt, tolerance=0)
 
 
 def test_series_may_have_any_keys_and_time_column(spark):

@@ -3,32 +3,36 @@
 import dataclasses
 from datetime import timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from barloom.plans import features, indicators, indicators_sql, ingest, live_sql, refresh, screening
-from barloom.sources import bar_files
+from barloom.names import BAR_KEY
+from barloom.plans import indicators, indicators_sql, ingest, live_sql, refresh, screening
+from barloom.plans.feature_tables import FeatureTables
+from barloom.settings import Settings
 from barloom.sources.landing import read_table, table_path, table_signature
-from barloom.sources.store import Outputs, by_bucket, by_quarter
+from barloom.sources.store import MergedTable, Outputs
 from barloom.streaming import bars as streaming
 from tests.compare import assert_same_rows, column, run_sql
 from tests.market import FETCHED, bar_rows, downloads, land, walk
 
 
+def power_cut(*_, **__) -> None:
+    raise OSError("power cut")
+
+
 def test_a_stream_survives_a_stop_late_versions_and_copies(spark, tmp_path, monkeypatch):
     outputs, data_dir = Outputs(spark, str(tmp_path / "out")), tmp_path / "in"
-    bars = outputs.partitioned("bars", by_quarter())
-    candles = outputs.partitioned("candles", by_quarter("month_end"))
-    panel, board = outputs.partitioned("panel", by_quarter()), outputs.partitioned("board", by_bucket("symbol", 2))
+    bars = outputs.merged("bars", BAR_KEY, "fetched_at")
+    candles = outputs.merged("candles", ["symbol", "month_end"])
+    panel, board = outputs.merged("panel", BAR_KEY), outputs.merged("board", ["symbol"])
 
     def run() -> None:
         stream = streaming.read_downloads(spark, table_path(data_dir, "daily_bars"), files_per_batch=1)
         sinks = streaming.candle_sink(bars, candles), streaming.board_sink(panel, board)
         streaming.start(stream, str(tmp_path / "checkpoint"), *sinks).awaitTermination()
 
-    def power_cut(*_) -> None:
-        raise OSError("power cut")
-
     history = [*bar_rows("A", [*walk(0, 10), 900.0, *walk(1, 60)]), *bar_rows("B", walk(2, 20))]
     land(data_dir, "daily_bars", downloads(history))
     run()
@@ -49,7 +53,7 @@ def test_a_stream_survives_a_stop_late_versions_and_copies(spark, tmp_path, monk
 
 
 def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
-    bars = Outputs(spark, str(tmp_path / "out")).partitioned("bars", by_quarter())
+    bars = Outputs(spark, str(tmp_path / "out")).merged("bars", BAR_KEY, "fetched_at")
     land(tmp_path, "daily_bars", downloads(bar_rows("A", [1.0, 2.0])))
     stream = streaming.read_downloads(spark, table_path(tmp_path, "daily_bars"), files_per_batch=1)
     query = streaming.start(stream, str(tmp_path / "checkpoint"), streaming.bar_sink(bars), every="1 second")
@@ -62,21 +66,53 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
     assert column(bars.read(), "close") == [3.0, 2.0]
 
 
-def test_merging_the_same_files_again_changes_nothing(market):
-    table = market.outputs("upsert_bar_files").partitioned("corrected_bars", by_quarter())
-    lines = bar_files.parse_lines(read_table(market.spark, market.data_dir, "bar_files"))
-    again = ingest.merge_file_bars(table, bar_files.loaded_bars(lines)).toArrow()
-    assert set(again["action"].to_pylist()) == {"keep"}
-    assert_same_rows(again.drop_columns("action"), market.result("upsert_bar_files").drop_columns("action"))
+@pytest.mark.parametrize("run", [ingest.upsert_bar_files, indicators.incremental_indicators])
+def test_a_second_run_writes_nothing_and_reports_the_same(market, monkeypatch, run):
+    first = market.result(run.__name__)
+    monkeypatch.setattr(MergedTable, "_write", power_cut)
+    assert_same_rows(run(market.spark, market.data_dir, market.settings(run.__name__)), first)
+
+
+def test_a_stopped_second_upsert_keeps_the_earlier_corrections(spark, tmp_path, monkeypatch):
+    def drop_file(file_id: int, line: str) -> None:
+        file = {"file_id": file_id, "file_path": "A.csv", "landed_at": FETCHED + timedelta(file_id)}
+        land(tmp_path, "bar_files", pa.Table.from_pylist([file | {"file_text": f"Date,Close\n{line}"}]))
+
+    settings = Settings(output_dir=str(tmp_path / "out"))
+    table = Outputs(spark, settings.output_dir).merged("corrected_bars", BAR_KEY)
+    land(tmp_path, "daily_bars", downloads(bar_rows("A", [1.0, 2.0])))
+    drop_file(1, "2023-11-01,10")
+    ingest.upsert_bar_files(spark, str(tmp_path), settings)
+
+    land(tmp_path, "daily_bars", downloads(bar_rows("A", [3.0], first=2)))
+    drop_file(2, "2023-11-02,20")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(ingest.bars, "newest_file_bars", power_cut)
+        ingest.upsert_bar_files(spark, str(tmp_path), settings)
+    assert column(table.read(), "close") == [10, 2, 3]
+    assert column(ingest.upsert_bar_files(spark, str(tmp_path), settings), "close") == [10, 20, 3]
 
 
-def test_an_updated_panel_equals_a_rebuilt_one_even_after_old_downloads_come_again(market):
-    table = market.outputs("incremental_indicators").partitioned("incremental_panel", by_quarter())
+def test_an_updated_panel_equals_a_rebuilt_one(market):
+    table = market.outputs("incremental_indicators").merged("incremental_panel", BAR_KEY)
     rebuilt = run_sql(indicators_sql.INDICATOR_PANEL, market.data_dir)
     assert_same_rows(table.read().select(rebuilt.column_names), rebuilt)
-    old_and_new = read_table(market.spark, market.data_dir, "daily_bars").where("download_id % 2 != 0")
-    indicators.update_panel(table, old_and_new)
-    assert_same_rows(table.read().select(rebuilt.column_names), rebuilt)
+
+
+def test_updates_with_long_windows_write_only_changed_rows_and_equal_a_rebuild(spark, tmp_path):
+    settings = Settings(output_dir=str(tmp_path / "out"), sma_rows=100, ema_span=100, rsi_rows=120)
+    table = Outputs(spark, settings.output_dir).merged("incremental_panel", BAR_KEY)
+    early = settings.second_load_from - timedelta(9)
+    land(tmp_path, "daily_bars", downloads([*bar_rows("A", walk(0, 200)), *bar_rows("B", walk(1, 200))], early))
+    land(tmp_path, "daily_bars", downloads(bar_rows("A", walk(2, 40), first=180)))
+    indicators.incremental_indicators(spark, str(tmp_path), settings)
+    land(tmp_path, "daily_bars", downloads(bar_rows("A", walk(3, 8), first=217), early + timedelta(1)))
+    indicators.incremental_indicators(spark, str(tmp_path), settings)
+
+    assert [spark.read.parquet(part).count() for part in table.locations()] == [400, 40, 5]
+    rebuilt = indicators.indicator_panel(spark, str(tmp_path), settings)
+    assert_same_rows(table.read().select(rebuilt.columns), rebuilt, tolerance=0)
+    assert column(rebuilt, "sma")[98:100] == [None, pytest.approx(walk(0, 200)[:100].mean())]
 
 
 def test_a_refresh_resumes_at_the_stage_that_was_cut_short(market, monkeypatch):
@@ -88,7 +124,7 @@ def test_a_refresh_resumes_at_the_stage_that_was_cut_short(market, monkeypatch):
 
     calls, screen = [], screening.screen_saved_table
     monkeypatch.setattr(screening, "screen_saved_table", lambda *args: calls.append("screen") or screen(*args))
-    monkeypatch.setattr(features, "save_target_tables", lambda *_: pytest.fail("a finished stage ran again"))
+    monkeypatch.setattr(FeatureTables, "save_with_reports", lambda *_: pytest.fail("a finished stage ran again"))
     for _ in range(2):
         assert_same_rows(refresh.staged_refresh(market.spark, market.data_dir, settings), unbroken)
     assert calls == ["screen"]

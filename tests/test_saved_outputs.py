@@ -7,11 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
+from pandas.testing import assert_frame_equal
 
 from barloom.errors import NoDataError, SchemaError
-from barloom.names import FEATURE_COLUMNS
+from barloom.names import BANDS, BAR_KEY, FEATURE_COLUMNS
 from barloom.plans import ingest, ingest_sql, screening
 from barloom.settings import Settings
+from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
 from tests.market import FETCHED, land
 
@@ -101,6 +103,10 @@ def test_rejected_lines_and_skipped_files_are_listed(market):
         ("eda_report", "eda_return_histogram", "return_histogram"),
         ("eda_report", "eda_return_density", "return_density"),
         ("screen_universe", "screened_panel", "screen_universe"),
+        ("linear_trend", "trend_lines", "trend_line"),
+        ("ridge_baseline", "ridge_residual_box", "residual_distribution"),
+        ("feature_selection", "reports/explained_variance", "pca_variance"),
+        ("replace_large_values", "reports/large_bar_values", "large_bar_values"),
         ("partner_trees", "tree_nodes", "tree_nodes"),
         ("partner_trees", "tree_cross_validation", "tree_cross_validation"),
         ("partner_trees", "tree_feature_importance", "tree_feature_importance"),
@@ -110,6 +116,62 @@ def test_saved_tables_equal_the_single_purpose_jobs(market, job, table, same_as)
     assert_same_rows(market.outputs(job).table(table).read(), market.result(same_as))
 
 
+def assert_holds(saved, expected, key: list[str]) -> None:
+    """The saved table has exactly the expected rows in the expected columns."""
+    found, expected = (rows.sort_values(key, ignore_index=True) for rows in (saved[expected.columns], expected))
+    assert len(expected) > 0
+    assert_frame_equal(found, expected, check_dtype=False, atol=1e-9)
+
+
+def test_chart_data_of_the_exploratory_study(market):
+    daily, monthly, key = market.saved("eda_report", "eda_daily"), market.saved("eda_report", "eda_monthly"), list(BAR_KEY)
+    assert_holds(daily, market.frame("indicator_panel")[[*key, "close", "sma", "ema", *BANDS, "obv"]], key)
+    assert_holds(daily, market.frame("trend_line")[[*key, "trend"]], key)
+    assert_holds(daily, market.frame("rolling_stats")[[*key, "std_50"]].rename(columns={"std_50": "volatility"}), key)
+    for job in ("monthly_candles", "month_end_rsi_zones"):
+        assert_holds(monthly, market.frame(job), ["symbol", "month_end"])
+
+
+def test_the_exhaustive_chain_saves_the_links_that_it_counts(market):
+    links = market.saved("stock_chain_exhaustive", "exhaustive_chain_links")
+    counted = links.groupby(["root", "layer"], as_index=False).agg(
+        n_links=("dst", "size"), n_series_links=("to_series", "sum"), n_sources=("src", "nunique")
+    )
+    assert_holds(market.frame("stock_chain_exhaustive"), counted, ["root", "layer"])
+    assert_holds(links.query("layer == 1"), market.frame("stock_chain").query("layer == 1"), ["root", "dst"])
+
+
+def test_saved_test_predictions_and_residual_curves(market):
+    tested = market.frame("tree_predictions").query("split == 'test'").drop(columns="split")
+    assert_holds(market.saved("partner_trees", "tree_test_predictions"), tested, ["target", "partner", "trade_date"])
+    residuals = market.frame("ridge_residuals").query("split == 'test'").groupby("symbol")["residual"]
+    curves = market.saved("residual_distribution", "ridge_residual_density").groupby("symbol")
+    for symbol in residuals.std().loc[lambda deviation: deviation > 1e-9].index:
+        curve = curves.get_group(symbol)
+        expected = brute_force.density(residuals.get_group(symbol).to_numpy(), curve["grid_value"].to_numpy())
+        assert len(curve) == 200
+        assert_allclose(curve["density"], expected, atol=0.005 * expected.max())
+
+
+def test_outside_reports(market):
+    key, cell = ["series_name", "column_name"], {"id_vars": ["series_name", "trade_date"], "var_name": "column_name"}
+    assert_holds(market.saved("exogenous_ingest", "reports/outside_summary"), market.frame("exogenous_summary"), key[:1])
+    large = market.frame("exogenous_features").melt(**cell).query("value > 1e9")
+    assert_holds(market.saved("exogenous_preprocess", "reports/outside_large_values"), large, [*key, "trade_date"])
+    scores = market.frame("exogenous_preprocess").melt(**cell).eval("n_outliers = abs(value) > 3")
+    outliers = scores.groupby(key, as_index=False)["n_outliers"].sum()
+    assert_holds(market.saved("exogenous_preprocess", "reports/outside_outliers"), outliers, key)
+
+
+def test_selection_screening_and_feature_reports(market):
+    passing = market.frame("feature_selection").query("passes_vif").sort_values("vif", ascending=False)
+    assert list(market.saved("feature_selection", "reports/features_within_vif_limit")["feature"]) == list(passing["feature"])
+    rows = market.frame("target_features").groupby("symbol", as_index=False).agg(n_rows=("close", "size"))
+    assert_holds(market.saved("target_features", "reports/target_rows_per_symbol"), rows, ["symbol"])
+    skipped = set(market.frame("candidate_universe")["symbol"]) - set(rows["symbol"])
+    assert set(market.saved("screen_universe", "reports/candidates_without_bars")["symbol"]) == skipped != set()
+
+
 def test_chain_reports(market):
     job, listed = "stock_chain", set(market.sql("FROM core_symbols")["symbol"])
     assert set(market.saved(job, "reports/roots_without_partners")["symbol"]) == listed - set(market.frame(job)["root"])

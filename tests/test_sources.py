@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from barloom.errors import NoDataError, SchemaError, SettingsError
 from barloom.functions.parsing import parse_date, parse_decimal, parse_whole
-from barloom.names import FEATURE_COLUMNS
-from barloom.operators.bars import replace_rows
+from barloom.names import BAR_KEY, FEATURE_COLUMNS
 from barloom.session import run_together
-from barloom.sources import bar_files, csv_panel, landing, scratch
+from barloom.sources import bar_files, csv_panel, landing, scratch, store
 from barloom.sources.folders import Folder
-from barloom.sources.store import PartitionedTable, Table, by_quarter
+from barloom.sources.store import MergedTable, Table
 from tests.compare import assert_same_rows, column, records
-from tests.market import BAR_SCHEMA, bar_rows, bars, land
+from tests.market import bars, land, walk
 
 WHOLE = {
     "300": 300,
@@ -137,12 +136,34 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
         table.read("id string")
 
 
-def test_a_merge_rewrites_only_touched_partitions_and_tidies_only_its_own_versions(spark, tmp_path):
-    PartitionedTable(spark, str(tmp_path), by_quarter()).load(bars(spark, A=[1] * 100))
-    table = PartitionedTable(spark, str(tmp_path), by_quarter())
+def test_a_run_keeps_two_of_its_own_versions_and_lists_those_of_other_runs(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    (tmp_path / "v000001").mkdir()
+    for size in range(5):
+        table.replace(spark.range(size))
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["v000001", "v000005", "v000006"]
+    assert [Path(path).name for path in table.superseded()] == ["v000001", "v000005"]
+    with pytest.raises(NoDataError, match="nothing came"):
+        table.replace(spark.range(0), if_empty="nothing came")
+    assert table.read().count() == 4
+
+
+def test_restating_one_symbol_among_hundreds_writes_only_its_rows(spark, tmp_path, monkeypatch):
+    def rows_per_part() -> list[int]:
+        return [spark.read.parquet(part).count() for part in table.locations()]
+
+    table = MergedTable(spark, str(tmp_path), BAR_KEY)
+    table.merge(bars(spark, **{f"S{number}": walk(number, 40) for number in range(300)}))
     for close in (2, 3, 4):
-        table.merge(scratch.small_frame(spark, bar_rows("A", [close] * 2, first=99), BAR_SCHEMA), replace_rows)
-    assert column(table.read(), "close") == [1] * 99 + [4, 4]
-    in_use = sorted(str(Path(path).relative_to(tmp_path)) for path in table.locations())
-    assert in_use == ["v000001/part=20234", "v000004/part=20241"]
-    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["v000001", "v000003", "v000004"]
+        table.merge(restated := bars(spark, S7=[close] * 41))
+    assert rows_per_part() == [12_000, 41, 41, 41]
+    assert table.versions_for(restated).count() == 40 + 3 * 41
+    monkeypatch.setattr(store, "MAX_NAMED_SYMBOLS", 0)
+    assert table.versions_for(restated).count() == 12_000 + 3 * 41
+
+    merged = table.read().toArrow()
+    assert merged.num_rows == 12_001 and column(table.read().where("symbol = 'S7'"), "close") == [4] * 41
+    for max_parts, expected in ((4, [12_000, 41, 41, 41]), (3, [12_000, 41]), (1, [12_001])):
+        table.compact(max_parts)
+        assert rows_per_part() == expected
+        assert_same_rows(table.read(), merged, tolerance=0)
