@@ -11,10 +11,11 @@ def _downhill(links: DataFrame) -> DataFrame:
     return stage(links.where("node != label").select(*ends).distinct(), "links")
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node with a link to a smaller one has no other link."""
-    ends = links.select(F.posexplode(F.array("label", "node")).alias("leaf", "end"))
-    return ends.groupBy("end").agg(F.expr("max(leaf) = 1 AND count(*) > 1").alias("open")).where("open").isEmpty()
+def _parents(links: DataFrame) -> DataFrame:
+    """Each node's smallest smaller neighbour, if any, and whether the link to it is the node's ``only`` one."""
+    ends = links.select("label", F.explode(F.array("label", "node")).alias("node"))
+    nodes = ends.groupBy("node").agg(F.min("label").alias("parent"), (F.count("*") == 1).alias("only"))
+    return stage(nodes.where("parent < node"), "parents")
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
@@ -25,9 +26,8 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     a component may hold any share of the graph.
     """
     links = _downhill(links.toDF("node", "label"))
-    while not _are_stars(links):
-        parents = links.groupBy("node").agg(F.min("label").alias("parent"))
-        both = links.join(parents, "node").join(parents.toDF("label", "above"), "label", "left")
+    while not (parents := _parents(links)).where(~F.col("only")).isEmpty():
+        both = links.join(parents, "node").join(parents.drop("only").toDF("label", "above"), "label", "left")
         start = F.when(F.col("label") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         links = _downhill(both.select(start.alias("node"), F.coalesce("above", "label").alias("label")))
     return links

@@ -78,23 +78,22 @@ def _signed_rows(docs: DataFrame, likeness: Likeness) -> DataFrame:
     return stage(signed.withColumn("mark", F.monotonically_increasing_id()), "signatures")
 
 
-def _shared_buckets(rows: DataFrame, likeness: Likeness) -> DataFrame:
+def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """``bucket``, ``node`` and the bucket's smallest node as ``pivot``, for buckets with different texts."""
     size = likeness.band_size
     hashes = [F.xxhash64(F.slice("signature", 1 + band * size, size)) for band in range(likeness.bands)]
     buckets = F.array(*(hashed.bitwiseAND(-MAX_BANDS) + band for band, hashed in enumerate(hashes)))
-    banded = rows.select("node", F.explode(buckets).alias("bucket"))
-    ends = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("largest"))
-    return stage(banded.join(ends.where("pivot != largest").drop("largest"), "bucket").distinct(), "buckets")
+    banded = nodes.select("node", F.explode(buckets).alias("bucket"))
+    pivots = banded.groupBy("bucket").agg(F.when(F.count("*") > 1, F.min("node")).alias("pivot")).dropna()
+    return stage(banded.join(stage(pivots, "pivots"), "bucket"), "buckets")
 
 
-def _candidates(docs: DataFrame, rows: DataFrame, members: DataFrame) -> DataFrame:
+def _candidates(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
     """The ``signature`` and one copy of the ``text`` of each node in a shared bucket."""
-    wanted = rows.join(members.select("node").distinct(), "node", "left_semi")
-    first_copies = rows.groupBy("node").agg(F.min("id").alias("id"))
-    chosen = wanted.join(first_copies, ["id", "node"], "left_semi").dropDuplicates(["id", "node"])
-    texts = docs.select(*_keys(), whole_text().alias("text")).join(chosen, ["id", "node"])
-    return stage(texts.dropDuplicates(["id", "node"]).select("node", "signature", "text"), "candidates")
+    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi")
+    texts = docs.select(F.struct(*_keys()).alias("key"), whole_text().alias("text"))
+    found = texts.join(wanted.select(F.struct("id", "node").alias("key"), "signature"), "key").dropDuplicates(["key"])
+    return stage(found.select("key.node", "signature", "text"), "candidates")
 
 
 def _pivot_links(members: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
@@ -141,7 +140,7 @@ def _open_tiles(members: DataFrame, candidates: DataFrame, labels: DataFrame, li
     outer, inner, inside = F.col("outer"), F.col("inner"), F.col("label") == F.col("main_label")
     chunk = F.when(inside, outer + F.pmod("node", inner)).otherwise(F.pmod("node", outer))
     meets = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    placed = labelled.join(layout, "bucket").join(candidates.select("node", "signature"), "node")
+    placed = labelled.join(stage(layout, "layout"), "bucket").join(candidates.select("node", "signature"), "node")
     copies = placed.withColumn("chunk", chunk).withColumn("other", F.explode(meets))
     tiles = copies.groupBy("bucket", F.least("chunk", "other").alias("first"), F.greatest("chunk", "other").alias("second"))
     return tiles.agg(F.collect_list(F.struct("node", "label", "chunk", "signature")).alias("members"))
@@ -195,8 +194,9 @@ def _tile_links(tiles: DataFrame, candidates: DataFrame, likeness: Likeness) ->
 
 def _classified_rows(docs: DataFrame, likeness: Likeness) -> DataFrame:
     rows = _signed_rows(docs, likeness)
-    members = _shared_buckets(rows, likeness)
-    candidates = _candidates(docs, rows, members)
+    nodes = stage(rows.select("id", "node", "signature").dropDuplicates(["node"]), "nodes")
+    members = _shared_buckets(nodes, likeness)
+    candidates = _candidates(docs, nodes, members)
     labels = smallest_connected(_pivot_links(members, candidates, likeness))
     further = _tile_links(_open_tiles(members, candidates, labels, likeness), candidates, likeness)
     if not further.isEmpty():
@@ -204,7 +204,7 @@ def _classified_rows(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     labelled = _labelled(rows.drop("signature"), labels)
     head = F.min(F.struct("id", "node", "mark", "doc_id")).alias("head")
-    classes = labelled.groupBy("label").agg(head, F.count("*").alias("class_size"))
+    classes = stage(labelled.groupBy("label").agg(head, F.count("*").alias("class_size")), "classes")
     return labelled.join(classes, "label").withColumn("kept", F.col("mark") == F.col("head.mark"))
 
 

@@ -9,18 +9,25 @@ from pyspark.sql import functions as F
 
 from barloom.sources.scratch import materialize
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Free shuffle files as soon as a table is written, and split a hot join key even if that costs another shuffle.
+WHILE_STAGING = ("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "spark.sql.adaptive.forceOptimizeSkewedJoin")
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to the shared checkpoint folder, and let Spark free the shuffle files behind them at once."""
+    """Write ``rows`` to the shared checkpoint folder and return them as a scan.
+
+    An aggregate that is joined back on a key that may be hot must be staged first. Spark splits a hot key over
+    tasks only if both sides of the join come straight from a shuffle.
+    """
     settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in WHILE_STAGING}
     try:
+        for name in before:
+            settings.set(name, "true")
         return materialize(rows, label)
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
