@@ -177,10 +177,13 @@ def _estimate(counts: DataFrame, stored_ngrams: int, min_count: int) -> tuple[So
 
 
 def _each_copied_text_once(texts: DataFrame) -> DataFrame:
-    """Every distinct text stays. The later copies of the ``COPIED_TEXTS`` most copied ones go, without a shuffle."""
+    """Every distinct text stays, but one that makes up over one row in ``COPIED_TEXTS`` loses its later copies.
+
+    There cannot be that many such texts, so their hashes are broadcast and no text is shuffled.
+    """
     keyed = texts.withColumn("content", F.xxhash64("slot", "text"))
-    groups = keyed.groupBy("content").agg(F.count("*").alias("copies"), F.min("id").alias("first")).where("copies > 1")
-    copied = stage(groups.orderBy(F.desc("copies"), "content").limit(COPIED_TEXTS), "copied-texts")
+    groups = keyed.groupBy("content").agg(F.count("*").alias("copies"), F.min("id").alias("first"))
+    copied = stage(groups.where(F.col("copies") > max(texts.count() // COPIED_TEXTS, 1)), "copied-texts")
     return keyed.join(F.broadcast(copied), "content", "left").where("first IS NULL OR first = id").select("slot", "text")
 
 

@@ -109,6 +109,15 @@ def _with_features(rows: DataFrame, counts: DataFrame, prior: float, held_out: C
     return rows.withColumn("features", array_to_vector(F.array(*(feature.cast("double") for feature in features))))
 
 
+def _lowest_hashes(labelled: DataFrame, count: int, seed: int) -> DataFrame:
+    """``url``, ``label`` and ``fold`` of the sample. A cut on the hash, with room to spare, comes before any shuffle."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "url"), 1)
+    share = (2 * count + 100) / max(labelled.agg(F.approx_count_distinct("url")).first()[0], 1)
+    examples = labelled.where(draw / 2.0**63 <= share).select("url", (F.col("verdict") == BLOCK).cast("double").alias("label"))
+    sample = examples.distinct().orderBy(draw, "url", "label").limit(count)
+    return stage(sample.withColumn("fold", (draw % FOLDS).cast("int")), "url-sample")
+
+
 def _suffix_counts(sample: DataFrame) -> DataFrame:
     """Labelled and blocked URLs per suffix outside each fold. Fold ``FOLDS`` is empty, so its counts are the totals."""
     kinds = [F.struct(F.lit(kind), F.xxhash64(suffix)) for kind, suffix in suffixes(F.col("url")).items()]
@@ -135,10 +144,7 @@ class UrlClassifier:
         Rows with a null URL, or a verdict other than allow or block, are left out.
         """
         known = labelled.where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
-        examples = known.select("url", (F.col("verdict") == BLOCK).cast("double").alias("label")).distinct()
-        draw = F.xxhash64(F.lit(seed), "url")
-        sample = examples.orderBy(draw, "url", "label").limit(training_urls)
-        sample = stage(sample.withColumn("fold", F.pmod(draw, F.lit(FOLDS)).cast("int")), "url-sample")
+        sample = _lowest_hashes(known, training_urls, seed)
         prior = sample.agg(F.avg("label")).first()[0] or 0.0
         if prior in (0.0, 1.0):
             return cls(None, None, prior)
