@@ -94,8 +94,10 @@ class ByteCodec:
 
     def _encode_pre_token(self, pre_token: str) -> bytes:
         letters = _as_letters(pre_token.encode())
+        ids = self._model.encode(letters)
         # Under rank files a pre-token that is itself a token stays whole, even if no chain of merges leads to it.
-        ids = [self._whole[letters]] if letters in self._whole else self._model.encode(letters)
+        if len(ids) > 1 and letters in self._whole:
+            ids = [self._whole[letters]]
         return struct.pack(f"<{len(ids)}i", *ids)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
