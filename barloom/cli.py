@@ -37,7 +37,7 @@ def _settings(arguments: argparse.Namespace) -> Settings:
     if not settings.data_dir:
         raise SettingsError("give --data, or data_dir in the settings file")
     if arguments.job in SAVING_JOBS and not settings.output_dir:
-        raise SettingsError(f"give --output, or output_dir in the settings file: {arguments.job} keeps its tables there")
+        raise SettingsError(f"give --output, or output_dir in the settings file: {arguments.job} saves tables there")
     return settings
 
 

@@ -43,7 +43,8 @@ def current_bars(downloads: DataFrame, key: str = "symbol", *, count_versions: b
 def newer_than_stored(arrived: DataFrame, stored: DataFrame, recency: str) -> DataFrame:
     """The arrived bars of which no equally recent version is stored, so that repeating a load changes nothing."""
     held = stored.select(*BAR_KEY, recency).toDF("_symbol", "_trade_date", "_recency")
-    return arrived.join(held, F.expr(f"symbol = _symbol AND trade_date = _trade_date AND {recency} <= _recency"), "left_anti")
+    is_known = F.expr(f"symbol = _symbol AND trade_date = _trade_date AND {recency} <= _recency")
+    return arrived.join(held, is_known, "left_anti")
 
 
 def newest_file_bars(file_bars: DataFrame) -> DataFrame:

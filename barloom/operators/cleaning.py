@@ -13,7 +13,8 @@ POSITIVE_FLOOR = 1e-10
 
 
 def _gaps_as_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rewrite(rows, [name for name, kind in rows.dtypes if kind in ("float", "double") and name in columns], finite)
+    floating = [name for name, kind in rows.dtypes if kind in ("float", "double") and name in columns]
+    return rewrite(rows, floating, finite)
 
 
 def fill_gaps(rows: DataFrame, columns: Sequence[str], by: Timeline = BY_SYMBOL) -> DataFrame:
@@ -26,7 +27,10 @@ def fill_gaps(rows: DataFrame, columns: Sequence[str], by: Timeline = BY_SYMBOL)
 
 
 def interpolate_gaps(rows: DataFrame, columns: Sequence[str], by: Timeline = BY_SYMBOL) -> DataFrame:
-    """Fill gaps (null, NaN or infinite) along straight lines by row position, as doubles; ends take the nearest value."""
+    """Fill gaps (null, NaN or infinite) along straight lines by row position. Gives doubles.
+
+    The ends take the nearest value.
+    """
     neighbours, filled = {}, {}
     for number, name in enumerate(columns):
         x, a, b = f"double({quoted(name)})", f"_before_{number}", f"_after_{number}"

@@ -69,7 +69,8 @@ def fit_log_scaler(rows: DataFrame, columns: Sequence[str], logged: Collection[s
     The same pass gives each column's statistics before any logarithm, in the struct ``raw``.
     """
     is_logged = F.col("column_no").isin([number for number, name in enumerate(columns) if name in logged])
-    values = cells(rows, columns).withColumn("shaped", F.when(is_logged, F.expr(_log("value"))).otherwise(F.col("value")))
+    shaped = F.when(is_logged, F.expr(_log("value"))).otherwise(F.col("value"))
+    values = cells(rows, columns).withColumn("shaped", shaped)
     fitted = values.groupBy("column_no").agg(_statistics("shaped").alias("fit"), _statistics("value").alias("raw"))
     return fitted.select(column_name(columns), "fit.*", is_logged.alias("is_logged"), "raw")
 
@@ -148,7 +149,7 @@ def cells_without_outliers(rows: DataFrame, numbers: str, deviations: float = 3.
 
 
 def watch_outliers(rows: DataFrame, scaler: DataFrame, deviations: float) -> tuple[DataFrame, Callable[[], DataFrame]]:
-    """Count outliers in passing: the rows to write, and a function that afterwards adds ``n_outliers`` to the scaler."""
+    """Count outliers in passing. Gives the rows to write, and a function that then reports ``n_outliers``."""
     fitted, seen = [Statistics(*row) for row in scaler.select(*Statistics._fields).collect()], Observation()
     counts = (F.expr(f"count_if({each.is_outlier(deviations)})").alias(each.column_name) for each in fitted)
 

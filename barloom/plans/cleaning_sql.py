@@ -69,7 +69,8 @@ CLEAN_CSV_PANEL = f"""
         SELECT column_name, avg(value) AS mean, stddev_pop(value) AS deviation, min(value) < max(value) AS varies
         FROM numbers GROUP BY ALL HAVING count(value) > 0
     ), outliers AS (
-        SELECT file_id, line_no FROM numbers JOIN fits USING (column_name) WHERE varies AND abs(value - mean) > 3 * deviation
+        SELECT file_id, line_no FROM numbers JOIN fits USING (column_name)
+        WHERE varies AND abs(value - mean) > 3 * deviation
     ), kept AS (
         SELECT file_id, line_no, symbol, trade_date, unnest((SELECT list(column_name) FROM fits)) AS column_name
         FROM bars ANTI JOIN outliers USING (file_id, line_no)

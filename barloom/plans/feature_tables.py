@@ -76,7 +76,8 @@ class FeatureTables:
     def panel_tag(self) -> str:
         """What the features depend on before any cleaning."""
         spark, settings = self.outputs.spark, self.settings
-        downloads = between_dates(read_table(spark, self.data_dir, "daily_bars"), settings.start_date, settings.end_date)
+        landed = read_table(spark, self.data_dir, "daily_bars")
+        downloads = between_dates(landed, settings.start_date, settings.end_date)
         left_out = self.role == "secondary" and rows_signature(inputs.targets(spark, self.data_dir, settings))
         return fingerprint(rows_signature(downloads), left_out, settings.analysis_start, settings.windows)
 
@@ -151,7 +152,8 @@ class FeatureTables:
 
 def unscaled_columns(spark: SparkSession, data_dir: str, settings: Settings, columns: Sequence[str]) -> DataFrame:
     """Some columns of the unscaled target table, straight from the downloads and without building the rest of it."""
-    return clean_as_target(inputs.study_features(inputs.stock_bars(spark, data_dir), settings, columns), columns, settings)
+    table = inputs.study_features(inputs.stock_bars(spark, data_dir), settings, columns)
+    return clean_as_target(table, columns, settings)
 
 
 def _saved_columns(spark: SparkSession, data_dir: str, settings: Settings, columns: Sequence[str]) -> DataFrame | None:

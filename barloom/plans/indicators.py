@@ -117,4 +117,5 @@ def incremental_indicators(spark: SparkSession, data_dir: str, settings: Setting
 
     touched = table.read().join(first_dates(later), "symbol").where("trade_date >= since")
     known = earlier.select(*BAR_KEY).distinct().withColumn("action", F.lit("update"))
-    return touched.join(known, list(BAR_KEY), "left").fillna("insert", ["action"]).select(*BAR_KEY, "action", *PANEL_COLUMNS)
+    compared = touched.join(known, list(BAR_KEY), "left").fillna("insert", ["action"])
+    return compared.select(*BAR_KEY, "action", *PANEL_COLUMNS)

@@ -26,7 +26,9 @@ DOWNLOAD_OUTCOMES = f"""
 """
 
 _IS_NUMBER = "regexp_full_match($_text, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"
-DECIMAL_FIELD = f"CASE WHEN {_IS_NUMBER} AND isfinite(try_cast($_text AS DOUBLE)) THEN try_cast($_text AS DOUBLE) END AS $"
+DECIMAL_FIELD = (
+    f"CASE WHEN {_IS_NUMBER} AND isfinite(try_cast($_text AS DOUBLE)) THEN try_cast($_text AS DOUBLE) END AS $"
+)
 _VOLUME = f"CASE WHEN {_IS_NUMBER} AND try_cast($_text AS DOUBLE) % 1 = 0 THEN try_cast($_text AS BIGINT) END AS $"
 
 FILE_LINES = rf"""

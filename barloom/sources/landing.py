@@ -66,6 +66,6 @@ def table_signature(spark: SparkSession, data_dir: str, *names: str) -> str:
 
 
 def rows_signature(rows: DataFrame) -> str:
-    """A text that changes with the rows themselves, whatever files they lie in. Takes one scan and no shuffle of rows."""
+    """A text that changes with the rows themselves, whatever files they lie in. Takes one scan."""
     count, digest = rows.agg(F.count("*"), F.sum(F.xxhash64(F.struct("*")).cast("decimal(20)"))).first()
     return f"{count}:{digest}"

@@ -61,14 +61,17 @@ class Table:
     def superseded(self) -> list[str]:
         """The version folders that are no longer read, and that a retention policy may remove."""
         parts = self._current()["parts"]
-        return [f"{self.folder.path}/{name}" for name in map(_version_name, self._versions()) if name < parts[-1] and name not in parts]
+        unused = (name for name in map(_version_name, self._versions()) if name < parts[-1] and name not in parts)
+        return [f"{self.folder.path}/{name}" for name in unused]
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The current rows; with a declared schema, just those columns, after checking them."""
         rows = self._rows(self._current())
         return rows if schema is None else rows.to(check_schema(rows.schema, schema, self.folder.path))
 
-    def replace(self, rows: DataFrame, *, csv: bool = False, tag: str | None = None, if_empty: str | None = None) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, *, csv: bool = False, tag: str | None = None, if_empty: str | None = None
+    ) -> DataFrame:
         """Overwrite the table with ``rows`` and return them as saved. ``if_empty`` makes no rows an error."""
         commit = {"schema": rows.schema.jsonValue(), "parts": [self._write(rows, csv)], "csv": csv, "tag": tag}
         if if_empty and self._rows(commit).isEmpty():
@@ -101,7 +104,8 @@ class Table:
         return name
 
     def _commit(self, commit: dict) -> DataFrame:
-        in_use = {f"{self.folder.path}/{part}" for each in (self._last_commit() or commit, commit) for part in each["parts"]}
+        before = self._last_commit() or commit
+        in_use = {f"{self.folder.path}/{part}" for part in (*before["parts"], *commit["parts"])}
         (self.folder / commit["parts"][-1]).write_text(COMMIT_FILE, json.dumps(commit))
         log.info("saved %s/%s", self.folder.path, commit["parts"][-1])
         own = _written_by_this_run[self.folder.path]

@@ -25,7 +25,8 @@ def test_interpolation_counts_rows_and_holds_the_ends(spark):
 
 @pytest.mark.parametrize("width", [1, 152])
 @pytest.mark.parametrize(
-    ("repair", "expected"), [(cleaning.fill_gaps, [1, 1, 1, 1, 1, 5, 5]), (cleaning.interpolate_gaps, [1, 1, 2, 3, 4, 5, 5])]
+    ("repair", "expected"),
+    [(cleaning.fill_gaps, [1, 1, 1, 1, 1, 5, 5]), (cleaning.interpolate_gaps, [1, 1, 2, 3, 4, 5, 5])],
 )
 def test_nan_and_infinities_are_gaps_at_any_width(spark, width, repair, expected):
     names = [f"x{number}" for number in range(width)]
@@ -84,5 +85,7 @@ def test_a_folder_of_csv_files_with_any_columns_is_cleaned(spark, tmp_path):
     cleaned = records(clean_csv_panel(spark, "no tables", settings), "symbol", "line_no", "column_name")
     lines = {("A", 2): (1, None, 0.1), ("A", 3): (1, 2.5, 0.1), ("B", 2): (1, None, None), ("B", 3): (None,) * 3}
     assert {key: row.value for key, row in cleaned.items()} == {
-        (*line, name): value for line, values in lines.items() for name, value in zip(("close", "adj close", "lot"), values)
+        (*line, name): value
+        for line, values in lines.items()
+        for name, value in zip(("close", "adj close", "lot"), values, strict=True)
     }

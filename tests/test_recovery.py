@@ -11,7 +11,7 @@ from barloom.names import BAR_KEY
 from barloom.plans import indicators, indicators_sql, ingest, live_sql, refresh, screening
 from barloom.plans.feature_tables import FeatureTables
 from barloom.settings import Settings
-from barloom.sources.landing import read_table, table_path, table_signature
+from barloom.sources.landing import table_path, table_signature
 from barloom.sources.store import MergedTable, Outputs
 from barloom.streaming import bars as streaming
 from tests.compare import assert_same_rows, column, run_sql

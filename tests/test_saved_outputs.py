@@ -124,7 +124,8 @@ def assert_holds(saved, expected, key: list[str]) -> None:
 
 
 def test_chart_data_of_the_exploratory_study(market):
-    daily, monthly, key = market.saved("eda_report", "eda_daily"), market.saved("eda_report", "eda_monthly"), list(BAR_KEY)
+    daily, monthly = (market.saved("eda_report", table) for table in ("eda_daily", "eda_monthly"))
+    key = list(BAR_KEY)
     assert_holds(daily, market.frame("indicator_panel")[[*key, "close", "sma", "ema", *BANDS, "obv"]], key)
     assert_holds(daily, market.frame("trend_line")[[*key, "trend"]], key)
     assert_holds(daily, market.frame("rolling_stats")[[*key, "std_50"]].rename(columns={"std_50": "volatility"}), key)
@@ -155,7 +156,8 @@ def test_saved_test_predictions_and_residual_curves(market):
 
 def test_outside_reports(market):
     key, cell = ["series_name", "column_name"], {"id_vars": ["series_name", "trade_date"], "var_name": "column_name"}
-    assert_holds(market.saved("exogenous_ingest", "reports/outside_summary"), market.frame("exogenous_summary"), key[:1])
+    summary = market.saved("exogenous_ingest", "reports/outside_summary")
+    assert_holds(summary, market.frame("exogenous_summary"), ["series_name"])
     large = market.frame("exogenous_features").melt(**cell).query("value > 1e9")
     assert_holds(market.saved("exogenous_preprocess", "reports/outside_large_values"), large, [*key, "trade_date"])
     scores = market.frame("exogenous_preprocess").melt(**cell).eval("n_outliers = abs(value) > 3")
@@ -165,7 +167,8 @@ def test_outside_reports(market):
 
 def test_selection_screening_and_feature_reports(market):
     passing = market.frame("feature_selection").query("passes_vif").sort_values("vif", ascending=False)
-    assert list(market.saved("feature_selection", "reports/features_within_vif_limit")["feature"]) == list(passing["feature"])
+    reported = market.saved("feature_selection", "reports/features_within_vif_limit")
+    assert list(reported["feature"]) == list(passing["feature"])
     rows = market.frame("target_features").groupby("symbol", as_index=False).agg(n_rows=("close", "size"))
     assert_holds(market.saved("target_features", "reports/target_rows_per_symbol"), rows, ["symbol"])
     skipped = set(market.frame("candidate_universe")["symbol"]) - set(rows["symbol"])

@@ -10,7 +10,7 @@ from numpy.testing import assert_allclose
 
 from barloom.errors import NoDataError
 from barloom.names import FEATURE_COLUMNS, MODEL_FEATURES
-from barloom.plans import JOBS, feature_tables, features, features_sql, inputs_sql, ridge, screening
+from barloom.plans import JOBS, feature_tables, features_sql, inputs_sql, ridge, screening
 from barloom.plans.experiments import compare_experiments
 from barloom.plans.feature_tables import FeatureTables
 from barloom.settings import DEFAULTS, Settings
@@ -59,14 +59,16 @@ def test_a_stored_screen_is_never_stale(spark, tmp_path):
     land(tmp_path, "daily_bars", downloads(bar_rows("A", walk(0, 9))))
     assert screening.screen_stored_features(spark, str(tmp_path), settings).count() == 9
     land(tmp_path, "daily_bars", downloads(bar_rows("A", [1.0, 2.0, 3.0]), FETCHED + timedelta(1)))
-    assert column(screening.screen_stored_features(spark, str(tmp_path), replace(settings, end_date=day(2))), "close") == [1, 2]
+    shorter = screening.screen_stored_features(spark, str(tmp_path), replace(settings, end_date=day(2)))
+    assert column(shorter, "close") == [1, 2]
 
 
 def test_new_bars_are_scored_with_the_scaler_and_models_of_the_study(market):
     def logged(end: date) -> pd.DataFrame:
         table = features_sql.features(COLUMNS).replace(str(DEFAULTS.end_date), str(end))
         bounded = inputs_sql.replaced(table, "CASE WHEN $ <= 0 THEN 1e-10 WHEN $ <= 1e10 THEN $ END", COLUMNS)
-        return np.log1p(market.sql(inputs_sql.filled(bounded, COLUMNS)).set_index(["symbol", "trade_date"]).sort_index())
+        filled = market.sql(inputs_sql.filled(bounded, COLUMNS))
+        return np.log1p(filled.set_index(["symbol", "trade_date"]).sort_index())
 
     study, later = logged(DEFAULTS.end_date), logged(date.max)
     mean, deviation = study.mean(), study.std(ddof=0)
@@ -118,7 +120,8 @@ def test_the_default_experiment_is_the_baseline_and_the_custom_one_follows_its_s
     scaled = ((table - table.mean()) / table.std(ddof=0))[[*COLUMNS, "rsi"]].dropna()
     for symbol, row in custom.iterrows():
         training = scaled.loc[symbol].to_numpy()[: row.n_train]
-        errors = [brute_force.ridge_validation_error(training[:, 1:], training[:, 0], alpha) for alpha in (0.1, 1, 10, 100)]
+        x, y = training[:, 1:], training[:, 0]
+        errors = [brute_force.ridge_validation_error(x, y, alpha) for alpha in (0.1, 1, 10, 100)]
         assert row.n_train == len(scaled.loc[symbol]) * 4 // 5 and row.cv_mse == pytest.approx(min(errors), abs=1e-9)
 
     errors = result["cv_mse"].unstack(0).fillna(np.inf)
