@@ -22,7 +22,7 @@ from barloom.errors import SettingsError
 from barloom.llm.batches import BATCH_BYTES, ROW_BYTES, bounded_slices, list_array, map_texts, offsets_of, whole_text
 from barloom.llm.components import smallest_connected
 from barloom.llm.darts import dart_signatures, weighted_jaccard, weighted_shingles
-from barloom.llm.staging import id_order, stage
+from barloom.llm.staging import id_order, stage, stage_outcome
 
 TILE = ["bucket", "first", "second"]
 # The band's number is kept in the low bits of its bucket.
@@ -142,7 +142,8 @@ def _open_tiles(members: DataFrame, candidates: DataFrame, labels: DataFrame, li
     meets = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
     placed = labelled.join(stage(layout, "layout"), "bucket").join(candidates.select("node", "signature"), "node")
     copies = placed.withColumn("chunk", chunk).withColumn("other", F.explode(meets))
-    tiles = copies.groupBy("bucket", F.least("chunk", "other").alias("first"), F.greatest("chunk", "other").alias("second"))
+    chunks = F.least("chunk", "other").alias("first"), F.greatest("chunk", "other").alias("second")
+    tiles = copies.groupBy("bucket", *chunks)
     return tiles.agg(F.collect_list(F.struct("node", "label", "chunk", "signature")).alias("members"))
 
 
@@ -172,7 +173,8 @@ def _tile_links(tiles: DataFrame, candidates: DataFrame, likeness: Likeness) ->
                     nodes = members.field("node").to_numpy()
                     partners = list_array(nodes[np.nonzero(likely)[1]], offsets_of(likely.sum(axis=1)))
                     keys = {name: np.full(len(nodes), value) for name, value in tile.items()}
-                    rows = pa.record_batch(keys | {"node": nodes, "label": members.field("label"), "partners": partners})
+                    own = {"node": nodes, "label": members.field("label"), "partners": partners}
+                    rows = pa.record_batch(keys | own)
                     yield rows.filter(likely.any(axis=0) | likely.any(axis=1))
 
     def confirm(tile: pa.Table) -> pa.Table:
@@ -216,11 +218,12 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     repeated. Null ids come last. Texts shorter than a shingle match only the same words, and null and blank texts
     form one class. Other columns are ignored; no rows give no rows.
     """
-    return _classified_rows(docs, likeness).select("doc_id", F.col("head.doc_id").alias("class_id"), "class_size", "kept")
+    class_id = F.col("head.doc_id").alias("class_id")
+    return _classified_rows(docs, likeness).select("doc_id", class_id, "class_size", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicate_classes`` keeps, with all their columns."""
-    kept = stage(_classified_rows(docs, likeness).where("kept").select("id", "node"), "kept")
+    kept = stage_outcome(lambda: _classified_rows(docs, likeness).where("kept").select("id", "node"), "kept")
     packed = docs.select(F.struct("*").alias("row"), *_keys())
     return packed.join(kept, ["id", "node"], "left_semi").dropDuplicates(["id", "node"]).select("row.*")

@@ -1,16 +1,20 @@
 """Intermediate tables of corpus jobs, and row numbers that no single task has to hand out."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import copy_context
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.sources.scratch import materialize
+from barloom.sources.scratch import materialize, scratch_scope
 
 # Free shuffle files as soon as a table is written, and split a hot join key even if that costs another shuffle.
-WHILE_STAGING = ("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "spark.sql.adaptive.forceOptimizeSkewedJoin")
+WHILE_STAGING = (
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+)
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
@@ -30,6 +34,13 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
             settings.set(name, value)
 
 
+def stage_outcome(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Stage the result of ``build``, then remove the tables that it staged along the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(stage, build(), label)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
