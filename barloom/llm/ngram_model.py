@@ -184,7 +184,8 @@ def _each_copied_text_once(texts: DataFrame) -> DataFrame:
     keyed = texts.withColumn("content", F.xxhash64("slot", "text"))
     groups = keyed.groupBy("content").agg(F.count("*").alias("copies"), F.min("id").alias("first"))
     copied = stage(groups.where(F.col("copies") > max(texts.count() // COPIED_TEXTS, 1)), "copied-texts")
-    return keyed.join(F.broadcast(copied), "content", "left").where("first IS NULL OR first = id").select("slot", "text")
+    marked = keyed.join(F.broadcast(copied), "content", "left")
+    return marked.where("first IS NULL OR first = id").select("slot", "text")
 
 
 def fit_ngram_model(
@@ -203,7 +204,8 @@ def fit_ngram_model(
         raise SettingsError(f"vocabulary_words must lie between 1 and {(1 << ID_BITS) - FIRST_WORD}")
     by_size = docs.groupBy(F.col("lang").cast("string").alias("lang")).count().dropna().orderBy(F.desc("count"), "lang")
     languages = [row.lang for row in by_size.take(SLOTS - 1)]
-    texts = _each_copied_text_once(docs.select(id_order().alias("id"), language_slot(languages), whole_text().alias("text")))
+    rows = docs.select(id_order().alias("id"), language_slot(languages), whole_text().alias("text"))
+    texts = _each_copied_text_once(rows)
 
     with scratch_scope():
         word_counts = _count_keys(texts, _word_keys)
@@ -220,7 +222,8 @@ def fit_ngram_model(
         for order in range(ORDER, 0, -1):
             if order < ORDER:
                 # Below the top order, an n-gram counts once for each different word that came before it.
-                counts = stage(counts.groupBy(F.col("key").bitwiseAND(_order_mask(order)).alias("key")).count(), "counts")
+                ending = F.col("key").bitwiseAND(_order_mask(order)).alias("key")
+                counts = stage(counts.groupBy(ending).count(), "counts")
             own, rest = _estimate(counts, stored_ngrams, min_count if order > 1 else 1)
             discounted.insert(0, own)
             backoff.insert(0, rest)

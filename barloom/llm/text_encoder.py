@@ -43,7 +43,8 @@ class TextEncoder:
         self._hashes, self._places = ~np.zeros(1, np.uint64), np.zeros(1, np.int32)
         self._divider = self._encode_each([DIVIDER]).flatten().to_pylist()
         words = cut_words(pa.array([PROBE]))[0].cast(pa.string()).to_pylist()
-        self.by_words = len(self._divider) == 1 and self._encode_words(words).values == self._encode_each([PROBE]).values
+        whole = self._encode_each([PROBE]).values
+        self.by_words = len(self._divider) == 1 and self._encode_words(words).values == whole
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that part them."""

@@ -110,10 +110,11 @@ def _with_features(rows: DataFrame, counts: DataFrame, prior: float, held_out: C
 
 
 def _lowest_hashes(labelled: DataFrame, count: int, seed: int) -> DataFrame:
-    """``url``, ``label`` and ``fold`` of the sample. A cut on the hash, with room to spare, comes before any shuffle."""
+    """The sample's ``url``, ``label`` and ``fold``. A generous cut on the hash comes before any shuffle."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "url"), 1)
     share = (2 * count + 100) / max(labelled.agg(F.approx_count_distinct("url")).first()[0], 1)
-    examples = labelled.where(draw / 2.0**63 <= share).select("url", (F.col("verdict") == BLOCK).cast("double").alias("label"))
+    label = (F.col("verdict") == BLOCK).cast("double").alias("label")
+    examples = labelled.where(draw / 2.0**63 <= share).select("url", label)
     sample = examples.distinct().orderBy(draw, "url", "label").limit(count)
     return stage(sample.withColumn("fold", (draw % FOLDS).cast("int")), "url-sample")
 
@@ -149,7 +150,8 @@ class UrlClassifier:
         if prior in (0.0, 1.0):
             return cls(None, None, prior)
         counts = _suffix_counts(sample)
-        training = stage(_with_features(sample, counts, prior, F.col("fold")).select("features", "label"), "url-features")
+        features = _with_features(sample, counts, prior, F.col("fold"))
+        training = stage(features.select("features", "label"), "url-features")
         return cls(GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed).fit(training), counts, prior)
 
     def score(self, pages: DataFrame) -> DataFrame:

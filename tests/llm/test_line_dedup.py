@@ -24,14 +24,16 @@ def test_suffixes_and_their_common_prefixes_are_those_of_a_plain_sort(spark, sql
     expected = sorted((sequences[key][place:], key, place) for key, place, _ in rows)
 
     found = suffix_array(small_frame(spark, rows, "sequence int, place int, symbol bigint")).orderBy("number").collect()
-    assert [(row.number, row.sequence, row.place) for row in found] == [(at, *own[1:]) for at, own in enumerate(expected)]
+    assert [row.number for row in found] == list(range(len(rows)))
+    assert [(row.sequence, row.place) for row in found] == [own[1:] for own in expected]
     assert [row.lcp for row in found] == [0, *(len(commonprefix([a[0], b[0]])) for a, b in zip(expected, expected[1:]))]
 
 
 def brute_force(texts: list[str], min_lines: int, min_chars: int) -> list[tuple]:
     """Compare every suffix with every other: the new text, the removed lines and the longest repeat of each text."""
     lines = [[(at, line) for at, line in enumerate(text.split("\n")) if line.strip()] for text in texts]
-    suffixes = [(key, place, [line for _, line in own[place:]]) for key, own in enumerate(lines) for place in range(len(own))]
+    starts = [(key, place) for key, own in enumerate(lines) for place in range(len(own))]
+    suffixes = [(key, place, [line for _, line in lines[key][place:]]) for key, place in starts]
     removed, longest = [set() for _ in texts], [0] * len(texts)
     for number, (key, place, suffix) in enumerate(suffixes):
         shared = [len(commonprefix([suffix, other])) for *_, other in suffixes]
@@ -51,7 +53,8 @@ def test_cuts_match_brute_force_with_a_run_in_a_third_of_the_documents(spark, sq
     bodies = [[*rng.choices(stock, k=rng.randint(0, 5)), f"own {key}", *rng.choices(stock, k=3)] for key in range(45)]
     texts = ["\n".join(body + ["x", "y", "z"] * (key % 3 == 1)) for key, body in enumerate(bodies)]
     found = dedupe_lines(documents(spark, enumerate(texts)), min_lines, min_chars).orderBy("doc_id").collect()
-    assert [(row.text, row.removed_lines, row.longest_repeat) for row in found] == brute_force(texts, min_lines, min_chars)
+    expected = brute_force(texts, min_lines, min_chars)
+    assert [(row.text, row.removed_lines, row.longest_repeat) for row in found] == expected
 
 
 def test_odd_rows_have_defined_results_and_keep_their_columns(spark):
@@ -82,5 +85,5 @@ def test_no_rows_give_no_rows(no_documents):
 
 
 def test_the_query_removes_the_lines_that_sql_finds_in_the_samples(spark, samples):
-    found = [(row.doc_id, line) for row in queries.deduplicated_lines(spark, samples).collect() for line in row.removed_lines]
+    found = queries.deduplicated_lines(spark, samples).selectExpr("doc_id", "explode(removed_lines)").collect()
     assert found and in_order(found) == in_order(run_sql(queries_sql.REMOVED_LINES, samples))

@@ -51,7 +51,8 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 def test_signatures_agree_as_often_as_texts_are_similar():
     rng = random.Random(0)
     base, chorus = prose(rng, 300), prose(rng, 12) + " "
-    pairs = [(base, edited(rng, base, edits)) for edits in (0, 3, 20, 300)] + [(chorus * 2, chorus * 30), ("a b", "a  b")]
+    pairs = [(base, edited(rng, base, edits)) for edits in (0, 3, 20, 300)]
+    pairs += [(chorus * 2, chorus * 30), ("a b", "a  b")]
     sides = [weighted_shingles(pa.array(side), 5) for side in zip(*pairs)]
     expected = [similarity(weights(left), weights(right)) for left, right in pairs]
     assert weighted_jaccard(*sides) == pytest.approx(expected)
@@ -71,7 +72,8 @@ def test_components_of_a_long_path_a_star_and_random_links(spark):
     links = [*zip(nodes[:100], nodes[1:100]), *((nodes[100], leaf) for leaf in nodes[100:200])]
     links += [tuple(rng.choices(nodes[200:], k=2)) for _ in range(70)]
     expected = {node: label for node, label in components(nodes, links).items() if node != label}
-    assert in_order(smallest_connected(small_frame(spark, links, "a bigint, b bigint")).collect()) == in_order(expected.items())
+    found = smallest_connected(small_frame(spark, links, "a bigint, b bigint")).collect()
+    assert in_order(found) == in_order(expected.items())
 
 
 @pytest.mark.parametrize("tile_nodes", [3, 128])

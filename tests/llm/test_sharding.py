@@ -44,7 +44,8 @@ def test_places_follow_from_the_rank_of_the_id_whatever_the_partitions(spark, sq
 def test_odd_rows_all_get_a_place_and_keep_their_columns(odd_documents):
     placed = assign_shards(odd_documents, 4)
     assert sorted(4 * row.slot + row.shard for row in placed.collect()) == list(range(odd_documents.count()))
-    assert in_order(placed.drop("row_number", "shard", "slot").collect()) == in_order(odd_documents.drop("slot").collect())
+    carried = placed.drop("row_number", "shard", "slot")
+    assert in_order(carried.collect()) == in_order(odd_documents.drop("slot").collect())
 
 
 def test_no_rows_give_no_rows(no_documents):

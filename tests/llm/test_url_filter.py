@@ -52,7 +52,8 @@ def test_the_trees_are_accurate_on_urls_they_have_not_seen(spark, classifier):
 def test_features_of_one_url(spark):
     url = "http://a-1.b.org/x/y%20z?p=12&q=r#s"
     found = spark.range(1).withColumns(lexical_features(F.lit(url))).first()
-    assert (found.length, found.host_depth, found.path_depth, found.parameters, found.numeric_parameters) == (35, 3, 2, 2, 1)
+    assert (found.length, found.host_depth, found.path_depth) == (len(url), 3, 2)
+    assert (found.parameters, found.numeric_parameters) == (2, 1)
     assert found.digit_ratio == pytest.approx(5 / 35)
     assert found.entropy == pytest.approx(-sum(math.log2(url.count(character) / 35) for character in url) / 35)
 
@@ -66,7 +67,9 @@ def test_odd_urls_are_parsed_and_judged_and_keep_their_columns(spark, classifier
         assert row.verdict == queries.URL_RULES.get(row.rule, "block" if row.block_score > 0.5 else "allow")
 
 
-@pytest.mark.parametrize(("urls", "verdict"), [([], "allow"), (["http://a.net/"], "block"), (["http://org/fr/"], "allow")])
+@pytest.mark.parametrize(
+    ("urls", "verdict"), [([], "allow"), (["http://a.net/"], "block"), (["http://org/fr/"], "allow")]
+)
 def test_without_two_classes_the_prior_decides(spark, urls, verdict):
     pages = small_frame(spark, [(url,) for url in urls], "url string")
     prior_only = UrlClassifier.fit(apply_rules(pages, queries.URL_RULES))

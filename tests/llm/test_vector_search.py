@@ -48,7 +48,8 @@ def test_a_vector_that_a_third_of_the_rows_share_ties_by_id(spark, vectors):
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
-    sound = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (2, [0.5, 0.0]), (3, [-1.0, 5.0]), (4, [3.0]), (5, [2.0])]
+    repeated = [(2, [2.0, 1.0]), (2, [2.0, 1.0]), (2, [0.5, 0.0])]
+    sound = [(1, [1.0, 0.0]), *repeated, (3, [-1.0, 5.0]), (4, [3.0]), (5, [2.0])]
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 1.0, 1.0]]
     rows = with_clashes(embeddings(spark, [*sound, *enumerate(odd, 10), (None, [9.0, 9.0])]))
     found = search(build_index(rows), rows.where("vec_id NOT IN (2, 3)"), 20).collect()
@@ -57,7 +58,8 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
 
 def test_no_rows_give_no_rows(spark):
     nothing, something = embeddings(spark, []), embeddings(spark, [(1, [1.0])])
-    assert search(build_index(nothing), something, 3).collect() == search(build_index(something), nothing, 3).collect() == []
+    assert search(build_index(nothing), something, 3).collect() == []
+    assert search(build_index(something), nothing, 3).collect() == []
 
 
 def test_the_query_matches_the_exact_neighbours_of_the_samples(spark, samples):
