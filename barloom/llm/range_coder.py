@@ -1,52 +1,37 @@
 """An adaptive context-mixing range coder for blocks of token ids.
 
-Three predictions are mixed for each id. Order 2 and order 1 expect the id that last followed the same two ids, or
-the same one; order 0 expects ids as often as the block has held them. The weights move towards whichever order
-explained the last ids. The mixture decides between the two expected ids and "another"; any other id is then coded by
-its order-0 frequency class, or spelled out if it is new.
+Each id is coded under a weighted sum of three predictions. Order 0 expects ids as often as the block has held them so
+far. Orders 1 and 2 each expect the id that has mostly followed the last one or two. The weights depend on how sure the
+two are and whether they agree, and they move towards whichever order has explained the ids. The model starts afresh in
+every block, so a block can be decoded alone.
 
-Model and coder start afresh in every block, so a block can be decoded alone. Blocks do not affect each other, which
-lets numpy advance thousands of them in step: every array below has one lane per block.
+A block is cut into lanes of consecutive ids. The lanes share the model but have a coder each, so that numpy can
+advance thousands of them in step.
 
-A block is three little-endian 32-bit words (the CRC-32 of all that follows it, the number of ids, and the CRC-32 of
-the ids as such words) and then the coder's 32-bit digits.
+A block holds three little-endian 32-bit words (the CRC-32 of all that follows, the number of ids, and the CRC-32 of
+the ids as such words), then one byte per lane with its number of digits, then the lanes' 32-bit digits.
 """
 
 import struct
 import zlib
-from collections.abc import Sequence
-from itertools import chain
 
 import numpy as np
 
 from barloom.errors import BarloomError
 from barloom.llm.batches import offsets_of
 
-BLOCK_IDS = 2048
+LANE_IDS = 128
 MAX_ID_BITS = 20
-HEADER = "<3I"
-
-ID_SLOT_BITS, PAIR_SLOTS = 11, 512
-COUNT_BITS, CODE_BITS = 6, 12
-MAX_COUNT, ID_MASK, TAG_SHIFT = (1 << COUNT_BITS) - 1, (1 << MAX_ID_BITS) - 1, MAX_ID_BITS + COUNT_BITS
-# Order 0 holds back this many counts for ids that are still to come.
-UNSEEN_COUNTS = 256
-LEARNING_RATE, MIN_WEIGHT = np.float32(1 / 64), np.float32(1 / 256)
-CHOICE_BITS = 12
-
-# Order 0 gives an id the next free code of a higher class when its count reaches 1, 4 and 16. Each class is a row of
-# buckets of these sizes, as powers of two. The use of buckets is counted; within one, codes are equally likely.
-# The very first bucket holds a single code, which lets lanes that guessed right pass through it for free.
-CLASS_BUCKETS = {16: (0, 0, 1, 2, 3, 3, 7), 4: (5, 5, 5, 6, 9), 1: (7, 7, 7, 7, 11)}
-# An id that is new is its own code, after all classes. One more bucket is as wide as the vocabulary needs.
-NEW_ID_BUCKETS = (10, 10, 11, 12, 13)
-BUCKET_BITS = (*chain.from_iterable(CLASS_BUCKETS.values()), *NEW_ID_BUCKETS)
-BUCKET_STARTS = offsets_of(1 << np.array(BUCKET_BITS)).astype(np.int32)
-BUCKET_OF = (np.searchsorted(BUCKET_STARTS, np.arange(BUCKET_STARTS[-1] + 1), "right") - 1).astype(np.int32)
-*CLASS_STARTS, NEW_IDS = BUCKET_STARTS[offsets_of([len(buckets) for buckets in CLASS_BUCKETS.values()])]
-BUCKET_PERIOD = 16
-
-# The coder's span stays between 2**30 and 2**62.
+CONTEXT_BITS = 17
+CONFIDENCE_LEVELS = 4
+# Order 0 shares 2**16 grains among the ids it has seen. Any other id has one unit, a fraction of a grain.
+GRAINS, GRAIN_BITS = 1 << 16, 5
+# The steps after which order 0 and the weights are estimated anew, and the lanes from which the weights learn.
+REFITS = frozenset((1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96))
+TEACHING_LANES = 1024
+# The most units that order 1 or 2 can weigh. All intervals together then stay well within a coder's least span.
+MAX_WEIGHT = 1 << 27
+# A coder's span stays between 2**30 and 2**62.
 SPAN_BITS, DIGIT_BITS = 30, 32
 
 
@@ -54,229 +39,159 @@ class CorruptBlockError(BarloomError):
     """A block of token ids does not match its checksums."""
 
 
+class _Followers:
+    """For each hashed context: a tag, the ``guess`` that a running majority vote favours, and its ``confidence``."""
+
+    ENTRY_LIMIT = CONFIDENCE_LEVELS << MAX_ID_BITS
+
+    def __init__(self):
+        self._table = np.zeros(1 << CONTEXT_BITS, np.int32)
+
+    def predict(self, context: np.ndarray) -> None:
+        hashed = context * 0x61C88647
+        self._slot, self._tag = (hashed.view(np.uint32) >> 32 - CONTEXT_BITS).astype(np.intp), hashed * self.ENTRY_LIMIT
+        entry = self._table[self._slot] ^ self._tag
+        entry *= entry.view(np.uint32) < self.ENTRY_LIMIT
+        self.guess, self.confidence = entry & (1 << MAX_ID_BITS) - 1, entry >> MAX_ID_BITS
+
+    def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
+        """Where lanes share a context, the last lane's vote is kept."""
+        confidence = self.confidence + 2 * hit - 1
+        guess = self.guess + (ids - self.guess) * (confidence <= 0)
+        self._table[self._slot] = self._tag | confidence.clip(1, CONFIDENCE_LEVELS - 1) << MAX_ID_BITS | guess
+
+
 class _Model:
-    """What encoder and decoder both know. For each id call ``predict``, ``locate`` and ``learn``.
+    """What encoder and decoder both know. For each step call ``predict``, then ``observe``.
 
-    Scattered reads dominate the cost, so one 64-bit entry per id holds all that orders 0 and 1 know of it: above, a
-    tag, its code and its count; below, the count and id of its last follower. Order 2 keeps a tag and a follower.
+    An id's interval is its order-0 width, widened by the weight of each order that guessed it.
     """
 
     def __init__(self, lanes: int, id_bits: int):
-        self.lanes, self.lane, self.seen = lanes, np.arange(lanes, dtype=np.int32), 0
-        self.by_id, self.by_pair = np.full(lanes << ID_SLOT_BITS, 0), np.full(lanes * PAIR_SLOTS, 0, np.int32)
-        self.last = self.before_last = self.after_one = self.last_state = np.zeros(lanes, np.int32)
-        self.last_slot = self.at(self.last)
-        self.class_at_count = np.full(MAX_COUNT + 1, -1, np.int32)
-        self.class_at_count[list(CLASS_BUCKETS)] = range(len(CLASS_BUCKETS))
-        self.free_code = np.repeat(CLASS_STARTS, lanes)
-        self.bucket_bits = np.array([*BUCKET_BITS, id_bits])
-        self.bucket_numbers = np.arange(len(BUCKET_STARTS) + 1, dtype=np.uint8)[:, None]
-        self.uses_below = np.repeat(self.bucket_numbers, lanes, axis=1).astype(np.int16)
-        self.recent_uses, self.bucket_total = np.zeros_like(self.uses_below, np.uint8), len(BUCKET_STARTS)
-        # The weights of orders 1 and 2, where order 2 has no guess, the same guess, or another one.
-        self.weights = list(np.repeat(np.float32([[0.02, 0.15, 0.03], [0.02, 0.15, 0.08]]), lanes, axis=1))
-
-    def at(self, row: np.ndarray) -> np.ndarray:
-        """Where each lane finds its own ``row`` in a flat table with a column per lane."""
-        return (row * self.lanes + self.lane).astype(np.intp)
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray]:
-        """Set ``guess_2`` and ``guess_1``, and return their shares of ``2**CHOICE_BITS``."""
-        pair = (self.last * 0x2545F491 ^ self.before_last) * 0x61C88647
-        self.pair_slot, self.pair_tag = self.at(pair >> 14 & PAIR_SLOTS - 1), pair & -(1 << TAG_SHIFT)
-        tagged = self.by_pair[self.pair_slot] ^ self.pair_tag
-        has_guess = (tagged.view(np.uint32) < 1 << TAG_SHIFT).astype(np.int32)
-        after_two = self.after_one + (tagged - self.after_one) * has_guess
-        self.guess_1, self.guess_2 = self.after_one & ID_MASK, after_two & ID_MASK
-        differ = (self.guess_2 != self.guess_1).astype(np.int32)
-
-        self.situation = self.at(has_guess + differ)
-        self.weight_1, self.weight_2 = self.weights[0][self.situation], self.weights[1][self.situation]
-        both, apart = self.weight_1 + self.weight_2, self.weight_1 * differ.astype(np.float32)
-        self.per_count = (1 - both) * np.float32(1 / (self.seen + UNSEEN_COUNTS))
-        chance_2 = both - apart + self.per_count * (after_two >> MAX_ID_BITS).astype(np.float32)
-        chance_1 = apart + self.per_count * (self.after_one >> MAX_ID_BITS).astype(np.float32)
-        scale = np.float32((1 << CHOICE_BITS) - 2)
-        return (chance_2 * scale).astype(np.int32), (chance_1 * scale).astype(np.int32) * differ
-
-    def bucket_slice(self, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where a bucket starts within ``bucket_total``, and its size."""
-        uses, at = self.uses_below.reshape(-1), self.at(bucket)
-        return (start := uses[at]), uses[self.lanes :][at] - start
-
-    def bucket_holding(self, target: np.ndarray) -> np.ndarray:
-        reached = self.uses_below[1:-1] <= target.astype(np.int16)
-        return reached.view(np.uint8).sum(axis=0, dtype=np.uint8).astype(np.int32)
-
-    def locate(self, ids: np.ndarray) -> None:
-        """Set the order-0 ``code`` of each id and its ``bucket``. An id that was pushed out of its slot is new again."""
-        self.slot = self.at(ids & (1 << ID_SLOT_BITS) - 1)
-        entry = self.by_id[self.slot]
-        state, self.after_one = (entry >> 32).astype(np.int32), entry.astype(np.int32)
-        # The last id's entry is written only once its follower is known.
-        np.copyto(state, self.last_state, where=self.slot == self.last_slot)
-        self.tag = (ids >> ID_SLOT_BITS) + 1
-        known = (state >> CODE_BITS + COUNT_BITS == self.tag).astype(np.int32)
-        spelled = ids + NEW_IDS
-        self.code = spelled + ((state >> COUNT_BITS & (1 << CODE_BITS) - 1) - spelled) * known
-        self.count = np.minimum((state & MAX_COUNT) * known + 1, MAX_COUNT)
-        self.bucket = BUCKET_OF.take(self.code, mode="clip")
-
-    def learn(self, ids: np.ndarray) -> np.ndarray:
-        """Update the weights, the counts and the contexts. Returns the lanes whose id now has another ``code``."""
-        credit_1, credit_2 = self.weight_1 * (ids == self.guess_1), self.weight_2 * (ids == self.guess_2)
-        chance = credit_1 + credit_2 + self.per_count * self.count.astype(np.float32)
-        step = LEARNING_RATE * (1 - 3 * MIN_WEIGHT) / chance
-        for weights, weight, credit in zip(self.weights, (self.weight_1, self.weight_2), (credit_1, credit_2)):
-            weights[self.situation] = weight * (1 - LEARNING_RATE) + credit * step + LEARNING_RATE * MIN_WEIGHT
-
-        new_class = self.class_at_count.take(self.count, mode="clip")
-        (rising,) = (new_class >= 0).nonzero()
-        at = new_class[rising] * self.lanes + rising
-        self.code[rising] = taken = self.free_code[at]
-        self.free_code[at] = taken + 1
-
-        follower = ids | self.count << MAX_ID_BITS
-        self.by_id[self.last_slot] = self.last_state.astype(np.int64) << 32 | follower
-        self.by_pair[self.pair_slot] = follower | self.pair_tag
-        self.last_slot, self.last_state = self.slot, (self.tag << CODE_BITS | self.code) << COUNT_BITS | self.count
-        self.before_last, self.last, self.seen = self.last, ids, self.seen + 1
-
-        self.recent_uses += (self.bucket_numbers > self.bucket.astype(np.uint8)).view(np.uint8)
-        if self.seen % BUCKET_PERIOD == 0:
-            self.uses_below += self.recent_uses
-            self.recent_uses[:], self.bucket_total = 0, self.bucket_total + BUCKET_PERIOD
-        return rising
-
-
-class _Encoder:
-    def __init__(self, lanes: int):
-        self.low, self.span = np.zeros(lanes, np.int64), np.full(lanes, 1 << SPAN_BITS + DIGIT_BITS)
-        self.digits, self.next_digit = np.zeros(2 * BLOCK_IDS * lanes, np.int64), np.arange(lanes)
-
-    def narrow(self, unit: np.ndarray, start: np.ndarray, size: np.ndarray | int) -> None:
-        self.low += unit * start
-        self.span = unit * size
-
-    def refill(self) -> None:
-        """Emit a digit where the span has become small. Digits keep their carry until ``finish``."""
-        (short,) = (self.span < 1 << SPAN_BITS).nonzero()
-        low, at = self.low[short], self.next_digit[short]
-        self.digits[at], self.next_digit[short] = low >> SPAN_BITS, at + len(self.low)
-        self.low[short] = (low & (1 << SPAN_BITS) - 1) << DIGIT_BITS
-        self.span[short] <<= DIGIT_BITS
-
-    def finish(self) -> list[bytes]:
-        self.digits[self.next_digit] = self.low + (1 << SPAN_BITS) - 1 >> SPAN_BITS
-        sizes = self.next_digit // len(self.low) + 1
-        digits = self.digits.reshape(-1, len(self.low))
-        for place in range(sizes.max() - 1, 0, -1):
-            digits[place - 1] += digits[place] >> DIGIT_BITS
-        by_lane = digits[: sizes.max()].T.astype("<u4", order="C")
-        return [own[:size].tobytes() for own, size in zip(by_lane, sizes, strict=True)]
-
-
-class _Decoder:
-    def __init__(self, payloads: Sequence[bytes]):
-        padded = [payload + bytes(8) for payload in payloads]
-        digits, first = np.frombuffer(b"".join(padded), "<u4"), offsets_of([len(own) // 4 for own in padded])[:-1]
-        # The coder looks SPAN_BITS ahead of the digits, so it reads them shifted by as much.
-        self.words = digits[:-1] << SPAN_BITS | digits[1:] >> DIGIT_BITS - SPAN_BITS
-        self.value = digits[first].astype(np.int64) << SPAN_BITS | digits[first + 1] >> DIGIT_BITS - SPAN_BITS
-        self.span, self.next_word = np.full(len(payloads), 1 << SPAN_BITS + DIGIT_BITS), first + 1
-
-    def narrow(self, unit: np.ndarray, start: np.ndarray, size: np.ndarray | int) -> None:
-        self.value -= unit * start
-        self.span = unit * size
-
-    def target(self, unit: np.ndarray) -> np.ndarray:
-        """``value // unit``. The quotient is small, so rounding a float and correcting it is exact, and faster."""
-        nearest = (self.value.astype(float) / unit.astype(float) + 0.5).astype(np.int64)
-        return (nearest + (self.value - nearest * unit >> 63)).astype(np.int32)
-
-    def refill(self) -> None:
-        (short,) = (self.span < 1 << SPAN_BITS).nonzero()
-        at = self.next_word[short]
-        self.value[short], self.next_word[short] = self.value[short] << DIGIT_BITS | self.words[at], at + 1
-        self.span[short] <<= DIGIT_BITS
-
-
-def _narrow_to_choice(coder: _Encoder | _Decoder, shares: tuple, past_2: np.ndarray, missed: np.ndarray) -> None:
-    """The span is laid out as the order-2 guess, the order-1 guess, and any other id."""
-    share_2, share_1 = shares
-    start = share_2 * past_2 + share_1 * missed
-    end = np.maximum(share_2 + share_1 * past_2, missed << CHOICE_BITS)
-    coder.narrow(coder.span >> CHOICE_BITS, start, end - start)
-
-
-def _narrow_to_bucket(coder: _Encoder | _Decoder, model: _Model, unit: np.ndarray, bucket: np.ndarray, missed: np.ndarray):
-    """Code the bucket in the lanes that ``missed``, and return the unit for the offset within it."""
-    total, (start, size) = model.bucket_total, model.bucket_slice(bucket)
-    coder.narrow(unit, start * missed, total + (size - total) * missed)
-    coder.refill()
-    return coder.span >> model.bucket_bits.take(bucket * missed, mode="clip")
-
-
-def encode_blocks(blocks: Sequence[np.ndarray], id_bits: int) -> list[bytes]:
-    """Code blocks of up to ``BLOCK_IDS`` ids below ``2**id_bits``. Memory is about 40 kB per block."""
-    steps = np.zeros((len(blocks), BLOCK_IDS), np.int32)
-    for lane, block in zip(steps, blocks, strict=True):
-        lane[: len(block)] = block
-    if id_bits > MAX_ID_BITS or steps.min() < 0 or steps.max() >> id_bits:
-        raise ValueError(f"ids must fit in {min(id_bits, MAX_ID_BITS)} bits")
-    steps = _transposed(steps)
-    model, coder = _Model(len(blocks), id_bits), _Encoder(len(blocks))
-    for ids in steps:
-        shares = model.predict()
-        model.locate(ids)
-        past_2 = (ids != model.guess_2).astype(np.int32)
-        missed = past_2 * (ids != model.guess_1)
-        _narrow_to_choice(coder, shares, past_2, missed)
-        unit = _narrow_to_bucket(coder, model, coder.span // model.bucket_total, model.bucket, missed)
-        coder.narrow(unit, (model.code - BUCKET_STARTS.take(model.bucket, mode="clip")) * missed, 1)
-        coder.refill()
-        model.learn(ids)
-    bodies = (struct.pack("<2I", len(block), _checksum(block)) + own for block, own in zip(blocks, coder.finish()))
-    return [struct.pack("<I", zlib.crc32(body)) + body for body in bodies]
-
-
-def decode_blocks(blocks: Sequence[bytes], id_bits: int) -> list[np.ndarray]:
-    """The ids of blocks made by ``encode_blocks``, in any selection and order. Damage raises ``CorruptBlockError``."""
-    if any(len(block) < 16 or block[:4] != struct.pack("<I", zlib.crc32(block[4:])) for block in blocks):
-        raise CorruptBlockError("a block's bytes do not match its checksum")
-    _, sizes, checksums = zip(*(struct.unpack_from(HEADER, block) for block in blocks), strict=True)
-    model, coder = _Model(len(blocks), id_bits), _Decoder([block[struct.calcsize(HEADER) :] for block in blocks])
-    steps = np.empty((max(sizes), len(blocks)), np.int32)
-    id_with_code = np.zeros((NEW_IDS + 1) * len(blocks), np.int32)
-    for ids in steps:
-        shares, choice = model.predict(), coder.target(coder.span >> CHOICE_BITS)
-        past_2, missed = (choice >= shares[0]).astype(np.int32), (choice >= shares[0] + shares[1]).astype(np.int32)
-        _narrow_to_choice(coder, shares, past_2, missed)
-        unit = coder.span // model.bucket_total
-        bucket = model.bucket_holding(coder.target(unit))
-        unit = _narrow_to_bucket(coder, model, unit, bucket, missed)
-        offset = coder.target(unit)
-        coder.narrow(unit, offset, 1)
-        coder.refill()
-        code = (BUCKET_STARTS.take(bucket, mode="clip") + offset) * missed
-        other = np.maximum(id_with_code[model.at(np.minimum(code, NEW_IDS))], code - NEW_IDS)
-        ids[:] = model.guess_2 + (model.guess_1 - model.guess_2) * past_2 + (other - model.guess_1) * missed
-        model.locate(ids)
-        rising = model.learn(ids)
-        id_with_code[model.code[rising] * len(blocks) + rising] = ids[rising]
-    decoded = [lane[:size] for lane, size in zip(_transposed(steps), sizes, strict=True)]
-    if tuple(map(_checksum, decoded)) != checksums:
-        raise CorruptBlockError("a block's ids do not match their checksum")
-    return decoded
+        self._last = self._before_last = np.zeros(lanes, np.int32)
+        self._orders, self._steps, self._uncounted = (_Followers(), _Followers()), 0, []
+        self._counts = np.zeros(1 << id_bits, np.int64)
+        # Per order and situation, how much of the ids it has explained.
+        self._credit = np.repeat([[1.0], [0.25], [0.25]], 2 * CONFIDENCE_LEVELS**2, axis=1)
+        self._refit()
+
+    def _refit(self) -> None:
+        seen = np.flatnonzero(self._counts)
+        grains = np.maximum(self._counts[seen] * GRAINS // max(self._counts.sum(), 1), 1)
+        edges = offsets_of(grains) << GRAIN_BITS
+        self._unseen_from, self._id_of_grain = int(edges[-1]), np.append(np.repeat(seen, grains), 0).astype(np.int32)
+        self._start = np.arange(len(self._counts), dtype=np.int32) + self._unseen_from
+        self._width = np.ones_like(self._start)
+        self._start[seen], self._width[seen] = edges[:-1], np.diff(edges)
+        self._total = self._unseen_from + len(self._counts)
+        self._weight_table = np.minimum(self._credit[1:] / self._credit[0] * self._total, MAX_WEIGHT).astype(np.int32)
+
+    def predict(self) -> np.ndarray:
+        """The sum of all ids' intervals in each lane."""
+        one, two = self._orders
+        one.predict(self._last)
+        two.predict(self._before_last * 0x2545F491 + self._last)
+        self._situation = 2 * (one.confidence * CONFIDENCE_LEVELS + two.confidence) + (one.guess == two.guess)
+        self._weights = self._weight_table.take(self._situation, axis=1, mode="wrap")
+        return self._weights[0] + self._weights[1] + self._total
+
+    def ids_at(self, target: np.ndarray) -> np.ndarray:
+        """The id whose interval holds each target."""
+        (weight_1, weight_2), (start_1, start_2) = self._weights, self._guess_starts()
+        past_1 = target - start_1 - weight_2 * (start_2 < start_1)
+        past_2 = target - start_2 - weight_1 * (start_1 <= start_2)
+        plain = target - np.minimum(past_1.clip(0), weight_1) - np.minimum(past_2.clip(0), weight_2)
+        return np.maximum(self._id_of_grain.take(plain >> GRAIN_BITS, mode="clip"), plain - self._unseen_from)
+
+    def _guess_starts(self) -> list[np.ndarray]:
+        return [self._start.take(order.guess, mode="wrap") for order in self._orders]
+
+    def observe(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and size of each id's interval. The model then learns from the ids."""
+        index = ids.astype(np.intp)
+        start = plain = self._start[index]
+        parts = [self._width[index]]
+        for order, weight, guess_start in zip(self._orders, self._weights, self._guess_starts(), strict=True):
+            hit = (ids == order.guess).astype(np.int32)
+            start = start + weight * (guess_start < plain)
+            parts.append(weight * hit)
+            order.learn(ids, hit)
+        size, taught = parts[0] + parts[1] + parts[2], slice(TEACHING_LANES)
+
+        for credit, part in zip(self._credit, parts, strict=True):
+            credit += np.bincount(self._situation[taught], part[taught] / size[taught], len(credit))
+        self._before_last, self._last, self._steps = self._last, ids, self._steps + 1
+        self._uncounted.append(index)
+        if self._steps in REFITS:
+            self._counts += np.bincount(np.concatenate(self._uncounted), minlength=len(self._counts))
+            self._uncounted = []
+            self._refit()
+        return start, size
+
+
+def _unit(span: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """At most ``span // total``, by floating point, which is faster and rounds alike on every machine."""
+    return (span.astype(float) / total * (1 - 2**-50)).astype(np.int64)
 
 
-def _transposed(matrix: np.ndarray) -> np.ndarray:
-    """Done in narrow strips, which is several times faster than all at once."""
-    result = np.empty(matrix.shape[::-1], matrix.dtype)
-    for first in range(0, len(matrix), 64):
-        result[:, first : first + 64] = matrix[first : first + 64].T
-    return result
+def _checksum(ids: np.ndarray) -> int:
+    return zlib.crc32(ids.astype("<u4"))
 
 
-def _checksum(ids: np.ndarray) -> int:
-    return zlib.crc32(np.asarray(ids).astype("<u4"))
+def encode_block(ids: np.ndarray, id_bits: int) -> bytes:
+    """Code ids below ``2**id_bits``. About a million make a good block, which takes some 30 MB to code."""
+    if id_bits > MAX_ID_BITS or np.any(ids >> id_bits):
+        raise ValueError(f"ids must fit in {min(id_bits, MAX_ID_BITS)} bits")
+    steps = np.pad(ids, (0, -len(ids) % LANE_IDS)).reshape(-1, LANE_IDS).T.astype(np.int32, order="C")
+    lanes = steps.shape[1]
+    model, low, span = _Model(lanes, id_bits), np.zeros(lanes, np.int64), np.full(lanes, 1 << SPAN_BITS + DIGIT_BITS)
+    digits, next_digit = np.zeros((LANE_IDS + 1) * lanes, np.int64), np.arange(lanes)
+    for step in steps:
+        unit = _unit(span, model.predict())
+        start, size = model.observe(step)
+        low, span = low + unit * start, unit * size
+        short = np.flatnonzero(span < 1 << SPAN_BITS)
+        settled, at = low[short], next_digit[short]
+        digits[at], next_digit[short] = settled >> SPAN_BITS, at + lanes
+        low[short] = (settled & (1 << SPAN_BITS) - 1) << DIGIT_BITS
+        span[short] <<= DIGIT_BITS
+
+    digits[next_digit] = low + (1 << SPAN_BITS) - 1 >> SPAN_BITS
+    sizes = next_digit // max(lanes, 1) + 1
+    digits = digits.reshape(LANE_IDS + 1, lanes)[: sizes.max(initial=0)]
+    # A digit has kept its carry until now.
+    for place in range(len(digits) - 1, 0, -1):
+        digits[place - 1] += digits[place] >> DIGIT_BITS
+    used = digits.astype("<u4").T[np.arange(len(digits)) < sizes[:, None]]
+    body = struct.pack("<2I", len(ids), _checksum(ids)) + sizes.astype(np.uint8).tobytes() + used.tobytes()
+    return struct.pack("<I", zlib.crc32(body)) + body
+
+
+def decode_block(block: bytes, id_bits: int) -> np.ndarray:
+    """The ids of a block made by ``encode_block``. Damage raises ``CorruptBlockError``."""
+    if len(block) < 12 or block[:4] != struct.pack("<I", zlib.crc32(block[4:])):
+        raise CorruptBlockError("a block's bytes do not match its checksum")
+    count, checksum = struct.unpack_from("<2I", block, 4)
+    lanes = -(-count // LANE_IDS)
+    ends = offsets_of(np.frombuffer(block, np.uint8, lanes, 12))
+    digits = np.insert(np.frombuffer(block, "<u4", offset=12 + lanes), np.repeat(ends[1:], 2), 0)
+    first = ends[:-1] + 2 * np.arange(lanes)
+    # A coder looks SPAN_BITS ahead of its digits, so it reads them shifted by as much, and zeros after the last.
+    words, next_word = digits[:-1] << SPAN_BITS | digits[1:] >> DIGIT_BITS - SPAN_BITS, first + 1
+    value = digits[first].astype(np.int64) << SPAN_BITS | words[first]
+
+    model, span, steps = _Model(lanes, id_bits), np.full(lanes, 1 << SPAN_BITS + DIGIT_BITS), []
+    for _ in range(LANE_IDS):
+        unit = _unit(span, model.predict())
+        # value // unit is small, so rounding a float and correcting it is exact.
+        nearest = (value.astype(float) / unit + 0.5).astype(np.int64)
+        steps.append(model.ids_at((nearest + (value - nearest * unit >> 63)).astype(np.int32)))
+        start, size = model.observe(steps[-1])
+        value, span = value - unit * start, unit * size
+        short = np.flatnonzero(span < 1 << SPAN_BITS)
+        at = next_word[short]
+        value[short], next_word[short] = value[short] << DIGIT_BITS | words.take(at, mode="clip"), at + 1
+        span[short] <<= DIGIT_BITS
+    if _checksum(ids := np.stack(steps).T.ravel()[:count]) != checksum:
+        raise CorruptBlockError("a block's ids do not match their checksum")
+    return ids

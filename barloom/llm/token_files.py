@@ -7,8 +7,8 @@ part of the stream, and its blocks in the format of ``range_coder``. The manifes
 
 import json
 import os
-from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate, chain, islice
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, chain
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barloom.errors import NoDataError
-from barloom.llm.batches import binary_array, bounded_slices, offsets_of, text_batches, whole_text
-from barloom.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
+from barloom.llm.batches import binary_array, offsets_of, text_batches, whole_text
+from barloom.llm.range_coder import decode_block, encode_block
 from barloom.llm.text_encoder import TextEncoder
 from barloom.sources.folders import Folder
 
@@ -36,40 +36,19 @@ CONTAINER_OPTIONS = {
     "parquet.block.size": str(32 << 20),
     "parquet.page.size.row.check.min": "1",
 }
-SEGMENT_IDS = 64 * BLOCK_IDS
-BLOCKS_IN_STEP = 2048
-TEXT_BYTES = 4 << 20
+SEGMENT_TEXT_BYTES = 3 << 20
+BLOCK_IDS = 3 << 19
 
 
-def _plain_segments(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int) -> Iterator[dict]:
+def _segments_of(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int, id_bits: int) -> Iterator[dict]:
     part, offset = TaskContext.get().partitionId(), 0
-    for batch in text_batches(batches, TEXT_BYTES):
+    for batch in text_batches(batches, SEGMENT_TEXT_BYTES):
         ids, offsets = encoder.encode(batch["text"])
-        ids, lengths = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
-        offsets = offsets_of(lengths)
-        for rows in bounded_slices(lengths, SEGMENT_IDS):
-            own = ids[offsets[rows.start] : offsets[rows.stop]]
-            documents = {"doc_ids": batch["doc_id"][rows].to_pylist(), "lengths": lengths[rows]}
-            blocks = np.split(own, range(BLOCK_IDS, len(own), BLOCK_IDS))
-            yield {"part": part, "offset": offset, "n_ids": len(own), **documents, "blocks": blocks}
-            offset += len(own)
-
-
-def _recode(segments: Iterable[dict], code: Callable[[list, int], list], id_bits: int) -> Iterator[dict]:
-    """Pass the blocks of the segments through ``code``, many segments at a time."""
-
-    def together(group: list[dict]) -> list[dict]:
-        coded = iter(code(list(chain.from_iterable(segment["blocks"] for segment in group)), id_bits))
-        return [segment | {"blocks": list(islice(coded, len(segment["blocks"])))} for segment in group]
-
-    group, blocks = [], 0
-    for segment in segments:
-        group.append(segment)
-        if (blocks := blocks + len(segment["blocks"])) >= BLOCKS_IN_STEP:
-            yield from together(group)
-            group, blocks = [], 0
-    if group:
-        yield from together(group)
+        ids = np.insert(ids, offsets[1:], end_id)
+        blocks = [encode_block(own, id_bits) for own in np.array_split(ids, -(-len(ids) // BLOCK_IDS))]
+        documents = {"doc_ids": batch["doc_id"].to_pylist(), "lengths": np.diff(offsets) + 1}
+        yield {"part": part, "offset": offset, "n_ids": len(ids), **documents, "blocks": blocks}
+        offset += len(ids)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
@@ -88,7 +67,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         if "encoder" not in shared.value:
             shared.value["encoder"] = TextEncoder(shared.value["definition"])
-        for segment in _recode(_plain_segments(batches, shared.value["encoder"], end_id), encode_blocks, id_bits):
+        for segment in _segments_of(batches, shared.value["encoder"], end_id, id_bits):
             yield pa.RecordBatch.from_pylist([segment], schema)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
@@ -115,10 +94,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     manifest = json.loads(text)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments = chain.from_iterable(batch.to_pylist() for batch in batches)
-        for segment in _recode(segments, decode_blocks, manifest["id_bits"]):
+        for segment in chain.from_iterable(batch.to_pylist() for batch in batches):
+            ids = np.concatenate([decode_block(block, manifest["id_bits"]) for block in segment["blocks"]])
             offsets = offsets_of(segment["lengths"])
-            packed = binary_array(np.concatenate(segment["blocks"]).astype("<u4").view(np.uint8), 4 * offsets)
+            packed = binary_array(ids.astype("<u4").view(np.uint8), 4 * offsets)
             yield pa.record_batch(
                 {
                     "doc_id": pa.array(segment["doc_ids"], pa.int64()),
