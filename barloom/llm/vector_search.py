@@ -11,7 +11,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from barloom.errors import SettingsError
@@ -22,9 +22,13 @@ from barloom.llm.staging import shuffle_partitions, stage
 BLOCK_VALUES = 1 << 19
 # The width of the error bound in standard deviations: a true neighbour exceeds it with a chance of under 1%.
 CONFIDENCE = 2.5
+# Shorter vectors are padded with zeros before the rotation, since the error falls with the root of the code's length.
+MIN_CODE_BITS = 256
 
 BLOCK_SCHEMA = "dimension int, block bigint, ids array<bigint>, vectors array<double>"
-INDEX_SCHEMA = f"{BLOCK_SCHEMA}, seed bigint, centre array<double>, bits binary, gain array<double>, error array<double>"
+INDEX_SCHEMA = (
+    f"{BLOCK_SCHEMA}, seed bigint, centre array<double>, bits binary, gain array<double>, error array<double>"
+)
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -35,16 +39,17 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 
 
 def _rotation(dimension: int, seed: int) -> np.ndarray:
-    basis, triangle = np.linalg.qr(np.random.RandomState(seed).standard_normal((dimension, dimension)))
-    return basis * np.sign(np.diag(triangle))
+    """The rows of a random rotation that act on a padded vector's own components."""
+    basis, triangle = np.linalg.qr(np.random.RandomState(seed).randn(max(dimension, MIN_CODE_BITS), dimension))
+    return (basis * np.sign(np.diag(triangle))).T
 
 
-def _in_blocks(rows: DataFrame, block_values: int):
+def _in_blocks(rows: DataFrame, block_values: int) -> GroupedData:
     """Group vectors of one dimension by a hash of their id, which also spreads equal vectors."""
     vectors = usable_vectors(rows).withColumn("dimension", F.size("embedding"))
     counts = vectors.groupBy("dimension").agg(F.ceil(F.sum("dimension") / block_values).alias("blocks"))
-    blocked = vectors.join(counts, "dimension").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
-    return blocked.drop("blocks").groupBy("dimension", "block")
+    sized = vectors.join(stage(counts, "block-counts"), "dimension")
+    return sized.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks"))).groupBy("dimension", "block")
 
 
 def _cell(values: np.ndarray) -> pa.ListArray:
@@ -66,7 +71,7 @@ def _quantise(block: pa.Table, seed: int) -> pa.Table:
     squared, absolute = np.square(rotated).sum(axis=1), np.abs(rotated).sum(axis=1)
     gain = np.divide(squared, absolute, out=np.zeros_like(squared), where=absolute > 0)
     # gain * signs misses the offset by a vector at right angles to it, in a direction that the rotation makes random.
-    error = np.sqrt(np.maximum(gain**2 * dimension - squared, 0) / max(dimension - 1, 1))
+    error = np.sqrt(np.maximum(gain**2 * rotated.shape[1] - squared, 0) / (rotated.shape[1] - 1))
     codes = {"centre": _cell(centre), "bits": [np.packbits(rotated > 0).tobytes()], "gain": _cell(gain)}
     return pa.table(dict(zip(block.column_names, block.columns)) | {"seed": [seed], **codes, "error": _cell(error)})
 
@@ -78,9 +83,9 @@ def build_index(rows: DataFrame, seed: int = 0, block_values: int = BLOCK_VALUES
 
 def _exact(queries: np.ndarray, vectors: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Products are added in component order, so equal vectors tie exactly whichever task scores them."""
-    scores = np.empty(len(rows))
-    for part in bounded_slices(np.full(len(rows), queries.shape[1]), BLOCK_VALUES):
-        scores[part] = np.cumsum(queries[rows[part]] * vectors[columns[part]], axis=1)[:, -1]
+    scores = np.zeros(len(rows))
+    for of_queries, of_vectors in zip(queries.T, vectors.T, strict=True):
+        scores += of_queries[rows] * of_vectors[columns]
     return scores
 
 
@@ -96,6 +101,7 @@ def _rerank(queries: np.ndarray, vectors: np.ndarray, estimate: np.ndarray, marg
     in_reach[rows, columns] = True
     rows, columns = np.nonzero(in_reach & (estimate > -np.inf))
     scores = _exact(queries, vectors, rows, columns)
+    rows, columns, scores = (values[scores >= to_beat[rows, 0]] for values in (rows, columns, scores))
     order = np.lexsort((columns, -scores, rows))
     best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
     return rows[best], columns[best], scores[best]
@@ -105,13 +111,14 @@ def _search_tile(tile: dict, rotation: np.ndarray, count: int, confidence: float
     ids, query_ids, centre, gain, error, vectors, all_queries = (
         tile[name].values.to_numpy() for name in ("ids", "query_ids", "centre", "gain", "error", "vectors", "queries")
     )
-    vectors, all_queries = vectors.reshape(len(ids), -1), all_queries.reshape(len(query_ids), -1)
-    bits = np.unpackbits(np.frombuffer(tile["bits"].as_buffer(), np.uint8), count=vectors.size)
-    codes = (2.0 * bits.reshape(vectors.shape) - 1) * gain[:, None]
+    vectors, all_queries = np.asfortranarray(vectors.reshape(len(ids), -1)), all_queries.reshape(len(query_ids), -1)
+    bits = np.unpackbits(np.frombuffer(tile["bits"].as_buffer(), np.uint8), count=len(ids) * rotation.shape[1])
+    # Rotating the codes back, rather than the queries forward, spares the padding in the product below.
+    codes = (2.0 * bits.reshape(len(ids), -1) - 1) @ rotation.T * gain[:, None]
     repeats = len(ids) - len(np.unique(ids))
     for part in bounded_slices(np.full(len(query_ids), len(ids)), BLOCK_VALUES):
         queries = all_queries[part]
-        estimate = (queries @ rotation) @ codes.T + (queries @ centre)[:, None]
+        estimate = queries @ codes.T + (queries @ centre)[:, None]
         estimate[query_ids[part, None] == ids] = -np.inf
         margin = np.outer(np.linalg.norm(queries, axis=1), confidence * error + 1e-9 * (gain + np.abs(centre).sum()))
         rows, columns, scores = _rerank(queries, vectors, estimate, margin, count + repeats)
@@ -130,7 +137,7 @@ def _search_tiles(batches: Iterable[pa.RecordBatch], count: int, confidence: flo
 
 
 def _against_each_block(blocks: DataFrame, others: DataFrame, name: str) -> DataFrame:
-    last = others.groupBy("dimension").agg(F.max(name).alias("last"))
+    last = stage(others.groupBy("dimension").agg(F.max(name).alias("last")), "block-counts")
     copies = blocks.join(last, "dimension").withColumn(name, F.explode(F.sequence(F.lit(0), "last")))
     return copies.drop("last").repartition(shuffle_partitions(blocks), "dimension", "block", "query_block")
 
