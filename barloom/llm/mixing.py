@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barloom.errors import SettingsError
-from barloom.llm.staging import shuffle_partitions, stage, unpack_with
+from barloom.llm.staging import numbered, stage, unpack_with
 
 BLOCK_DOCS = 4
 # Slots per period. This bounds the number of streams, and with it every table here that one task sees whole.
 PERIOD = 2000
 MAX_PERIOD = 10_000
-BUCKETS_PER_PARTITION = 16
 
 # Slot by slot over ``streams``, an array of (stream, share): which of them, counted from 0, takes each slot.
 EARLIEST_DEADLINE_FIRST = """
@@ -94,33 +93,11 @@ def _slot(block: str) -> str:
 
 
 def _stream_plans(members: DataFrame, shares: DataFrame, block_docs: int) -> DataFrame:
-    """Each stream's schedule, its number of ``buckets``, and the ``horizon``: the first slot nobody can fill."""
-    everything = Window.partitionBy()
-    sizes = members.groupBy("stream").agg(F.count("*").alias("docs"))
-    sized = period_schedule(shares).join(sizes, "stream", "left").fillna({"docs": 0})
-    buckets = F.try_divide(F.col("docs"), F.sum("docs").over(everything)) * shuffle_partitions(members)
-    plans = sized.withColumn("blocks", F.ceil(F.col("docs") / block_docs)).select(
-        "stream",
-        "period",
-        "turns",
-        F.ceil(buckets * BUCKETS_PER_PARTITION).alias("buckets"),
-        F.min(F.expr(_slot("blocks"))).over(everything).alias("horizon"),
-    )
-    return stage(plans, "streams")
-
-
-def _rank_in_stream(members: DataFrame, plans: DataFrame) -> DataFrame:
-    """Add ``rank``, from 0 by ``draw`` within a stream. Streams are cut into ranges of draws, the large into more."""
-    fraction = F.shiftrightunsigned("draw", 10) / float(2**53)
-    bucketed = members.join(F.broadcast(plans.select("stream", "buckets")), "stream", "left").withColumn(
-        "bucket", F.coalesce(F.floor(fraction * F.col("buckets")), "draw")
-    )
-    sizes = bucketed.where("stream IS NOT NULL").groupBy("stream", "bucket").count()
-    before = F.sum("count").over(Window.partitionBy("stream").orderBy("bucket")) - F.col("count")
-    within = F.row_number().over(Window.partitionBy("stream", "bucket").orderBy("draw", "row.doc_id")) - 1
-    starts = sizes.select("stream", "bucket", before.alias("before"))
-    placed = bucketed.withColumn("within", within).join(starts, ["stream", "bucket"], "left")
-    return placed.select("row", "stream", (F.col("before") + F.col("within")).alias("rank"))
+    """Each stream's schedule, the ``first`` number of its documents, and the ``horizon``: the first unfilled slot."""
+    blocks = F.ceil(F.count("*") / block_docs).alias("blocks")
+    sizes = members.groupBy("stream").agg(blocks, F.min("number").alias("first"))
+    sized = period_schedule(shares).join(sizes, "stream", "left").fillna({"blocks": 0})
+    return stage(sized.withColumn("horizon", F.min(F.expr(_slot("blocks"))).over(Window.partitionBy())), "streams")
 
 
 def mix_sources(
@@ -141,12 +118,12 @@ def mix_sources(
     spark = docs.sparkSession
     shares = tempered_shares(docs, block_docs=block_docs) if weights is None else given_shares(spark, weights)
     shares = stage(shares, "shares")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
-    packed = docs.select(F.struct("*").alias("row"), F.col("source").alias("origin"), draw.alias("draw"))
-    members = packed.join(shares, F.col("origin").eqNullSafe(F.col("source")), "left").select("row", "draw", "stream")
-    plans = _stream_plans(members, shares, block_docs)
-
-    ranked = _rank_in_stream(members, plans).join(F.broadcast(plans), "stream", "left")
+    packed = docs.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
+    members = packed.join(shares, F.expr("row.source <=> source"), "left").select("row", "draw", "stream")
+    # Sorting by ranges of stream and draw spreads a source of any size over the tasks.
+    members, _ = numbered(members, ["stream", "draw", "row.doc_id"])
+    plans = F.broadcast(_stream_plans(members, shares, block_docs))
+    ranked = members.join(plans, "stream", "left").withColumn("rank", F.col("number") - F.col("first"))
     blocked = ranked.withColumn("block", F.expr(f"rank div {block_docs}")).withColumn("slot", F.expr(_slot("block")))
     return unpack_with(
         blocked,
