@@ -22,6 +22,7 @@ BLOCK_DOCS = 4
 # Slots per period. This bounds the number of streams, and with it every table here that one task sees whole.
 PERIOD = 2000
 MAX_PERIOD = 10_000
+POOLED_STREAM = 0
 
 # Slot by slot over ``streams``, an array of (stream, share): which of them, counted from 0, takes each slot.
 EARLIEST_DEADLINE_FIRST = """
@@ -61,17 +62,19 @@ def tempered_shares(docs: DataFrame, exponent: float = 0.5, block_docs: int = BL
     """``source``, ``stream`` and ``share`` that hold large sources back without starving the mix.
 
     A source of up to the mean size weighs its size; one ``k`` times as large weighs ``k ** exponent`` times the
-    mean. Null is a source like any other. Sources too small for one slot of the period form one stream together.
+    mean. Null is a source like any other. Sources too small for one slot of the period form one stream, which
+    weighs its size; if even that is under one slot, they get no share.
     """
     sizes = stage(docs.groupBy("source").agg(F.count("*").alias("docs")), "sources")
     total = sizes.agg(F.sum("docs")).first()[0] or 0
     own = F.col("docs") * PERIOD >= total
-    members = sizes.withColumn("stream", F.when(own, F.xxhash64("source")).otherwise(0))
+    members = sizes.withColumn("stream", F.when(own, F.xxhash64("source")).otherwise(POOLED_STREAM))
 
     everything, blocks = Window.partitionBy(), F.col("blocks")
     mean = F.avg(blocks).over(everything)
     streams = members.groupBy("stream").agg(F.ceil(F.sum("docs") / block_docs).alias("blocks"))
-    streams = streams.withColumn("target", F.least(blocks, F.ceil(mean * (blocks / mean) ** exponent)))
+    tempered = F.when(F.col("stream") != POOLED_STREAM, F.ceil(mean * (blocks / mean) ** exponent))
+    streams = streams.withColumn("target", F.least(blocks, tempered))
     share = F.least("target", F.floor(F.col("target") * PERIOD / F.sum("target").over(everything)))
     shares = streams.select("stream", share.cast("int").alias("share")).where("share > 0")
     return members.join(shares, "stream").select("source", "stream", "share")
@@ -111,7 +114,7 @@ def mix_sources(
     ``in_mix``. Nothing is repeated, and a weighted source without documents ends the mix at its first turn.
 
     A source without a weight gets nulls and is not ``in_mix``. Null or repeated ids are scheduled like any others,
-    in any order among themselves. Texts are not read. Columns pass through unless named like a new one.
+    in any order among themselves. Texts play no part. Columns pass through unless named like a new one.
     """
     if block_docs < 1:
         raise SettingsError("block_docs must be at least 1")
