@@ -4,7 +4,12 @@ import re
 
 import pytest
 
+from barloom.names import BAR_KEY
+from barloom.operators.trees import pair_rows
 from barloom.plans import JOBS
+from barloom.sources.scratch import small_frame
+from barloom.sources.store import MergedTable
+from tests.market import bars
 
 WINDOW_JOBS = [
     "rsi",
@@ -68,3 +73,18 @@ def test_nothing_goes_through_one_task_or_a_cross_join(plan_of, job):
 def test_broadcasts_are_left_to_sparks_size_check(plan_of, sql_settings, job):
     sql_settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     assert "Broadcast" not in plan_of(job)
+
+
+def test_a_look_up_in_a_merged_table_reaches_the_scan_of_every_part(spark, tmp_path, capsys):
+    table = MergedTable(spark, str(tmp_path), BAR_KEY)
+    for _ in range(2):
+        table.merge(bars(spark, A=[1], B=[2], C=[3]))
+    table.versions_for(bars(spark, A=[1], B=[2])).explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("PushedFilters: [In(symbol, [A,B])]") == 2 and "Exchange" not in plan
+
+
+def test_only_the_targets_closes_are_joined_to_the_pair_rows(spark, capsys):
+    pairs = small_frame(spark, [("A", "B")], "target string, partner string")
+    pair_rows(pairs, bars(spark, A=[1], B=[2]), ["volume"]).explain("formatted")
+    assert "LeftSemi" in capsys.readouterr().out
