@@ -32,6 +32,8 @@ def text_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) ->
     for batch in batches:
         for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES, limit):
             yield batch[rows]
+    # The worker outlives the task, and Arrow would hold on to the most memory that the task ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(

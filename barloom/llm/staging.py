@@ -1,20 +1,36 @@
 """Intermediate tables of corpus jobs, and row numbers that no single task has to hand out."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from contextvars import copy_context
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.sources.scratch import materialize, scratch_scope
 
-# Free shuffle files as soon as a table is written, and split a hot join key even if that costs another shuffle.
-WHILE_STAGING = (
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin",
-)
+# Free shuffle files as soon as a table is written, split a hot join key even if that costs another shuffle, and send
+# texts to Python in batches that leave an executor's memory to Spark.
+WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "5m",
+}
+
+
+@contextmanager
+def frugal_writing(spark: SparkSession) -> Iterator[None]:
+    """Apply ``WHILE_WRITING`` for the length of one write. None of it changes a result."""
+    before = {name: spark.conf.get(name) for name in WHILE_WRITING}
+    try:
+        for name, value in WHILE_WRITING.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
@@ -23,15 +39,8 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     An aggregate that is joined back on a key that may be hot must be staged first. Spark splits a hot key over
     tasks only if both sides of the join come straight from a shuffle.
     """
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in WHILE_STAGING}
-    try:
-        for name in before:
-            settings.set(name, "true")
+    with frugal_writing(rows.sparkSession):
         return materialize(rows, label)
-    finally:
-        for name, value in before.items():
-            settings.set(name, value)
 
 
 def stage_outcome(build: Callable[[], DataFrame], label: str) -> DataFrame:

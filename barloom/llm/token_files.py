@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from barloom.errors import NoDataError
 from barloom.llm.batches import binary_array, offsets_of, text_batches, whole_text
 from barloom.llm.range_coder import decode_block, encode_block
+from barloom.llm.staging import frugal_writing
 from barloom.llm.text_encoder import TextEncoder
 from barloom.sources.folders import Folder
 
@@ -72,7 +73,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(write, SEGMENT_SCHEMA).write.options(**CONTAINER_OPTIONS).parquet(f"{path}/segments")
+    with frugal_writing(docs.sparkSession):
+        ordered.mapInArrow(write, SEGMENT_SCHEMA).write.options(**CONTAINER_OPTIONS).parquet(f"{path}/segments")
 
     sizes = dict(_segments(docs.sparkSession, path).groupBy("part").sum("n_ids").collect())
     starts = list(accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)), initial=0))
