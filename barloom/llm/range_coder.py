@@ -22,13 +22,15 @@ from barloom.llm.batches import offsets_of
 
 LANE_IDS = 128
 MAX_ID_BITS = 20
-CONTEXT_BITS = 17
+CONTEXT_BITS = 16
 CONFIDENCE_LEVELS = 4
 # Order 0 shares 2**16 grains among the ids it has seen. Any other id has one unit, a fraction of a grain.
 GRAINS, GRAIN_BITS = 1 << 16, 5
 # The steps after which order 0 and the weights are estimated anew, and the lanes from which the weights learn.
 REFITS = frozenset((1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96))
 TEACHING_LANES = 1024
+# What orders 0, 1 and 2 are credited with beforehand, and how much of their earned credit outlasts a refit.
+PRIOR_CREDIT, CREDIT_KEPT = (0.25, 0.1, 0.1), 0.125
 # The most units that order 1 or 2 can weigh. All intervals together then stay well within a coder's least span.
 MAX_WEIGHT = 1 << 27
 # A coder's span stays between 2**30 and 2**62.
@@ -58,7 +60,8 @@ class _Followers:
         """Where lanes share a context, the last lane's vote is kept."""
         confidence = self.confidence + 2 * hit - 1
         guess = self.guess + (ids - self.guess) * (confidence <= 0)
-        self._table[self._slot] = self._tag | confidence.clip(1, CONFIDENCE_LEVELS - 1) << MAX_ID_BITS | guess
+        confidence = np.minimum(np.maximum(confidence, 1), CONFIDENCE_LEVELS - 1)
+        self._table[self._slot] = self._tag | confidence << MAX_ID_BITS | guess
 
 
 class _Model:
@@ -71,8 +74,8 @@ class _Model:
         self._last = self._before_last = np.zeros(lanes, np.int32)
         self._orders, self._steps, self._uncounted = (_Followers(), _Followers()), 0, []
         self._counts = np.zeros(1 << id_bits, np.int64)
-        # Per order and situation, how much of the ids it has explained.
-        self._credit = np.repeat([[1.0], [0.25], [0.25]], 2 * CONFIDENCE_LEVELS**2, axis=1)
+        # Per order and situation, how much of the recent ids it has explained.
+        self._credit = np.zeros((3, 2 * CONFIDENCE_LEVELS**2))
         self._refit()
 
     def _refit(self) -> None:
@@ -84,6 +87,7 @@ class _Model:
         self._width = np.ones_like(self._start)
         self._start[seen], self._width[seen] = edges[:-1], np.diff(edges)
         self._total = self._unseen_from + len(self._counts)
+        self._credit = self._credit * CREDIT_KEPT + np.array(PRIOR_CREDIT)[:, None]
         self._weight_table = np.minimum(self._credit[1:] / self._credit[0] * self._total, MAX_WEIGHT).astype(np.int32)
 
     def predict(self) -> np.ndarray:
@@ -100,7 +104,7 @@ class _Model:
         (weight_1, weight_2), (start_1, start_2) = self._weights, self._guess_starts()
         past_1 = target - start_1 - weight_2 * (start_2 < start_1)
         past_2 = target - start_2 - weight_1 * (start_1 <= start_2)
-        plain = target - np.minimum(past_1.clip(0), weight_1) - np.minimum(past_2.clip(0), weight_2)
+        plain = target - np.minimum(np.maximum(past_1, 0), weight_1) - np.minimum(np.maximum(past_2, 0), weight_2)
         return np.maximum(self._id_of_grain.take(plain >> GRAIN_BITS, mode="clip"), plain - self._unseen_from)
 
     def _guess_starts(self) -> list[np.ndarray]:

@@ -1,5 +1,7 @@
 """Encoding many texts with a ``tokenizers`` file, paying for each distinct word only once."""
 
+import string
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -17,6 +19,8 @@ WORDS_PER_LINE = 64
 DIVIDER = " ~ "
 # Texts are cut into words only for a tokenizer that gives this one the same ids either way.
 PROBE = "It's  one\tof 20,\nor\r\n two.\x0b\x0cÉtÉ 1 2 ! ! e.g., etc... x.5 a,b a.'s "
+# Words of ASCII letters go straight to the tokenizer's model, in lower case, if that gives these their usual ids.
+LETTER_PROBE = ["a", "Tokenizer", "camelCaseWORD", string.ascii_letters]
 
 
 def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -39,12 +43,15 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         # The words met so far with their ids, and their sorted hashes with the place of each.
-        self._words, self._ids = pa.array([b""], pa.large_binary()), pa.array([[]], pa.list_(pa.int32()))
+        self._words, self._ids = pa.array([""]), pa.array([[]], pa.list_(pa.int32()))
         self._hashes, self._places = ~np.zeros(1, np.uint64), np.zeros(1, np.int32)
         self._divider = self._encode_each([DIVIDER]).flatten().to_pylist()
         words = cut_words(pa.array([PROBE]))[0].cast(pa.string()).to_pylist()
         whole = self._encode_each([PROBE]).values
         self.by_words = len(self._divider) == 1 and self._encode_words(words).values == whole
+        added_words = any(token.content.isalpha() for token in self._tokenizer.get_added_tokens_decoder().values())
+        direct = self._encode_letters([word.lower() for word in LETTER_PROBE])
+        self._skips_to_model = not added_words and direct == self._encode_each(LETTER_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that part them."""
@@ -52,12 +59,14 @@ class TextEncoder:
             return flat_values(pa.concat_arrays([self._encode_each(part) for part in _in_parts(texts)]))
         words, first_words = cut_words(texts)
         words = words.dictionary_encode()
-        ids, word_offsets = flat_values(self._recall(words.dictionary).take(words.indices))
+        ids, word_offsets = flat_values(self._recall(words.dictionary.cast(pa.string())).take(words.indices))
         return ids, word_offsets[first_words]
 
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return list_array(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of([len(own) for own in ids]))
+        return _id_lists([each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def _encode_letters(self, words: list[str]) -> pa.ListArray:
+        return _id_lists([[token.id for token in tokens] for tokens in map(self._tokenizer.model.tokenize, words)])
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         lines = [words[first : first + WORDS_PER_LINE] for first in range(0, len(words), WORDS_PER_LINE)]
@@ -69,14 +78,19 @@ class TextEncoder:
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words: remembered where the very same word was met before, else encoded now."""
-        data, offsets = flat_bytes(words)
+        bare = pc.ascii_lower(pc.ascii_ltrim_whitespace(words))
+        letters = pc.ascii_is_alpha(bare).to_numpy(zero_copy_only=False) & self._skips_to_model
+        data, offsets = flat_bytes(words := pc.if_else(letters, bare, words))
         hashes = hash_spans(data, offsets[:-1], offsets[1:])
         order = np.argsort(hashes)
         found, place = np.searchsorted(self._hashes, hashes[order]), np.empty(len(words), np.int32)
         place[order] = self._places[found]
         is_new = pc.not_equal(self._words.take(place), words).to_numpy(zero_copy_only=False)
-        place[is_new] = len(self._words) + np.arange(is_new.sum())
-        ids = pa.concat_arrays([self._ids, *map(self._encode_words, _in_parts(new := words.filter(is_new)))])
+        direct, usual = np.flatnonzero(is_new & letters), np.flatnonzero(is_new & ~letters)
+        new = words.take(in_turn := np.concatenate((direct, usual)))
+        place[in_turn] = len(self._words) + np.arange(len(new))
+        of_letters = map(self._encode_letters, _in_parts(new[: len(direct)]))
+        ids = pa.concat_arrays([self._ids, *of_letters, *map(self._encode_words, _in_parts(new[len(direct) :]))])
         if self._words.nbytes + self._ids.nbytes < REMEMBERED_BYTES:
             at, added = found[is_new[order]], order[is_new[order]]
             index = np.insert(self._hashes, at, hashes[added]), np.insert(self._places, at, place[added])
@@ -84,6 +98,10 @@ class TextEncoder:
         return ids.take(place)
 
 
-def _in_parts(texts: pa.Array) -> list[list[str]]:
-    parts = bounded_slices(pc.binary_length(texts).to_numpy(), BYTES_PER_CALL)
-    return [texts[part].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist() for part in parts]
+def _id_lists(ids: list[list[int]]) -> pa.ListArray:
+    return list_array(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids))))
+
+
+def _in_parts(texts: pa.Array) -> Iterator[list[str]]:
+    for part in bounded_slices(pc.binary_length(texts).to_numpy(), BYTES_PER_CALL):
+        yield texts[part].to_numpy(zero_copy_only=False).tolist()

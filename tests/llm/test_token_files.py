@@ -72,8 +72,9 @@ def test_any_short_block_comes_back(ids):
 
 
 @pytest.mark.parametrize(("kind", "entropy"), [("constant", 0), ("cycle", 0), ("few", 3), ("noise", 20)])
-def test_blocks_come_within_a_tenth_of_their_entropy_and_ten_bytes_a_lane(coded, kind, entropy):
-    assert 8 * len(coded[kind]) / BLOCK_IDS < 1.1 * entropy + 80 / LANE_IDS
+def test_blocks_come_within_a_tenth_of_their_entropy_and_the_cost_of_their_lanes(coded, kind, entropy):
+    """A lane has a length byte and a last digit, and its first three ids meet a model that knows next to nothing."""
+    assert 8 * len(coded[kind]) / BLOCK_IDS < 1.1 * entropy + (8 + 32 + 3 * 22) / LANE_IDS
 
 
 def test_order_two_saves_most_of_the_four_bits_that_only_it_can_predict(coded):
