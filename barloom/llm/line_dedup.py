@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.errors import SettingsError
-from barloom.llm.staging import id_order, stage, unpack_with
+from barloom.llm.staging import id_order, stage, stage_outcome, unpack_with
 from barloom.llm.suffix_array import SUFFIX, lcp_intervals, suffix_array
 
 MIN_LINES = 2
@@ -32,7 +32,7 @@ def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
     lines = lines.select(*DOCUMENT, F.posexplode_outer("lines").alias("place", "entry"))
     lines = stage(lines.select(*DOCUMENT, "place", "entry.*"), "lines")
 
-    common = lines.groupBy("symbol").count().where("count > 1")
+    common = stage(lines.groupBy("symbol").count().where("count > 1").select("symbol"), "common-lines")
     repeated = lines.join(common, "symbol", "left_semi").repartition(*DOCUMENT).distinct()
     along = Window.partitionBy(DOCUMENT).orderBy("place")
     stretch = (F.col("place") - F.row_number().over(along)).alias("stretch")
@@ -42,22 +42,25 @@ def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
 
 def _later_copies(suffixes: DataFrame, min_lines: int) -> DataFrame:
     """Spans from ``line`` to ``run_end``, which together cover the later copies of every maximal repeated run."""
-    runs = lcp_intervals(suffixes, min_lines).select(*SUFFIX, "line", "run_end", "interval", F.lit(False).alias("alone"))
+    intervals = lcp_intervals(suffixes, min_lines)
+    runs = intervals.select(*SUFFIX, "line", "run_end", "interval", F.lit(False).alias("alone"))
     # At a depth of one line, the line's id names the interval.
     members = runs.union(suffixes.where("long").select(*SUFFIX, "line", "line", "symbol", F.lit(True)))
     earliest = members.groupBy("alone", "interval").agg(F.min(F.struct(*SUFFIX)).alias("earliest"))
-    return members.join(earliest, ["alone", "interval"]).where(F.struct(*SUFFIX) != F.col("earliest"))
+    compared = members.join(stage(earliest, "earliest"), ["alone", "interval"])
+    return compared.where(F.struct(*SUFFIX) != F.col("earliest"))
 
 
-def _findings(suffixes: DataFrame, min_lines: int) -> DataFrame:
+def _findings(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """Per document with a repeat: the lines to cut, and the length of its longest repeated run."""
+    suffixes = suffix_array(_repeated_lines(docs, min_lines, min_chars))
     cuts = _later_copies(suffixes, min_lines).select("sequence", F.sequence("line", "run_end").alias("span"))
     matches = suffixes.where("left_maximal AND lcp > 0").select(
         F.explode(F.array("sequence", "previous.sequence")).alias("sequence"), "lcp"
     )
     by_document = cuts.unionByName(matches, allowMissingColumns=True).groupBy("sequence.id", "sequence.digest")
     removed = F.sort_array(F.array_distinct(F.flatten(F.collect_list("span"))))
-    return stage(by_document.agg(removed.alias("removed"), F.max("lcp").alias("longest")), "line-cuts")
+    return by_document.agg(removed.alias("removed"), F.max("lcp").alias("longest"))
 
 
 def dedupe_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -74,7 +77,7 @@ def dedupe_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = M
     """
     if min_lines < 2:
         raise SettingsError("min_lines must be at least 2; min_chars=1 cuts every single repeated line")
-    findings = _findings(suffix_array(_repeated_lines(docs, min_lines, min_chars)), min_lines)
+    findings = stage_outcome(lambda: _findings(docs, min_lines, min_chars), "line-cuts")
     joined = docs.select(F.struct("*").alias("row"), *_document_key()).join(findings, DOCUMENT, "left")
     lines, count = F.col("lines"), F.array_size("lines")
     kept = F.transform(F.array_except(F.sequence(F.lit(0), count - 1), "removed"), lambda index: lines[index])
