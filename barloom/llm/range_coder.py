@@ -26,7 +26,7 @@ CONTEXT_BITS = 16
 CONFIDENCE_LEVELS = 4
 # Order 0 shares 2**16 grains among the ids it has seen. Any other id has one unit, a fraction of a grain.
 GRAINS, GRAIN_BITS = 1 << 16, 5
-# The steps after which order 0 and the weights are estimated anew, and the lanes from which the weights learn.
+# The steps after which order 0 and the weights are estimated anew, and how many lanes teach the contexts and weights.
 REFITS = frozenset((1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96))
 TEACHING_LANES = 1024
 # What orders 0, 1 and 2 are credited with beforehand, and how much of their earned credit outlasts a refit.
@@ -57,11 +57,12 @@ class _Followers:
         self.guess, self.confidence = entry & (1 << MAX_ID_BITS) - 1, entry >> MAX_ID_BITS
 
     def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
-        """Where lanes share a context, the last lane's vote is kept."""
-        confidence = self.confidence + 2 * hit - 1
-        guess = self.guess + (ids - self.guess) * (confidence <= 0)
+        """Let the first ``len(ids)`` lanes vote. Where they share a context, the last one's vote is kept."""
+        voters = slice(len(ids))
+        confidence = self.confidence[voters] + 2 * hit - 1
+        guess = np.where(confidence > 0, self.guess[voters], ids)
         confidence = np.minimum(np.maximum(confidence, 1), CONFIDENCE_LEVELS - 1)
-        self._table[self._slot] = self._tag | confidence << MAX_ID_BITS | guess
+        self._table[self._slot[voters]] = self._tag[voters] | confidence << MAX_ID_BITS | guess
 
 
 class _Model:
@@ -95,32 +96,31 @@ class _Model:
         one, two = self._orders
         one.predict(self._last)
         two.predict(self._before_last * 0x2545F491 + self._last)
-        self._situation = 2 * (one.confidence * CONFIDENCE_LEVELS + two.confidence) + (one.guess == two.guess)
-        self._weights = self._weight_table.take(self._situation, axis=1, mode="wrap")
+        situation = 2 * (one.confidence * CONFIDENCE_LEVELS + two.confidence) + (one.guess == two.guess)
+        self._situation = situation.astype(np.intp)
+        self._weights = [table[self._situation] for table in self._weight_table]
+        self._guess_starts = [self._start[order.guess.astype(np.intp)] for order in self._orders]
         return self._weights[0] + self._weights[1] + self._total
 
     def ids_at(self, target: np.ndarray) -> np.ndarray:
         """The id whose interval holds each target."""
-        (weight_1, weight_2), (start_1, start_2) = self._weights, self._guess_starts()
+        (weight_1, weight_2), (start_1, start_2) = self._weights, self._guess_starts
         past_1 = target - start_1 - weight_2 * (start_2 < start_1)
         past_2 = target - start_2 - weight_1 * (start_1 <= start_2)
         plain = target - np.minimum(np.maximum(past_1, 0), weight_1) - np.minimum(np.maximum(past_2, 0), weight_2)
         return np.maximum(self._id_of_grain.take(plain >> GRAIN_BITS, mode="clip"), plain - self._unseen_from)
 
-    def _guess_starts(self) -> list[np.ndarray]:
-        return [self._start.take(order.guess, mode="wrap") for order in self._orders]
-
     def observe(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each id's interval. The model then learns from the ids."""
-        index = ids.astype(np.intp)
+        index, taught = ids.astype(np.intp), slice(TEACHING_LANES)
         start = plain = self._start[index]
         parts = [self._width[index]]
-        for order, weight, guess_start in zip(self._orders, self._weights, self._guess_starts(), strict=True):
+        for order, weight, guess_start in zip(self._orders, self._weights, self._guess_starts, strict=True):
             hit = (ids == order.guess).astype(np.int32)
             start = start + weight * (guess_start < plain)
             parts.append(weight * hit)
-            order.learn(ids, hit)
-        size, taught = parts[0] + parts[1] + parts[2], slice(TEACHING_LANES)
+            order.learn(ids[taught], hit[taught])
+        size = parts[0] + parts[1] + parts[2]
 
         for credit, part in zip(self._credit, parts, strict=True):
             credit += np.bincount(self._situation[taught], part[taught] / size[taught], len(credit))

@@ -18,17 +18,17 @@ WORDS_PER_LINE = 64
 # Parts the words of a line, so that one call encodes many of them.
 DIVIDER = " ~ "
 # Texts are cut into words only for a tokenizer that gives this one the same ids either way.
-PROBE = "It's  one\tof 20,\nor\r\n two.\x0b\x0cÉtÉ 1 2 ! ! e.g., etc... x.5 a,b a.'s "
+PROBE = "It's  one\tof 20,\nor\r\n two.\x0b\x0cÉtÉ 1 2 ! ! e.g., etc... x.5 a,b a.'s co-op f(x) a!! b*$ "
 # Words of ASCII letters go straight to the tokenizer's model, in lower case, if that gives these their usual ids.
 LETTER_PROBE = ["a", "Tokenizer", "camelCaseWORD", string.ascii_letters]
 
 
 def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before white space, and between an ASCII letter and a comma or full stop. Also gives each text's offset."""
+    """Cut before white space, and after an ASCII letter before any of ``!"#$%&()*+,-.``. Also gives text offsets."""
     data, offsets = flat_bytes(texts)
     border = np.append(~in_word(data), True)
     is_letter = (data[:-1] | 0x20) - np.uint8(ord("a")) < 26
-    border[1:-1] |= is_letter & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    border[1:-1] |= is_letter & (data[1:] > ord(" ")) & (data[1:] <= ord(".")) & (data[1:] != ord("'"))
     border[offsets] = True
     borders = np.flatnonzero(border)
     return binary_array(data, borders), np.searchsorted(borders, offsets)
@@ -46,12 +46,13 @@ class TextEncoder:
         self._words, self._ids = pa.array([""]), pa.array([[]], pa.list_(pa.int32()))
         self._hashes, self._places = ~np.zeros(1, np.uint64), np.zeros(1, np.int32)
         self._divider = self._encode_each([DIVIDER]).flatten().to_pylist()
-        words = cut_words(pa.array([PROBE]))[0].cast(pa.string()).to_pylist()
-        whole = self._encode_each([PROBE]).values
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([PROBE, *added])
+        words = cut_words(pa.array([probe]))[0].cast(pa.string()).to_pylist()
+        whole = self._encode_each([probe]).values
         self.by_words = len(self._divider) == 1 and self._encode_words(words).values == whole
-        added_words = any(token.content.isalpha() for token in self._tokenizer.get_added_tokens_decoder().values())
         direct = self._encode_letters([word.lower() for word in LETTER_PROBE])
-        self._skips_to_model = not added_words and direct == self._encode_each(LETTER_PROBE)
+        self._skips_to_model = not any(map(str.isalpha, added)) and direct == self._encode_each(LETTER_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that part them."""

@@ -98,7 +98,7 @@ def encoders() -> tuple[TextEncoder, Tokenizer]:
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.text() | st.text("aZé's.,~ \n1́<|>"), min_size=1, max_size=5))
+@given(st.lists(st.text() | st.text("aZé's.,!*-\"~ \n1́<|>"), min_size=1, max_size=5))
 def test_remembered_words_give_the_ids_of_whole_texts(encoders, texts):
     encoder, library = encoders
     assert encoder.by_words
