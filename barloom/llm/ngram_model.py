@@ -1,12 +1,18 @@
 """A word trigram model per language with modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-Spark counts the words and trigrams of all documents. What is kept of those counts has a size that no corpus can
-exceed: a word or n-gram is stored if it makes up a set fraction of its kind. Rarer words share the class
-"unknown", and rarer n-grams pass their probability to the next lower order, so every distribution still sums to one.
+Spark counts the words and trigrams of all documents and stores every one that reaches a fixed count, so the model
+grows with the corpus. Rarer words share the class "unknown", and rarer n-grams pass their probability to the next
+lower order, so every distribution still sums to one.
+
+The model is kept as entries whose weights add up to a word's log probability: a context has the log of the mass that
+it passes down, and an n-gram the log of what it gains over that. Entries can therefore be looked up apart from each
+other. The most frequent ones travel to the texts in sorted hash arrays of bounded size, and the rest are joined.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,31 +20,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.errors import SettingsError
-from barloom.llm.batches import text_batches, whole_text
+from barloom.llm.batches import list_array, offsets_of, text_batches, whole_text
 from barloom.llm.hashing import Words, mix, split_words
-from barloom.llm.staging import array_literal, id_order, stage
+from barloom.llm.staging import id_order, stage, stage_outcome
 from barloom.sources.scratch import scratch_scope
 
 ORDER = 3
-VOCABULARY_WORDS = 1 << 13
-STORED_NGRAMS = 1 << 18
 MIN_COUNT = 20
+BROADCAST_ENTRIES = 1 << 21
+# The most 64-bit cells in the bit filter of the entries that are not broadcast.
+FILTER_CELLS = 3_000_000
 COPIED_TEXTS = 1 << 16
 KEYS_PER_TALLY = 1 << 22
 # For counts of 1, 2 and more, where too few n-grams were seen to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# An n-gram is one integer: the language's slot in the top byte, then word ids with the last word lowest.
-# Slot 0 serves documents without a language and the languages beyond the most frequent.
-SLOTS, SLOT_SHIFT, ID_BITS = 128, 56, 16
-START, UNKNOWN, FIRST_WORD = 0, 1, 2
-CONTEXT_MASK = (1 << 63) - (1 << ID_BITS)
+# A word is counted under its hash with the language's slot in the top byte. Slot 0 serves documents without a
+# language and the languages beyond the most frequent.
+SLOTS, SLOT_SHIFT = 128, 56
+# Each slot has its own range of word ids, whose first stands for the start of a text and whose second for "unknown".
+UNKNOWN, FIRST_WORD = 1, 2
+# An n-gram or a context is one integer of three ids, the last word lowest and 0 for no word.
+ID_BITS = 21
+LAST_WORD = (1 << ID_BITS) - 1
+VOCABULARY_WORDS = LAST_WORD - FIRST_WORD * SLOTS
 
 SortedTable = tuple[np.ndarray, np.ndarray]
+KeysOf = Callable[[Words, np.ndarray], np.ndarray]
 
 
 def _order_mask(order: int) -> int:
-    return (SLOTS - 1) << SLOT_SHIFT | (1 << order * ID_BITS) - 1
+    return (1 << order * ID_BITS) - 1
 
 
 def _sorted_table(hashes: np.ndarray, values: np.ndarray) -> SortedTable:
@@ -52,7 +64,8 @@ class HashLookup:
     def __init__(self, table: SortedTable, default: float):
         hashes, values = table
         self._shift = 62 - len(hashes).bit_length()
-        self._starts = np.searchsorted(hashes >> self._shift, np.arange(1 << 64 - self._shift, dtype=np.uint64))
+        tops = np.arange(1 << 64 - self._shift, dtype=np.uint64)
+        self._starts = np.searchsorted(hashes >> self._shift, tops).astype(np.int32)
         self._hashes, self._values = np.append(hashes, ~np.uint64(0)), np.append(values, values.dtype.type(default))
 
     def __getitem__(self, hashes: np.ndarray) -> np.ndarray:
@@ -68,12 +81,15 @@ def _word_keys(words: Words, slots: np.ndarray) -> np.ndarray:
     return slots.astype(np.uint64)[words.row] << SLOT_SHIFT | words.hashes >> 64 - SLOT_SHIFT
 
 
-def _ngrams(words: Words, slots: np.ndarray, vocabulary: HashLookup) -> np.ndarray:
-    """The n-gram that ends at each word; places before the start of a text hold ``START``."""
-    ids = vocabulary[mix(_word_keys(words, slots))]
-    grams = slots.astype(np.uint64)[words.row] << SLOT_SHIFT | ids
+def _ngrams(vocabulary: HashLookup, first_ids: np.ndarray, words: Words, slots: np.ndarray) -> np.ndarray:
+    """The n-gram that ends at each word; places before the start of a text hold the language's first id."""
+    start = first_ids.astype(np.uint64)[slots][words.row]
+    ids = start + vocabulary[mix(_word_keys(words, slots))]
+    grams = ids.copy()
     for back in range(1, ORDER):
-        grams[back:] |= np.where(words.row[back:] == words.row[:-back], ids[:-back], START) << back * ID_BITS
+        earlier = start.copy()
+        np.copyto(earlier[back:], ids[:-back], where=words.row[back:] == words.row[:-back])
+        grams |= earlier << back * ID_BITS
     return grams
 
 
@@ -83,35 +99,67 @@ def language_slot(languages: list[str]) -> Column:
     return F.coalesce(place, F.lit(0)).cast("int").alias("slot")
 
 
-@dataclass(frozen=True)
-class NgramModel:
-    """Sorted hash arrays: word ids and, per order, discounted probabilities and the weights of the order below."""
+def _filter_bits(cells: int) -> int:
+    """An odd number, so that all three ids of a key decide its remainder."""
+    return 64 * cells - 1
+
+
+class ModelArrays(NamedTuple):
+    """The part of a model that tasks hold: word ids, unigram weights, frequent entries, and a filter of the others."""
 
-    languages: list[str]
     vocabulary: SortedTable
-    known_words: np.ndarray
-    rare_words: np.ndarray
-    discounted: list[SortedTable]
-    backoff: list[SortedTable]
+    first_ids: np.ndarray
+    word_weights: np.ndarray
+    frequent: SortedTable
+    rare_filter: np.ndarray
+
+    def scorer(self) -> Callable[[Words, np.ndarray], dict]:
+        """A function from words, and the language slot of each text, to the columns of ``NgramModel.SCORES``."""
+        vocabulary, frequent = HashLookup(self.vocabulary, UNKNOWN), HashLookup(self.frequent, 0)
+        masks = np.array([_order_mask(order) - last for order in range(2, ORDER + 1) for last in (LAST_WORD, 0)], "u8")
 
-    def scorer(self) -> Callable[[Words, np.ndarray], np.ndarray]:
-        """A function from words, and the language slot of each text, to the probability of every word."""
-        vocabulary = HashLookup(self.vocabulary, UNKNOWN)
-        orders = [(HashLookup(own, 0), HashLookup(rest, 1)) for own, rest in zip(self.discounted, self.backoff)]
+        def score(words: Words, slots: np.ndarray) -> dict:
+            grams = _ngrams(vocabulary, self.first_ids, words, slots)
+            keys = (grams[:, None] & masks).ravel()
+            weights = frequent[mix(keys)]
+            missing = np.flatnonzero(weights == 0)
+            bit = keys[missing] % _filter_bits(len(self.rare_filter))
+            asked = missing[self.rare_filter[(bit >> 6).view(np.int64)] >> (bit & 63) & 1 == 1]
 
-        def probabilities(words: Words, slots: np.ndarray) -> np.ndarray:
-            grams, slot = _ngrams(words, slots, vocabulary), slots[words.row]
-            chance = 1 / (self.known_words[slot] + 1)
-            for order, (discounted, backoff) in enumerate(orders, 1):
-                gram = grams & _order_mask(order)
-                chance = discounted[mix(gram)] + backoff[mix(gram & CONTEXT_MASK)] * chance
-            # The unknown class is shared evenly by the rare words and one that was never seen.
-            return chance / np.where(grams % (1 << ID_BITS) == UNKNOWN, self.rare_words[slot] + 1, 1)
+            terms = [self.word_weights[(grams & LAST_WORD).view(np.int64)], *weights.reshape(-1, len(masks)).T]
+            sums = -np.array([np.bincount(words.row, term, len(slots)) for term in terms], float)
+            offsets = np.searchsorted(asked, offsets_of(words.counts) * len(masks))
+            deferred = list_array(keys[asked].view(np.int64), offsets)
+            return {"surprise": sums.sum(axis=0), "backoff_surprise": sums[:-2].sum(axis=0), "deferred": deferred}
 
-        return probabilities
+        return score
 
 
-def _count_keys(texts: DataFrame, keys_of: Callable[[Words, np.ndarray], np.ndarray]) -> DataFrame:
+@dataclass(frozen=True)
+class NgramModel:
+    """The languages in slot order, the ``arrays`` to broadcast, and the ``rare`` entries that did not fit in them."""
+
+    # A text's negative log probability, the same without the top order, and the keys that ``settle`` must look up.
+    SCORES = "surprise double, backoff_surprise double, deferred array<bigint>"
+
+    languages: list[str]
+    arrays: ModelArrays
+    rare: DataFrame
+
+    def settle(self, scored: DataFrame) -> DataFrame:
+        """Store rows with ``SCORES``, their surprises completed by the weights of the ``deferred`` keys."""
+        scored = stage(scored.withColumn("mark", F.monotonically_increasing_id()), "scores")
+        if not self.arrays.rare_filter.any():
+            return scored.drop("mark", "deferred")
+        found = scored.select("mark", F.explode("deferred").alias("key")).join(self.rare, "key")
+        below_top = F.when(F.col("key") <= _order_mask(ORDER - 1), F.col("weight"))
+        sums = F.struct(F.sum("weight").alias("surprise"), F.sum(below_top).alias("backoff_surprise"))
+        joined = scored.drop("deferred").join(found.groupBy("mark").agg(sums.alias("rest")), "mark", "left")
+        whole = {name: F.expr(f"{name} - coalesce(rest.{name}, 0)") for name in ("surprise", "backoff_surprise")}
+        return stage(joined.withColumns(whole).drop("mark", "rest"), "scores")
+
+
+def _count_keys(texts: DataFrame, start: Callable[[], KeysOf]) -> DataFrame:
     """``key`` and ``count`` over all texts. Tasks tally first, so a frequent key costs a row per task."""
 
     def tally(pending: list[np.ndarray]) -> pa.RecordBatch:
@@ -119,7 +167,7 @@ def _count_keys(texts: DataFrame, keys_of: Callable[[Words, np.ndarray], np.ndar
         return pa.record_batch({"key": keys, "count": counts})
 
     def tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
+        keys_of, pending = start(), []
         for batch in text_batches(batches):
             pending.append(keys_of(split_words(batch["text"]), batch["slot"].to_numpy()))
             if sum(map(len, pending)) >= KEYS_PER_TALLY:
@@ -132,48 +180,113 @@ def _count_keys(texts: DataFrame, keys_of: Callable[[Words, np.ndarray], np.ndar
     return stage(partial_counts.groupBy("key").agg(F.sum("count").alias("count")), "counts")
 
 
-def _slot_of_key() -> Column:
-    return F.shiftright("key", SLOT_SHIFT).cast("int")
+def _most_frequent(counts: DataFrame, limit: int) -> tuple[Column, int]:
+    """A condition on ``count`` that at most ``limit`` rows meet, and how many rows do not.
+
+    Only a histogram is collected, with 16 bins for each doubling of the count.
+    """
+    bins = counts.groupBy(F.floor(16 * F.log2("count"))).agg(F.max("count"), F.count("*")).collect()
+    highest, sizes = np.array(sorted((row[1:] for row in bins), reverse=True), np.int64).reshape(-1, 2).T
+    beyond = np.cumsum(sizes) > limit
+    return F.col("count") > int(highest[beyond].max(initial=0)), int(sizes[beyond].sum())
 
 
-def _by_slot(counts: DataFrame, *sums: Column) -> np.ndarray:
-    """One row per sum, one column per language slot."""
-    table = np.zeros((len(sums), SLOTS), np.int64)
-    for slot, *values in counts.groupBy(_slot_of_key()).agg(*sums).collect():
-        table[:, slot] = values
-    return table
+def _collect_by_key(rows: DataFrame, value: str) -> SortedTable:
+    table = rows.select("key", value).toArrow()
+    return _sorted_table(table["key"].to_numpy().astype(np.uint64), table[value].to_numpy())
 
 
-def _collect_by_key(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = counts.toArrow()
-    return _sorted_table(table["key"].to_numpy().astype(np.uint64), table["count"].to_numpy())
+def _vocabulary(texts: DataFrame, slots: int, limit: int, min_count: int) -> tuple[SortedTable, np.ndarray, np.ndarray]:
+    """Each known word's place in its slot's range of ids, the borders of the ranges, and the other words per slot."""
+    counts = _count_keys(texts, lambda: _word_keys)
+    types = dict(counts.groupBy(F.shiftright("key", SLOT_SHIFT)).count().collect())
+    common = counts.where(F.col("count") >= min_count)
+    keys, _ = _collect_by_key(common.where(_most_frequent(common, limit)[0]), "count")
+    slot = (keys >> SLOT_SHIFT).astype(np.int64)
+    places, known = FIRST_WORD + np.arange(len(keys)) - np.searchsorted(slot, slot), np.bincount(slot, minlength=slots)
+    unknown = np.array([types.get(each, 0) for each in range(slots)]) - known
+    return _sorted_table(mix(keys), places.astype(np.uint32)), 1 + offsets_of(FIRST_WORD + known), unknown
 
 
-def _discounts(seen_times: np.ndarray) -> np.ndarray:
-    """Per slot, the discounts of counts 1, 2 and more, from how many n-grams were seen one to four times."""
+def _slot_of_key(first_ids: np.ndarray) -> Column:
+    cases = (f"WHEN (key & {LAST_WORD}) < {end} THEN {slot}" for slot, end in enumerate(first_ids[1:]))
+    return F.expr(f"CASE {' '.join(cases)} END")
+
+
+def _ending(order: int) -> Column:
+    return F.col("key").bitwiseAND(_order_mask(order))
+
+
+def _context(order: int, first_ids: np.ndarray) -> Column:
+    """The empty context of a language goes by its first id, in which no n-gram ends."""
+    return _ending(order).bitwiseAND(~LAST_WORD) if order > 1 else F.lit(first_ids)[F.col("slot")]
+
+
+def _all_orders(counts: DataFrame, first_ids: np.ndarray) -> DataFrame:
+    """Add the n-grams below the top order, which count once for each different word that came before them."""
+    orders = []
+    for order in range(ORDER, 0, -1):
+        if order < ORDER:
+            counts = stage(counts.groupBy(_ending(order).alias("key")).count(), "counts")
+        placed = counts.withColumns({"order": F.lit(order), "slot": _slot_of_key(first_ids)})
+        orders.append(placed.withColumn("context", _context(order, first_ids)))
+    return reduce(DataFrame.union, orders)
+
+
+def _discount(grams: DataFrame, slots: int) -> Column:
+    """What an n-gram's count loses, from how many of its order and language were seen one to four times."""
+    kind, seen_times = (F.col("order") - 1) * slots + F.col("slot"), np.zeros((4, ORDER * slots))
+    for times, number, found in grams.where("count <= 4").groupBy("count", kind).agg(F.count("*")).collect():
+        seen_times[times - 1, number] = found
     counts = np.arange(1, 4)[:, None]
     with np.errstate(divide="ignore", invalid="ignore"):
         scale = seen_times[0] / (seen_times[0] + 2 * seen_times[1])
         estimate = counts - (counts + 1) * scale * seen_times[1:] / seen_times[:3]
     usable = np.all((estimate > 0) & (estimate < counts), axis=0)
-    return np.where(usable, estimate, np.array(FALLBACK_DISCOUNTS)[:, None])
-
-
-def _estimate(counts: DataFrame, stored_ngrams: int, min_count: int) -> tuple[SortedTable, SortedTable]:
-    """The tables of one order. At most ``stored_ngrams`` n-grams can reach the threshold and be collected."""
-    count = F.col("count")
-    summary = _by_slot(counts, F.sum(count), *(F.count_if(count == times) for times in range(1, 5)))
-    threshold = max(min_count, -(-int(summary[0].sum()) // stored_ngrams))
-    grams, gram_counts = _collect_by_key(counts.where(count >= threshold))
-    by_context = counts.groupBy(F.col("key").bitwiseAND(CONTEXT_MASK).alias("key"))
-    sizes = by_context.agg(F.sum(count).alias("count"), F.max(count).alias("largest"))
-    contexts, totals = _collect_by_key(sizes.where(F.col("largest") >= threshold))
-
-    context = np.searchsorted(contexts, grams & CONTEXT_MASK)
-    discounts = _discounts(summary[1:])[np.minimum(gram_counts, 3) - 1, grams >> SLOT_SHIFT]
-    discounted = (gram_counts - discounts) / totals[context]
-    left_over = 1.0 - np.bincount(context, discounted, len(contexts))
-    return _sorted_table(mix(grams), discounted), _sorted_table(mix(contexts), left_over)
+    discounts = np.where(usable, estimate, np.array(FALLBACK_DISCOUNTS)[:, None])
+    return F.lit(discounts.T.ravel())[(3 * kind + F.least("count", F.lit(3)) - 1).cast("int")]
+
+
+def _entries(counts: DataFrame, first_ids: np.ndarray, min_count: int) -> DataFrame:
+    """``key``, ``count`` and ``weight`` of the stored n-grams and their contexts, from the counts of the top order."""
+    grams = _all_orders(counts, first_ids)
+    stored = grams.where((F.col("count") >= min_count) | (F.col("order") == 1))
+    stored = stage(stored.withColumn("kept", F.col("count") - _discount(grams, len(first_ids) - 1)), "ngrams")
+    claimed = stage(stored.groupBy("context").agg(F.sum("kept").alias("claimed")), "contexts")
+    totals = grams.join(claimed, "context").groupBy("context", "claimed").agg(F.sum("count").alias("total"))
+    contexts = stage(totals.selectExpr("context", "total", "1 - claimed / total AS passed"), "contexts")
+
+    evenly = F.lit(1 / (np.diff(first_ids) - 1))[F.col("slot")]
+    rows = stored.select("key", "count", "order", "slot", evenly.alias("chance"), F.lit(0.0).alias("weight"))
+    endings = stored.select(F.col("key").alias("ending"), "kept")
+    for order in range(1, ORDER + 1):
+        rows = rows.withColumns({"context": _context(order, first_ids), "ending": _ending(order)})
+        from_below = F.coalesce("passed", F.lit(1.0)) * F.col("chance")
+        chance = from_below + F.expr("coalesce(kept / total, 0)")
+        weight = F.when(F.col("order") == order, F.log(chance / from_below)).otherwise(F.col("weight"))
+        joined = rows.join(contexts, "context", "left").join(endings, "ending", "left")
+        rows = joined.select("key", "count", "order", "slot", chance.alias("chance"), weight.alias("weight"))
+    return rows.select("key", "count", "weight").union(contexts.select("context", "total", F.log("passed")))
+
+
+def _word_weights(entries: DataFrame, first_ids: np.ndarray, unknown_words: np.ndarray) -> np.ndarray:
+    """The log probability of each id by itself. "Unknown" is shared evenly by its words and one never seen."""
+    ids, weights = _collect_by_key(entries.where(F.col("key") <= LAST_WORD), "weight")
+    dense, starts, sizes = np.zeros(first_ids[-1]), first_ids[:-1], np.diff(first_ids)
+    dense[ids] = weights
+    dense[1:] += np.repeat(dense[starts] - np.log(sizes - 1), sizes)
+    dense[starts + UNKNOWN] -= np.log(unknown_words + 1)
+    return dense
+
+
+def _bit_filter(entries: DataFrame, size: int) -> np.ndarray:
+    """One bit set for each key. The fuller it is, the more keys are looked up in vain, but none is ever missed."""
+    cells = np.zeros(min(size // 4 + 1, FILTER_CELLS), np.int64)
+    bits = entries.select((F.col("key") % _filter_bits(len(cells))).cast("int").alias("bit"))
+    marked = bits.groupBy(F.shiftright("bit", 6).alias("key")).agg(F.expr("bit_or(shiftleft(1L, bit & 63)) AS bits"))
+    places, values = _collect_by_key(marked, "bits")
+    cells[places] = values
+    return cells.view(np.uint64)
 
 
 def _each_copied_text_once(texts: DataFrame) -> DataFrame:
@@ -191,40 +304,34 @@ def _each_copied_text_once(texts: DataFrame) -> DataFrame:
 def fit_ngram_model(
     docs: DataFrame,
     vocabulary_words: int = VOCABULARY_WORDS,
-    stored_ngrams: int = STORED_NGRAMS,
+    broadcast_entries: int = BROADCAST_ENTRIES,
     min_count: int = MIN_COUNT,
 ) -> NgramModel:
     """Count all words of all documents, by ``lang``. Null texts add nothing, and no documents give an empty model.
 
-    A word is known if it is at least one in ``vocabulary_words`` of its language. An n-gram is stored if it has at
-    least one in ``stored_ngrams`` of the counts of its order. Both also need ``min_count``, and the most
-    copied texts are counted once each. That keeps the model from learning by heart the very documents it is to judge.
+    Words and n-grams are stored from ``min_count`` on, and the most copied texts are counted once each. That keeps
+    the model from learning by heart the very documents it is to judge. Should over ``vocabulary_words`` words (two
+    million) reach that count, the rarest of them stay unknown. ``broadcast_entries`` bounds what a task holds and
+    does not affect any score.
     """
-    if not 0 < vocabulary_words <= (1 << ID_BITS) - FIRST_WORD:
-        raise SettingsError(f"vocabulary_words must lie between 1 and {(1 << ID_BITS) - FIRST_WORD}")
+    if not 0 < vocabulary_words <= VOCABULARY_WORDS:
+        raise SettingsError(f"vocabulary_words must lie between 1 and {VOCABULARY_WORDS}")
     by_size = docs.groupBy(F.col("lang").cast("string").alias("lang")).count().dropna().orderBy(F.desc("count"), "lang")
     languages = [row.lang for row in by_size.take(SLOTS - 1)]
     rows = docs.select(id_order().alias("id"), language_slot(languages), whole_text().alias("text"))
     texts = _each_copied_text_once(rows)
-
-    with scratch_scope():
-        word_counts = _count_keys(texts, _word_keys)
-        tokens, types = _by_slot(word_counts, F.sum("count"), F.count("*"))
-        needed = array_literal(np.maximum(min_count, -(-tokens // vocabulary_words)).tolist())
-        keys, _ = _collect_by_key(word_counts.where(F.col("count") >= needed[_slot_of_key()]))
-    slots = (keys >> SLOT_SHIFT).astype(np.int64)
-    ids = FIRST_WORD + np.arange(len(keys)) - np.searchsorted(slots, slots)
-    vocabulary, known = _sorted_table(mix(keys), ids.astype(np.uint64)), np.bincount(slots, minlength=SLOTS)
-
-    lookup, discounted, backoff = HashLookup(vocabulary, UNKNOWN), [], []
     with scratch_scope():
-        counts = _count_keys(texts, lambda words, text_slots: _ngrams(words, text_slots, lookup))
-        for order in range(ORDER, 0, -1):
-            if order < ORDER:
-                # Below the top order, an n-gram counts once for each different word that came before it.
-                ending = F.col("key").bitwiseAND(_order_mask(order)).alias("key")
-                counts = stage(counts.groupBy(ending).count(), "counts")
-            own, rest = _estimate(counts, stored_ngrams, min_count if order > 1 else 1)
-            discounted.insert(0, own)
-            backoff.insert(0, rest)
-    return NgramModel(languages, vocabulary, known, types - known, discounted, backoff)
+        vocabulary, first_ids, unknown_words = _vocabulary(texts, len(languages) + 1, vocabulary_words, min_count)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def start() -> KeysOf:
+        return partial(_ngrams, HashLookup(shared.value, UNKNOWN), first_ids)
+
+    entries = stage_outcome(lambda: _entries(_count_keys(texts, start), first_ids, min_count), "ngram-model")
+    shared.unpersist()
+    longer = entries.where(F.col("key") > LAST_WORD)
+    is_frequent, rare_entries = _most_frequent(longer, broadcast_entries)
+    keys, weights = _collect_by_key(longer.where(is_frequent), "weight")
+    rare, word_weights = longer.where(~is_frequent).drop("count"), _word_weights(entries, first_ids, unknown_words)
+    frequent, rare_filter = _sorted_table(mix(keys), weights), _bit_filter(rare, rare_entries)
+    return NgramModel(languages, ModelArrays(vocabulary, first_ids, word_weights, frequent, rare_filter), rare)

@@ -13,8 +13,7 @@ from pyspark.sql.types import StructType
 
 from barloom.llm.batches import flat_bytes, text_batches, whole_text
 from barloom.llm.hashing import Words, hash_spans, in_word, runs, salted, split_words, word_windows
-from barloom.llm.ngram_model import NgramModel, fit_ngram_model, language_slot
-from barloom.llm.staging import stage
+from barloom.llm.ngram_model import ModelArrays, NgramModel, fit_ngram_model, language_slot
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -72,29 +71,29 @@ def _content_key() -> Column:
 
 def _measure(docs: DataFrame, model: NgramModel) -> DataFrame:
     texts = docs.select("doc_id", _content_key(), language_slot(model.languages), whole_text().alias("text"))
-    measures = StructType.fromDDL(", ".join([*(f"{name} bigint" for name in COUNTS), "surprise double"]))
-    arrays = docs.sparkSession.sparkContext.broadcast(vars(model))
+    measures = StructType.fromDDL(", ".join([*(f"{name} bigint" for name in COUNTS), model.SCORES]))
+    arrays = docs.sparkSession.sparkContext.broadcast(tuple(model.arrays))
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        probabilities = NgramModel(**arrays.value).scorer()
+        score = ModelArrays(*arrays.value).scorer()
         for batch in text_batches(batches):
             words = split_words(batch["text"])
-            surprise = np.bincount(words.row, -np.log(probabilities(words, batch["slot"].to_numpy())), len(batch))
             keys = {name: batch[name] for name in ("doc_id", "content", "slot")}
-            yield pa.record_batch(keys | text_counts(batch["text"], words) | {"surprise": surprise.astype(float)})
+            yield pa.record_batch(keys | text_counts(batch["text"], words) | score(words, batch["slot"].to_numpy()))
 
-    return stage(texts.mapInArrow(measure, StructType([*texts.drop("text").schema, *measures])), "quality")
+    return model.settle(texts.mapInArrow(measure, StructType([*texts.drop("text").schema, *measures])))
 
 
 def _bands(sound: DataFrame) -> DataFrame:
-    """Per language slot: the median log perplexity, its robust deviation, and that deviation scaled to one word.
+    """Per language slot: both median log perplexities, the robust deviation, and that deviation scaled to one word.
 
     Copies count once. The medians are exact; rounding first bounds the number of different values they have to count.
     """
-    texts = sound.select("slot", "content", "n_words", "log_perplexity").distinct()
-    centres = texts.groupBy("slot").agg(F.median(F.round("log_perplexity", 3)).alias("centre"))
+    texts = sound.select("slot", "content", "n_words", "log_perplexity", "log_backoff").dropDuplicates(["content"])
+    medians = (F.median(F.round(name, 3)) for name in ("log_perplexity", "log_backoff"))
+    centres = texts.groupBy("slot").agg(*medians).toDF("slot", "centre", "backoff_centre")
     distance = DEVIATION_PER_MAD * F.abs(F.col("log_perplexity") - F.col("centre"))
-    by_slot = texts.join(F.broadcast(centres), "slot").groupBy("slot", "centre")
+    by_slot = texts.join(F.broadcast(centres), "slot").groupBy(centres.columns)
     per_word = F.median(F.round(distance * F.sqrt("n_words"), 2)).alias("word_deviation")
     return by_slot.agg(F.median(F.round(distance, 3)).alias("deviation"), per_word)
 
@@ -105,18 +104,21 @@ def _verdicts(docs: DataFrame, model: NgramModel | None, deviations: tuple[float
         {
             "base_failed": (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words),
             "log_perplexity": F.try_divide("surprise", words),
+            "log_backoff": F.try_divide("backoff_surprise", words),
         }
     )
     banded = measured.join(F.broadcast(_bands(measured.where("NOT base_failed"))), "slot", "left")
     deviation = F.greatest("deviation", F.try_divide("word_deviation", F.sqrt(words)), F.lit(MIN_DEVIATION))
     lower, upper = F.col("centre") - deviations[0] * deviation, F.col("centre") + deviations[1] * deviation
+    own, backoff = F.col("log_perplexity"), F.expr("log_backoff - backoff_centre + centre")
     return banded.select(
         "doc_id",
         "content",
         *COUNTS,
         "base_failed",
-        (~F.col("base_failed") & F.col("log_perplexity").between(lower, upper)).alias("kept"),
-        F.exp("log_perplexity").alias("perplexity"),
+        (~F.col("base_failed") & F.when(own < lower, backoff).otherwise(own).between(lower, upper)).alias("kept"),
+        F.exp(own).alias("perplexity"),
+        F.exp(backoff).alias("backoff_perplexity"),
         F.exp(lower).alias("lower_band"),
         F.exp(upper).alias("upper_band"),
     )
@@ -133,6 +135,10 @@ def assess_quality(
     ``kept`` if its ``perplexity`` lies between its language's ``lower_band`` and ``upper_band``, which are wider for
     short texts because their perplexity varies more.
 
+    A text may fall below the band only because the corpus holds many near copies of it. Such a text is judged by its
+    ``backoff_perplexity`` instead: that of the lower orders, whose counts copies do not raise, scaled to the same
+    median.
+
     A null or empty text counts 0, fails, and has no perplexity. A null ``lang`` is a language of its own. Each row
     gives one row, whether its id is null or repeated; other columns are ignored. Texts are never shuffled.
     """
