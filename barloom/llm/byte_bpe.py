@@ -6,14 +6,17 @@ identity normalisation, sentencepiece then merges a pre-token in exactly the ord
 
 import base64
 import struct
+import sys
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
+import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +27,8 @@ from barloom.llm.batches import binary_array, flat_bytes, flat_values, list_arra
 # The pre-tokens of the GPT-2 family: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_PRE_TOKENS = 1 << 18
+# A code point that Unicode will never assign.
+UNASSIGNED = "\uffff"
 
 # Bytes become the letters from U+0100 on, none of which means anything to sentencepiece.
 TO_LETTER = {byte: 0x100 + byte for byte in range(256)}
@@ -80,12 +85,23 @@ def _as_letters(token: bytes) -> str:
     return token.decode("latin-1").translate(TO_LETTER)
 
 
+def recent_characters() -> str:
+    """The letters and digits that ``regex`` knows, but the older Unicode tables of the tokenizer libraries do not."""
+    known = "".join(regex.findall(r"[\p{L}\p{N}]+", "".join(map(chr, range(sys.maxunicode + 1)))))
+    return tokenizers.normalizers.Replace(tokenizers.Regex(r"[\p{L}\p{N}]"), "").normalize_str(known)
+
+
 class ByteCodec:
-    """Encodes and decodes batches with a model made by ``serialise_model``."""
+    """Encodes and decodes batches with a model made by ``serialise_model``.
 
-    def __init__(self, model: bytes, pattern: str = SPLIT_PATTERN):
+    The pattern takes the ``recent`` characters for unassigned, so that a newer ``regex`` changes no text's ids.
+    """
+
+    def __init__(self, model: bytes, recent: str = "", pattern: str = SPLIT_PATTERN):
+        self._stand_ins = dict.fromkeys(map(ord, recent), UNASSIGNED)
+        self._any_recent = f"[{UNASSIGNED}{recent}]"
         self._model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._packed_ids = lru_cache(REMEMBERED_PRE_TOKENS)(self._encode_pre_token)
         pieces = self._model.id_to_piece(list(range(self._model.get_piece_size())))
         self._whole = {piece: rank for rank, piece in enumerate(pieces)}
@@ -100,9 +116,15 @@ class ByteCodec:
             ids = [self._whole[letters]]
         return struct.pack(f"<{len(ids)}i", *ids)
 
+    def _pre_tokens(self, text: str, has_recent: bool) -> list[str]:
+        if not has_recent:
+            return self._pattern.findall(text)
+        return [text[slice(*match.span())] for match in self._pattern.finditer(text.translate(self._stand_ins))]
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        packed = [b"".join(map(self._packed_ids, self._split(text))) for text in texts.to_pylist()]
+        split = map(self._pre_tokens, texts.to_pylist(), pc.match_substring_regex(texts, self._any_recent).to_pylist())
+        packed = [b"".join(map(self._packed_ids, pre_tokens)) for pre_tokens in split]
         return list_array(np.frombuffer(b"".join(packed), "<i4"), offsets_of([len(ids) // 4 for ids in packed]))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -116,7 +138,7 @@ class ByteCodec:
 
 def _shared_model(rows: DataFrame, ranks_file: str) -> Broadcast:
     """The model's size is fixed by the vocabulary: about a megabyte for 50,000 tokens."""
-    return rows.sparkSession.sparkContext.broadcast(serialise_model(read_ranks(ranks_file)))
+    return rows.sparkSession.sparkContext.broadcast((serialise_model(read_ranks(ranks_file)), recent_characters()))
 
 
 def encode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -128,7 +150,7 @@ def encode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) -> Da
     model = _shared_model(docs, ranks_file)
 
     def start():
-        codec = ByteCodec(model.value, pattern)
+        codec = ByteCodec(*model.value, pattern)
         return lambda texts: {"ids": codec.encode(texts)}
 
     return map_texts(docs, start, "ids array<int>")
@@ -140,7 +162,7 @@ def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(ByteCodec(model.value).decode, batches)
+        yield from map(ByteCodec(*model.value).decode, batches)
 
     return encoded.withColumn("decoded", decoded("ids"))
 
@@ -150,7 +172,7 @@ def round_trip(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) -
     model = _shared_model(docs, ranks_file)
 
     def start():
-        codec = ByteCodec(model.value, pattern)
+        codec = ByteCodec(*model.value, pattern)
 
         def both_ways(texts: pa.Array) -> dict:
             ids = codec.encode(texts)
