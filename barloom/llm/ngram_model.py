@@ -11,7 +11,6 @@ other. The most frequent ones travel to the texts in sorted hash arrays of bound
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,16 +21,30 @@ from pyspark.sql import functions as F
 from barloom.errors import SettingsError
 from barloom.llm.batches import list_array, offsets_of, text_batches, whole_text
 from barloom.llm.hashing import Words, mix, split_words
+from barloom.llm.ngram_counts import (
+    CONTEXT_TOTAL,
+    ID_BITS,
+    KEYS_PER_BUCKET,
+    LAST_WORD,
+    ORDER,
+    SEEN_TIMES,
+    STORED,
+    Buckets,
+    Tally,
+    count_ngrams,
+    order_mask,
+    tallies,
+)
 from barloom.llm.staging import id_order, stage, stage_outcome
 from barloom.sources.scratch import scratch_scope
 
-ORDER = 3
 MIN_COUNT = 20
 BROADCAST_ENTRIES = 1 << 21
 # The most 64-bit cells in the bit filter of the entries that are not broadcast.
 FILTER_CELLS = 3_000_000
 COPIED_TEXTS = 1 << 16
-KEYS_PER_TALLY = 1 << 22
+# A word is common if it makes up over one in so many of all words.
+COMMON_WORDS = 1 << 12
 # For counts of 1, 2 and more, where too few n-grams were seen to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -40,17 +53,9 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 SLOTS, SLOT_SHIFT = 128, 56
 # Each slot has its own range of word ids, whose first stands for the start of a text and whose second for "unknown".
 UNKNOWN, FIRST_WORD = 1, 2
-# An n-gram or a context is one integer of three ids, the last word lowest and 0 for no word.
-ID_BITS = 21
-LAST_WORD = (1 << ID_BITS) - 1
 VOCABULARY_WORDS = LAST_WORD - FIRST_WORD * SLOTS
 
 SortedTable = tuple[np.ndarray, np.ndarray]
-KeysOf = Callable[[Words, np.ndarray], np.ndarray]
-
-
-def _order_mask(order: int) -> int:
-    return (1 << order * ID_BITS) - 1
 
 
 def _sorted_table(hashes: np.ndarray, values: np.ndarray) -> SortedTable:
@@ -116,7 +121,7 @@ class ModelArrays(NamedTuple):
     def scorer(self) -> Callable[[Words, np.ndarray], dict]:
         """A function from words, and the language slot of each text, to the columns of ``NgramModel.SCORES``."""
         vocabulary, frequent = HashLookup(self.vocabulary, UNKNOWN), HashLookup(self.frequent, 0)
-        masks = np.array([_order_mask(order) - last for order in range(2, ORDER + 1) for last in (LAST_WORD, 0)], "u8")
+        masks = np.array([order_mask(order) - last for order in range(2, ORDER + 1) for last in (LAST_WORD, 0)], "u8")
 
         def score(words: Words, slots: np.ndarray) -> dict:
             grams = _ngrams(vocabulary, self.first_ids, words, slots)
@@ -152,31 +157,27 @@ class NgramModel:
         if not self.arrays.rare_filter.any():
             return scored.drop("mark", "deferred")
         found = scored.select("mark", F.explode("deferred").alias("key")).join(self.rare, "key")
-        below_top = F.when(F.col("key") <= _order_mask(ORDER - 1), F.col("weight"))
+        below_top = F.when(F.col("key") <= order_mask(ORDER - 1), F.col("weight"))
         sums = F.struct(F.sum("weight").alias("surprise"), F.sum(below_top).alias("backoff_surprise"))
         joined = scored.drop("deferred").join(found.groupBy("mark").agg(sums.alias("rest")), "mark", "left")
         whole = {name: F.expr(f"{name} - coalesce(rest.{name}, 0)") for name in ("surprise", "backoff_surprise")}
         return stage(joined.withColumns(whole).drop("mark", "rest"), "scores")
 
 
-def _count_keys(texts: DataFrame, start: Callable[[], KeysOf]) -> DataFrame:
-    """``key`` and ``count`` over all texts. Tasks tally first, so a frequent key costs a row per task."""
+def _each_once(batches: Iterable[pa.RecordBatch], keys_of: Callable[..., np.ndarray], *tables) -> Iterator[Tally]:
+    for batch in text_batches(batches):
+        keys = keys_of(*tables, split_words(batch["text"]), batch["slot"].to_numpy()).view(np.int64)
+        yield keys, np.ones_like(keys)
 
-    def tally(pending: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(pending).view(np.int64), return_counts=True)
-        return pa.record_batch({"key": keys, "count": counts})
 
-    def tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys_of, pending = start(), []
-        for batch in text_batches(batches):
-            pending.append(keys_of(split_words(batch["text"]), batch["slot"].to_numpy()))
-            if sum(map(len, pending)) >= KEYS_PER_TALLY:
-                yield tally(pending)
-                pending = []
-        if pending:
-            yield tally(pending)
+def _count_words(texts: DataFrame) -> DataFrame:
+    """``key`` and ``count`` over all texts. Tasks tally first, so a frequent word costs a row per tally."""
 
-    partial_counts = texts.mapInArrow(tallies, "key bigint, count bigint")
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, counts in tallies(_each_once(batches, _word_keys)):
+            yield pa.record_batch({"key": keys, "count": counts})
+
+    partial_counts = texts.mapInArrow(count, "key bigint, count bigint")
     return stage(partial_counts.groupBy("key").agg(F.sum("count").alias("count")), "counts")
 
 
@@ -196,16 +197,28 @@ def _collect_by_key(rows: DataFrame, value: str) -> SortedTable:
     return _sorted_table(table["key"].to_numpy().astype(np.uint64), table[value].to_numpy())
 
 
-def _vocabulary(texts: DataFrame, slots: int, limit: int, min_count: int) -> tuple[SortedTable, np.ndarray, np.ndarray]:
-    """Each known word's place in its slot's range of ids, the borders of the ranges, and the other words per slot."""
-    counts = _count_keys(texts, lambda: _word_keys)
-    types = dict(counts.groupBy(F.shiftright("key", SLOT_SHIFT)).count().collect())
-    common = counts.where(F.col("count") >= min_count)
-    keys, _ = _collect_by_key(common.where(_most_frequent(common, limit)[0]), "count")
+class Vocabulary(NamedTuple):
+    """Each known word's place in its slot's range of ids, the borders of those ranges, and figures of the corpus."""
+
+    places: SortedTable
+    first_ids: np.ndarray
+    common_ids: np.ndarray
+    unknown_words: np.ndarray
+    total_words: int
+
+
+def _vocabulary(texts: DataFrame, slots: int, limit: int, min_count: int) -> Vocabulary:
+    counts, sizes = _count_words(texts), np.zeros((2, slots), np.int64)
+    for slot, *found in counts.groupBy(F.shiftright("key", SLOT_SHIFT)).agg(F.count("*"), F.sum("count")).collect():
+        sizes[:, slot] = found
+    eligible, total = counts.where(F.col("count") >= min_count), int(sizes[1].sum())
+    keys, times = _collect_by_key(eligible.where(_most_frequent(eligible, limit)[0]), "count")
     slot = (keys >> SLOT_SHIFT).astype(np.int64)
     places, known = FIRST_WORD + np.arange(len(keys)) - np.searchsorted(slot, slot), np.bincount(slot, minlength=slots)
-    unknown = np.array([types.get(each, 0) for each in range(slots)]) - known
-    return _sorted_table(mix(keys), places.astype(np.uint32)), 1 + offsets_of(FIRST_WORD + known), unknown
+    first_ids = 1 + offsets_of(FIRST_WORD + known)
+    starts = first_ids[:-1]
+    common = np.concatenate((starts, starts + UNKNOWN, (starts[slot] + places)[times > total // COMMON_WORDS]))
+    return Vocabulary(_sorted_table(mix(keys), places.astype(np.uint32)), first_ids, common, sizes[0] - known, total)
 
 
 def _slot_of_key(first_ids: np.ndarray) -> Column:
@@ -214,30 +227,22 @@ def _slot_of_key(first_ids: np.ndarray) -> Column:
 
 
 def _ending(order: int) -> Column:
-    return F.col("key").bitwiseAND(_order_mask(order))
+    return F.col("key").bitwiseAND(order_mask(order))
 
 
 def _context(order: int, first_ids: np.ndarray) -> Column:
-    """The empty context of a language goes by its first id, in which no n-gram ends."""
     return _ending(order).bitwiseAND(~LAST_WORD) if order > 1 else F.lit(first_ids)[F.col("slot")]
 
 
-def _all_orders(counts: DataFrame, first_ids: np.ndarray) -> DataFrame:
-    """Add the n-grams below the top order, which count once for each different word that came before them."""
-    orders = []
-    for order in range(ORDER, 0, -1):
-        if order < ORDER:
-            counts = stage(counts.groupBy(_ending(order).alias("key")).count(), "counts")
-        placed = counts.withColumns({"order": F.lit(order), "slot": _slot_of_key(first_ids)})
-        orders.append(placed.withColumn("context", _context(order, first_ids)))
-    return reduce(DataFrame.union, orders)
+def _summed(counts: DataFrame, kind: int) -> DataFrame:
+    return counts.where(F.col("kind") == kind).groupBy("key").agg(F.sum("count"))
 
 
-def _discount(grams: DataFrame, slots: int) -> Column:
+def _discount(counted: DataFrame, slots: int) -> Column:
     """What an n-gram's count loses, from how many of its order and language were seen one to four times."""
     kind, seen_times = (F.col("order") - 1) * slots + F.col("slot"), np.zeros((4, ORDER * slots))
-    for times, number, found in grams.where("count <= 4").groupBy("count", kind).agg(F.count("*")).collect():
-        seen_times[times - 1, number] = found
+    for key, found in _summed(counted, SEEN_TIMES).collect():
+        seen_times[key % 4, key // 4] = found
     counts = np.arange(1, 4)[:, None]
     with np.errstate(divide="ignore", invalid="ignore"):
         scale = seen_times[0] / (seen_times[0] + 2 * seen_times[1])
@@ -247,13 +252,14 @@ def _discount(grams: DataFrame, slots: int) -> Column:
     return F.lit(discounts.T.ravel())[(3 * kind + F.least("count", F.lit(3)) - 1).cast("int")]
 
 
-def _entries(counts: DataFrame, first_ids: np.ndarray, min_count: int) -> DataFrame:
-    """``key``, ``count`` and ``weight`` of the stored n-grams and their contexts, from the counts of the top order."""
-    grams = _all_orders(counts, first_ids)
-    stored = grams.where((F.col("count") >= min_count) | (F.col("order") == 1))
-    stored = stage(stored.withColumn("kept", F.col("count") - _discount(grams, len(first_ids) - 1)), "ngrams")
-    claimed = stage(stored.groupBy("context").agg(F.sum("kept").alias("claimed")), "contexts")
-    totals = grams.join(claimed, "context").groupBy("context", "claimed").agg(F.sum("count").alias("total"))
+def _entries(counts: DataFrame, first_ids: np.ndarray) -> DataFrame:
+    """``key``, ``count`` and ``weight`` of the stored n-grams and their contexts, from ``count_ngrams``."""
+    length = sum((F.col("key") > order_mask(order)).cast("int") for order in range(ORDER))
+    stored = counts.where(F.col("kind") == STORED).withColumns({"order": length, "slot": _slot_of_key(first_ids)})
+    stored = stage(stored.withColumn("kept", F.col("count") - _discount(counts, len(first_ids) - 1)), "ngrams")
+    context = F.when(F.col("order") == 1, _context(1, first_ids)).otherwise(_context(ORDER, first_ids))
+    claimed = stored.groupBy(context.alias("context")).agg(F.sum("kept").alias("claimed"))
+    totals = claimed.join(_summed(counts, CONTEXT_TOTAL).toDF("context", "total"), "context")
     contexts = stage(totals.selectExpr("context", "total", "1 - claimed / total AS passed"), "contexts")
 
     evenly = F.lit(1 / (np.diff(first_ids) - 1))[F.col("slot")]
@@ -306,13 +312,14 @@ def fit_ngram_model(
     vocabulary_words: int = VOCABULARY_WORDS,
     broadcast_entries: int = BROADCAST_ENTRIES,
     min_count: int = MIN_COUNT,
+    keys_per_bucket: int = KEYS_PER_BUCKET,
 ) -> NgramModel:
     """Count all words of all documents, by ``lang``. Null texts add nothing, and no documents give an empty model.
 
     Words and n-grams are stored from ``min_count`` on, and the most copied texts are counted once each. That keeps
     the model from learning by heart the very documents it is to judge. Should over ``vocabulary_words`` words (two
-    million) reach that count, the rarest of them stay unknown. ``broadcast_entries`` bounds what a task holds and
-    does not affect any score.
+    million) reach that count, the rarest of them stay unknown. ``broadcast_entries`` and ``keys_per_bucket`` bound
+    what a task holds and do not affect any score.
     """
     if not 0 < vocabulary_words <= VOCABULARY_WORDS:
         raise SettingsError(f"vocabulary_words must lie between 1 and {VOCABULARY_WORDS}")
@@ -321,17 +328,19 @@ def fit_ngram_model(
     rows = docs.select(id_order().alias("id"), language_slot(languages), whole_text().alias("text"))
     texts = _each_copied_text_once(rows)
     with scratch_scope():
-        vocabulary, first_ids, unknown_words = _vocabulary(texts, len(languages) + 1, vocabulary_words, min_count)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+        words = _vocabulary(texts, len(languages) + 1, vocabulary_words, min_count)
+    shared, first_ids = docs.sparkSession.sparkContext.broadcast(words.places), words.first_ids
+    buckets = Buckets(first_ids, words.common_ids, words.total_words, min_count, keys_per_bucket)
 
-    def start() -> KeysOf:
-        return partial(_ngrams, HashLookup(shared.value, UNKNOWN), first_ids)
+    def ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[Tally]:
+        return _each_once(batches, _ngrams, HashLookup(shared.value, UNKNOWN), first_ids)
 
-    entries = stage_outcome(lambda: _entries(_count_keys(texts, start), first_ids, min_count), "ngram-model")
+    entries = stage_outcome(lambda: _entries(count_ngrams(texts, ngrams, buckets), first_ids), "ngram-model")
     shared.unpersist()
     longer = entries.where(F.col("key") > LAST_WORD)
     is_frequent, rare_entries = _most_frequent(longer, broadcast_entries)
     keys, weights = _collect_by_key(longer.where(is_frequent), "weight")
-    rare, word_weights = longer.where(~is_frequent).drop("count"), _word_weights(entries, first_ids, unknown_words)
+    rare = longer.where(~is_frequent).drop("count")
+    word_weights = _word_weights(entries, first_ids, words.unknown_words)
     frequent, rare_filter = _sorted_table(mix(keys), weights), _bit_filter(rare, rare_entries)
-    return NgramModel(languages, ModelArrays(vocabulary, first_ids, word_weights, frequent, rare_filter), rare)
+    return NgramModel(languages, ModelArrays(words.places, first_ids, word_weights, frequent, rare_filter), rare)
