@@ -1,51 +1,55 @@
 """A word trigram model per language with modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-Spark counts the words and trigrams of all documents. What is kept of those counts has a size that no corpus can
-exceed: a word or n-gram is stored if it makes up a set fraction of its kind. Rarer words share the class
-"unknown", and rarer n-grams pass their probability to the next lower order, so every distribution still sums to one.
+Every word and n-gram that reaches a fixed count is stored, so the model grows with the corpus. Rarer words share what
+the stored ones leave, and rarer n-grams pass their probability to the next lower order, so every distribution still
+sums to one.
+
+The model is kept as entries whose weights add up to a word's log probability: a context has the log of the mass that
+it passes down, and an n-gram the log of what it gains over that. Entries can therefore be looked up apart from each
+other. The most frequent ones travel to the texts in sorted hash arrays of bounded size, and the rest are joined.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.errors import SettingsError
-from barloom.llm.batches import text_batches, whole_text
-from barloom.llm.hashing import Words, mix, split_words
-from barloom.llm.staging import array_literal, id_order, stage
-from barloom.sources.scratch import scratch_scope
-
-ORDER = 3
-VOCABULARY_WORDS = 1 << 13
-STORED_NGRAMS = 1 << 18
+from barloom.llm.batches import list_array, offsets_of, whole_text
+from barloom.llm.hashing import Words
+from barloom.llm.ngram_counts import (
+    CONTEXT_TOTAL,
+    ORDER,
+    SEEN_TIMES,
+    STORED,
+    WAVE_BYTES,
+    WORD_PART,
+    context_key,
+    count_ngrams,
+    entry_keys,
+    ngram_key,
+    recent_words,
+    seen_times,
+)
+from barloom.llm.staging import stage, stage_outcome
+
 MIN_COUNT = 20
-COPIED_TEXTS = 1 << 16
-KEYS_PER_TALLY = 1 << 22
+PASSAGE_WORDS = 8
+BROADCAST_ENTRIES = 1 << 21
+# The most 64-bit cells in the bit filter of the entries that are not broadcast.
+FILTER_CELLS = 3_000_000
 # For counts of 1, 2 and more, where too few n-grams were seen to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-
-# An n-gram is one integer: the language's slot in the top byte, then word ids with the last word lowest.
-# Slot 0 serves documents without a language and the languages beyond the most frequent.
-SLOTS, SLOT_SHIFT, ID_BITS = 128, 56, 16
-START, UNKNOWN, FIRST_WORD = 0, 1, 2
-CONTEXT_MASK = (1 << 63) - (1 << ID_BITS)
+# Of the lower orders and the top one: the sum of a text's broadcast weights, and the keys left to ``settle``.
+SCORES = {"lower": "double", "lower_keys": "array<bigint>", "top": "double", "top_keys": "array<bigint>"}
 
 SortedTable = tuple[np.ndarray, np.ndarray]
 
 
-def _order_mask(order: int) -> int:
-    return (SLOTS - 1) << SLOT_SHIFT | (1 << order * ID_BITS) - 1
-
-
-def _sorted_table(hashes: np.ndarray, values: np.ndarray) -> SortedTable:
-    order = np.argsort(hashes)
-    return hashes[order], values[order]
-
-
 class HashLookup:
     """Finds hashes in a sorted array. They are uniform, so their top bits tell where to start looking."""
 
@@ -64,167 +68,170 @@ class HashLookup:
         return self._values[np.where(self._hashes[at] == hashes, at, -1)]
 
 
-def _word_keys(words: Words, slots: np.ndarray) -> np.ndarray:
-    return slots.astype(np.uint64)[words.row] << SLOT_SHIFT | words.hashes >> 64 - SLOT_SHIFT
+def language_key() -> Column:
+    """Which model serves a row's ``lang``. Null has one of its own."""
+    return F.xxhash64(F.col("lang").cast("string")).alias("language")
 
 
-def _ngrams(words: Words, slots: np.ndarray, vocabulary: HashLookup) -> np.ndarray:
-    """The n-gram that ends at each word; places before the start of a text hold ``START``."""
-    ids = vocabulary[mix(_word_keys(words, slots))]
-    grams = slots.astype(np.uint64)[words.row] << SLOT_SHIFT | ids
-    for back in range(1, ORDER):
-        grams[back:] |= np.where(words.row[back:] == words.row[:-back], ids[:-back], START) << back * ID_BITS
-    return grams
-
-
-def language_slot(languages: list[str]) -> Column:
-    """Which model serves a row's ``lang``."""
-    place = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang").cast("string"))
-    return F.coalesce(place, F.lit(0)).cast("int").alias("slot")
-
-
-@dataclass(frozen=True)
-class NgramModel:
-    """Sorted hash arrays: word ids and, per order, discounted probabilities and the weights of the order below."""
-
-    languages: list[str]
-    vocabulary: SortedTable
-    known_words: np.ndarray
-    rare_words: np.ndarray
-    discounted: list[SortedTable]
-    backoff: list[SortedTable]
+def content_key() -> Column:
+    """What rows with the same language and text share."""
+    return F.xxhash64("lang", whole_text()).alias("content")
 
-    def scorer(self) -> Callable[[Words, np.ndarray], np.ndarray]:
-        """A function from words, and the language slot of each text, to the probability of every word."""
-        vocabulary = HashLookup(self.vocabulary, UNKNOWN)
-        orders = [(HashLookup(own, 0), HashLookup(rest, 1)) for own, rest in zip(self.discounted, self.backoff)]
 
-        def probabilities(words: Words, slots: np.ndarray) -> np.ndarray:
-            grams, slot = _ngrams(words, slots, vocabulary), slots[words.row]
-            chance = 1 / (self.known_words[slot] + 1)
-            for order, (discounted, backoff) in enumerate(orders, 1):
-                gram = grams & _order_mask(order)
-                chance = discounted[mix(gram)] + backoff[mix(gram & CONTEXT_MASK)] * chance
-            # The unknown class is shared evenly by the rare words and one that was never seen.
-            return chance / np.where(grams % (1 << ID_BITS) == UNKNOWN, self.rare_words[slot] + 1, 1)
+class ModelArrays(NamedTuple):
+    """The part of a model that tasks hold: the frequent entries, and a filter of the others."""
 
-        return probabilities
+    frequent: SortedTable
+    rare_filter: np.ndarray
 
+    def scorer(self) -> Callable[[Words, np.ndarray], dict]:
+        """A function from words, and the language key of each text, to the columns of ``SCORES``."""
+        frequent, has_rare = HashLookup(self.frequent, 0), self.rare_filter.any()
 
-def _count_keys(texts: DataFrame, keys_of: Callable[[Words, np.ndarray], np.ndarray]) -> DataFrame:
-    """``key`` and ``count`` over all texts. Tasks tally first, so a frequent key costs a row per task."""
+        def look_up(words: Words, parts: list[np.ndarray]) -> tuple:
+            keys = np.stack(parts, axis=1).ravel()
+            weights = frequent[keys]
+            missing = np.flatnonzero((weights == 0) & has_rare)
+            bit = keys[missing].view(np.int64) % (64 * len(self.rare_filter))
+            asked = missing[self.rare_filter[bit >> 6] >> (bit & 63) & 1 == 1]
+            sums = np.bincount(np.repeat(words.row, len(parts)), weights, len(words.counts))
+            offsets = np.searchsorted(asked, offsets_of(words.counts) * len(parts))
+            return sums.astype(float), list_array(keys[asked].view(np.int64), offsets)
 
-    def tally(pending: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(pending).view(np.int64), return_counts=True)
-        return pa.record_batch({"key": keys, "count": counts})
+        def score(words: Words, languages: np.ndarray) -> dict:
+            keys = entry_keys(recent_words(words, languages))
+            return dict(zip(SCORES, (*look_up(words, keys[:-2]), *look_up(words, keys[-2:])), strict=True))
 
-    def tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in text_batches(batches):
-            pending.append(keys_of(split_words(batch["text"]), batch["slot"].to_numpy()))
-            if sum(map(len, pending)) >= KEYS_PER_TALLY:
-                yield tally(pending)
-                pending = []
-        if pending:
-            yield tally(pending)
+        return score
 
-    partial_counts = texts.mapInArrow(tallies, "key bigint, count bigint")
-    return stage(partial_counts.groupBy("key").agg(F.sum("count").alias("count")), "counts")
 
+@dataclass(frozen=True)
+class NgramModel:
+    """The ``arrays`` to broadcast, the ``rare`` entries beyond them, and the weight of a word that is not stored."""
+
+    arrays: ModelArrays
+    rare: DataFrame
+    unknown: DataFrame
+
+    def settle(self, scored: DataFrame) -> DataFrame:
+        """Store rows that have a ``language``, ``n_words`` and ``SCORES``, with two sums in place of the scores.
+
+        ``surprise`` is the text's negative log probability, and ``backoff_surprise`` the same without the top order.
+        """
+        scored = stage(scored.withColumn("mark", F.monotonically_increasing_id()), "scores")
+        asked = scored.select("mark", F.explode(F.concat("lower_keys", "top_keys")).alias("key"))
+        below_top = F.sum(F.when(F.col("order") < ORDER, F.col("weight"))).alias("lower_rest")
+        rest = asked.join(self.rare, "key").groupBy("mark").agg(F.sum("weight").alias("rest"), below_top)
+        joined = scored.join(self.unknown, "language", "left").join(rest, "mark", "left")
+        known = F.expr("lower + n_words * coalesce(unknown_weight, 0)")
+        sums = {
+            "surprise": -(known + F.expr("top + coalesce(rest, 0)")),
+            "backoff_surprise": -(known + F.expr("coalesce(lower_rest, 0)")),
+        }
+        working = "mark", "unknown_weight", "rest", "lower_rest", *SCORES
+        return stage(joined.withColumns(sums).drop(*working), "scores")
+
+
+def _discounted(counts: DataFrame, seen: DataFrame) -> DataFrame:
+    """Add what is ``kept`` of each count, going by how many n-grams of its language were ``seen`` one to four times."""
+    sums = (F.sum(F.when(F.col("times") == times, F.col("count"))).alias(f"n{times}") for times in range(1, 5))
+    estimates = [F.expr(f"{k} - {k + 1} * n1 / (n1 + 2 * n2) * n{k + 1} / n{k}") for k in range(1, 4)]
+    usable = F.least(*(F.coalesce((each > 0) & (each < k), F.lit(False)) for k, each in enumerate(estimates, 1)))
+    chosen = F.when(usable, F.array(*estimates)).otherwise(F.lit(list(FALLBACK_DISCOUNTS)))
+    discounts = stage(seen.groupBy("language").agg(*sums).select("language", chosen.alias("discounts")), "discounts")
+    discount = F.coalesce("discounts", F.lit(list(FALLBACK_DISCOUNTS)))[F.expr("int(least(count, 3)) - 1")]
+    return counts.join(discounts, "language", "left").withColumn("kept", F.col("count") - discount)
+
+
+def _word_entries(counts: DataFrame, min_count: int) -> DataFrame:
+    """The stored words and, as order 0, each language's even share for its rarer words and one never seen."""
+    by_word = counts.where(F.col("kind") == WORD_PART).groupBy("language", "word")
+    words = stage(by_word.agg(F.sum("count").alias("count"), F.sum("times").alias("times")), "words")
+    words, rare = _discounted(words, seen_times(words)), F.col("times") < min_count
+    evenly = (1 - F.sum("kept") / F.sum("count")) / (F.count("*") + 1)
+    shared = F.sum(F.when(rare, F.col("kept")).otherwise(0)) / F.sum("count") / (F.count_if(rare) + 1)
+    sums = F.sum("count").alias("total"), evenly.alias("evenly"), (evenly + shared).alias("base")
+    languages = stage(words.groupBy("language").agg(*sums), "languages")
+    known = words.where(~rare).join(languages, "language")
+    entries = known.selectExpr("word", "1", "times", "ln((kept / total + evenly) / base)")
+    entries = entries.union(languages.selectExpr("language", "0", "total", "ln(base)"))
+    return entries.toDF("key", "order", "count", "weight")
+
+
+def _with_order(entries: DataFrame, counts: DataFrame, order: int) -> DataFrame:
+    """Add the stored n-grams of one order, and their contexts, to the ``entries`` of all lower orders."""
+    own = counts.where(F.col("order") == order)
+    stored, seen, totals = (own.where(F.col("kind") == kind) for kind in (STORED, SEEN_TIMES, CONTEXT_TOTAL))
+    entries = stage(entries, "entries")
+    grams = stage(_discounted(stored, seen).join(totals.selectExpr("context", "count AS total"), "context"), "ngrams")
+    passed = (1 - F.sum("kept") / F.col("total")).alias("passed")
+    contexts = stage(grams.groupBy("context", "total").agg(passed), "contexts")
+    grams = grams.join(contexts.drop("total"), "context").withColumn("below", F.log("passed"))
+    shorter = (key(lower) for lower in range(2, order) for key in (context_key, ngram_key))
+    for key in (F.col("language"), F.col("word"), *shorter):
+        grams = grams.withColumn("key", key).join(entries.select("key", "weight"), "key", "left")
+        grams = grams.withColumn("below", F.expr("below + coalesce(weight, 0)")).drop("weight")
+    gains = grams.select(ngram_key(order), "order", "count", F.expr("log1p(kept / total / exp(below))"))
+    return entries.union(gains).union(contexts.select("context", F.lit(order), "total", F.log("passed")))
+
+
+def _entries(counts: DataFrame, min_count: int) -> DataFrame:
+    """``key``, ``order``, ``count`` and ``weight`` of all that a model stores, from ``count_ngrams``."""
+    words = _word_entries(counts, min_count)
+    return reduce(lambda lower, order: _with_order(lower, counts, order), range(2, ORDER + 1), words)
+
+
+def _most_frequent(counts: DataFrame, limit: int) -> tuple[Column, int]:
+    """A condition on ``count`` that at most ``limit`` rows meet, and how many rows do not.
+
+    Only a histogram is collected, with 16 bins for each doubling of the count.
+    """
+    bins = counts.groupBy(F.floor(16 * F.log2("count"))).agg(F.max("count"), F.count("*")).collect()
+    highest, sizes = np.array(sorted((row[1:] for row in bins), reverse=True), np.int64).reshape(-1, 2).T
+    beyond = np.cumsum(sizes) > limit
+    return F.col("count") > int(highest[beyond].max(initial=0)), int(sizes[beyond].sum())
 
-def _slot_of_key() -> Column:
-    return F.shiftright("key", SLOT_SHIFT).cast("int")
-
-
-def _by_slot(counts: DataFrame, *sums: Column) -> np.ndarray:
-    """One row per sum, one column per language slot."""
-    table = np.zeros((len(sums), SLOTS), np.int64)
-    for slot, *values in counts.groupBy(_slot_of_key()).agg(*sums).collect():
-        table[:, slot] = values
-    return table
-
-
-def _collect_by_key(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = counts.toArrow()
-    return _sorted_table(table["key"].to_numpy().astype(np.uint64), table["count"].to_numpy())
-
-
-def _discounts(seen_times: np.ndarray) -> np.ndarray:
-    """Per slot, the discounts of counts 1, 2 and more, from how many n-grams were seen one to four times."""
-    counts = np.arange(1, 4)[:, None]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        scale = seen_times[0] / (seen_times[0] + 2 * seen_times[1])
-        estimate = counts - (counts + 1) * scale * seen_times[1:] / seen_times[:3]
-    usable = np.all((estimate > 0) & (estimate < counts), axis=0)
-    return np.where(usable, estimate, np.array(FALLBACK_DISCOUNTS)[:, None])
-
-
-def _estimate(counts: DataFrame, stored_ngrams: int, min_count: int) -> tuple[SortedTable, SortedTable]:
-    """The tables of one order. At most ``stored_ngrams`` n-grams can reach the threshold and be collected."""
-    count = F.col("count")
-    summary = _by_slot(counts, F.sum(count), *(F.count_if(count == times) for times in range(1, 5)))
-    threshold = max(min_count, -(-int(summary[0].sum()) // stored_ngrams))
-    grams, gram_counts = _collect_by_key(counts.where(count >= threshold))
-    by_context = counts.groupBy(F.col("key").bitwiseAND(CONTEXT_MASK).alias("key"))
-    sizes = by_context.agg(F.sum(count).alias("count"), F.max(count).alias("largest"))
-    contexts, totals = _collect_by_key(sizes.where(F.col("largest") >= threshold))
-
-    context = np.searchsorted(contexts, grams & CONTEXT_MASK)
-    discounts = _discounts(summary[1:])[np.minimum(gram_counts, 3) - 1, grams >> SLOT_SHIFT]
-    discounted = (gram_counts - discounts) / totals[context]
-    left_over = 1.0 - np.bincount(context, discounted, len(contexts))
-    return _sorted_table(mix(grams), discounted), _sorted_table(mix(contexts), left_over)
 
+def _collect_by_key(rows: DataFrame, value: str) -> SortedTable:
+    table = rows.select("key", value).toArrow()
+    keys = table["key"].to_numpy().astype(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], table[value].to_numpy()[order]
 
-def _each_copied_text_once(texts: DataFrame) -> DataFrame:
-    """Every distinct text stays, but one that makes up over one row in ``COPIED_TEXTS`` loses its later copies.
 
-    There cannot be that many such texts, so their hashes are broadcast and no text is shuffled.
-    """
-    keyed = texts.withColumn("content", F.xxhash64("slot", "text"))
-    groups = keyed.groupBy("content").agg(F.count("*").alias("copies"), F.min("id").alias("first"))
-    copied = stage(groups.where(F.col("copies") > max(texts.count() // COPIED_TEXTS, 1)), "copied-texts")
-    marked = keyed.join(F.broadcast(copied), "content", "left")
-    return marked.where("first IS NULL OR first = id").select("slot", "text")
+def _bit_filter(entries: DataFrame, size: int) -> np.ndarray:
+    """One bit set for each key. The fuller it is, the more keys are looked up in vain, but none is ever missed."""
+    cells = np.zeros(min(size // 4 + 1, FILTER_CELLS), np.int64)
+    bits = entries.select(F.pmod("key", F.lit(64 * len(cells))).cast("int").alias("bit"))
+    marked = bits.groupBy(F.shiftright("bit", 6).alias("key")).agg(F.expr("bit_or(shiftleft(1L, bit & 63)) AS bits"))
+    places, values = _collect_by_key(marked, "bits")
+    cells[places] = values
+    return cells
 
 
 def fit_ngram_model(
     docs: DataFrame,
-    vocabulary_words: int = VOCABULARY_WORDS,
-    stored_ngrams: int = STORED_NGRAMS,
+    *,
     min_count: int = MIN_COUNT,
+    passage_words: int = PASSAGE_WORDS,
+    broadcast_entries: int = BROADCAST_ENTRIES,
+    wave_bytes: int = WAVE_BYTES,
 ) -> NgramModel:
     """Count all words of all documents, by ``lang``. Null texts add nothing, and no documents give an empty model.
 
-    A word is known if it is at least one in ``vocabulary_words`` of its language. An n-gram is stored if it has at
-    least one in ``stored_ngrams`` of the counts of its order. Both also need ``min_count``, and the most
-    copied texts are counted once each. That keeps the model from learning by heart the very documents it is to judge.
+    Words and n-grams are stored from ``min_count`` on. A repeated text, and a repeated passage from its
+    ``passage_words``-th word on, counts once. That keeps the model from learning by heart the very documents it is to
+    judge. ``broadcast_entries`` and ``wave_bytes`` bound memory and disk and do not affect any score.
     """
-    if not 0 < vocabulary_words <= (1 << ID_BITS) - FIRST_WORD:
-        raise SettingsError(f"vocabulary_words must lie between 1 and {(1 << ID_BITS) - FIRST_WORD}")
-    by_size = docs.groupBy(F.col("lang").cast("string").alias("lang")).count().dropna().orderBy(F.desc("count"), "lang")
-    languages = [row.lang for row in by_size.take(SLOTS - 1)]
-    rows = docs.select(id_order().alias("id"), language_slot(languages), whole_text().alias("text"))
-    texts = _each_copied_text_once(rows)
-
-    with scratch_scope():
-        word_counts = _count_keys(texts, _word_keys)
-        tokens, types = _by_slot(word_counts, F.sum("count"), F.count("*"))
-        needed = array_literal(np.maximum(min_count, -(-tokens // vocabulary_words)).tolist())
-        keys, _ = _collect_by_key(word_counts.where(F.col("count") >= needed[_slot_of_key()]))
-    slots = (keys >> SLOT_SHIFT).astype(np.int64)
-    ids = FIRST_WORD + np.arange(len(keys)) - np.searchsorted(slots, slots)
-    vocabulary, known = _sorted_table(mix(keys), ids.astype(np.uint64)), np.bincount(slots, minlength=SLOTS)
-
-    lookup, discounted, backoff = HashLookup(vocabulary, UNKNOWN), [], []
-    with scratch_scope():
-        counts = _count_keys(texts, lambda words, text_slots: _ngrams(words, text_slots, lookup))
-        for order in range(ORDER, 0, -1):
-            if order < ORDER:
-                # Below the top order, an n-gram counts once for each different word that came before it.
-                ending = F.col("key").bitwiseAND(_order_mask(order)).alias("key")
-                counts = stage(counts.groupBy(ending).count(), "counts")
-            own, rest = _estimate(counts, stored_ngrams, min_count if order > 1 else 1)
-            discounted.insert(0, own)
-            backoff.insert(0, rest)
-    return NgramModel(languages, vocabulary, known, types - known, discounted, backoff)
+    if passage_words <= ORDER:
+        raise SettingsError(f"passage_words must be over {ORDER}")
+    texts = docs.select(language_key(), whole_text().alias("text"))
+    entries = stage_outcome(
+        lambda: _entries(count_ngrams(texts, min_count, passage_words, wave_bytes), min_count), "ngram-model"
+    )
+    unknown = entries.where(F.col("order") == 0).selectExpr("key AS language", "weight AS unknown_weight")
+    stored = entries.where(F.col("order") > 0)
+    is_frequent, rare_entries = _most_frequent(stored, broadcast_entries)
+    rare = stored.where(~is_frequent).drop("count")
+    arrays = ModelArrays(_collect_by_key(stored.where(is_frequent), "weight"), _bit_filter(rare, rare_entries))
+    return NgramModel(arrays, rare, unknown)

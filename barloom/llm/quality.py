@@ -7,13 +7,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.llm.batches import flat_bytes, text_batches, whole_text
 from barloom.llm.hashing import Words, hash_spans, in_word, runs, salted, split_words, word_windows
-from barloom.llm.ngram_model import NgramModel, fit_ngram_model, language_slot
+from barloom.llm.ngram_model import SCORES, ModelArrays, NgramModel, content_key, fit_ngram_model, language_key
 from barloom.llm.staging import stage
 
 SYMBOLS = b"#*$%&|<>"
@@ -66,37 +66,33 @@ def text_counts(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
     }
 
 
-def _content_key() -> Column:
-    return F.xxhash64("lang", whole_text()).alias("content")
-
-
 def _measure(docs: DataFrame, model: NgramModel) -> DataFrame:
-    texts = docs.select("doc_id", _content_key(), language_slot(model.languages), whole_text().alias("text"))
-    measures = StructType.fromDDL(", ".join([*(f"{name} bigint" for name in COUNTS), "surprise double"]))
-    arrays = docs.sparkSession.sparkContext.broadcast(vars(model))
+    texts = docs.select("doc_id", content_key(), language_key(), whole_text().alias("text"))
+    kinds = dict.fromkeys(COUNTS, "bigint") | SCORES
+    measures = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in kinds.items()))
+    arrays = docs.sparkSession.sparkContext.broadcast(tuple(model.arrays))
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        probabilities = NgramModel(**arrays.value).scorer()
+        score = ModelArrays(*arrays.value).scorer()
         for batch in text_batches(batches):
             words = split_words(batch["text"])
-            surprise = np.bincount(words.row, -np.log(probabilities(words, batch["slot"].to_numpy())), len(batch))
-            keys = {name: batch[name] for name in ("doc_id", "content", "slot")}
-            yield pa.record_batch(keys | text_counts(batch["text"], words) | {"surprise": surprise.astype(float)})
+            keys = {name: batch[name] for name in ("doc_id", "content", "language")}
+            yield pa.record_batch(keys | text_counts(batch["text"], words) | score(words, batch["language"].to_numpy()))
 
-    return stage(texts.mapInArrow(measure, StructType([*texts.drop("text").schema, *measures])), "quality")
+    return model.settle(texts.mapInArrow(measure, StructType([*texts.drop("text").schema, *measures])))
 
 
 def _bands(sound: DataFrame) -> DataFrame:
-    """Per language slot: the median log perplexity, its robust deviation, and that deviation scaled to one word.
+    """Per language: the median log perplexity, its robust deviation, and that deviation scaled to one word.
 
     Copies count once. The medians are exact; rounding first bounds the number of different values they have to count.
     """
-    texts = sound.select("slot", "content", "n_words", "log_perplexity").distinct()
-    centres = texts.groupBy("slot").agg(F.median(F.round("log_perplexity", 3)).alias("centre"))
+    texts = sound.select("language", "content", "n_words", "log_perplexity").dropDuplicates(["content"])
+    centres = texts.groupBy("language").agg(F.median(F.round("log_perplexity", 3)).alias("centre"))
     distance = DEVIATION_PER_MAD * F.abs(F.col("log_perplexity") - F.col("centre"))
-    by_slot = texts.join(F.broadcast(centres), "slot").groupBy("slot", "centre")
+    by_language = texts.join(stage(centres, "centres"), "language").groupBy("language", "centre")
     per_word = F.median(F.round(distance * F.sqrt("n_words"), 2)).alias("word_deviation")
-    return by_slot.agg(F.median(F.round(distance, 3)).alias("deviation"), per_word)
+    return by_language.agg(F.median(F.round(distance, 3)).alias("deviation"), per_word)
 
 
 def _verdicts(docs: DataFrame, model: NgramModel | None, deviations: tuple[float, float]) -> DataFrame:
@@ -107,7 +103,7 @@ def _verdicts(docs: DataFrame, model: NgramModel | None, deviations: tuple[float
             "log_perplexity": F.try_divide("surprise", words),
         }
     )
-    banded = measured.join(F.broadcast(_bands(measured.where("NOT base_failed"))), "slot", "left")
+    banded = measured.join(stage(_bands(measured.where("NOT base_failed")), "bands"), "language", "left")
     deviation = F.greatest("deviation", F.try_divide("word_deviation", F.sqrt(words)), F.lit(MIN_DEVIATION))
     lower, upper = F.col("centre") - deviations[0] * deviation, F.col("centre") + deviations[1] * deviation
     return banded.select(
@@ -144,5 +140,5 @@ def keep_quality(
 ) -> DataFrame:
     """The rows of ``docs`` that ``assess_quality`` keeps, with all their columns."""
     rejected = _verdicts(docs, model, deviations).where("NOT kept")
-    packed = docs.select(F.struct("*").alias("row"), F.struct("doc_id", _content_key()).alias("key"))
+    packed = docs.select(F.struct("*").alias("row"), F.struct("doc_id", content_key()).alias("key"))
     return packed.join(rejected.select(F.struct("doc_id", "content").alias("key")), "key", "left_anti").select("row.*")
