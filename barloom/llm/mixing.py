@@ -4,40 +4,44 @@ Each source's documents are shuffled and cut into blocks. Block ``i`` of a sourc
 ``floor(i / w)`` and due by slot ``ceil((i + 1) / w)``, and each slot takes the released block that is due first.
 After any number of slots, every source is then less than one block from its target.
 
-Weights are whole shares of a period, and the schedule repeats with that period. So it is worked out for one
-period only, and every document finds its slot by arithmetic.
+Weights are whole shares of a period of any length, and the schedule repeats with that period. Sources of equal share
+have the same releases and deadlines, so they can take the turns of one stream in rotation. A sweep over the streams'
+counters gives the state at the start of each stretch of the period, and tasks fill in the stretches apart.
 """
 
+import heapq
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.errors import SettingsError
-from barloom.llm.staging import numbered, stage, unpack_with
+from barloom.llm.staging import array_literal, numbered, shuffle_partitions, stage, unpack_with
+from barloom.sources.scratch import small_frame
 
 BLOCK_DOCS = 4
-# Slots per period. This bounds the number of streams, and with it every table here that one task sees whole.
-PERIOD = 2000
+# For the mean size of a source, all that hold under one document in so many count as one source.
+SMALL_SOURCES = 2000
 MAX_PERIOD = 10_000
-POOLED_STREAM = 0
+# The slots that one row fills in. It does not affect the schedule.
+STRETCH_SLOTS = 500
 
-# Slot by slot over ``streams``, an array of (stream, share): which of them, counted from 0, takes each slot.
+# Slot by slot from ``start``, given how many blocks each stream was ``served``: the stream and turn of each slot.
 EARLIEST_DEADLINE_FIRST = """
 aggregate(
-    sequence(0, period - 1),
-    named_struct('served', array_repeat(0L, size(streams)), 'turns', cast(array() AS array<int>)),
+    sequence(start, stop - 1),
+    named_struct('served', served, 'turns', cast(array() AS array<struct<stream: int, turn: bigint>>)),
     (state, slot) -> transform(
-        array(array_min(transform(state.served, (block, index) -> CASE
-            WHEN block * period div streams[index].share <= slot THEN named_struct(
-                'deadline', ((block + 1) * period + streams[index].share - 1) div streams[index].share,
+        array(array_min(transform(state.served, (turn, index) -> CASE
+            WHEN (turn div widths[index]) * period div shares[index] <= slot THEN named_struct(
+                'deadline', ((turn div widths[index] + 1) * period + shares[index] - 1) div shares[index],
                 'index', index)
             END)).index),
         winner -> named_struct(
-            'served', transform(state.served, (block, index) -> block + int(index = winner)),
-            'turns', array_append(state.turns, winner)))[0],
+            'served', transform(state.served, (turn, index) -> turn + int(index = winner)),
+            'turns', array_append(state.turns, named_struct('stream', winner, 'turn', state.served[winner]))))[0],
     state -> state.turns)
 """
 
@@ -62,45 +66,65 @@ def tempered_shares(docs: DataFrame, exponent: float = 0.5, block_docs: int = BL
     """``source``, ``stream`` and ``share`` that hold large sources back without starving the mix.
 
     A source of up to the mean size weighs its size; one ``k`` times as large weighs ``k ** exponent`` times the
-    mean. Null is a source like any other. Sources too small for one slot of the period form one stream, which
-    weighs its size; if even that is under one slot, they get no share.
+    mean. A share is that weight in blocks, so every source has one. Null is a source like any other. Sources of equal
+    share form a stream, so that there are at most ``sqrt(2 * blocks)`` streams.
     """
     sizes = stage(docs.groupBy("source").agg(F.count("*").alias("docs")), "sources")
-    total = sizes.agg(F.sum("docs")).first()[0] or 0
-    own = F.col("docs") * PERIOD >= total
-    members = sizes.withColumn("stream", F.when(own, F.xxhash64("source")).otherwise(POOLED_STREAM))
-
-    everything, blocks = Window.partitionBy(), F.col("blocks")
-    mean = F.avg(blocks).over(everything)
-    streams = members.groupBy("stream").agg(F.ceil(F.sum("docs") / block_docs).alias("blocks"))
-    tempered = F.when(F.col("stream") != POOLED_STREAM, F.ceil(mean * (blocks / mean) ** exponent))
-    streams = streams.withColumn("target", F.least(blocks, tempered))
-    share = F.least("target", F.floor(F.col("target") * PERIOD / F.sum("target").over(everything)))
-    shares = streams.select("stream", share.cast("int").alias("share")).where("share > 0")
-    return members.join(shares, "stream").select("source", "stream", "share")
-
-
-def period_schedule(shares: DataFrame) -> DataFrame:
-    """One row per ``stream``: the length of the ``period``, and its own slots in it as ``turns``."""
-    streams = shares.select("stream", "share").distinct()
-    listed = streams.agg(
-        F.sort_array(F.collect_list(F.struct("stream", "share"))).alias("streams"), F.sum("share").alias("period")
+    large = F.col("docs") * SMALL_SOURCES >= (sizes.agg(F.sum("docs")).first()[0] or 0)
+    counted = sizes.groupBy(large, F.when(large, F.col("source"))).agg(F.sum("docs").alias("docs"))
+    blocks = F.ceil(F.col("docs") / block_docs)
+    mean = counted.agg(F.avg(blocks)).first()[0] or 1.0
+    share = F.least(blocks, F.when(large, F.ceil(mean * (blocks / mean) ** exponent)))
+    return sizes.select("source", share.alias("stream"), share.alias("share"))
+
+
+def _stretches(shares: Sequence[int], widths: Sequence[int], period: int) -> Iterator[tuple]:
+    """The start and stop of each stretch, and how many blocks each stream has been served before it."""
+    served, waiting, released = [0] * len(shares), [(0, stream) for stream in range(len(shares))], []
+    for slot in range(period):
+        if slot % STRETCH_SLOTS == 0:
+            yield slot, min(slot + STRETCH_SLOTS, period), served.copy()
+        while waiting and waiting[0][0] <= slot:
+            _, stream = heapq.heappop(waiting)
+            heapq.heappush(released, (-(-(served[stream] // widths[stream] + 1) * period // shares[stream]), stream))
+        _, stream = heapq.heappop(released)
+        served[stream] += 1
+        heapq.heappush(waiting, (served[stream] // widths[stream] * period // shares[stream], stream))
+
+
+def period_schedule(spark: SparkSession, shares: Sequence[int], widths: Sequence[int]) -> DataFrame:
+    """The ``stream`` and its ``turn`` at each ``offset`` of a period, for streams of ``widths`` sources of a share."""
+    period = math.sumprod(shares, widths)
+    stretches = small_frame(spark, _stretches(shares, widths, period), "start long, stop long, served array<long>")
+    constants = {"shares": array_literal(shares), "widths": array_literal(widths), "period": F.lit(period)}
+    spread = stretches.repartition(shuffle_partitions(stretches)).withColumns(constants)
+    turns = spread.select("start", F.posexplode(F.expr(EARLIEST_DEADLINE_FIRST)).alias("step", "taken"))
+    return stage(turns.selectExpr("taken.stream", "taken.turn", "start + step AS offset"), "schedule")
+
+
+def _source_plans(members: DataFrame, shares: DataFrame, block_docs: int) -> tuple[DataFrame, DataFrame]:
+    """Each source's ``seat`` in its stream, its ``blocks`` and its ``first`` document number; and the schedule."""
+    sources, _ = numbered(shares, ["stream", "source"])
+    streams = sorted(sources.groupBy("stream", "share").agg(F.count("*"), F.min("number")).collect())
+    names, stream_shares, widths, firsts = ([row[field] for row in streams] for field in range(4))
+    stream = (F.array_position(array_literal(names), F.col("stream")) - 1).cast("int")
+    seated = sources.select(
+        F.col("source").alias("name"),
+        "share",
+        stream.alias("stream"),
+        array_literal(widths)[stream].alias("width"),
+        (F.col("number") - array_literal(firsts)[stream]).alias("seat"),
+        F.lit(math.sumprod(stream_shares, widths)).alias("period"),
     )
-    turns = listed.select("*", F.posexplode(F.expr(EARLIEST_DEADLINE_FIRST)).alias("turn", "index"))
-    by_stream = turns.groupBy(F.expr("streams[index].stream").alias("stream"), "period")
-    return by_stream.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-
-
-def _slot(block: str) -> str:
-    return f"{block} div size(turns) * period + turns[int({block} % size(turns))]"
+    blocks = F.ceil(F.count("*") / block_docs).alias("blocks")
+    sizes = members.groupBy("row.source").agg(blocks, F.min("number").alias("first"))
+    plans = seated.join(sizes, F.expr("source <=> name"), "left").drop("source").fillna({"blocks": 0})
+    return stage(plans, "plans"), period_schedule(shares.sparkSession, stream_shares, widths)
 
 
-def _stream_plans(members: DataFrame, shares: DataFrame, block_docs: int) -> DataFrame:
-    """Each stream's schedule, the ``first`` number of its documents, and the ``horizon``: the first unfilled slot."""
-    blocks = F.ceil(F.count("*") / block_docs).alias("blocks")
-    sizes = members.groupBy("stream").agg(blocks, F.min("number").alias("first"))
-    sized = period_schedule(shares).join(sizes, "stream", "left").fillna({"blocks": 0})
-    return stage(sized.withColumn("horizon", F.min(F.expr(_slot("blocks"))).over(Window.partitionBy())), "streams")
+def _with_slot(blocks: DataFrame, schedule: DataFrame) -> DataFrame:
+    turns = blocks.withColumn("turn", F.expr("block % share * width + seat")).join(schedule, ["stream", "turn"], "left")
+    return turns.withColumn("slot", F.expr("block div share * period + offset"))
 
 
 def mix_sources(
@@ -120,24 +144,23 @@ def mix_sources(
         raise SettingsError("block_docs must be at least 1")
     spark = docs.sparkSession
     shares = tempered_shares(docs, block_docs=block_docs) if weights is None else given_shares(spark, weights)
-    shares = stage(shares, "shares")
     packed = docs.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
-    members = packed.join(shares, F.expr("row.source <=> source"), "left").select("row", "draw", "stream")
-    # Sorting by ranges of stream and draw spreads a source of any size over the tasks.
-    members, _ = numbered(members, ["stream", "draw", "row.doc_id"])
-    plans = F.broadcast(_stream_plans(members, shares, block_docs))
-    ranked = members.join(plans, "stream", "left").withColumn("rank", F.col("number") - F.col("first"))
-    blocked = ranked.withColumn("block", F.expr(f"rank div {block_docs}")).withColumn("slot", F.expr(_slot("block")))
+    # Sorting by ranges of source and draw spreads a source of any size over the tasks.
+    members, _ = numbered(packed, ["row.source", "draw", "row.doc_id"])
+    plans, schedule = _source_plans(members, shares, block_docs)
+    horizon = _with_slot(plans.withColumnRenamed("blocks", "block"), schedule).agg(F.min("slot")).first()[0] or 0
+    ranked = members.join(plans, F.expr("row.source <=> name"), "left").withColumn("rank", F.expr("number - first"))
+    blocked = _with_slot(ranked.withColumn("block", F.expr(f"rank div {block_docs}")), schedule)
     return unpack_with(
         blocked,
         "row",
-        weight=F.expr("size(turns) / period"),
+        weight=F.expr("share / period"),
         block=F.col("block"),
-        release=F.expr("block * period div size(turns)"),
-        deadline=F.expr("((block + 1) * period + size(turns) - 1) div size(turns)"),
+        release=F.expr("block * period div share"),
+        deadline=F.expr("((block + 1) * period + share - 1) div share"),
         slot=F.col("slot"),
         position=F.col("slot") * block_docs + F.col("rank") % block_docs,
-        in_mix=F.coalesce(F.col("slot") < F.col("horizon"), F.lit(False)),
+        in_mix=F.coalesce(F.col("slot") < horizon, F.lit(False)),
     )
 
 
