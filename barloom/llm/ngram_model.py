@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from barloom.errors import SettingsError
 from barloom.llm.batches import list_array, offsets_of, whole_text
 from barloom.llm.hashing import Words
+from barloom.llm.near_duplicates import near_duplicate_classes
 from barloom.llm.ngram_counts import (
     CONTEXT_TOTAL,
     ORDER,
@@ -78,6 +79,19 @@ def content_key() -> Column:
     return F.xxhash64("lang", whole_text()).alias("content")
 
 
+def near_copies(docs: DataFrame) -> DataFrame:
+    """The ``content`` of all texts but one per language of each class of near duplicates."""
+
+    def find() -> DataFrame:
+        classes = near_duplicate_classes(docs.select(content_key().alias("doc_id"), "text"))
+        members = classes.where("class_size > 1").selectExpr("doc_id AS content", "class_id").distinct()
+        members = stage(members.join(docs.select(content_key(), language_key()).distinct(), "content"), "members")
+        heads = members.groupBy("class_id", "language").agg(F.min("content").alias("content"))
+        return members.select("content").join(heads, "content", "left_anti")
+
+    return stage_outcome(find, "near-copies")
+
+
 class ModelArrays(NamedTuple):
     """The part of a model that tasks hold: the frequent entries, and a filter of the others."""
 
@@ -212,6 +226,7 @@ def _bit_filter(entries: DataFrame, size: int) -> np.ndarray:
 def fit_ngram_model(
     docs: DataFrame,
     *,
+    copies: DataFrame | None = None,
     min_count: int = MIN_COUNT,
     passage_words: int = PASSAGE_WORDS,
     broadcast_entries: int = BROADCAST_ENTRIES,
@@ -220,12 +235,14 @@ def fit_ngram_model(
     """Count all words of all documents, by ``lang``. Null texts add nothing, and no documents give an empty model.
 
     Words and n-grams are stored from ``min_count`` on. A repeated text, and a repeated passage from its
-    ``passage_words``-th word on, counts once. That keeps the model from learning by heart the very documents it is to
+    ``passage_words``-th word on, counts once. So does a class of near duplicates: the ``copies`` are left out, which
+    are ``near_copies(docs)`` unless given. That keeps the model from learning by heart the very documents it is to
     judge. ``broadcast_entries`` and ``wave_bytes`` bound memory and disk and do not affect any score.
     """
     if passage_words <= ORDER:
         raise SettingsError(f"passage_words must be over {ORDER}")
-    texts = docs.select(language_key(), whole_text().alias("text"))
+    texts = docs.select(content_key(), language_key(), whole_text().alias("text"))
+    texts = texts.join(near_copies(docs) if copies is None else copies, "content", "left_anti").drop("content")
     entries = stage_outcome(
         lambda: _entries(count_ngrams(texts, min_count, passage_words, wave_bytes), min_count), "ngram-model"
     )

@@ -13,7 +13,15 @@ from pyspark.sql.types import StructType
 
 from barloom.llm.batches import flat_bytes, text_batches, whole_text
 from barloom.llm.hashing import Words, hash_spans, in_word, runs, salted, split_words, word_windows
-from barloom.llm.ngram_model import SCORES, ModelArrays, NgramModel, content_key, fit_ngram_model, language_key
+from barloom.llm.ngram_model import (
+    SCORES,
+    ModelArrays,
+    NgramModel,
+    content_key,
+    fit_ngram_model,
+    language_key,
+    near_copies,
+)
 from barloom.llm.staging import stage
 
 SYMBOLS = b"#*$%&|<>"
@@ -83,36 +91,41 @@ def _measure(docs: DataFrame, model: NgramModel) -> DataFrame:
 
 
 def _bands(sound: DataFrame) -> DataFrame:
-    """Per language: the median log perplexity, its robust deviation, and that deviation scaled to one word.
+    """Per language: both median log perplexities, the robust deviation, and that deviation scaled to one word.
 
     Copies count once. The medians are exact; rounding first bounds the number of different values they have to count.
     """
-    texts = sound.select("language", "content", "n_words", "log_perplexity").dropDuplicates(["content"])
-    centres = texts.groupBy("language").agg(F.median(F.round("log_perplexity", 3)).alias("centre"))
+    texts = sound.dropDuplicates(["content"])
+    medians = (F.median(F.round(name, 3)) for name in ("log_perplexity", "log_backoff"))
+    centres = texts.groupBy("language").agg(*medians).toDF("language", "centre", "backoff_centre")
     distance = DEVIATION_PER_MAD * F.abs(F.col("log_perplexity") - F.col("centre"))
-    by_language = texts.join(stage(centres, "centres"), "language").groupBy("language", "centre")
+    by_language = texts.join(stage(centres, "centres"), "language").groupBy(centres.columns)
     per_word = F.median(F.round(distance * F.sqrt("n_words"), 2)).alias("word_deviation")
     return by_language.agg(F.median(F.round(distance, 3)).alias("deviation"), per_word)
 
 
 def _verdicts(docs: DataFrame, model: NgramModel | None, deviations: tuple[float, float]) -> DataFrame:
-    words = F.col("n_words")
-    measured = _measure(docs, model or fit_ngram_model(docs)).withColumns(
+    words, copies = F.col("n_words"), near_copies(docs)
+    measured = _measure(docs, model or fit_ngram_model(docs, copies=copies)).withColumns(
         {
             "base_failed": (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words),
             "log_perplexity": F.try_divide("surprise", words),
+            "log_backoff": F.try_divide("backoff_surprise", words),
         }
     )
-    banded = measured.join(stage(_bands(measured.where("NOT base_failed")), "bands"), "language", "left")
+    bands = _bands(measured.where("NOT base_failed").join(copies, "content", "left_anti"))
+    banded = measured.join(stage(bands, "bands"), "language", "left")
     deviation = F.greatest("deviation", F.try_divide("word_deviation", F.sqrt(words)), F.lit(MIN_DEVIATION))
     lower, upper = F.col("centre") - deviations[0] * deviation, F.col("centre") + deviations[1] * deviation
+    own, backoff = F.col("log_perplexity"), F.expr("log_backoff - backoff_centre + centre")
     return banded.select(
         "doc_id",
         "content",
         *COUNTS,
         "base_failed",
-        (~F.col("base_failed") & F.col("log_perplexity").between(lower, upper)).alias("kept"),
-        F.exp("log_perplexity").alias("perplexity"),
+        (~F.col("base_failed") & F.when(own < lower, backoff).otherwise(own).between(lower, upper)).alias("kept"),
+        F.exp(own).alias("perplexity"),
+        F.exp(backoff).alias("backoff_perplexity"),
         F.exp(lower).alias("lower_band"),
         F.exp(upper).alias("upper_band"),
     )
@@ -129,8 +142,12 @@ def assess_quality(
     ``kept`` if its ``perplexity`` lies between its language's ``lower_band`` and ``upper_band``, which are wider for
     short texts because their perplexity varies more.
 
+    Exact and near copies count once in the model and in the bands. A text that a model has learnt by heart all the
+    same falls below the band. It is judged by its ``backoff_perplexity`` instead: that of the lower orders, whose
+    counts copies do not raise, scaled to the same median.
+
     A null or empty text counts 0, fails, and has no perplexity. A null ``lang`` is a language of its own. Each row
-    gives one row, whether its id is null or repeated; other columns are ignored. Texts are never shuffled.
+    gives one row, whether its id is null or repeated; other columns are ignored.
     """
     return _verdicts(docs, model, deviations).drop("content")
 
