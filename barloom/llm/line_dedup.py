@@ -13,6 +13,7 @@ from barloom.llm.suffix_array import SUFFIX, lcp_intervals, suffix_array
 
 MIN_LINES = 2
 MIN_CHARS = 50
+MIN_DOCUMENTS = 3
 DOCUMENT = ["id", "digest"]
 
 
@@ -20,24 +21,27 @@ def _document_key() -> list[Column]:
     return [id_order().alias("id"), F.xxhash64("text").alias("digest")]
 
 
-def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int, min_documents: int) -> DataFrame:
     """The sequences to index. A line that occurs once can be in no repeated run, so sequences break there."""
 
     def describe(line: Column, index: Column) -> Column:
         fields = index.alias("line"), F.xxhash64(line).alias("symbol"), (F.length(line) >= min_chars).alias("long")
-        return F.when(line.rlike(r"\S"), F.struct(*fields))
+        return F.when(line.rlike(r"\S"), F.struct(*fields, line.rlike(r"\S\s+\S").alias("phrase")))
 
     described = F.array_compact(F.transform(F.split("text", "\n"), describe))
     lines = docs.select(*_document_key(), described.alias("lines"))
     lines = lines.select(*DOCUMENT, F.posexplode_outer("lines").alias("place", "entry"))
     lines = stage(lines.select(*DOCUMENT, "place", "entry.*"), "lines")
 
-    common = stage(lines.groupBy("symbol").count().where("count > 1").select("symbol"), "common-lines")
-    repeated = lines.join(common, "symbol", "left_semi").repartition(*DOCUMENT).distinct()
+    holders = lines.where("phrase AND NOT long").select("symbol", *DOCUMENT).distinct().groupBy("symbol").count()
+    stock = holders.where(F.col("count") >= min_documents).select("symbol", F.lit(True).alias("stock"))
+    common = lines.groupBy("symbol").count().where("count > 1").select("symbol").join(stock, "symbol", "left")
+    repeated = lines.join(stage(common, "common-lines"), "symbol").repartition(*DOCUMENT).distinct()
+    single = F.expr("long OR stock IS NOT NULL").alias("single")
     along = Window.partitionBy(DOCUMENT).orderBy("place")
     stretch = (F.col("place") - F.row_number().over(along)).alias("stretch")
     run_end = F.lead("line", min_lines - 1).over(along).alias("run_end")
-    return repeated.select(F.struct(*DOCUMENT, stretch).alias("sequence"), "place", "symbol", "line", "long", run_end)
+    return repeated.select(F.struct(*DOCUMENT, stretch).alias("sequence"), "place", "symbol", "line", single, run_end)
 
 
 def _later_copies(suffixes: DataFrame, min_lines: int) -> DataFrame:
@@ -45,15 +49,15 @@ def _later_copies(suffixes: DataFrame, min_lines: int) -> DataFrame:
     intervals = lcp_intervals(suffixes, min_lines)
     runs = intervals.select(*SUFFIX, "line", "run_end", "interval", F.lit(False).alias("alone"))
     # At a depth of one line, the line's id names the interval.
-    members = runs.union(suffixes.where("long").select(*SUFFIX, "line", "line", "symbol", F.lit(True)))
+    members = runs.union(suffixes.where("single").select(*SUFFIX, "line", "line", "symbol", F.lit(True)))
     earliest = members.groupBy("alone", "interval").agg(F.min(F.struct(*SUFFIX)).alias("earliest"))
     compared = members.join(stage(earliest, "earliest"), ["alone", "interval"])
     return compared.where(F.struct(*SUFFIX) != F.col("earliest"))
 
 
-def _findings(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _findings(docs: DataFrame, min_lines: int, min_chars: int, min_documents: int) -> DataFrame:
     """Per document with a repeat: the lines to cut, and the length of its longest repeated run."""
-    suffixes = suffix_array(_repeated_lines(docs, min_lines, min_chars))
+    suffixes = suffix_array(_repeated_lines(docs, min_lines, min_chars, min_documents))
     cuts = _later_copies(suffixes, min_lines).select("sequence", F.sequence("line", "run_end").alias("span"))
     matches = suffixes.where("left_maximal AND lcp > 0").select(
         F.explode(F.array("sequence", "previous.sequence")).alias("sequence"), "lcp"
@@ -63,13 +67,18 @@ def _findings(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     return by_document.agg(removed.alias("removed"), F.max("lcp").alias("longest"))
 
 
-def dedupe_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
+def dedupe_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS
+) -> DataFrame:
     """Cut from ``text`` each run of ``min_lines`` lines, and each line of ``min_chars`` characters, seen earlier.
 
+    A shorter line seen earlier goes too if it has several words and ``min_documents`` documents hold it. Other short
+    lines, such as one-word headings, may match by chance and go only as part of a run.
+
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one. So every distinct line
-    survives once, and short lines such as headings go only as part of a run. Lines end at ``\\n`` and compare exactly;
-    blank lines neither count nor break a run, and go only from inside one. Adds ``n_lines`` (before), the
-    ``removed_lines`` (numbered from 0) and ``longest_repeat``, the longest run that also occurs elsewhere.
+    survives once. Lines end at ``\\n`` and compare exactly; blank lines neither count nor break a run, and go only
+    from inside one. Adds ``n_lines`` (before), the ``removed_lines`` (numbered from 0) and ``longest_repeat``, the
+    longest run that also occurs elsewhere.
 
     Every row is returned, if need be with an empty text. A null text stays null and has no lines. A null id comes
     last, a repeated id is ordered by a hash of the text, and rows equal in both count as one document. Other
@@ -77,7 +86,7 @@ def dedupe_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = M
     """
     if min_lines < 2:
         raise SettingsError("min_lines must be at least 2; min_chars=1 cuts every single repeated line")
-    findings = stage_outcome(lambda: _findings(docs, min_lines, min_chars), "line-cuts")
+    findings = stage_outcome(lambda: _findings(docs, min_lines, min_chars, min_documents), "line-cuts")
     joined = docs.select(F.struct("*").alias("row"), *_document_key()).join(findings, DOCUMENT, "left")
     lines, count = F.col("lines"), F.array_size("lines")
     kept = F.transform(F.array_except(F.sequence(F.lit(0), count - 1), "removed"), lambda index: lines[index])

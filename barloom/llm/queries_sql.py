@@ -39,7 +39,11 @@ WITH lines AS (
     SELECT doc_id, line_no, next_no FROM pairs WHERE next_line IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY line, next_line ORDER BY doc_id, line_no) > 1
     UNION ALL
-    SELECT doc_id, line_no, line_no FROM lines WHERE length(line) >= 50
+    SELECT doc_id, line_no, line_no FROM lines
+    WHERE length(line) >= 50 OR line IN (
+        SELECT line FROM lines WHERE len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) > 1
+        GROUP BY line HAVING count(DISTINCT doc_id) >= 3
+    )
     QUALIFY row_number() OVER (PARTITION BY line ORDER BY doc_id, line_no) > 1
 )
 SELECT DISTINCT doc_id, unnest(range(line_no, next_no + 1))::INTEGER AS line FROM later

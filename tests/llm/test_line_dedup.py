@@ -57,6 +57,14 @@ def test_cuts_match_brute_force_with_a_run_in_a_third_of_the_documents(spark, sq
     assert [(row.text, row.removed_lines, row.longest_repeat) for row in found] == expected
 
 
+def test_a_lone_short_footer_goes_and_chance_matches_stay(spark):
+    # Made-up pages with a one-word heading, a footer in every third, and a greeting in two.
+    bodies = [f"Summary\nown {key}" + "\nThank you." * (key in (1, 2)) for key in range(30)]
+    texts = [body + "\nAll rights reserved." * (key % 3 == 0) for key, body in enumerate(bodies)]
+    found = dedupe_lines(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [texts[0], *bodies[1:]]
+
+
 def test_odd_rows_have_defined_results_and_keep_their_columns(spark):
     long = "\n".join(f"line {number}" for number in range(50_000))
     cases = [
