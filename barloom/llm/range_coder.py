@@ -26,9 +26,8 @@ CONTEXT_BITS = 16
 CONFIDENCE_LEVELS = 4
 # Order 0 shares 2**16 grains among the ids it has seen. Any other id has one unit, a fraction of a grain.
 GRAINS, GRAIN_BITS = 1 << 16, 5
-# The steps after which order 0 and the weights are estimated anew, and how many lanes teach the contexts and weights.
+# The steps after which order 0 and the weights are estimated anew.
 REFITS = frozenset((1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96))
-TEACHING_LANES = 1024
 # What orders 0, 1 and 2 are credited with beforehand, and how much of their earned credit outlasts a refit.
 PRIOR_CREDIT, CREDIT_KEPT = (0.25, 0.1, 0.1), 0.125
 # The most units that order 1 or 2 can weigh. All intervals together then stay well within a coder's least span.
@@ -57,12 +56,11 @@ class _Followers:
         self.guess, self.confidence = entry & (1 << MAX_ID_BITS) - 1, entry >> MAX_ID_BITS
 
     def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
-        """Let the first ``len(ids)`` lanes vote. Where they share a context, the last one's vote is kept."""
-        voters = slice(len(ids))
-        confidence = self.confidence[voters] + 2 * hit - 1
-        guess = np.where(confidence > 0, self.guess[voters], ids)
+        """Let all lanes vote. Where they share a context, the last one's vote is kept."""
+        confidence = self.confidence + 2 * hit - 1
+        guess = np.where(confidence > 0, self.guess, ids)
         confidence = np.minimum(np.maximum(confidence, 1), CONFIDENCE_LEVELS - 1)
-        self._table[self._slot[voters]] = self._tag[voters] | confidence << MAX_ID_BITS | guess
+        self._table[self._slot] = self._tag | confidence << MAX_ID_BITS | guess
 
 
 class _Model:
@@ -112,18 +110,18 @@ class _Model:
 
     def observe(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each id's interval. The model then learns from the ids."""
-        index, taught = ids.astype(np.intp), slice(TEACHING_LANES)
+        index = ids.astype(np.intp)
         start = plain = self._start[index]
         parts = [self._width[index]]
         for order, weight, guess_start in zip(self._orders, self._weights, self._guess_starts, strict=True):
             hit = (ids == order.guess).astype(np.int32)
             start = start + weight * (guess_start < plain)
             parts.append(weight * hit)
-            order.learn(ids[taught], hit[taught])
+            order.learn(ids, hit)
         size = parts[0] + parts[1] + parts[2]
 
         for credit, part in zip(self._credit, parts, strict=True):
-            credit += np.bincount(self._situation[taught], part[taught] / size[taught], len(credit))
+            credit += np.bincount(self._situation, part / size, len(credit))
         self._before_last, self._last, self._steps = self._last, ids, self._steps + 1
         self._uncounted.append(index)
         if self._steps in REFITS:

@@ -81,6 +81,13 @@ def test_order_two_saves_most_of_the_four_bits_that_only_it_can_predict(coded):
     assert 8 * (len(coded["unrelated triples"]) - len(coded["triples"])) / (BLOCK_IDS / 3) > 2
 
 
+def test_repeats_late_in_a_large_block_are_learnt():
+    ids = np.concatenate((np.zeros(200_000, int), np.resize(np.arange(1, 502), 200_000)))
+    block = encode_block(ids, 9)
+    np.testing.assert_array_equal(decode_block(block, 9), ids)
+    assert 8 * len(block) / len(ids) < 1
+
+
 def test_damage_and_oversized_ids_are_refused(coded):
     block = coded["cycle"]
     # Deliberately corrupted copies of a sound block.
