@@ -50,7 +50,7 @@ def test_window_jobs_collapse_versions_first_and_then_sort_once_in_the_jvm(plan_
 
 def test_the_whole_panel_takes_one_arrow_pass_and_few_windows(plan_of):
     steps = operators(plan_of("indicator_panel"))
-    assert (steps.count("Exchange"), steps.count("FlatMapGroupsInArrow")) == (3, 1)
+    assert (steps.count("Exchange"), [step for step in steps if "Arrow" in step]) == (2, ["ArrowAggregatePython"])
     assert steps.count("Window") <= 4
 
 
