@@ -21,6 +21,7 @@ from barloom.names import BAR_COLUMNS, BAR_KEY, PANEL_COLUMNS
 from barloom.operators.bars import latest_versions
 from barloom.operators.grouped import extend_series
 from barloom.operators.indicators import MACD_SPANS, Windows, indicator_panel, with_formulas
+from barloom.sources.scratch import materialize
 
 BAR = (*BAR_KEY, *BAR_COLUMNS, "fetched_at")
 AVERAGES = ("ema", "ema_fast", "ema_slow", "macd_signal")
@@ -60,8 +61,11 @@ def panel_changes(
 
 
 def first_dates(rows: DataFrame) -> DataFrame:
-    """Each symbol's earliest date, as ``since``."""
-    return rows.groupBy("symbol").agg(F.min("trade_date").alias("since"))
+    """Each symbol's earliest date, as ``since``.
+
+    The result is stored. Spark then knows its size and need not shuffle the panel that it is joined with to learn it.
+    """
+    return materialize(rows.groupBy("symbol").agg(F.min("trade_date").alias("since")), "first-dates")
 
 
 def _rows_to_recompute(saved: DataFrame, arrived: DataFrame, lookback: int) -> DataFrame:

@@ -115,7 +115,8 @@ def incremental_indicators(spark: SparkSession, data_dir: str, settings: Setting
         table.replace(panel_changes(None, current_bars(earlier), windows=windows).drop("action"), tag=repr(windows))
         update_panel(table, later, windows)
 
-    touched = table.read().join(first_dates(later), "symbol").where("trade_date >= since")
+    starts = first_dates(later)
+    touched = table.resolve(table.versions_for(starts).join(starts, "symbol").where("trade_date >= since"))
     known = earlier.select(*BAR_KEY).distinct().withColumn("action", F.lit("update"))
     compared = touched.join(known, list(BAR_KEY), "left").fillna("insert", ["action"])
     return compared.select(*BAR_KEY, "action", *PANEL_COLUMNS)

@@ -3,19 +3,21 @@
 import contextlib
 import os
 from collections.abc import Callable, Iterator
+from datetime import date, timedelta
 from pathlib import Path
 
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barloom.plans import JOBS
 from barloom.session import session_builder
 from barloom.settings import Settings
+from barloom.sources import scratch, store
 from barloom.sources.store import Outputs
 from tests.compare import run_sql
-from tests.market import build_market
+from tests.market import bar_rows, build_market, downloads, land, walk
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +55,27 @@ def sql_settings(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def writes(monkeypatch) -> list[DataFrame]:
+    """The rows handed to the Parquet writer of a saved or plain scratch table during one test."""
+    seen, writer = [], scratch.parquet_writer
+    for module in (scratch, store):
+        monkeypatch.setattr(module, "parquet_writer", lambda rows: seen.append(rows) or writer(rows))
+    return seen
+
+
+@pytest.fixture
+def two_stocks(tmp_path: Path) -> str:
+    """A data folder with the bars of two made-up stocks."""
+    rows = [
+        (symbol, date(2020, 1, 1) + timedelta(day), *row[2:])
+        for seed, symbol in enumerate("AB")
+        for day, row in enumerate(bar_rows(symbol, walk(seed, 90)))
+    ]
+    land(tmp_path / "data", "daily_bars", downloads(rows))
+    return str(tmp_path / "data")
+
+
 class Market:
     """Runs each job at most once, so that tests of its result and of what it saved share the run."""
 
