@@ -11,10 +11,9 @@ from barloom.operators import distributions, indicators, resampling, trend
 from barloom.operators.columns import drop_missing
 from barloom.operators.correlation import series_correlations
 from barloom.operators.indicators import with_formulas
-from barloom.plans.inputs import stock_bars, stock_indicators
+from barloom.plans.inputs import stock_bars, stock_indicators, stored_bars
 from barloom.plans.registry import job
 from barloom.settings import DEFAULTS, Settings
-from barloom.sources.scratch import materialize
 from barloom.sources.store import Outputs
 
 RETURN_BINS = 50
@@ -98,20 +97,21 @@ def return_density(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 @job
 def eda_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the data of all exploratory charts for every symbol, and sum each symbol up in one row."""
-    outputs = Outputs(spark, settings.output_dir)
-    panel = stock_indicators(spark, data_dir, settings)
-    panel = trend.with_trend_line(with_formulas(panel, formulas.rolling_stats([50]), formulas.returns()))
-    added = ["trend", "slope", "daily_return", "std_50 AS volatility"]
-    daily = materialize(panel.selectExpr(*BAR_KEY, *PANEL_COLUMNS, *added), "daily")
+    outputs, bars = Outputs(spark, settings.output_dir), stored_bars(spark, data_dir)
+    # The bars are grouped by symbol, so each table derives the columns it needs without a shuffle.
+    panel = indicators.indicator_panel(bars, windows=settings.windows)
+    daily = trend.with_trend_line(with_formulas(panel, formulas.rolling_stats([50])))
+    returns = with_formulas(bars, formulas.returns())
 
     saved = outputs.save_all(
-        eda_daily=daily.select(*BAR_KEY, "close", "trend", "sma", "ema", "volatility", *BANDS, "obv"),
-        eda_monthly=_every_month(daily, "sma", "ema", "rsi").withColumn("zone", formulas.rsi_zone()),
-        eda_correlations=series_correlations(daily, PANEL_COLUMNS),
-        eda_return_histogram=_return_histogram(daily),
-        eda_return_density=_return_density(daily),
+        eda_daily=daily.selectExpr(*BAR_KEY, "close", "trend", "sma", "ema", "std_50 AS volatility", *BANDS, "obv"),
+        eda_monthly=_every_month(panel, "sma", "ema", "rsi").withColumn("zone", formulas.rsi_zone()),
+        eda_correlations=series_correlations(panel, PANEL_COLUMNS),
+        eda_return_histogram=_return_histogram(returns),
+        eda_return_density=_return_density(returns),
     )
-    return _summarise(daily, saved["eda_monthly"], saved["eda_correlations"])
+    banded = trend.with_trend_line(with_formulas(returns, formulas.bollinger_bands(settings.sma_rows)))
+    return _summarise(banded, saved["eda_monthly"], saved["eda_correlations"])
 
 
 def _summarise(daily: DataFrame, monthly: DataFrame, correlations: DataFrame) -> DataFrame:
