@@ -19,7 +19,9 @@ from barloom.operators.bars import current_bars, latest_versions
 from barloom.operators.incremental import BAR, panel_changes
 from barloom.operators.indicators import Windows
 from barloom.operators.resampling import monthly_candles
+from barloom.session import lean_writing
 from barloom.sources.landing import SCHEMAS
+from barloom.sources.scratch import scratch_scope
 from barloom.sources.store import MergedTable
 
 SIGNALS = ("close", "sma", "ema", "rsi", "macd", "macd_signal", "obv")
@@ -43,7 +45,7 @@ def start(downloads: DataFrame, checkpoint: str, *sinks: Sink, every: str | None
     """
 
     def deliver(batch: DataFrame, _: int) -> None:
-        with _cached(current_bars(batch).select(*BAR)) as arrived:
+        with lean_writing(batch.sparkSession), _cached(current_bars(batch).select(*BAR)) as arrived:
             for sink in sinks:
                 sink(arrived)
 
@@ -79,10 +81,11 @@ def board_sink(panel: MergedTable, board: MergedTable, windows: Windows = Window
 
     def update(arrived: DataFrame) -> None:
         saved = panel.versions_for(arrived) if panel.exists() else None
-        with _cached(panel_changes(saved, arrived, SIGNALS, windows).drop("action")) as changed:
-            _upsert(panel, changed)
-            newest = latest_versions(changed, ["symbol"], "trade_date")
-            _upsert(board, newest.select(*BAR_KEY, "n_bars", *SIGNALS, rsi_zone().alias("zone")))
+        with scratch_scope():
+            panel.merge(panel_changes(saved, arrived, SIGNALS, windows).drop("action"))
+        newest = latest_versions(panel.newest_part(), ["symbol"], "trade_date")
+        _upsert(board, newest.select(*BAR_KEY, "n_bars", *SIGNALS, rsi_zone().alias("zone")))
+        panel.compact()
 
     return update
 
