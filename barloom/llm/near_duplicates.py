@@ -22,6 +22,7 @@ from barloom.errors import SettingsError
 from barloom.llm.batches import BATCH_BYTES, ROW_BYTES, bounded_slices, list_array, map_texts, offsets_of, whole_text
 from barloom.llm.components import smallest_connected
 from barloom.llm.darts import dart_signatures, weighted_jaccard, weighted_shingles
+from barloom.llm.key_filter import may_be_among
 from barloom.llm.staging import id_order, stage, stage_outcome
 
 TILE = ["bucket", "first", "second"]
@@ -89,9 +90,13 @@ def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """The ``signature`` and one copy of the ``text`` of each node in a shared bucket."""
-    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi")
+    """The ``signature`` and one copy of the ``text`` of each node in a shared bucket.
+
+    Most texts are in none, and are left out before the join shuffles them.
+    """
+    wanted = stage(nodes.join(members.select("node").distinct(), "node", "left_semi"), "wanted")
     texts = docs.select(F.struct(*_keys()).alias("key"), whole_text().alias("text"))
+    texts = texts.where(may_be_among(F.col("key.node"), wanted.select("node")))
     found = texts.join(wanted.select(F.struct("id", "node").alias("key"), "signature"), "key").dropDuplicates(["key"])
     return stage(found.select("key.node", "signature", "text"), "candidates")
 
