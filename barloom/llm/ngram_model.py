@@ -22,6 +22,7 @@ from barloom.errors import SettingsError
 from barloom.llm.batches import list_array, offsets_of, whole_text
 from barloom.llm.hashing import Words
 from barloom.llm.near_duplicates import near_duplicate_classes
+from barloom.llm.key_filter import may_be_among
 from barloom.llm.ngram_counts import (
     CONTEXT_TOTAL,
     ORDER,
@@ -92,6 +93,16 @@ def near_copies(docs: DataFrame) -> DataFrame:
     return stage_outcome(find, "near-copies")
 
 
+def _without_copies(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """The texts whose ``content`` is not in ``copies``, in a form that every wave of counting reads without a join.
+
+    Only the few that may be copies are joined, once, and those that are not are stored.
+    """
+    suspect = may_be_among(F.col("content"), copies.select("content"))
+    cleared = stage(texts.where(suspect).join(copies, "content", "left_anti"), "cleared")
+    return texts.where(~suspect).unionByName(cleared)
+
+
 class ModelArrays(NamedTuple):
     """The part of a model that tasks hold: the frequent entries, and a filter of the others."""
 
@@ -242,7 +253,7 @@ def fit_ngram_model(
     if passage_words <= ORDER:
         raise SettingsError(f"passage_words must be over {ORDER}")
     texts = docs.select(content_key(), language_key(), whole_text().alias("text"))
-    texts = texts.join(near_copies(docs) if copies is None else copies, "content", "left_anti").drop("content")
+    texts = _without_copies(texts, near_copies(docs) if copies is None else copies).drop("content")
     entries = stage_outcome(
         lambda: _entries(count_ngrams(texts, min_count, passage_words, wave_bytes), min_count), "ngram-model"
     )
