@@ -15,3 +15,11 @@ def test_growing_a_layer_broadcasts_only_the_stocks_to_test(spark, writes):
     links = chain.grow_chains(catalog, chain.first_layer_tests(catalog, rules), rules)
     assert [columns for rows in writes for columns in moved(rows, "BroadcastExchange")] == [{"name"}]
     assert sorted(links.where("layer = 2").select("src", "dst").collect()) == [("A", "B"), ("B", "C"), ("C", "A")]
+
+
+def test_naming_links_broadcasts_neither_them_nor_the_names(spark):
+    stocks = pack_closes(bars(spark, R=[1], A=[2], B=[3]))
+    catalog = chain.Catalog.build(stocks, stocks.limit(0), small_frame(spark, [("R",)], "symbol string"))
+    named = catalog.labelled(small_frame(spark, [(3, 1), (1, 2)], "src bigint, dst bigint"), "src", "dst")
+    assert not moved(named, "BroadcastExchange")
+    assert sorted(named.collect()) == [("A", "B"), ("R", "A")]
