@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from barloom.functions.sql import count_cells
 from barloom.names import BAR_COLUMNS, BAR_KEY, PANEL_COLUMNS
 from barloom.operators import cleaning, scaling
+from barloom.operators.indicators import indicator_panel
 from barloom.operators.profiling import large_cells
 from barloom.operators.splits import with_split
-from barloom.plans.inputs import stock_bars, stock_indicators, unrepaired_bars
+from barloom.plans.inputs import grouped_bars, stock_bars, unrepaired_bars
 from barloom.plans.registry import job
 from barloom.settings import DEFAULTS, Settings
 from barloom.sources.bar_files import parse_any_columns, read_drop_folder
@@ -72,7 +73,7 @@ def scale_on_training_rows(spark: SparkSession, data_dir: str, settings: Setting
 def remove_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The indicator panel without the rows that hold an extreme value in any column."""
     table = Outputs(spark, settings.output_dir).table("indicator_panel")
-    table.replace(stock_indicators(spark, data_dir, settings))
+    table.replace(indicator_panel(grouped_bars(spark, data_dir), windows=settings.windows))
     return scaling.remove_outliers(table.read(PANEL_SCHEMA), PANEL_COLUMNS, settings.outlier_deviations)
 
 
