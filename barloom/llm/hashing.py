@@ -11,6 +11,8 @@ from barloom.llm.batches import flat_bytes, offsets_of, ragged_range
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+SortedTable = tuple[np.ndarray, np.ndarray]
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one."""
@@ -27,15 +29,39 @@ def salted(hashes: np.ndarray, numbers: np.ndarray | int) -> np.ndarray:
     return mix(hashes + np.atleast_1d(numbers).astype(np.uint64) * GOLDEN)
 
 
+class HashLookup:
+    """Finds hashes in a sorted array. They are uniform, so their top bits tell where to start looking."""
+
+    def __init__(self, table: SortedTable, default: float):
+        hashes, values = table
+        self._shift = 62 - len(hashes).bit_length()
+        self._starts = np.searchsorted(hashes >> self._shift, np.arange(1 << 64 - self._shift, dtype=np.uint64))
+        self._hashes, self._values = np.append(hashes, ~np.uint64(0)), np.append(values, values.dtype.type(default))
+
+    def __getitem__(self, hashes: np.ndarray) -> np.ndarray:
+        at = self._starts[(hashes >> self._shift).view(np.int64)]
+        behind = np.flatnonzero(self._hashes[at] < hashes)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self._hashes[at[behind]] < hashes[behind]]
+        return self._values[np.where(self._hashes[at] == hashes, at, -1)]
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash non-empty spans of bytes, eight bytes at a time."""
-    sizes = (ends - starts + 7) >> 3
-    span, place = ragged_range(sizes)
-    at = starts[span] + 8 * place
     eights = np.ndarray(len(data), "<u8", np.concatenate((data, np.zeros(8, np.uint8))), strides=(1,))
-    beyond_end = np.maximum(at + 8 - ends[span], 0).astype(np.uint64)
-    parts = salted(mix(eights[at] << 8 * beyond_end), place)
-    return salted(np.add.reduceat(parts, offsets_of(sizes)[:-1]), ends - starts)
+
+    def part(at: np.ndarray, left: np.ndarray, place: np.ndarray | int) -> np.ndarray:
+        return salted(mix(eights[at] << (8 * np.maximum(8 - left, 0)).astype(np.uint64)), place)
+
+    lengths = ends - starts
+    sums, longer = part(starts, lengths, 0), np.flatnonzero(lengths > 8)
+    sizes = (lengths[longer] - 1) >> 3
+    run, place = ragged_range(sizes)
+    span, skipped = longer[run], 8 * (place + 1)
+    parts = part(starts[span] + skipped, lengths[span] - skipped, place + 1)
+    sums[longer] += np.add.reduceat(parts, offsets_of(sizes)[:-1])
+    return salted(sums, lengths)
 
 
 def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

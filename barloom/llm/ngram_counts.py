@@ -3,18 +3,24 @@
 A word goes by a 64-bit hash of itself and its language, so no list of words or languages is needed. Nearly every
 trigram occurs only once, and a table of them all is several times the size of the text. But n-grams with different
 last-but-one words share no count, so they are taken in waves, and a wave leaves only what smoothing needs.
+
+For the same reason a wave is shuffled into buckets by that word, in parcels of many occurrences, and each bucket is
+counted by itself. A context that is too frequent for one bucket is cut into pieces, whose counts are added afterwards.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.batches import offsets_of, text_batches
-from barloom.llm.hashing import Words, mix, salted, split_words
+from barloom.llm.batches import binary_array, flat_bytes, offsets_of, text_batches
+from barloom.llm.hashing import HashLookup, Words, mix, salted, split_words
 from barloom.llm.staging import stage, stage_outcome
 
 # The columns of an n-gram's words, from the last one back.
@@ -22,11 +28,21 @@ WORDS = ("word", "previous", "earliest")
 ORDER = len(WORDS)
 # The key of an n-gram or a context joins its words' hashes by XOR, each turned by so many bits per place.
 TURN_BITS = 21
+OCCURRENCE = ("language", *WORDS, "passage")
 WAVE_BYTES = 1 << 25
-MAX_WAVES = 16
+# Every wave reads all texts. With this many, the parcels of one take about two thirds of the size of the text.
+MAX_WAVES = 6
+# A bucket holds the words of about so many bytes of text.
+BUCKET_BYTES = 3 << 20
+# A piece of a frequent context has one occurrence for so many of those bytes: in prose, a quarter of a bucket.
+PIECE_DIVISOR = 24
+SAMPLE_PER_PIECE = 256
+# A task packs its occurrences whenever it holds this many.
+PACKED_AT_ONCE = 1 << 18
 
-# The kinds of rows that ``count_ngrams`` gives.
-STORED, CONTEXT_TOTAL, SEEN_TIMES, WORD_PART = range(4)
+# The kinds of rows that ``count_ngrams`` gives, and one more that does not leave a wave.
+STORED, CONTEXT_TOTAL, SEEN_TIMES, WORD_PART, NGRAM_PART = range(5)
+COUNT_COLUMNS = ("kind", "order", "language", *WORDS, "context", "count", "times")
 
 
 def recent_words(words: Words, languages: np.ndarray) -> list[np.ndarray]:
@@ -42,7 +58,7 @@ def recent_words(words: Words, languages: np.ndarray) -> list[np.ndarray]:
 def entry_keys(recent: list[np.ndarray]) -> list[np.ndarray]:
     """The keys of the word and then, order by order, of its context and its n-gram."""
     keys, context = [recent[0]], np.uint64(0)
-    for back in range(1, ORDER):
+    for back in range(1, len(recent)):
         context = context ^ (recent[back] << back * TURN_BITS | recent[back] >> 64 - back * TURN_BITS)
         keys += [context, context ^ recent[0]]
     return keys
@@ -62,28 +78,131 @@ def ngram_key(order: int) -> Column:
     return context_key(order).bitwiseXOR(F.col("word"))
 
 
-def _passages(words: Words, trigrams: np.ndarray, passage_words: int) -> np.ndarray:
-    """Hash each word's place in the passage that it ends, or else in the first passage of its text."""
-    offsets, at, reach = offsets_of(words.counts), np.arange(len(trigrams)), passage_words - ORDER
-    first = offsets[words.row]
+def _passages(words: Words, trigrams: np.ndarray, at: np.ndarray, passage_words: int) -> np.ndarray:
+    """Hash the place of each word ``at`` in the passage that it ends, or else in the first passage of its text."""
+    offsets, row, reach = offsets_of(words.counts), words.row[at], passage_words - ORDER
+    first = offsets[row]
     opening = at - first < passage_words - 1
     starts = np.where(opening, first, at - reach)
-    ends = np.where(opening, np.minimum(first + passage_words, offsets[words.row + 1]), at + 1)
+    ends = np.where(opening, np.minimum(first + passage_words, offsets[row + 1]), at + 1)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(trigrams))))
     return salted(sums[ends] - sums[starts], at - starts)
 
 
-def _occurrences(texts: DataFrame, passage_words: int, wave: int, waves: int) -> DataFrame:
+def _context_pieces(texts: DataFrame, piece_size: int) -> HashLookup:
+    """Into how many pieces of up to ``piece_size`` occurrences each context is cut; 1 for all but the frequent ones.
+
+    As in range partitioning, a sample decides how even the pieces are. It never affects a count.
+    """
+
+    def contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            keys = entry_keys(recent_words(split_words(batch["text"]), batch["language"].to_numpy()))
+            yield pa.record_batch({"context": np.concatenate(keys[1::2]).view(np.int64)})
+
+    hits = min(SAMPLE_PER_PIECE, piece_size)
+    sample = texts.sample(fraction=hits / piece_size, seed=0).mapInArrow(contexts, "context bigint")
+    frequent = stage(sample.groupBy("context").count().where(F.col("count") > hits), "frequent").toArrow()
+    keys = frequent["context"].to_numpy().astype(np.uint64)
+    order = np.argsort(keys)
+    return HashLookup((keys[order], np.ceil(frequent["count"].to_numpy()[order] / hits).astype(np.uint64)), 1)
+
+
+class _Layout(NamedTuple):
+    """The number of waves, of buckets in each wave, and of pieces of each context."""
+
+    waves: int
+    buckets: int
+    pieces: HashLookup
+
+    def bucket_of(self, occurrences: np.ndarray) -> np.ndarray:
+        """A context is cut by what its n-grams count, the earlier word or the passage, so that the pieces add up."""
+        _, word, previous, earliest, passage = occurrences
+        short, long = entry_keys([word, previous, earliest])[1::2]
+        piece = salted(previous, earliest % self.pieces[short])
+        return mix(piece + long * (passage % self.pieces[long])) % self.buckets
+
+    def parcels(self, occurrences: np.ndarray) -> pa.RecordBatch:
+        """One row per ``bucket`` with the bytes of each column of ``OCCURRENCE``. Most repeats are left out."""
+        bucket, (previous, earliest, passage) = self.bucket_of(occurrences), occurrences[2:]
+        # Equal words then lie together, which compresses the shuffle, and repeats follow each other.
+        order = np.argsort(bucket << 40 | previous >> 46 << 22 | earliest >> 54 << 12 | passage >> 52)
+        columns, is_new = occurrences.take(order, axis=1), np.ones(len(order), bool)
+        is_new[1:] = (columns[:, 1:] != columns[:, :-1]).any(axis=0)
+        bucket = bucket[order][is_new].astype(np.int32)
+        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        offsets = 8 * np.append(starts, len(bucket))
+        contents = [binary_array(column[is_new].view(np.uint8), offsets).cast(pa.binary()) for column in columns]
+        return pa.record_batch([bucket[starts], *contents], ["bucket", *OCCURRENCE])
+
+
+def _occurrences(texts: DataFrame, passage_words: int, layout: _Layout, wave: int) -> DataFrame:
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in text_batches(batches):
-            words, languages = split_words(batch["text"]), batch["language"].to_numpy()
+            words, languages = split_words(batch["text"]), batch["language"].to_numpy().view(np.uint64)
             recent = recent_words(words, languages)
-            columns = [languages[words.row], *recent, _passages(words, entry_keys(recent)[-1], passage_words)]
-            own = np.flatnonzero(recent[1] % waves == wave)
-            yield pa.record_batch([column[own].view(np.int64) for column in columns], names)
-
-    names = ["language", *WORDS, "passage"]
-    return texts.mapInArrow(read, ", ".join(f"{name} bigint" for name in names))
+            own = np.flatnonzero(recent[1] % layout.waves == wave)
+            passages = _passages(words, entry_keys(recent)[-1], own, passage_words)
+            held.append(np.stack([languages[words.row[own]], *(column[own] for column in recent), passages]))
+            if sum(part.shape[1] for part in held) >= PACKED_AT_ONCE:
+                yield layout.parcels(np.hstack(held))
+                held = []
+        if held:
+            yield layout.parcels(np.hstack(held))
+
+    return texts.mapInArrow(read, ", ".join(["bucket int", *(f"{name} binary" for name in OCCURRENCE)]))
+
+
+def _groups(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each distinct key: the index of one of its rows, their number, and the sum of their values."""
+    group, distinct = pd.factorize(keys)
+    one, sums = np.zeros((2, len(distinct)), np.int64)
+    one[group] = np.arange(len(keys))
+    np.add.at(sums, group, values)
+    return one, np.bincount(group), sums
+
+
+def _count_bucket(parcels: pa.Table, pieces: HashLookup, min_count: int) -> Iterator[tuple[int, int, dict]]:
+    """Kinds, orders and their columns. The n-grams of a context that was cut are given as ``NGRAM_PART`` only."""
+    columns = {name: flat_bytes(parcels[name].combine_chunks())[0].view(np.int64) for name in OCCURRENCE}
+    keys = entry_keys([columns[name].view(np.uint64) for name in WORDS])
+
+    def ngrams(at: np.ndarray, order: int) -> dict:
+        return {name: columns[name][at] for name in ("language", *WORDS[:order])}
+
+    at = np.flatnonzero(~pd.Series(keys[-1] + columns["passage"].view(np.uint64)).duplicated())
+    times = np.ones(len(at), np.int64)
+    for order in range(ORDER, 1, -1):
+        one, count, times = _groups(keys[2 * order - 2][at], times)
+        at = at[one]
+        context = keys[2 * order - 3][at]
+        is_cut = pieces[context] > 1
+        cut, whole = np.flatnonzero(is_cut), np.flatnonzero(~is_cut)
+        yield NGRAM_PART, order, ngrams(at[cut], order) | {"count": count[cut], "times": times[cut]}
+        at, count, times, context = at[whole], count[whole], times[whole], context[whole].view(np.int64)
+        stored = np.flatnonzero(count >= min_count)
+        yield STORED, order, ngrams(at[stored], order) | {"context": context[stored], "count": count[stored]}
+        needed = np.flatnonzero(pc.is_in(context, pa.array(context[stored])))
+        one, _, totals = _groups(context[needed], count[needed])
+        yield CONTEXT_TOTAL, order, {"context": context[needed[one]], "count": totals}
+        seen = pa.table({"language": columns["language"][at], "times": count}).filter(count <= 4)
+        tally = seen.group_by(seen.column_names, use_threads=False).aggregate([([], "count_all")])
+        yield SEEN_TIMES, order, {"language": tally["language"], "times": tally["times"], "count": tally["count_all"]}
+    one, count, times = _groups(keys[0][at], times)
+    yield WORD_PART, 1, ngrams(at[one], 1) | {"count": count, "times": times}
+
+
+def _bucket_counts(parcels: DataFrame, layout: _Layout, min_count: int) -> DataFrame:
+    def count(bucket: pa.Table) -> pa.Table:
+        parts = []
+        for kind, order, columns in _count_bucket(bucket, layout.pieces, min_count):
+            size = len(columns["count"])
+            parts.append(pa.table(columns | {"kind": np.full(size, kind), "order": np.full(size, order)}))
+        return pa.concat_tables(parts, promote_options="default").select(COUNT_COLUMNS)
+
+    buckets = parcels.repartitionById(layout.buckets, "bucket").groupBy("bucket")
+    return buckets.applyInArrow(count, ", ".join(f"`{name}` bigint" for name in COUNT_COLUMNS))
 
 
 def _stacked(parts: Iterable[DataFrame]) -> DataFrame:
@@ -99,24 +218,28 @@ def seen_times(counts: DataFrame) -> DataFrame:
     return counts.where("count <= 4").groupBy("language", F.col("count").alias("times")).count()
 
 
-def _wave(texts: DataFrame, min_count: int, passage_words: int, wave: int, waves: int) -> DataFrame:
-    by_trigram = _occurrences(texts, passage_words, wave, waves).groupBy("language", *WORDS)
-    trigrams = stage(by_trigram.agg(F.count_distinct("passage").alias("count")), "trigrams")
-    by_bigram = trigrams.groupBy("language", *WORDS[:2])
-    bigrams = stage(by_bigram.agg(F.count("*").alias("count"), F.sum("count").alias("times")), "bigrams")
-    words = bigrams.groupBy("language", "word").agg(F.count("*").alias("count"), F.sum("times").alias("times"))
-    parts = [_tagged(words, WORD_PART, 1)]
-    for order, counts in enumerate((bigrams, trigrams), 2):
-        counts = counts.withColumn("context", context_key(order))
+def _wave(texts: DataFrame, min_count: int, passage_words: int, layout: _Layout, wave: int) -> DataFrame:
+    found = stage(_bucket_counts(_occurrences(texts, passage_words, layout, wave), layout, min_count), "buckets")
+    is_part, sums = F.col("kind").isin(WORD_PART, NGRAM_PART), [F.sum(name).alias(name) for name in ("count", "times")]
+
+    def added_up(order: int, longer: list[DataFrame]) -> DataFrame:
+        own = found.where(is_part & (F.col("order") == order))
+        return _stacked([own, *longer]).groupBy("language", *WORDS[:order]).agg(*sums)
+
+    parts, longer = [found.where(~is_part)], []
+    for order in range(ORDER, 1, -1):
+        counts = stage(added_up(order, longer), "ngrams").withColumn("context", context_key(order))
         stored = counts.where(F.col("count") >= min_count)
-        needed = counts.join(stage(stored.select("context").distinct(), "contexts"), "context", "left_semi")
-        totals = needed.groupBy("context").agg(F.sum("count").alias("count"))
-        found = {STORED: stored, CONTEXT_TOTAL: totals, SEEN_TIMES: seen_times(counts)}
-        parts += [_tagged(rows, kind, order) for kind, rows in found.items()]
-    return _stacked(parts)
+        totals = counts.groupBy("context").agg(F.sum("count").alias("count"))
+        kinds = {STORED: stored, CONTEXT_TOTAL: totals, SEEN_TIMES: seen_times(counts)}
+        parts += [_tagged(rows, kind, order) for kind, rows in kinds.items()]
+        longer = [counts.withColumn("count", F.lit(1))]
+    return _stacked([*parts, _tagged(added_up(1, longer), WORD_PART, 1)])
 
 
-def count_ngrams(texts: DataFrame, min_count: int, passage_words: int, wave_bytes: int = WAVE_BYTES) -> DataFrame:
+def count_ngrams(
+    texts: DataFrame, min_count: int, passage_words: int, wave_bytes: int = WAVE_BYTES, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
     """Rows with a ``kind``, an ``order`` and a ``count``, from ``language`` and ``text``.
 
     A trigram counts once for each different passage of ``passage_words`` that it ends, and a shorter n-gram once for
@@ -126,5 +249,6 @@ def count_ngrams(texts: DataFrame, min_count: int, passage_words: int, wave_byte
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     waves = min(size // wave_bytes + 1, MAX_WAVES)
-    count = partial(_wave, texts, min_count, passage_words)
-    return _stacked(stage_outcome(partial(count, wave, waves), "counts") for wave in range(waves))
+    pieces = _context_pieces(texts, max(bucket_bytes // PIECE_DIVISOR, 1))
+    count = partial(_wave, texts, min_count, passage_words, _Layout(waves, size // (waves * bucket_bytes) + 1, pieces))
+    return _stacked(stage_outcome(partial(count, wave), "counts") for wave in range(waves))

@@ -11,7 +11,7 @@ other. The most frequent ones travel to the texts in sorted hash arrays of bound
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from barloom.errors import SettingsError
 from barloom.llm.batches import list_array, offsets_of, whole_text
-from barloom.llm.hashing import Words
+from barloom.llm.hashing import HashLookup, SortedTable, Words
 from barloom.llm.near_duplicates import near_duplicate_classes
 from barloom.llm.key_filter import may_be_among
 from barloom.llm.ngram_counts import (
+    BUCKET_BYTES,
     CONTEXT_TOTAL,
     ORDER,
     SEEN_TIMES,
@@ -49,26 +50,6 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Of the lower orders and the top one: the sum of a text's broadcast weights, and the keys left to ``settle``.
 SCORES = {"lower": "double", "lower_keys": "array<bigint>", "top": "double", "top_keys": "array<bigint>"}
 
-SortedTable = tuple[np.ndarray, np.ndarray]
-
-
-class HashLookup:
-    """Finds hashes in a sorted array. They are uniform, so their top bits tell where to start looking."""
-
-    def __init__(self, table: SortedTable, default: float):
-        hashes, values = table
-        self._shift = 62 - len(hashes).bit_length()
-        self._starts = np.searchsorted(hashes >> self._shift, np.arange(1 << 64 - self._shift, dtype=np.uint64))
-        self._hashes, self._values = np.append(hashes, ~np.uint64(0)), np.append(values, values.dtype.type(default))
-
-    def __getitem__(self, hashes: np.ndarray) -> np.ndarray:
-        at = self._starts[(hashes >> self._shift).view(np.int64)]
-        behind = np.flatnonzero(self._hashes[at] < hashes)
-        while len(behind):
-            at[behind] += 1
-            behind = behind[self._hashes[at[behind]] < hashes[behind]]
-        return self._values[np.where(self._hashes[at] == hashes, at, -1)]
-
 
 def language_key() -> Column:
     """Which model serves a row's ``lang``. Null has one of its own."""
@@ -242,21 +223,21 @@ def fit_ngram_model(
     passage_words: int = PASSAGE_WORDS,
     broadcast_entries: int = BROADCAST_ENTRIES,
     wave_bytes: int = WAVE_BYTES,
+    bucket_bytes: int = BUCKET_BYTES,
 ) -> NgramModel:
     """Count all words of all documents, by ``lang``. Null texts add nothing, and no documents give an empty model.
 
     Words and n-grams are stored from ``min_count`` on. A repeated text, and a repeated passage from its
     ``passage_words``-th word on, counts once. So does a class of near duplicates: the ``copies`` are left out, which
     are ``near_copies(docs)`` unless given. That keeps the model from learning by heart the very documents it is to
-    judge. ``broadcast_entries`` and ``wave_bytes`` bound memory and disk and do not affect any score.
+    judge. ``broadcast_entries``, ``wave_bytes`` and ``bucket_bytes`` bound memory and disk and affect no score.
     """
     if passage_words <= ORDER:
         raise SettingsError(f"passage_words must be over {ORDER}")
     texts = docs.select(content_key(), language_key(), whole_text().alias("text"))
     texts = _without_copies(texts, near_copies(docs) if copies is None else copies).drop("content")
-    entries = stage_outcome(
-        lambda: _entries(count_ngrams(texts, min_count, passage_words, wave_bytes), min_count), "ngram-model"
-    )
+    count = partial(count_ngrams, texts, min_count, passage_words, wave_bytes, bucket_bytes)
+    entries = stage_outcome(lambda: _entries(count(), min_count), "ngram-model")
     unknown = entries.where(F.col("order") == 0).selectExpr("key AS language", "weight AS unknown_weight")
     stored = entries.where(F.col("order") > 0)
     is_frequent, rare_entries = _most_frequent(stored, broadcast_entries)

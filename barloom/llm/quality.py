@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -54,9 +55,11 @@ def _duplicate_lines(data: np.ndarray, offsets: np.ndarray, wordy: np.ndarray) -
 
 def _repeated_words(words: Words) -> np.ndarray:
     hashes, first = word_windows(words, REPEAT_WINDOW)
-    _, window, times = np.unique(salted(hashes, words.row[first]), return_inverse=True, return_counts=True)
+    windows = salted(hashes, words.row[first])
+    ordered = np.sort(windows)
+    repeated = np.flatnonzero(pc.is_in(windows, pa.array(ordered[1:][ordered[1:] == ordered[:-1]])))
     covered = np.zeros(len(words.row), bool)
-    covered[first[times[window] > 1, None] + np.arange(REPEAT_WINDOW)] = True
+    covered[first[repeated, None] + np.arange(REPEAT_WINDOW)] = True
     return np.bincount(words.row[covered], minlength=len(words.counts))
 
 
