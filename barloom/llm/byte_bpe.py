@@ -8,7 +8,8 @@ import base64
 import struct
 import sys
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
+from functools import cache, lru_cache
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED_PRE_TOKENS = 1 << 18
 # A code point that Unicode will never assign.
 UNASSIGNED = "\uffff"
+# Unicode is searched in blocks of so many code points: all of it at once takes over 100 MB.
+CODE_POINTS_AT_ONCE = 1 << 12
 
 # Bytes become the letters from U+0100 on, none of which means anything to sentencepiece.
 TO_LETTER = {byte: 0x100 + byte for byte in range(256)}
@@ -85,10 +88,12 @@ def _as_letters(token: bytes) -> str:
     return token.decode("latin-1").translate(TO_LETTER)
 
 
+@cache
 def recent_characters() -> str:
     """The letters and digits that ``regex`` knows, but the older Unicode tables of the tokenizer libraries do not."""
-    known = "".join(regex.findall(r"[\p{L}\p{N}]+", "".join(map(chr, range(sys.maxunicode + 1)))))
-    return tokenizers.normalizers.Replace(tokenizers.Regex(r"[\p{L}\p{N}]"), "").normalize_str(known)
+    without_older = tokenizers.normalizers.Replace(tokenizers.Regex(r"[\p{L}\p{N}]"), "").normalize_str
+    blocks = ("".join(map(chr, block)) for block in batched(range(sys.maxunicode + 1), CODE_POINTS_AT_ONCE))
+    return "".join(without_older("".join(regex.findall(r"[\p{L}\p{N}]+", block))) for block in blocks)
 
 
 class ByteCodec:
