@@ -40,3 +40,7 @@ def test_each_indicator_is_the_same_from_its_own_bar_columns(spark):
 
 def test_cross_validation_stores_only_closes_and_volumes(first_stored):
     assert first_stored("tree_cross_validation").columns == [*BAR_KEY, "close", "volume"]
+
+
+def test_the_node_table_needs_only_closes_and_volumes(first_stored):
+    assert first_stored("tree_nodes").columns == [*BAR_KEY, "close", "volume"]
