@@ -44,3 +44,7 @@ def test_cross_validation_stores_only_closes_and_volumes(first_stored):
 
 def test_the_node_table_needs_only_closes_and_volumes(first_stored):
     assert first_stored("tree_nodes").columns == [*BAR_KEY, "close", "volume"]
+
+
+def test_feature_importance_needs_only_closes_and_volumes(first_stored):
+    assert first_stored("tree_feature_importance").columns == [*BAR_KEY, "close", "volume"]
