@@ -194,12 +194,14 @@ def scaled_columns(spark: SparkSession, data_dir: str, settings: Settings, colum
     """Some columns of the scaled target table: read if a current one is saved, else computed by themselves.
 
     Computed columns are stored grouped by symbol, so a model per symbol is fitted and applied without shuffling them.
+    They are stored before their logarithms are taken, while prices and counts still have few digits and compress.
     """
     columns = list(dict.fromkeys(columns))
     if (saved := _saved_columns(spark, data_dir, settings, columns)) is not None:
         return saved
-    logged = _logged_columns(inputs.grouped_bars(spark, data_dir), settings, columns)
-    return scaling.standardize(inputs.store_by_symbol(logged, data_dir, "logged"), columns)
+    cleaned = _cleaned_columns(inputs.grouped_bars(spark, data_dir), settings, columns)
+    stored = inputs.store_by_symbol(cleaned, data_dir, "cleaned")
+    return scaling.standardize(scaling.log_transform(stored, settings.logged(columns)), columns)
 
 
 def shaped_columns(spark: SparkSession, data_dir: str, settings: Settings, columns: Sequence[str]) -> DataFrame:

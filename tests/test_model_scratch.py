@@ -48,3 +48,8 @@ def test_the_node_table_needs_only_closes_and_volumes(first_stored):
 
 def test_feature_importance_needs_only_closes_and_volumes(first_stored):
     assert first_stored("tree_feature_importance").columns == [*BAR_KEY, "close", "volume"]
+
+
+def test_the_penalty_search_stores_its_features_before_the_logarithm(spark, two_stocks, first_stored):
+    closes = inputs.stock_bars(spark, two_stocks).select(*BAR_KEY, "close")
+    assert_same_rows(first_stored("ridge_alpha_search").select(closes.columns), closes, tolerance=0)
