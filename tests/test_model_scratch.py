@@ -53,3 +53,8 @@ def test_feature_importance_needs_only_closes_and_volumes(first_stored):
 def test_the_penalty_search_stores_its_features_before_the_logarithm(spark, two_stocks, first_stored):
     closes = inputs.stock_bars(spark, two_stocks).select(*BAR_KEY, "close")
     assert_same_rows(first_stored("ridge_alpha_search").select(closes.columns), closes, tolerance=0)
+
+
+def test_the_coefficient_job_stores_its_features_before_the_logarithm(spark, two_stocks, first_stored):
+    closes = inputs.stock_bars(spark, two_stocks).select(*BAR_KEY, "close")
+    assert_same_rows(first_stored("ridge_coefficients").select(closes.columns), closes, tolerance=0)
