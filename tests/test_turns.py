@@ -5,9 +5,10 @@ from functools import partial
 import pytest
 from pyspark.sql import DataFrame
 
-from barloom.plans import inputs
+from barloom.operators import ridge
+from barloom.plans import experiments, inputs
 from barloom.plans.feature_tables import FeatureTables
-from barloom.settings import Settings
+from barloom.settings import DEFAULTS, Settings
 from barloom.sources import buckets, scratch
 from barloom.sources.store import Outputs, Table
 from tests.compare import assert_same_rows
@@ -64,3 +65,20 @@ def test_the_unscaled_table_needs_only_a_share_of_the_panel_at_a_time(spark, six
     monkeypatch.setattr(inputs, "materialize_by_symbol", store_and_count)
     assert_same_rows(unscaled("in_turns"), at_once, tolerance=0)
     assert max(on_disk) < sum(on_disk) == 5 * 70 and not list(tmp_path.glob("barloom-panel-*"))
+
+
+def test_an_experiment_fits_and_scores_a_share_of_the_symbols_at_a_time(spark, six_stocks, tmp_path, monkeypatch):
+    def results(name: str) -> DataFrame:
+        outputs = Outputs(spark, str(tmp_path / name))
+        return experiments._ridge_results(FeatureTables(outputs, six_stocks, DEFAULTS, "target"))
+
+    # Made-up scores stand in for the scaled table.
+    scores = [f"sin(close * {number + 1}) AS {name}" for number, name in enumerate(DEFAULTS.ridge_features)]
+    rows = inputs.stock_bars(spark, six_stocks).selectExpr("symbol", "trade_date", "close", *scores)
+    scaled = scratch.materialize(rows, "scaled")
+    monkeypatch.setattr(FeatureTables, "scaled", lambda _: scaled)
+    at_once, sizes, design = results("at_once"), [], ridge.design_rows
+    take_two_turns(spark, monkeypatch)
+    monkeypatch.setattr(ridge, "design_rows", lambda share, *args: sizes.append(share.count()) or design(share, *args))
+    assert_same_rows(results("in_turns"), at_once)
+    assert at_once.count() == 2 * len(SYMBOLS) and max(sizes) < scaled.count() == sum(sizes) / 2
