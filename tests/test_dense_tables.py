@@ -4,7 +4,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from barloom.names import FEATURE_COLUMNS, lag_columns
+from barloom.names import BAR_KEY, FEATURE_COLUMNS, PANEL_COLUMNS, lag_columns
 from barloom.operators.features import repeat_packs
 from barloom.sources.store import Table
 
@@ -33,3 +33,10 @@ def test_the_middle_band_is_packed_with_the_simple_average():
 def test_both_tables_of_the_candidate_stocks_are_dense(market, tmp_path):
     for name in ("secondary_unscaled", "secondary_scaled"):
         assert_smaller_than_a_quick_copy(market.outputs("secondary_features").table(name), tmp_path / name)
+
+
+def test_the_save_points_of_a_refresh_are_dense_and_whole(market, tmp_path):
+    outputs = market.outputs("staged_refresh")
+    for name in ("study_panel", "target_features", "secondary_features"):
+        assert_smaller_than_a_quick_copy(outputs.table(f"stages/{name}"), tmp_path / name)
+    assert outputs.table("stages/study_panel").read().columns == [*BAR_KEY, *PANEL_COLUMNS]
