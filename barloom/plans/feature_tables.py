@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from barloom.names import BAR_KEY, FEATURE_COLUMNS, PANEL_COLUMNS, SPREADS, lag_columns
 from barloom.operators import cleaning, scaling
 from barloom.operators.bars import between_dates
-from barloom.operators.columns import select_features
+from barloom.operators.columns import pack_columns, select_features, unpack_columns
 from barloom.operators.features import feature_table, repeat_packs
 from barloom.operators.profiling import range_report
 from barloom.operators.universe import exclude_symbols
@@ -209,13 +209,16 @@ def scaled_columns(spark: SparkSession, data_dir: str, settings: Settings, colum
     """Some columns of the scaled target table: read if a current one is saved, else computed by themselves.
 
     Computed columns are stored grouped by symbol, so a model per symbol is fitted and applied without shuffling them.
-    They are stored before their logarithms are taken, while prices and counts still have few digits and compress.
+    They are stored before their logarithms are taken, while prices and counts still have few digits and compress,
+    and lags of one column still repeat each other.
     """
     columns = list(dict.fromkeys(columns))
     if (saved := _saved_columns(spark, data_dir, settings, columns)) is not None:
         return saved
     cleaned = _cleaned_columns(inputs.grouped_bars(spark, data_dir), settings, columns)
-    stored = inputs.store_by_symbol(cleaned, data_dir, "cleaned")
+    packs = repeat_packs(columns)
+    packed = inputs.store_by_symbol(pack_columns(cleaned, packs), data_dir, "cleaned")
+    stored = unpack_columns(packed, packs, cleaned.columns)
     return scaling.standardize(scaling.log_transform(stored, settings.logged(columns)), columns)
 
 

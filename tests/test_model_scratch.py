@@ -58,3 +58,8 @@ def test_the_penalty_search_stores_its_features_before_the_logarithm(spark, two_
 def test_the_coefficient_job_stores_its_features_before_the_logarithm(spark, two_stocks, first_stored):
     closes = inputs.stock_bars(spark, two_stocks).select(*BAR_KEY, "close")
     assert_same_rows(first_stored("ridge_coefficients").select(closes.columns), closes, tolerance=0)
+
+
+def test_the_coefficient_job_stores_lags_of_one_column_together(first_stored):
+    arrays = [name for name, kind in first_stored("ridge_coefficients").dtypes if kind == "array<double>"]
+    assert arrays == [f"{name}_and_repeats" for name in ("obv", "momentum_1_lag_2", "momentum_50_lag_1")]
