@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 
 from barloom.names import BAR_KEY, FEATURE_COLUMNS, PANEL_COLUMNS, lag_columns
 from barloom.operators.features import repeat_packs
+from barloom.plans import features, inputs
+from barloom.settings import Settings
 from barloom.sources.store import Table
+from tests.market import bar_rows, downloads, land, walk
 
 
 def assert_smaller_than_a_quick_copy(table: Table, folder: Path) -> None:
@@ -30,9 +33,15 @@ def test_the_middle_band_is_packed_with_the_simple_average():
     assert average == band and len(set(average)) == 3
 
 
-def test_both_tables_of_the_candidate_stocks_are_dense(market, tmp_path):
+def test_both_tables_of_the_candidate_stocks_are_dense(spark, tmp_path, monkeypatch):
+    # Made-up stocks in one bucket, with histories long enough for their prices to recur.
+    rows = [row for seed, name in enumerate("ABCDEF") for row in bar_rows(name, walk(seed, 1200).round(2), -1000)]
+    land(tmp_path / "data", "daily_bars", downloads(rows))
+    monkeypatch.setattr(inputs, "bucket_count", lambda *_: 1)
+    settings = Settings(output_dir=str(tmp_path / "out"), targets=("A",))
+    features.secondary_features(spark, str(tmp_path / "data"), settings)
     for name in ("secondary_unscaled", "secondary_scaled"):
-        assert_smaller_than_a_quick_copy(market.outputs("secondary_features").table(name), tmp_path / name)
+        assert_smaller_than_a_quick_copy(Table(spark, f"{settings.output_dir}/{name}"), tmp_path / name)
 
 
 def test_the_save_points_of_a_refresh_are_dense_and_whole(market, tmp_path):
